@@ -1,7 +1,7 @@
 """Checks and arithmetic on ``array<float>`` columns.
 
 A vector is *valid* if it has the expected number of finite, non-null elements, and *usable* for
-search if it is also not all zero. The checks avoid lambdas, so they stay in generated code.
+search if it is also not all zero.
 """
 
 import math
@@ -16,13 +16,13 @@ SCORE_DECIMALS = 4
 
 
 def _is_finite(vector: Column) -> Column:
-    # Spark sorts NaN above infinity, and a failed array_contains is null if any element is null.
-    has_no_null = F.array_contains(vector, F.lit(math.inf).cast("float")).isNotNull()
-    return has_no_null & (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf)
+    # Spark sorts NaN above infinity, and a null element makes the whole test null.
+    infinity = F.lit(math.inf).cast("float")
+    return F.coalesce(F.forall(vector, lambda element: F.abs(element) < infinity), F.lit(False))
 
 
 def _is_zero(vector: Column) -> Column:
-    return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
+    return F.forall(vector, lambda element: element == 0)
 
 
 def is_valid(vector: Column, width: int = DEFAULT_WIDTH) -> Column:

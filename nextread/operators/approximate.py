@@ -87,7 +87,7 @@ class CellIndex:
     def _with_cells(self, queries: DataFrame, probes: int, members: int = 0) -> DataFrame:
         usable = queries.where(is_usable(F.col("vector"), self.items.width))
         cells = self.centres.ranking(F.col("vector"), probes, self.sizes, members)
-        return spread(usable.select("id", "vector"), "id").withColumn("cells", cells)
+        return usable.select("id", "vector", cells.alias("cells"))
 
     def _hit_depths(self, ranked: DataFrame, k: int) -> DataFrame:
         """For each exact hit of queries that rank all cells, the number of probes that reaches it."""

@@ -15,11 +15,12 @@ SIGNALS = ("view", "click", "wishlist", "cart")
 
 def purchase_examples(behaviors: DataFrame) -> DataFrame:
     """Per user-book pair: the count of each signal before its first purchase, and whether one came."""
-    timed = behaviors.dropna(subset=[*PAIR, "timestamp"])
-    first_purchases = timed.where(F.col("action") == "purchase").groupBy(*PAIR).agg(F.min("timestamp").alias("bought_at"))
-    signals = timed.where(F.col("action").isin(*SIGNALS)).groupBy(*PAIR, "action", "timestamp").count()
+    timed = behaviors.dropna(subset=[*PAIR, "timestamp"]).where(F.col("action").isin("purchase", *SIGNALS))
+    events = materialize(timed.groupBy(*PAIR, "action", "timestamp").count())
+    is_purchase = F.col("action") == "purchase"
+    first_purchases = events.where(is_purchase).groupBy(*PAIR).agg(F.min("timestamp").alias("bought_at"))
     return (
-        salted_join(signals, first_purchases, PAIR, "timestamp", "left")
+        salted_join(events.where(~is_purchase), first_purchases, PAIR, "timestamp", "left")
         .where(F.col("bought_at").isNull() | (F.col("timestamp") < F.col("bought_at")))
         .groupBy(*PAIR, F.col("bought_at").isNotNull().alias("bought"))
         .agg(*(F.sum(F.when(F.col("action") == name, F.col("count")).otherwise(0)).alias(name) for name in SIGNALS))

@@ -12,7 +12,7 @@ from nextread.operators.recommend import checked_k
 from nextread.operators.search import nearest
 from nextread.operators.skew import bucket
 from nextread.operators.vector_set import VectorSet
-from nextread.runtime import empty_frame, materialize
+from nextread.runtime import empty_frame, materialize, task_count
 
 NUMBERING_BUCKETS = 4_096
 WEIGHTS_PER_BLOCK = 5_000_000
@@ -39,7 +39,7 @@ def factorize(
     users, books = _numbered(weights, "user_id", "user"), _numbered(weights, "book_id", "item")
     strength = F.log1p(F.col("weight") / ACTION_WEIGHTS["purchase"]).alias("rating")
     ratings = weights.join(users, "user_id").join(books, "book_id").select("user", "item", strength)
-    blocks = max(spark.sparkContext.defaultParallelism, count // WEIGHTS_PER_BLOCK)
+    blocks = max(task_count(spark), count // WEIGHTS_PER_BLOCK)
     model = ALS(
         rank=rank,
         maxIter=iterations,

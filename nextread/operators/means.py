@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from nextread.kernels.matrices import VectorBlock
 from nextread.kernels.sums import MEANS_SCHEMA, SUMS_SCHEMA, Sums, add_partial_sums, join_batches, sum_rows
 from nextread.operators.skew import split_hot_groups
-from nextread.operators.vector_set import VectorSet
-from nextread.runtime import materialize
+from nextread.operators.vector_set import Batches, VectorSet, VectorTask
+from nextread.runtime import deal_out, materialize
 
+TERM_COLUMNS = ("owner", "member", "weight")
 COLLECT_BYTES = 64 * 2**20
 
 
@@ -26,36 +27,38 @@ def weighted_means(
     numerator and the denominator, as do all-zero vectors unless ``keep_zero``; ``terms`` counts the
     rest. Sums are taken in double precision, nothing is normalised, and a null owner is an owner.
 
-    Broadcast vectors bound each owner's terms to one block. Beyond that, an owner with many members
-    is summed in parts by different tasks, and the parts are added.
+    Broadcast vectors bound each owner's terms to one block, so one streaming pass gives the means.
+    Beyond that, partial sums are taken first.
     """
-    width = vectors.width
-    terms = weights.where(F.col(member).isNotNull() & F.col("weight").isNotNull()).select(
-        F.col(owner).cast("long").alias("owner"), F.col(member).alias("member"), F.col("weight").cast("double")
-    )
-
-    def sums(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[Sums]:
-        block = VectorBlock(table, width, keep_zero)
-        return join_batches(_sum_batch(batch, block) for batch in batches)
-
-    wanted = F.array("member")
-    if vectors.shared is not None:
-        means = vectors.map_rows(
-            _by_owner(terms), wanted, ["owner"], lambda *inputs: map(Sums.to_means, sums(*inputs)), MEANS_SCHEMA
-        )
-    else:
-        parts = split_hot_groups(materialize(terms), ["owner"], "member", max(1, vectors.block_rows // 8))
-        partial = vectors.map_rows(
-            parts, wanted, ["owner", "part"], lambda *inputs: map(Sums.to_batch, sums(*inputs)), SUMS_SCHEMA
-        )
-        means = _by_owner(partial).mapInArrow(lambda batches: map(Sums.to_means, _add(batches)), MEANS_SCHEMA)
+    if vectors.blocks > 1:
+        return means_of(partial_sums(weights, vectors, owner, member, keep_zero), owner)
+    task = _summing_task(vectors.width, keep_zero, Sums.to_means)
+    terms = _by_owner(_terms(weights, owner, member))
+    return vectors.map_rows(terms, F.array("member"), ["owner"], task, MEANS_SCHEMA).toDF(owner, "terms", "embedding")
+
+
+def partial_sums(weights: DataFrame, vectors: VectorSet, owner: str, member: str, keep_zero: bool = True) -> DataFrame:
+    """Weighted sums for ``means_of``. An owner with very many members is summed in parts by different tasks."""
+    task = _summing_task(vectors.width, keep_zero, Sums.to_batch)
+    terms = _terms(weights, owner, member)
+    if vectors.blocks == 1:
+        return vectors.map_rows(_by_owner(terms), F.array("member"), ["owner"], task, SUMS_SCHEMA)
+    parts = split_hot_groups(materialize(terms), ["owner"], "member", math.ceil(vectors.block_rows / 8))
+    return vectors.map_rows(parts, F.array("member"), ["owner", "part"], task, SUMS_SCHEMA)
+
+
+def means_of(sums: DataFrame, owner: str) -> DataFrame:
+    """``(owner, terms, embedding)`` from any number of partial sums per owner."""
+    means = _by_owner(sums).mapInArrow(lambda batches: map(Sums.to_means, _add(batches)), MEANS_SCHEMA)
     return means.toDF(owner, "terms", "embedding")
 
 
-def sum_matrices(rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def sum_matrices(
+    rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """Add up ``matrix_of`` over all batches of ``rows``: the reduction behind small fitted models.
 
-    Each task emits one matrix of the given shape. If those exceed one block together, they are
+    Each task emits one matrix of the given shape. If those exceed 64 MB together, they are
     first added row by row in a shuffle, so what is collected does not grow with the input.
     """
     height = shape[0]
@@ -74,13 +77,26 @@ def sum_matrices(rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarr
     return total
 
 
+def _terms(weights: DataFrame, owner: str, member: str) -> DataFrame:
+    present = weights.dropna(subset=[member, "weight"])
+    return present.select(F.col(owner).cast("long"), member, F.col("weight").cast("double")).toDF(*TERM_COLUMNS)
+
+
+def _summing_task(width: int, keep_zero: bool, finish: Callable[[Sums], pa.RecordBatch]) -> VectorTask:
+    def sum_terms(batches: Iterable[pa.RecordBatch], vectors: pa.Table) -> Batches:
+        block = VectorBlock(vectors, width, keep_zero)
+        return map(finish, join_batches(_sum_batch(batch, block) for batch in batches))
+
+    return sum_terms
+
+
 def _sum_batch(batch: pa.RecordBatch, block: VectorBlock) -> Sums:
     found, rows = block.locate(batch["member"])
     return sum_rows(batch["owner"].filter(found), np.asarray(batch["weight"])[found], block.matrix, rows[found])
 
 
 def _by_owner(rows: DataFrame) -> DataFrame:
-    return rows.repartition("owner").sortWithinPartitions("owner")
+    return deal_out(rows, "owner").sortWithinPartitions("owner")
 
 
 def _add(batches: Iterable[pa.RecordBatch]) -> Iterator[Sums]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.vectors import is_valid
 from nextread.operators.behaviors import identified
-from nextread.operators.means import weighted_means
+from nextread.operators.means import means_of, partial_sums, weighted_means
 from nextread.operators.vector_set import VectorSet, as_points
 from nextread.runtime import materialize
 
@@ -36,17 +36,19 @@ def infer_book_vectors(weights: DataFrame, books: VectorSet, passes: int = 3) ->
     """``(book_id, users, embedding)`` for weighted books without a valid vector, from their users.
 
     Each pass averages books into users, then users into the books that lack a vector. Known vectors
-    never change, and only the users of such books take part.
+    never change, so their share of each user is summed only once, and only for the users who matter.
     """
     if passes < 1:
         raise ValueError(f"at least one pass is needed, not {passes}")
     weights = materialize(identified(weights))
-    known = books.frame.where(is_valid(F.col("vector"), books.width))
-    on_unknown = materialize(weights.join(known.select(F.col("id").alias("book_id")), "book_id", "left_anti"))
-    histories = materialize(weights.join(on_unknown.select("user_id").distinct().hint("rebalance"), "user_id"))
-    current = books
-    for _ in range(passes):
-        users = books.like(materialize(as_points(user_profiles(histories, current), "user_id")))
+    known = books.frame.where(is_valid(F.col("vector"), books.width)).select(F.col("id").alias("book_id"))
+    on_unknown = materialize(weights.join(known, "book_id", "left_anti"))
+    histories = weights.join(on_unknown.select("user_id").distinct().hint("rebalance"), "user_id")
+    sums = known_sums = materialize(partial_sums(histories, books, "user_id", "book_id"))
+    for remaining in reversed(range(passes)):
+        users = books.like(materialize(as_points(means_of(sums, "user_id"), "user_id")))
         inferred = materialize(weighted_means(on_unknown, users, "book_id", "user_id"))
-        current = books.like(known.unionByName(as_points(inferred, "book_id")))
+        if remaining:
+            guesses = books.like(as_points(inferred, "book_id"))
+            sums = known_sums.union(partial_sums(on_unknown, guesses, "user_id", "book_id"))
     return inferred.withColumnRenamed("terms", "users")

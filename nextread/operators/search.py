@@ -19,7 +19,7 @@ from nextread.functions.vectors import ORDER_DECIMALS, score
 from nextread.kernels.ranking import SearchBlock
 from nextread.operators.skew import bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
-from nextread.runtime import materialize, spread
+from nextread.runtime import deal_out, materialize, spread, task_count
 
 HITS_SCHEMA = "id bigint, hits array<struct<item: bigint, cosine: double>>"
 
@@ -92,11 +92,10 @@ def _search_task(width: int, k: int) -> VectorTask:
 
 
 def _search_shared_items(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None) -> DataFrame:
-    queries = spread(queries, "id")
     if exclusions is not None:
         queries = _with_exclusions(queries, exclusions, items.frame, [])
     shared, search = items.shared, _search_task(items.width, k)
-    return queries.mapInArrow(lambda batches: search(batches, shared.value), HITS_SCHEMA)
+    return deal_out(queries, "id").mapInArrow(lambda batches: search(batches, shared.value), HITS_SCHEMA)
 
 
 def _search_in_blocks(
@@ -104,7 +103,7 @@ def _search_in_blocks(
 ) -> DataFrame:
     """Send each query to the item blocks it must see; a block with many visitors gets several lanes."""
     visits, placed = _route_to_blocks(queries, items)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+    cores = task_count(queries.sparkSession)
     lane_rows = max(1, min(items.block_rows, math.ceil(query_count * items.blocks / (2 * cores))))
     lanes = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / lane_rows).alias("lanes")))
     tasks = lanes.agg(F.sum("lanes")).first()[0] or 1

@@ -69,8 +69,8 @@ def rebuild_collections(workspace: Workspace) -> dict[str, int]:
     settings, store = workspace.settings, workspace.collections
     drafts = {kind: store.draft(settings.name_of(kind), settings.width, PAYLOADS[kind]) for kind in (BOOKS, USERS)}
     encoded = encode_books(workspace.table("dim_books"), settings.encoder, book_payload())
-    books = drafts[BOOKS].fill(to_points(encoded, "book_id", F.col("payload")))
+    books = drafts[BOOKS].upsert(to_points(encoded, "book_id", F.col("payload")))
     profiles = user_profiles(workspace.weights(), workspace.vector_set(drafts[BOOKS].points()))
-    users = drafts[USERS].fill(user_points(profiles))
+    users = drafts[USERS].upsert(user_points(profiles))
     store.switch_to({settings.name_of(kind): draft for kind, draft in drafts.items()})
     return {BOOKS: books, USERS: users}

@@ -17,23 +17,29 @@ from nextread.operators.audits import table_row_counts
 from nextread.plans.books import embed_books, publish_books
 from nextread.plans.users import build_profiles, build_weights, publish_users
 from nextread.plans.workspace import BOOKS, USERS, Sources, Workspace
+from nextread.runtime import run_together
 from nextread.sources.files import Manifest
 
-Stage = Callable[[Workspace], int]
+Stages = Mapping[str, Callable[[Workspace], int]]
 
 SOURCE_TABLES = ("dim_books", "dim_users", "dim_date", "fact_cart", "fact_reviews", "fact_sales")
-USER_STAGES = {"user_book_weights": build_weights, "user_embeddings": build_profiles, "user_points": publish_users}
 PUBLISHING_STAGES = {"book_points": BOOKS, "user_points": USERS}
 
 
 def check_sources(sources: Sources) -> DataFrame:
     """Count the rows of the six source tables, failing with the name of any that cannot be read."""
-    return table_row_counts({name: sources.table(name) for name in SOURCE_TABLES})
+    return table_row_counts(dict(zip(SOURCE_TABLES, sources.tables(*SOURCE_TABLES))))
 
 
 def refresh_books(workspace: Workspace, catalog: DataFrame | None = None, run: str | None = None) -> dict[str, int]:
     """Encode the catalog, store the vectors and publish them."""
-    return _run_stages(workspace, _book_stages(workspace, catalog), run)
+    catalog = workspace.table("dim_books") if catalog is None else catalog
+    return _run_steps(
+        workspace,
+        run,
+        {"book_embeddings": partial(embed_books, catalog=catalog)},
+        {"book_points": partial(publish_books, catalog=catalog)},
+    )
 
 
 def refresh_users(workspace: Workspace, run: str | None = None) -> dict[str, int]:
@@ -41,34 +47,38 @@ def refresh_users(workspace: Workspace, run: str | None = None) -> dict[str, int
 
     Without book vectors it fails before anything is written.
     """
-    workspace.book_vectors()
-    return _run_stages(workspace, USER_STAGES, run)
+    books = workspace.book_vector_set()
+    return _run_steps(
+        workspace,
+        run,
+        {"user_book_weights": build_weights},
+        {"user_embeddings": partial(build_profiles, books=books)},
+        {"user_points": publish_users},
+    )
 
 
 def refresh_all(workspace: Workspace, run: str | None = None) -> dict[str, int]:
-    """Refresh books, then users, so that profiles always stem from the published book vectors."""
-    return _run_stages(workspace, _book_stages(workspace) | USER_STAGES, run)
-
-
-def _book_stages(workspace: Workspace, catalog: DataFrame | None = None) -> dict[str, Stage]:
-    catalog = workspace.table("dim_books") if catalog is None else catalog
-    return {
-        "book_embeddings": partial(embed_books, catalog=catalog),
-        "book_points": partial(publish_books, catalog=catalog),
-    }
-
-
-def _run_stages(workspace: Workspace, stages: Mapping[str, Stage], run: str | None) -> dict[str, int]:
-    """Run the stages in order and return their counts, skipping those that a named run has finished."""
-    if run is None:
-        return {name: stage(workspace) for name, stage in stages.items()}
-    progress = Manifest(workspace.spark, workspace.store_path(f"runs/{quote(run, safe='')}"))
-    _, counts = progress.read()
-    for name, stage in stages.items():
-        if name not in counts:
-            counts[name] = stage(workspace)
+    """Run all five stages. Books are published first, so no profile is ahead of the books it stems from."""
+    catalog = workspace.table("dim_books")
+    return _run_steps(
+        workspace,
+        run,
+        {"book_embeddings": partial(embed_books, catalog=catalog), "user_book_weights": build_weights},
+        {"book_points": partial(publish_books, catalog=catalog), "user_embeddings": build_profiles},
+        {"user_points": publish_users},
+    )
+
+
+def _run_steps(workspace: Workspace, run: str | None, *steps: Stages) -> dict[str, int]:
+    """Run the steps in order and the stages of one step together, skipping what a named run has finished."""
+    progress = run and Manifest(workspace.spark, workspace.store_path(f"runs/{quote(run, safe='')}"))
+    counts = progress.read()[1] if progress else {}
+    for stages in steps:
+        due = {name: partial(stage, workspace) for name, stage in stages.items() if name not in counts}
+        counts.update(zip(due, run_together(workspace.spark, *due.values())))
+        if progress and due:
             progress.write(len(counts), counts)
-    return {name: counts[name] for name in stages}
+    return {name: counts[name] for stages in steps for name in stages}
 
 
 def stage_report(workspace: Workspace, counts: Mapping[str, int]) -> DataFrame:

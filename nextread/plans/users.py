@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from nextread.operators.points import user_points
 from nextread.operators.profiles import user_profiles
+from nextread.operators.vector_set import VectorSet
 from nextread.operators.weights import PAIR, changed_weights, weight_totals, weights_as_of
-from nextread.plans.publishing import load_points
+from nextread.plans.publishing import matching_collection
 from nextread.plans.workspace import USERS, Workspace
 from nextread.runtime import materialize
 from nextread.sources import schemas
@@ -21,15 +22,15 @@ def build_weights(workspace: Workspace) -> int:
     return workspace.write("user_book_weights", workspace.weights())
 
 
-def build_profiles(workspace: Workspace) -> int:
+def build_profiles(workspace: Workspace, books: VectorSet | None = None) -> int:
     """Average the book vectors by the stored weights and replace table ``user_embeddings``."""
-    profiles = user_profiles(workspace.written("user_book_weights"), workspace.book_vector_set())
+    profiles = user_profiles(workspace.written("user_book_weights"), books or workspace.book_vector_set())
     return workspace.write("user_embeddings", profiles)
 
 
 def publish_users(workspace: Workspace) -> int:
     """Upsert the stored profiles, except that of the guests, into the user collection."""
-    return load_points(workspace, USERS, user_points(workspace.written("user_embeddings")))
+    return matching_collection(workspace, USERS).upsert(user_points(workspace.written("user_embeddings")))
 
 
 def add_load(workspace: Workspace, load_name: str, behaviors: DataFrame | None = None) -> DataFrame:

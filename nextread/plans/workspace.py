@@ -1,13 +1,14 @@
 """The inputs and outputs of one deployment, opened by their configured names."""
 
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextread.operators.behaviors import logged_behaviors, user_behaviors
 from nextread.operators.vector_set import VectorSet, as_points
 from nextread.operators.weights import user_book_weights
+from nextread.runtime import run_together
 from nextread.settings import BookVectors, Settings
 from nextread.sources import schemas
 from nextread.sources.collections import Collection, CollectionStore
@@ -32,9 +33,13 @@ class Sources:
         """A source table as it is now, by its usual name."""
         return self.location.read(self.settings.name_of(name))
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several source tables, whose files are listed at the same time."""
+        return run_together(self.spark, *(partial(self.table, name) for name in names))
+
     def behaviors(self) -> DataFrame:
         """Carts and paid sales as one log."""
-        return user_behaviors(self.table("fact_cart"), self.table("fact_sales"), self.settings.paid_statuses)
+        return user_behaviors(*self.tables("fact_cart", "fact_sales"), self.settings.paid_statuses)
 
     def site_behaviors(self) -> DataFrame:
         """The site's own log, which has all five actions."""

@@ -35,7 +35,8 @@ def trial_workspace_on_source_vectors(spark: SparkSession, folder: str) -> Works
 
 def earlier_collections(sources: Sources) -> tuple[DataFrame, VectorSet]:
     """The user points and the searchable books that earlier runs left among the tables."""
-    return sources.table("user_collection"), earlier_books(sources)
+    users, books = sources.tables("user_collection", "book_collection")
+    return users, sources.vector_set(books)
 
 
 def earlier_books(sources: Sources) -> VectorSet:

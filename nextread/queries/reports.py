@@ -72,8 +72,8 @@ SOURCE_QUALITY_AUDIT_SQL = " UNION ALL ".join(
 def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The null keys, dangling keys, odd quantities and repeats of each behaviour feed."""
     sources = read_only(spark, folder)
-    known = sources.table("dim_users"), sources.table("dim_books")
-    rows = (audits.source_quality(name, sources.table(name), *columns, *known) for name, columns in FEEDS.items())
+    accounts, listings, *feeds = sources.tables("dim_users", "dim_books", *FEEDS)
+    rows = (audits.source_quality(name, feed, *FEEDS[name], accounts, listings) for name, feed in zip(FEEDS, feeds))
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -137,8 +137,8 @@ def outdated_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def approximate_book_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many different users touched each book in any feed, as an estimate."""
-    sources = read_only(spark, folder)
-    touches = (sources.table(name).select(user, "book_id") for name, (user, _) in FEEDS.items())
+    feeds = read_only(spark, folder).tables(*FEEDS)
+    touches = (feed.select(user, "book_id") for feed, (user, _) in zip(feeds, FEEDS.values()))
     return sketches.book_reach(reduce(DataFrame.union, touches).toDF("user_id", "book_id"))
 
 

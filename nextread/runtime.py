@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -22,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="nextread-")
     if context.getCheckpointDir() is None:
@@ -41,17 +45,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of ``frame`` before costly per-row work.
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep every core busy. On a cluster, more executors may yet join."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
-    An input of many files is scanned in parallel already and is not shuffled.
+def deal_out(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows evenly over all cores, before work that costs far more per row than the shuffle.
+
+    Adaptive execution sizes tasks by bytes, and would leave such work to a few of them.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= cores else frame.repartition(cores, key)
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(key))
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan, unless it has enough files to be parallel already."""
+    return frame if len(frame.inputFiles()) >= task_count(frame.sparkSession) else deal_out(frame, key)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

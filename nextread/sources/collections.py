@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import is_valid
@@ -11,8 +11,6 @@ from nextread.sources.files import Manifest
 from nextread.sources.versioned import KeyedTable
 
 METRIC = "cosine"
-# An update of at least this share of a collection rewrites it, which spares readers the merge.
-REWRITE_SHARE = 0.5
 
 
 class RefusedUpdateError(ValueError):
@@ -41,26 +39,29 @@ class Collection:
         """Replace the content with a copy of earlier points, taken as they are. Returns their number."""
         return self._table.replace(points)
 
-    def fill(self, points: DataFrame) -> int:
-        """Replace the content in one pass over points with unique ids, failing on any invalid vector."""
-        vector = F.col("vector")
-        complaint = F.format_string(f"the vector of point %d does not have {self.width} finite elements", "id")
-        checked = F.when(is_valid(vector, self.width), vector).otherwise(F.raise_error(complaint))
-        return self._table.replace(points.withColumn("vector", checked))
-
     def upsert(self, points: DataFrame, deleted: DataFrame | None = None) -> int:
         """Insert or replace ``points`` by id, drop the ``deleted`` ids and keep all other points.
 
         Returns the points sent. Refuses the whole update if an id is null or occurs twice, or if a
-        vector is not valid at the collection's width. ``points`` is read more than once.
+        vector is not valid at the collection's width. ``points`` is computed only once.
         """
-        sent = self._count_checked(points)
-        if sent and sent >= REWRITE_SHARE * self._table.snapshot_rows:
-            gone = points.select("id") if deleted is None else points.select("id").union(deleted.select("id"))
-            self._table.replace(self.points().join(gone, "id", "left_anti").unionByName(points))
-        elif sent or deleted is not None:
-            self._table.merge(points, deleted)
-        return sent
+        seen = Observation()
+        watched = points.observe(
+            seen,
+            F.count(F.lit(1)).alias("sent"),
+            F.count("id").alias("named"),
+            F.min(F.when(~is_valid(F.col("vector"), self.width), F.col("id"))).alias("invalid"),
+        )
+
+        def check(written: DataFrame) -> None:
+            if seen.get["named"] < seen.get["sent"]:
+                raise RefusedUpdateError("a point has no id")
+            if (invalid := seen.get["invalid"]) is not None:
+                raise RefusedUpdateError(f"the vector of point {invalid} does not have {self.width} finite elements")
+            if repeated := written.groupBy("id").count().where(F.col("count") > 1).first():
+                raise RefusedUpdateError(f"the update holds id {repeated.id} more than once")
+
+        return self._table.merge(watched, deleted, check=check)
 
     def retain(self, ids: DataFrame) -> int:
         """Rewrite the collection without the points whose ``id`` is not given. Returns the points deleted."""
@@ -70,24 +71,6 @@ class Collection:
             self._table.replace(points.join(wanted, "id", "left_semi"))
         return deleted
 
-    def _count_checked(self, points: DataFrame) -> int:
-        per_id = points.groupBy("id").agg(
-            F.count("*").alias("rows"), F.count_if(~is_valid(F.col("vector"), self.width)).alias("invalid")
-        )
-        sent, unnamed, repeated, invalid = per_id.agg(
-            F.count("*"),
-            F.count_if(F.col("id").isNull()),
-            F.min(F.when(F.col("rows") > 1, F.col("id"))),
-            F.min(F.when(F.col("invalid") > 0, F.col("id"))),
-        ).first()
-        if unnamed:
-            raise RefusedUpdateError("a point has no id")
-        if repeated is not None:
-            raise RefusedUpdateError(f"the update holds id {repeated} more than once")
-        if invalid is not None:
-            raise RefusedUpdateError(f"the vector of point {invalid} does not have {self.width} finite elements")
-        return sent
-
 
 class CollectionStore:
     """A folder of named collections."""

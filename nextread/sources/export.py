@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextread.runtime import task_count
 from nextread.sources.files import HadoopFolder
 
 DEFAULT_BATCH_SIZE = 1000
@@ -48,7 +49,7 @@ def export_points(points: DataFrame, sink: Sink, batch_size: int | None = None,
                 send(f"{sender:05d}-{number:08d}", batch)
                 yield pa.record_batch({"sent": [batch.num_rows]})
 
-    shares = points.repartition(senders or points.sparkSession.sparkContext.defaultParallelism, "id")
+    shares = points.repartition(senders or task_count(points.sparkSession), "id")
     receipts = shares.sortWithinPartitions("id").mapInArrow(send_partition, "sent bigint")
     return receipts.agg(F.sum("sent")).first()[0] or 0
 

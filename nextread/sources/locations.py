@@ -6,7 +6,7 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -14,15 +14,21 @@ from pyspark.sql.types import StructType
 from nextread.runtime import materialize
 from nextread.sources.files import HadoopFolder
 
+# Dense floats never fit a Parquet dictionary, and a small one gives up on them early.
+VECTOR_DICTIONARY_BYTES = 32 * 2**10
+
 
 class UnreadableTableError(RuntimeError):
     """A table is missing or cannot be opened."""
 
 
-def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Write ``rows`` and return how many there were, without a second pass."""
+def count_written(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Save ``rows`` and return how many there were, without a second pass."""
     seen = Observation()
-    write(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write
+    if any(data_type == "array<float>" for _, data_type in rows.dtypes):
+        writer.option("parquet.dictionary.page.size", VECTOR_DICTIONARY_BYTES)
+    save(writer)
     return seen.get["rows"]
 
 
@@ -33,6 +39,7 @@ class Location(ABC):
         self.spark = spark
         self.address = address.strip()
         self.table_format = table_format
+        self._written_schemas: dict[str, StructType] = {}
 
     def read(self, name: str) -> DataFrame:
         """Open a table, or fail with its name."""
@@ -44,7 +51,9 @@ class Location(ABC):
     def replace(self, name: str, rows: DataFrame) -> int:
         """Replace a table, creating the location if it is absent, and return the rows written."""
         self.create()
-        return count_written(rows, lambda counted: self._overwrite(name, counted))
+        count = count_written(rows, lambda writer: self._overwrite(name, writer))
+        self._written_schemas[name] = rows.schema
+        return count
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies inside it, ignoring case and outer spaces."""
@@ -66,7 +75,7 @@ class Location(ABC):
     def _open(self, name: str) -> DataFrame: ...
 
     @abstractmethod
-    def _overwrite(self, name: str, rows: DataFrame) -> None: ...
+    def _overwrite(self, name: str, writer: DataFrameWriter) -> None: ...
 
     @abstractmethod
     def _full_address(self) -> str:
@@ -96,10 +105,10 @@ class Folder(Location):
         return reader.load(self.path(name), self.table_format, schema)
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.load(self.path(name), self.table_format)
+        return self.spark.read.load(self.path(name), self.table_format, self._written_schemas.get(name))
 
-    def _overwrite(self, name: str, rows: DataFrame) -> None:
-        rows.write.save(self.path(name), self.table_format, "overwrite")
+    def _overwrite(self, name: str, writer: DataFrameWriter) -> None:
+        writer.save(self.path(name), self.table_format, "overwrite")
 
     def _full_address(self) -> str:
         return HadoopFolder(self.spark, self.address).uri.rstrip("/") + "/"
@@ -126,8 +135,8 @@ class Namespace(Location):
     def _open(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.address}.{name}")
 
-    def _overwrite(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{self.address}.{name}", self.table_format, "overwrite")
+    def _overwrite(self, name: str, writer: DataFrameWriter) -> None:
+        writer.saveAsTable(f"{self.address}.{name}", self.table_format, "overwrite")
 
     def _full_address(self) -> str:
         parts = [part.strip(" `") for part in self.address.split(".")]

@@ -1,9 +1,9 @@
 """Parquet tables that jobs update while others read them.
 
 Plain Parquet cannot be merged into, nor overwritten while it is read. So each write goes to a new
-folder, and a small manifest then names the folders that make up the table: one snapshot and the
-changes since. A job that dies before the manifest leaves the table as it was. An update costs as
-much as its own rows, and changes are folded into a new snapshot once they pile up.
+folder, and a small manifest then names the folders that make up the table: a snapshot and the
+changes since. A job that dies before the manifest leaves the table as it was. A small update costs
+as much as its own rows, and changes are folded into a new snapshot once they pile up.
 
 A table has one writer at a time. Nothing is deleted here: folders that the current manifest does
 not name may be removed by a retention policy once their readers have finished.
@@ -11,20 +11,26 @@ not name may be removed by a retention policy once their readers have finished.
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextread.runtime import empty_frame
+from nextread.runtime import empty_frame, run_together
 from nextread.sources.files import Manifest
 from nextread.sources.locations import UnreadableTableError, count_written
 
 MAX_CHANGES = 8
+# A change of at least this share of the snapshot is folded in at once, which spares readers the join.
+FOLD_SHARE = 0.5
+MAX_BROADCAST_KEYS = 2_000_000
+
+# Row counts by folder name. An empty folder is never listed.
+Folders = dict[str, int]
 
 
 class Load(NamedTuple):
@@ -36,11 +42,15 @@ class Load(NamedTuple):
 
 @dataclass
 class _State:
-    snapshot: str | None = None
-    snapshot_rows: int = 0
-    changes: list[str] = field(default_factory=list)
+    version: int = 0
+    snapshot: Folders = field(default_factory=dict)
+    # Oldest first. Each has the folders of its "rows" and of its "removed" keys.
+    changes: list[dict[str, Folders]] = field(default_factory=list)
     last_loads: dict[str, int] = field(default_factory=dict)
 
+    def has(self, load: Load | None) -> bool:
+        return load is not None and self.last_loads.get(load.feed, load.number - 1) >= load.number
+
 
 class VersionedTable(ABC):
     """A snapshot plus later changes. Subclasses say how they combine."""
@@ -48,71 +58,59 @@ class VersionedTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._fields = StructType.fromDDL(schema)
-        self._manifest = Manifest(spark, f"{path}/_manifest")
+        self.manifest = Manifest(spark, f"{path}/_manifest")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows that match ``only`` on some key columns.
 
         Later writes do not change the frame that is returned.
         """
-        return self._combine(self._state()[1], only)
+        return self._combine(self._state(), only)
 
     def read_existing(self) -> DataFrame:
         """The whole table, or an error if nothing was ever written to it."""
-        if not self._state()[0]:
+        if not self._state().version:
             raise UnreadableTableError(f"there is no table in {self.path}")
         return self.read()
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may derive from this table, its whole content. Returns their number."""
-        version, state = self._state()
-        state.snapshot, state.snapshot_rows = self._write(self._conform(rows), version + 1)
-        state.changes = []
-        self._manifest.write(version + 1, asdict(state))
-        return state.snapshot_rows
+        state = self._state()
+        state.snapshot, state.changes = self._write(rows), []
+        self._commit(state, None)
+        return sum(state.snapshot.values())
 
     def has_applied(self, load: Load) -> bool:
         """Whether this delivery, or a later one of its feed, is in the table."""
-        return self._state()[1].last_loads.get(load.feed, load.number - 1) >= load.number
-
-    @property
-    def snapshot_rows(self) -> int:
-        """The size of the table when it was last written whole."""
-        return self._state()[1].snapshot_rows
-
-    def _append(self, change: DataFrame, load: Load | None) -> None:
-        if load is not None and self.has_applied(load):
-            return
-        version, state = self._state()
-        folder, row_count = self._write(change, version + 1)
-        if row_count:
-            state.changes.append(folder)
+        return self._state().has(load)
+
+    def _state(self) -> _State:
+        return _State(**self.manifest.read()[1])
+
+    def _commit(self, state: _State, load: Load | None) -> None:
+        if len(state.changes) > MAX_CHANGES:
+            state.snapshot, state.changes = self._write(self._combine(state, None)), []
         if load is not None:
             state.last_loads[load.feed] = load.number
-        self._manifest.write(version + 1, asdict(state))
-        if len(state.changes) > MAX_CHANGES:
-            self.replace(self.read())
-
-    def _state(self) -> tuple[int, _State]:
-        version, content = self._manifest.read()
-        return version, _State(**content)
+        state.version += 1
+        self.manifest.write(state.version, asdict(state))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._fields))
+    def _write(self, rows: DataFrame | None, columns: Sequence[str] | None = None) -> Folders:
+        if rows is None:
+            return {}
+        typed = rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in columns or self.schema.names))
+        folder = uuid.uuid4().hex
+        count = count_written(typed, lambda writer: writer.parquet(f"{self.path}/{folder}"))
+        return {folder: count} if count else {}
 
-    def _write(self, rows: DataFrame, version: int) -> tuple[str, int]:
-        folder = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        return folder, count_written(rows, lambda counted: counted.write.parquet(f"{self.path}/{folder}"))
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def _scan(self, folders: Sequence[str | None], schema: str, only: DataFrame | None) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders if folder]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns)
+    def _matching(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        return (rows if only is None else rows.join(only, only.columns, "left_semi")).select(*self.schema.names)
 
     @abstractmethod
     def _combine(self, state: _State, only: DataFrame | None) -> DataFrame: ...
@@ -121,29 +119,48 @@ class VersionedTable(ABC):
 class KeyedTable(VersionedTable):
     """A table in which an update replaces all rows of its keys. Keys are never null."""
 
-    def merge(self, rows: DataFrame, removed: DataFrame | None = None, load: Load | None = None) -> None:
-        """Delete the ``removed`` keys, then give each key in ``rows`` exactly those rows."""
-        change = self._conform(rows).withColumn("_removed", F.lit(False))
-        if removed is not None:
-            keys = [F.col(key).cast(self._fields[key].dataType) for key in self.keys]
-            markers = removed.select(*keys, F.lit(True).alias("_removed"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        self._append(change, load)
+    def merge(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        load: Load | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> int:
+        """Delete the ``removed`` keys, then give each key in ``rows`` exactly those rows.
+
+        ``check`` sees the rows once they are written and may refuse them by raising. Returns the
+        number of rows merged.
+        """
+        state = self._state()
+        if state.has(load):
+            return 0
+        added, dropped = run_together(self.spark, partial(self._write, rows), partial(self._write, removed, self.keys))
+        if check and added:
+            check(self._scan(added))
+        count = sum(added.values())
+        if added and count >= FOLD_SHARE * sum(state.snapshot.values()):
+            is_empty = not state.snapshot and not state.changes
+            untouched = None if is_empty else self._without(self._combine(state, None), added | dropped)
+            state.snapshot, state.changes = added | self._write(untouched), []
+        elif added or dropped:
+            state.changes.append({"rows": added, "removed": dropped})
+        self._commit(state, load)
+        return count
 
     def _combine(self, state: _State, only: DataFrame | None) -> DataFrame:
-        snapshot = self._scan([state.snapshot], self.schema, only)
-        if not state.changes:
-            return snapshot
-        steps = [
-            self._scan([folder], f"{self.schema}, _removed boolean", only).withColumn("_step", F.lit(step))
-            for step, folder in enumerate(state.changes)
-        ]
-        changes = latest = reduce(DataFrame.unionByName, steps)
-        if len(steps) > 1:
-            recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_step")))
-            latest = changes.withColumn("_recency", recency).where(F.col("_recency") == 1)
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
-        return latest.where(~F.col("_removed")).select(*snapshot.columns).unionByName(untouched)
+        parts, later = [], {}
+        for change in reversed([{"rows": state.snapshot, "removed": {}}, *state.changes]):
+            parts.append(self._without(self._scan(change["rows"]), later))
+            later = later | change["rows"] | change["removed"]
+        return self._matching(reduce(DataFrame.unionByName, parts), only)
+
+    def _without(self, rows: DataFrame, folders: Folders) -> DataFrame:
+        """The rows whose key is in none of the folders. Few keys are broadcast, so that no row is shuffled."""
+        if not folders:
+            return rows
+        keys = self._scan(folders).select(*self.keys)
+        is_small = sum(folders.values()) <= MAX_BROADCAST_KEYS
+        return rows.join(F.broadcast(keys) if is_small else keys, self.keys, "left_anti")
 
 
 class TotalsTable(VersionedTable):
@@ -151,8 +168,12 @@ class TotalsTable(VersionedTable):
 
     def add(self, totals: DataFrame, load: Load) -> None:
         """Add a delivery's totals, unless that delivery has been added before."""
-        self._append(self._conform(totals), load)
+        state = self._state()
+        if not state.has(load):
+            state.changes.append({"rows": self._write(totals)})
+            self._commit(state, load)
 
     def _combine(self, state: _State, only: DataFrame | None) -> DataFrame:
-        rows = self._scan([state.snapshot, *state.changes], self.schema, only)
-        return rows.groupBy(*self.keys).agg(F.sum("weight").alias("weight")) if state.changes else rows
+        folders = [*state.snapshot, *(folder for change in state.changes for folder in change["rows"])]
+        rows = self._matching(self._scan(folders), only)
+        return rows.groupBy(*self.keys).agg(F.sum("weight").alias("weight")) if len(folders) > 1 else rows

@@ -37,8 +37,7 @@ class CatalogStream:
         winners = materialize(latest_changes(changes).join(known, "book_id", "left").where(is_newer))
         encoded = encode_books(winners.where(~F.col("is_deleted")), self.workspace.settings.encoder, book_payload())
         deleted = winners.where("is_deleted").select(F.col("book_id").alias("id"))
-        points = materialize(to_points(encoded, "book_id", F.col("payload")))
-        matching_collection(self.workspace, BOOKS).upsert(points, deleted)
+        matching_collection(self.workspace, BOOKS).upsert(to_points(encoded, "book_id", F.col("payload")), deleted)
         self.applied.merge(winners, load=load)
 
     def result(self) -> DataFrame:
