@@ -1,14 +1,16 @@
 """Exact top-k of one batch of queries within one block of items.
 
-A single-precision matrix product shortlists a few more than k items per query, and only those are
-scored in double precision. If the k-th score does not clear the rest of the block by the worst
-rounding error, as among many equal vectors, that query is scored again in full.
+A single-precision matrix product gives an upper bound on every cosine. The items with the highest
+bounds form a shortlist, and only those are scored in double precision. A query is settled once its
+k-th score beats the bound of every item left out. The others, as among many equal vectors, go on to
+a tighter bound and finally to scoring the whole block, so the result never depends on the shortcut.
 
 Order is kept in one integer per candidate: the rounded cosine above, the item's position in id
-order below. A larger key is a better hit, and no two keys of a query are equal.
+order below. A larger key is a better hit.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,6 @@ import pyarrow as pa
 from nextread.functions.vectors import ORDER_DECIMALS
 from nextread.kernels.matrices import (
     VectorBlock,
-    cosine_matrix,
     locate,
     slices,
     squared_lengths,
@@ -26,15 +27,17 @@ from nextread.kernels.matrices import (
     unnest,
 )
 
-TILE_ITEMS = 16_384
-TILE_SCORES = 8 * 2**20
-SPARE_CANDIDATES = 8
+TILE_ITEMS = 8_192
+TILE_SCORES = 2**22
 POSITION_BITS = 28
 # Lower than any cosine: marks excluded items and unfilled places.
 NO_SCORE = -2.0
+# Principal axes pay for themselves from this many scores, if few of them hold this share of the items.
+AXES_FROM_SCORES = 2**25
+AXES_ENERGY = 0.985
 
 
-def _to_keys(cosines: np.ndarray, positions: np.ndarray | int) -> np.ndarray:
+def _to_keys(cosines: np.ndarray | float, positions: np.ndarray | int) -> np.ndarray:
     steps = np.rint(np.multiply(cosines, 10**ORDER_DECIMALS, dtype=np.float64)).astype(np.int64)
     return (steps << POSITION_BITS) + (2**POSITION_BITS - 1 - positions)
 
@@ -47,30 +50,22 @@ def _positions_of(keys: np.ndarray) -> np.ndarray:
     return ~keys & (2**POSITION_BITS - 1)
 
 
-def _no_keys(rows: int, count: int) -> np.ndarray:
-    return _to_keys(np.full((rows, count), NO_SCORE), 0)
+NO_KEY = _to_keys(NO_SCORE, 0)
 
 
 def _highest_keys(keys: np.ndarray, count: int) -> np.ndarray:
     return keys if keys.shape[1] <= count else np.partition(keys, -count, axis=1)[:, -count:]
 
 
-def highest_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of the ``count`` highest scores of each row, in no order."""
-    rows, columns = scores.shape
-    if columns <= count:
-        return np.broadcast_to(np.arange(columns), scores.shape)
-    depth = int(np.sqrt(columns / count))
-    if depth < 4:
-        return np.argpartition(scores, -count, axis=1)[:, -count:]
-    # The winners lie in the stripes with the highest maxima, and maxima are cheaper than selection.
-    stripes = columns // depth
-    maxima = scores[:, : depth * stripes].reshape(rows, depth, stripes).max(axis=1)
-    best = np.argpartition(maxima, -count, axis=1)[:, -count:]
-    inside = (best[:, :, None] + stripes * np.arange(depth)).reshape(rows, -1)
-    candidates = np.hstack([inside, np.tile(np.arange(depth * stripes, columns), (rows, 1))])
-    chosen = np.argpartition(np.take_along_axis(scores, candidates, axis=1), -count, axis=1)[:, -count:]
-    return np.take_along_axis(candidates, chosen, axis=1)
+def _admit(shortlist: np.ndarray, bounds: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each row's shortlist after the members that beat its weakest entry have taken their places."""
+    weakest = _cosines_of(shortlist.min(axis=1, keepdims=True)).astype(bounds.dtype)
+    better = np.flatnonzero(bounds > weakest)
+    rows, columns = np.divmod(better, len(members))
+    counts = np.bincount(rows, minlength=len(bounds))
+    offered = np.full((len(bounds), counts.max()), NO_KEY)
+    offered[np.arange(counts.max()) < counts[:, None]] = _to_keys(bounds.ravel()[better], members[columns])
+    return _highest_keys(np.hstack([shortlist, offered]), shortlist.shape[1])
 
 
 def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.ndarray]:
@@ -79,6 +74,18 @@ def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.n
     return dict(zip(names.tolist(), np.split(members[order], starts[1:])))
 
 
+def _outlines(matrix: np.ndarray, axes: np.ndarray | None) -> np.ndarray:
+    """Rows whose products are at least the cosines: unit vectors, or their leading coordinates.
+
+    In the second case the length of the remainder is appended, which bounds its product by the
+    Cauchy-Schwarz inequality (Li et al., 2017).
+    """
+    if axes is None:
+        return unit_rows(matrix, np.float32)
+    leading = unit_rows(matrix) @ axes
+    return np.column_stack([leading, np.sqrt(np.maximum(1 - squared_lengths(leading), 0))]).astype(np.float32)
+
+
 class SearchBlock(VectorBlock):
     """Items ``(id, vector[, cell][, group])`` that queries ``(id, vector[, cells][, excluded])`` search."""
 
@@ -88,14 +95,13 @@ class SearchBlock(VectorBlock):
         self.squared = squared_lengths(self.matrix)
         self.groups = np.asarray(table["group"])[self.source_rows] if "group" in table.column_names else None
         everything = np.arange(len(self.ids))
-        cells = {None: everything}
         if "cell" in table.column_names:
-            cells = _members_by_label(np.asarray(table["cell"])[self.source_rows], everything)
-        self.segments = [
-            (cell, members[part], unit_rows(self.matrix[members[part]], np.float32))
-            for cell, members in cells.items()
-            for part in slices(len(members), TILE_ITEMS)
-        ]
+            cells = _members_by_label(np.asarray(table["cell"])[self.source_rows], everything).items()
+        else:
+            # Small first segments raise the bar cheaply, so that few items of the large ones pass it.
+            cells = [(None, part) for part in np.split(everything, [256, 1024, 4096])]
+        self.segments = [(cell, items[part]) for cell, items in cells for part in slices(len(items), TILE_ITEMS)]
+        self._segment_outlines: dict[tuple[int, bool], np.ndarray] = {}
 
     def search(self, batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """``(id, hits)`` for the usable queries of the batch, each with its best hits first."""
@@ -103,39 +109,52 @@ class SearchBlock(VectorBlock):
         if not len(usable) or not len(self.ids):
             return
         batch = batch.drop_columns("vector").take(usable)
-        keys, doubtful = self._search_by_shortlist(batch, queries, k)
-        if doubtful.any():
-            keys[doubtful] = self._search_in_full(batch.filter(doubtful), queries[doubtful], k)
+        is_large = "cells" not in batch.column_names and len(queries) * len(self.ids) >= AXES_FROM_SCORES
+        keys, open_rows = np.full((len(queries), k), NO_KEY), np.arange(len(queries))
+        for axes in [self._axes, None] if is_large and self._axes is not None else [None]:
+            keys[open_rows], settled = self._search_by_bounds(batch.take(open_rows), queries[open_rows], k, axes)
+            open_rows = open_rows[~settled]
+        keys[open_rows] = self._search_in_full(batch.take(open_rows), queries[open_rows], k)
+
         filled, positions = _cosines_of(keys) > NO_SCORE, _positions_of(keys)
         hits = pa.StructArray.from_arrays(
             [self.ids[positions[filled]], self._cosines_at(queries, positions)[filled]], ["item", "cosine"]
         )
         yield pa.record_batch({"id": batch["id"], "hits": to_lists(hits, filled.sum(axis=1))})
 
-    def _search_by_shortlist(
-        self, batch: pa.RecordBatch, queries: np.ndarray, k: int
+    @cached_property
+    def _axes(self) -> np.ndarray | None:
+        """The leading axes of the block, or None if it is spread over too many for them to save work."""
+        sample = unit_rows(self.matrix[:: max(1, len(self.ids) // (8 * self.width))])
+        energies, axes = np.linalg.eigh(sample.T @ sample)
+        kept = np.cumsum(energies) > (1 - AXES_ENERGY) * len(sample)
+        return axes[:, kept] if kept.sum() <= self.width // 2 else None
+
+    def _search_by_bounds(
+        self, batch: pa.RecordBatch, queries: np.ndarray, k: int, axes: np.ndarray | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        size = (k if self.groups is None else 3 * k) + SPARE_CANDIDATES
-        shortlist = _no_keys(len(queries), size)
-        directions = unit_rows(queries, np.float32)
-        for rows, members, units, excluded in self._tiles(batch):
-            scores = directions[rows] @ units.T
-            scores[excluded] = NO_SCORE
-            columns = highest_columns(scores, size)
-            keys = _to_keys(np.take_along_axis(scores, columns, axis=1), members[columns])
-            shortlist[rows] = _highest_keys(np.hstack([shortlist[rows], keys]), size)
-
-        rough, positions = _cosines_of(shortlist), _positions_of(shortlist)
-        exact = np.where(rough > NO_SCORE, self._cosines_at(queries, positions), NO_SCORE)
+        size = k * (1 if axes is None else 2) * (1 if self.groups is None else 2) + 12
+        shortlist, outlines = np.full((len(queries), size), NO_KEY), _outlines(queries, axes)
+        for rows, members, excluded in self._tiles(batch):
+            segment = members[0], axes is None
+            if segment not in self._segment_outlines:
+                self._segment_outlines[segment] = _outlines(self.matrix[members], axes)
+            bounds = outlines[rows] @ self._segment_outlines[segment].T
+            bounds[excluded] = NO_SCORE
+            shortlist[rows] = _admit(shortlist[rows], bounds, members)
+
+        bounds, positions = _cosines_of(shortlist), _positions_of(shortlist)
+        exact = np.where(bounds > NO_SCORE, self._cosines_at(queries, positions), NO_SCORE)
         best = self._best_first(_to_keys(exact, positions), k)
-        cut_off = rough.min(axis=1)
-        worst_error = (self.width + 2) * float(np.finfo(np.float32).eps)
-        return best, (cut_off > NO_SCORE) & (_cosines_of(best[:, -1]) <= cut_off + worst_error)
+        cut_off = bounds.min(axis=1)
+        rounding_error = (self.width + 2) * float(np.finfo(np.float32).eps)
+        return best, (cut_off == NO_SCORE) | (_cosines_of(best[:, -1]) > cut_off + rounding_error)
 
     def _search_in_full(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> np.ndarray:
-        best = _no_keys(len(queries), k)
-        for rows, members, _, excluded in self._tiles(batch):
-            cosines = cosine_matrix(queries[rows], self.matrix[members])
+        best, directions = np.full((len(queries), k), NO_KEY), unit_rows(queries)
+        for rows, members, excluded in self._tiles(batch):
+            cosines = directions[rows] @ self.matrix[members].astype(np.float64).T
+            cosines /= np.sqrt(self.squared[members])
             cosines[excluded] = NO_SCORE
             keys = _to_keys(cosines, members)
             if self.groups is not None:
@@ -146,7 +165,7 @@ class SearchBlock(VectorBlock):
         return best
 
     def _tiles(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Query rows, the items they visit, those items' unit vectors and the excluded places."""
+        """Query rows, the positions of items that they all visit, and the excluded places among those."""
         visitors = {None: np.arange(batch.num_rows)}
         if "cells" in batch.column_names:
             rows, cells = unnest(batch["cells"])
@@ -156,19 +175,19 @@ class SearchBlock(VectorBlock):
             owners, ids = unnest(batch["excluded"])
             found, positions = self.locate(ids)
             owners, excluded = owners[found], positions[found]
-        for cell, members, units in self.segments:
+        for cell, members in self.segments:
             visiting = visitors.get(cell, ())
-            for part in slices(len(visiting), TILE_SCORES // len(members)):
+            for part in slices(len(visiting), TILE_SCORES // max(len(members), 2048)):
                 rows = visiting[part]
                 near = slice(*np.searchsorted(owners, [rows[0], rows[-1] + 1]))
                 has_row, row = locate(rows, owners[near])
                 has_column, column = locate(members, excluded[near])
                 inside = has_row & has_column
-                yield rows, members, units, (row[inside], column[inside])
+                yield rows, members, (row[inside], column[inside])
 
     def _cosines_at(self, queries: np.ndarray, positions: np.ndarray) -> np.ndarray:
         products = np.empty(positions.shape)
-        for part in slices(len(queries), 512 // positions.shape[1]):
+        for part in slices(len(queries), 256 // positions.shape[1]):
             items = self.matrix[positions[part]].astype(np.float64)
             products[part] = (items @ queries[part, :, None].astype(np.float64))[:, :, 0]
         return products / np.sqrt(squared_lengths(queries)[:, None] * self.squared[positions])
@@ -178,5 +197,5 @@ class SearchBlock(VectorBlock):
         if self.groups is not None:
             keys = np.take_along_axis(keys, np.lexsort((keys, self.groups[_positions_of(keys)])), axis=1)
             groups = self.groups[_positions_of(keys)]
-            keys[:, :-1][groups[:, :-1] == groups[:, 1:]] = _to_keys(NO_SCORE, 0)
+            keys[:, :-1][groups[:, :-1] == groups[:, 1:]] = NO_KEY
         return np.sort(keys, axis=1)[:, : -k - 1 : -1]
