@@ -32,25 +32,28 @@ def book_text() -> Column:
 def double_text(number: Column) -> Column:
     """Print a double as Python does: ``12500000.0`` and ``1.5e-05``, not ``1.25E7`` and ``1.5E-5``."""
     value = number.cast("double")
-    size = F.abs(value)
+    size, sign = F.abs(value), F.when(value < 0, "-").otherwise("")
     printed = value.cast("string")
     positional = F.regexp_replace(printed.try_cast("decimal(38,21)").cast("string"), r"(?<=\d)0+$", "")
     return (
         F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), printed)
         .when((size >= 1e-4) & (size < 1e16), positional)
         .when(F.isnan(value), "nan")
-        .when(value == math.inf, "inf")
-        .when(value == -math.inf, "-inf")
-        .when(value.isNotNull(), _shortest_with_exponent(value))
+        .when(size == math.inf, F.concat(sign, F.lit("inf")))
+        .when(value.isNotNull(), F.concat(sign, _shortest_with_exponent(size)))
     )
 
 
-def _shortest_with_exponent(value: Column) -> Column:
-    spellings = F.transform(
+def _shortest_with_exponent(size: Column) -> Column:
+    """The shortest spelling of a positive double that reads back exactly."""
+    nearest = F.transform(
         F.sequence(F.lit(0), F.lit(16)),
-        lambda decimals: F.printf(F.format_string("%%.%de", decimals), value),
+        lambda decimals: F.printf(F.format_string("%%.%de", decimals), size),
     )
-    return F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double") == value), 0)
+    # Doubles lie further apart above a power of two, so there a spelling that is too high may still do.
+    parts = F.split(F.format_string("%.17e", size), "e")
+    higher = F.concat_ws("e", F.ceil(parts[0].cast("decimal(18,17)"), 15).cast("string"), parts[1])
+    return F.get(F.filter(F.array_insert(nearest, -2, higher), lambda text: text.try_cast("double") == size), 0)
 
 
 def tokens(text: Column) -> Column:

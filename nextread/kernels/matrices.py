@@ -9,16 +9,22 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 def to_matrix(vectors: ArrowColumn, width: int, keep_zero: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the usable (or, with ``keep_zero``, valid) vectors, and their matrix."""
+    positions, matrix = _of_width(vectors, width)
+    sound = _is_sound(squared_lengths(matrix), keep_zero)
+    return (positions, matrix) if sound.all() else (positions[sound], matrix[sound])
+
+
+def _of_width(vectors: ArrowColumn, width: int) -> tuple[np.ndarray, np.ndarray]:
     fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), width), False)
     positions = np.flatnonzero(np.asarray(fits))
     if len(positions) < len(vectors):
         vectors = vectors.filter(fits)
     # Null elements become NaN here.
-    matrix = np.asarray(pc.list_flatten(vectors)).reshape(-1, width)
-    sound = np.isfinite(matrix).all(axis=1)
-    if not keep_zero:
-        sound &= matrix.any(axis=1)
-    return (positions, matrix) if sound.all() else (positions[sound], matrix[sound])
+    return positions, np.asarray(pc.list_flatten(vectors)).reshape(-1, width)
+
+
+def _is_sound(squared: np.ndarray, keep_zero: bool) -> np.ndarray:
+    return np.isfinite(squared) & (keep_zero | (squared > 0))
 
 
 def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -52,20 +58,14 @@ def slices(length: int, step: int) -> list[slice]:
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
-    """The squared length of each row, in double precision."""
+    """The squared length of each row in double precision, where no float overflows or vanishes."""
     return np.einsum("...d,...d->...", matrix, matrix, dtype=np.float64)
 
 
 def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """Rows scaled to length 1; zero rows stay zero."""
     lengths = np.sqrt(squared_lengths(matrix))[..., None]
-    return np.divide(matrix, np.where(lengths > 0, lengths, 1), out=np.empty(matrix.shape, dtype))
-
-
-def cosine_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Double-precision cosines between the rows of two matrices, neither with a zero row."""
-    products = left.astype(np.float64) @ right.astype(np.float64).T
-    return products / np.sqrt(np.outer(squared_lengths(left), squared_lengths(right)))
+    return np.multiply(matrix, 1 / np.where(lengths > 0, lengths, 1), out=np.empty(matrix.shape, dtype))
 
 
 def row_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,14 +75,27 @@ def row_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class VectorBlock:
-    """The sound vectors of an ``(id, vector)`` table, in id order, for lookups by id."""
+    """The sound vectors of an ``(id, vector)`` table, addressed by their position in id order."""
 
     def __init__(self, table: pa.Table | pa.RecordBatch, width: int, keep_zero: bool = False):
-        rows, matrix = to_matrix(table["vector"], width, keep_zero)
-        ids = np.asarray(table["id"])[rows]
-        order = np.argsort(ids)
-        self.source_rows, self.ids, self.matrix = rows[order], ids[order], matrix[order]
+        fitting, self._matrix = _of_width(table["vector"], width)
+        ids, squared = np.asarray(table["id"])[fitting], squared_lengths(self._matrix)
+        sound = np.flatnonzero(_is_sound(squared, keep_zero))
+        self._rows = sound[np.argsort(ids[sound])]
+        self.width = width
+        self.table_rows = fitting[self._rows]
+        self.ids = ids[self._rows]
+        self.lengths = np.sqrt(squared[self._rows])
 
     def locate(self, ids: ArrowColumn | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each id has a vector here, and its matrix row if so."""
+        """Whether each id has a vector here, and its position if so."""
         return locate(self.ids, np.asarray(ids))
+
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        return self._matrix[self._rows[positions]]
+
+    def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The double-precision cosines between the vectors at two lists of positions."""
+        lefts = self[left].astype(np.float64)
+        rights = lefts if right is left else self[right].astype(np.float64)
+        return lefts @ rights.T / np.outer(self.lengths[left], self.lengths[right])

@@ -1,40 +1,27 @@
 """Exact top-k of one batch of queries within one block of items.
 
-A single-precision matrix product gives an upper bound on every cosine. The items with the highest
-bounds form a shortlist, and only those are scored in double precision. A query is settled once its
-k-th score beats the bound of every item left out. The others, as among many equal vectors, go on to
-a tighter bound and finally to scoring the whole block, so the result never depends on the shortcut.
+A single-precision matrix product picks a shortlist, and only that is scored in double precision.
+A query is settled if its k-th score beats everything left out by more than the rounding error. The
+others, as among many equal vectors, are scored in full, so the result never depends on the shortcut.
 
 Order is kept in one integer per candidate: the rounded cosine above, the item's position in id
 order below. A larger key is a better hit.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from nextread.functions.vectors import ORDER_DECIMALS
-from nextread.kernels.matrices import (
-    VectorBlock,
-    locate,
-    slices,
-    squared_lengths,
-    to_lists,
-    to_matrix,
-    unit_rows,
-    unnest,
-)
-
-TILE_ITEMS = 8_192
-TILE_SCORES = 2**22
+from nextread.kernels.matrices import VectorBlock, locate, slices, to_lists, to_matrix, unit_rows, unnest
+
+TILE_QUERIES, TILE_ITEMS = 500, 2_000
+SHORTLIST_MARGIN = 8
 POSITION_BITS = 28
 # Lower than any cosine: marks excluded items and unfilled places.
 NO_SCORE = -2.0
-# Principal axes pay for themselves from this many scores, if few of them hold this share of the items.
-AXES_FROM_SCORES = 2**25
-AXES_ENERGY = 0.985
 
 
 def _to_keys(cosines: np.ndarray | float, positions: np.ndarray | int) -> np.ndarray:
@@ -53,19 +40,15 @@ def _positions_of(keys: np.ndarray) -> np.ndarray:
 NO_KEY = _to_keys(NO_SCORE, 0)
 
 
-def _highest_keys(keys: np.ndarray, count: int) -> np.ndarray:
-    return keys if keys.shape[1] <= count else np.partition(keys, -count, axis=1)[:, -count:]
-
-
-def _admit(shortlist: np.ndarray, bounds: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Each row's shortlist after the members that beat its weakest entry have taken their places."""
-    weakest = _cosines_of(shortlist.min(axis=1, keepdims=True)).astype(bounds.dtype)
-    better = np.flatnonzero(bounds > weakest)
+def _challengers(held: np.ndarray, scores: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Per row, the keys of the members that may beat the weakest key held, padded to one length."""
+    weakest = _cosines_of(held.min(axis=1, keepdims=True)) - 10.0**-ORDER_DECIMALS
+    better = np.flatnonzero(scores > weakest.astype(scores.dtype))
     rows, columns = np.divmod(better, len(members))
-    counts = np.bincount(rows, minlength=len(bounds))
-    offered = np.full((len(bounds), counts.max()), NO_KEY)
-    offered[np.arange(counts.max()) < counts[:, None]] = _to_keys(bounds.ravel()[better], members[columns])
-    return _highest_keys(np.hstack([shortlist, offered]), shortlist.shape[1])
+    counts = np.bincount(rows, minlength=len(scores))
+    keys = np.full((len(scores), counts.max()), NO_KEY)
+    keys[np.arange(counts.max()) < counts[:, None]] = _to_keys(scores.ravel()[better], members[columns])
+    return keys
 
 
 def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.ndarray]:
@@ -74,16 +57,12 @@ def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.n
     return dict(zip(names.tolist(), np.split(members[order], starts[1:])))
 
 
-def _outlines(matrix: np.ndarray, axes: np.ndarray | None) -> np.ndarray:
-    """Rows whose products are at least the cosines: unit vectors, or their leading coordinates.
+class Segment(NamedTuple):
+    """Items of one cell that are scored together: their positions and single-precision unit vectors."""
 
-    In the second case the length of the remainder is appended, which bounds its product by the
-    Cauchy-Schwarz inequality (Li et al., 2017).
-    """
-    if axes is None:
-        return unit_rows(matrix, np.float32)
-    leading = unit_rows(matrix) @ axes
-    return np.column_stack([leading, np.sqrt(np.maximum(1 - squared_lengths(leading), 0))]).astype(np.float32)
+    cell: int | None
+    members: np.ndarray
+    directions: np.ndarray
 
 
 class SearchBlock(VectorBlock):
@@ -91,17 +70,18 @@ class SearchBlock(VectorBlock):
 
     def __init__(self, table: pa.Table | pa.RecordBatch, width: int):
         super().__init__(table, width)
-        self.width = width
-        self.squared = squared_lengths(self.matrix)
-        self.groups = np.asarray(table["group"])[self.source_rows] if "group" in table.column_names else None
+        self.groups = np.asarray(table["group"])[self.table_rows] if "group" in table.column_names else None
         everything = np.arange(len(self.ids))
         if "cell" in table.column_names:
-            cells = _members_by_label(np.asarray(table["cell"])[self.source_rows], everything).items()
+            cells = _members_by_label(np.asarray(table["cell"])[self.table_rows], everything).items()
         else:
             # Small first segments raise the bar cheaply, so that few items of the large ones pass it.
-            cells = [(None, part) for part in np.split(everything, [256, 1024, 4096])]
-        self.segments = [(cell, items[part]) for cell, items in cells for part in slices(len(items), TILE_ITEMS)]
-        self._segment_outlines: dict[tuple[int, bool], np.ndarray] = {}
+            cells = [(None, part) for part in np.split(everything, [128, 640])]
+        self.segments = [
+            Segment(cell, members[part], unit_rows(self[members[part]], np.float32))
+            for cell, members in cells
+            for part in slices(len(members), TILE_ITEMS)
+        ]
 
     def search(self, batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """``(id, hits)`` for the usable queries of the batch, each with its best hits first."""
@@ -109,12 +89,8 @@ class SearchBlock(VectorBlock):
         if not len(usable) or not len(self.ids):
             return
         batch = batch.drop_columns("vector").take(usable)
-        is_large = "cells" not in batch.column_names and len(queries) * len(self.ids) >= AXES_FROM_SCORES
-        keys, open_rows = np.full((len(queries), k), NO_KEY), np.arange(len(queries))
-        for axes in [self._axes, None] if is_large and self._axes is not None else [None]:
-            keys[open_rows], settled = self._search_by_bounds(batch.take(open_rows), queries[open_rows], k, axes)
-            open_rows = open_rows[~settled]
-        keys[open_rows] = self._search_in_full(batch.take(open_rows), queries[open_rows], k)
+        keys, unsettled = self._search_shortlists(batch, queries, k)
+        keys[unsettled] = self._search_in_full(batch.take(unsettled), queries[unsettled], k)
 
         filled, positions = _cosines_of(keys) > NO_SCORE, _positions_of(keys)
         hits = pa.StructArray.from_arrays(
@@ -122,50 +98,33 @@ class SearchBlock(VectorBlock):
         )
         yield pa.record_batch({"id": batch["id"], "hits": to_lists(hits, filled.sum(axis=1))})
 
-    @cached_property
-    def _axes(self) -> np.ndarray | None:
-        """The leading axes of the block, or None if it is spread over too many for them to save work."""
-        sample = unit_rows(self.matrix[:: max(1, len(self.ids) // (8 * self.width))])
-        energies, axes = np.linalg.eigh(sample.T @ sample)
-        kept = np.cumsum(energies) > (1 - AXES_ENERGY) * len(sample)
-        return axes[:, kept] if kept.sum() <= self.width // 2 else None
-
-    def _search_by_bounds(
-        self, batch: pa.RecordBatch, queries: np.ndarray, k: int, axes: np.ndarray | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        size = k * (1 if axes is None else 2) * (1 if self.groups is None else 2) + 12
-        shortlist, outlines = np.full((len(queries), size), NO_KEY), _outlines(queries, axes)
-        for rows, members, excluded in self._tiles(batch):
-            segment = members[0], axes is None
-            if segment not in self._segment_outlines:
-                self._segment_outlines[segment] = _outlines(self.matrix[members], axes)
-            bounds = outlines[rows] @ self._segment_outlines[segment].T
-            bounds[excluded] = NO_SCORE
-            shortlist[rows] = _admit(shortlist[rows], bounds, members)
-
-        bounds, positions = _cosines_of(shortlist), _positions_of(shortlist)
-        exact = np.where(bounds > NO_SCORE, self._cosines_at(queries, positions), NO_SCORE)
+    def _search_shortlists(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best keys of each query's shortlist, and the queries for which that proves nothing."""
+        size = k * (1 if self.groups is None else 3) + SHORTLIST_MARGIN
+        shortlist, directions = np.full((len(queries), size), NO_KEY), unit_rows(queries, np.float32)
+        for rows, segment, excluded in self._tiles(batch):
+            scores, held = directions[rows] @ segment.directions.T, shortlist[rows]
+            scores[excluded] = NO_SCORE
+            shortlist[rows] = np.sort(np.hstack([held, _challengers(held, scores, segment.members)]))[:, -size:]
+
+        rough, positions = _cosines_of(shortlist), _positions_of(shortlist)
+        exact = np.where(rough > NO_SCORE, self._cosines_at(queries, positions), NO_SCORE)
         best = self._best_first(_to_keys(exact, positions), k)
-        cut_off = bounds.min(axis=1)
+        cut_off = rough.min(axis=1)
         rounding_error = (self.width + 2) * float(np.finfo(np.float32).eps)
-        return best, (cut_off == NO_SCORE) | (_cosines_of(best[:, -1]) > cut_off + rounding_error)
+        return best, np.flatnonzero((cut_off > NO_SCORE) & (_cosines_of(best[:, -1]) <= cut_off + rounding_error))
 
     def _search_in_full(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> np.ndarray:
         best, directions = np.full((len(queries), k), NO_KEY), unit_rows(queries)
-        for rows, members, excluded in self._tiles(batch):
-            cosines = directions[rows] @ self.matrix[members].astype(np.float64).T
-            cosines /= np.sqrt(self.squared[members])
+        for rows, (_, members, _), excluded in self._tiles(batch):
+            cosines, held = directions[rows] @ self[members].astype(np.float64).T, best[rows]
+            cosines /= self.lengths[members]
             cosines[excluded] = NO_SCORE
-            keys = _to_keys(cosines, members)
-            if self.groups is not None:
-                order = np.argsort(self.groups[members])
-                _, starts = np.unique(self.groups[members][order], return_index=True)
-                keys = np.maximum.reduceat(keys[:, order], starts, axis=1)
-            best[rows] = self._best_first(np.hstack([best[rows], _highest_keys(keys, k)]), k)
+            best[rows] = self._best_first(np.hstack([held, _challengers(held, cosines, members)]), k)
         return best
 
-    def _tiles(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Query rows, the positions of items that they all visit, and the excluded places among those."""
+    def _tiles(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Segment, tuple]]:
+        """Query rows, a segment that they all visit, and the excluded places in their matrix of scores."""
         visitors = {None: np.arange(batch.num_rows)}
         if "cells" in batch.column_names:
             rows, cells = unnest(batch["cells"])
@@ -175,22 +134,19 @@ class SearchBlock(VectorBlock):
             owners, ids = unnest(batch["excluded"])
             found, positions = self.locate(ids)
             owners, excluded = owners[found], positions[found]
-        for cell, members in self.segments:
-            visiting = visitors.get(cell, ())
-            for part in slices(len(visiting), TILE_SCORES // max(len(members), 2048)):
-                rows = visiting[part]
-                near = slice(*np.searchsorted(owners, [rows[0], rows[-1] + 1]))
-                has_row, row = locate(rows, owners[near])
-                has_column, column = locate(members, excluded[near])
-                inside = has_row & has_column
-                yield rows, members, (row[inside], column[inside])
+        for segment in self.segments:
+            visiting = visitors.get(segment.cell, ())
+            is_member, columns = locate(segment.members, excluded)
+            for part in slices(len(visiting), TILE_QUERIES):
+                is_visitor, rows = locate(visiting[part], owners[is_member])
+                yield visiting[part], segment, (rows[is_visitor], columns[is_member][is_visitor])
 
     def _cosines_at(self, queries: np.ndarray, positions: np.ndarray) -> np.ndarray:
         products = np.empty(positions.shape)
-        for part in slices(len(queries), 256 // positions.shape[1]):
-            items = self.matrix[positions[part]].astype(np.float64)
-            products[part] = (items @ queries[part, :, None].astype(np.float64))[:, :, 0]
-        return products / np.sqrt(squared_lengths(queries)[:, None] * self.squared[positions])
+        for part in slices(len(queries), 384 // positions.shape[1]):
+            items = self[positions[part]].astype(np.float64)
+            products[part] = (items @ unit_rows(queries[part])[:, :, None])[:, :, 0]
+        return products / self.lengths[positions]
 
     def _best_first(self, keys: np.ndarray, k: int) -> np.ndarray:
         """The k highest keys of each row in order, with at most one per group."""
@@ -198,4 +154,4 @@ class SearchBlock(VectorBlock):
             keys = np.take_along_axis(keys, np.lexsort((keys, self.groups[_positions_of(keys)])), axis=1)
             groups = self.groups[_positions_of(keys)]
             keys[:, :-1][groups[:, :-1] == groups[:, 1:]] = NO_KEY
-        return np.sort(keys, axis=1)[:, : -k - 1 : -1]
+        return np.sort(keys)[:, : -k - 1 : -1]

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextread.kernels.matrices import to_vectors
+from nextread.kernels.matrices import VectorBlock, to_vectors
 
 SUMS_SCHEMA = "owner bigint, terms bigint, weight double, total array<double>"
 MEANS_SCHEMA = "owner bigint, terms bigint, mean array<float>"
@@ -46,10 +46,10 @@ def _runs(owners: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return runs.values, np.concatenate([[0], ends])[:-1], ends
 
 
-def sum_rows(owners: pa.Array, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> Sums:
+def sum_rows(owners: pa.Array, weights: np.ndarray, matrix: np.ndarray | VectorBlock, rows: np.ndarray) -> Sums:
     """Sum ``weights[i] * matrix[rows[i]]`` in double precision over each run of equal owners."""
     names, starts, ends = _runs(owners)
-    totals = np.empty((len(names), matrix.shape[1]))
+    totals = np.empty((len(names), matrix[rows[:0]].shape[1]))
     for total, start, end in zip(totals, starts, ends):
         np.dot(weights[start:end], matrix[rows[start:end]], out=total)
     return Sums(names, ends - starts, np.add.reduceat(weights, starts), totals)

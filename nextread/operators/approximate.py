@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from nextread.functions.vectors import is_usable
 from nextread.operators.clustering import Centres, cluster
-from nextread.operators.recommend import checked_k, without_self
+from nextread.operators.recommend import MAX_K, checked_k, without_self
 from nextread.operators.search import nearest, ranked_rows
+from nextread.operators.skew import top_per_group
 from nextread.operators.vector_set import VectorSet
 from nextread.runtime import materialize, spread
 
@@ -24,6 +25,15 @@ TUNING_QUERIES = 512
 INDEX_PASSES = 2
 
 
+def findable(items: DataFrame) -> DataFrame:
+    """The items that some search can return, so that a hot group of copies does not make a hot cell.
+
+    Equal vectors tie and ties go to the lower id, so no list reaches past their first 101 ids.
+    """
+    content = [F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)]
+    return top_per_group(items, content, ["id"], MAX_K + 1).drop("rank")
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """Usable items that each have a ``cell``, with the centre and the size of every cell."""
@@ -35,7 +45,7 @@ class CellIndex:
     @classmethod
     def build(cls, items: VectorSet, cells: int | None = None) -> "CellIndex":
         """Cluster the items into ``cells`` cells, by default the square root of their number."""
-        found = cluster(items, cells, INDEX_PASSES)
+        found = cluster(items.like(findable(items.frame)), cells, INDEX_PASSES)
         return cls(items.like(materialize(found.members)), found.centres, found.sizes)
 
     @classmethod
@@ -107,8 +117,8 @@ def recommend_approximately(
     return ranked_rows(index.nearest(users, checked_k(k), probes))
 
 
-def neighbours(index: CellIndex, k: int | None = None, probes: int | None = None) -> DataFrame:
-    """``(book_id, rank, similar_book_id, score)``: the approximate k-neighbour graph of the items."""
+def neighbours(books: DataFrame, index: CellIndex, k: int | None = None, probes: int | None = None) -> DataFrame:
+    """``(book_id, rank, similar_book_id, score)``: each book's k nearest other books in the index."""
     k = checked_k(k)
-    hits = without_self(index.nearest(index.items.frame, k + 1, probes), k)
+    hits = without_self(index.nearest(books, k + 1, probes), k)
     return ranked_rows(hits, "book_id", "similar_book_id")

@@ -16,8 +16,8 @@ from nextread.operators.weights import worth
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` for each named table, empty ones included."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
+    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def source_quality(

@@ -84,7 +84,11 @@ def _add_bulk_orders(in_baskets: DataFrame, bulk_lines: DataFrame, k: int) -> Da
         .agg(F.max("shared").alias("shared"))
     )
     best = materialize(top_per_group(candidates, ["kind"], [F.desc("shared"), "other_book_id"], k + 1))
-    from_bulk = kinds.join(best, "kind").select(*PAIR, F.col("shared").alias("order_count"))
+    from_bulk = (
+        kinds.join(best, "kind")
+        .where(F.col("book_id") != F.col("other_book_id"))
+        .select(*PAIR, F.col("shared").alias("order_count"))
+    )
 
     located = in_baskets.join(kinds, "book_id", "left").join(other_kinds, "other_book_id", "left")
     from_baskets = with_largest_order(located.join(overlaps, ["kind", "largest", "other_kind"], "left")).select(

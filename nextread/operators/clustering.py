@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 # A member is misplaced if another centre is more similar than its own by more than this.
 MISPLACED_BY = 1e-4
 TILE_SCORES = 2**22
+SEGMENTS = 16
 
 
 def max_centres(width: int) -> int:
@@ -134,7 +135,7 @@ def cluster(
     return Clustering(members, Centres(spark, means), sizes)
 
 
-def user_segments(users: VectorSet, books: VectorSet, count: int = 16) -> DataFrame:
+def user_segments(users: VectorSet, books: VectorSet, count: int = SEGMENTS) -> DataFrame:
     """``(user_id, segment, segment_size, top_book_id)``, with the book nearest to each segment's centre."""
     segments = cluster(users, count)
     best_books = nearest_to_few(segments.centres.to_points(), books, 1).select(

@@ -92,7 +92,7 @@ def _summing_task(width: int, keep_zero: bool, finish: Callable[[Sums], pa.Recor
 
 def _sum_batch(batch: pa.RecordBatch, block: VectorBlock) -> Sums:
     found, rows = block.locate(batch["member"])
-    return sum_rows(batch["owner"].filter(found), np.asarray(batch["weight"])[found], block.matrix, rows[found])
+    return sum_rows(batch["owner"].filter(found), np.asarray(batch["weight"])[found], block, rows[found])
 
 
 def _by_owner(rows: DataFrame) -> DataFrame:

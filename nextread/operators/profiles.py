@@ -9,6 +9,8 @@ from nextread.operators.means import means_of, partial_sums, weighted_means
 from nextread.operators.vector_set import VectorSet, as_points
 from nextread.runtime import materialize
 
+INFERENCE_PASSES = 3
+
 
 def user_profiles(weights: DataFrame, books: VectorSet, keep_zero: bool = True) -> DataFrame:
     """``(user_id, embedding)`` for each user with a weight on a book that has a valid vector.
@@ -32,7 +34,7 @@ def affected_profiles(weights: DataFrame, books: VectorSet, changed_ids: DataFra
     return affected.join(user_profiles(weights.join(affected, "user_id", "left_semi"), books), "user_id")
 
 
-def infer_book_vectors(weights: DataFrame, books: VectorSet, passes: int = 3) -> DataFrame:
+def infer_book_vectors(weights: DataFrame, books: VectorSet, passes: int = INFERENCE_PASSES) -> DataFrame:
     """``(book_id, users, embedding)`` for weighted books without a valid vector, from their users.
 
     Each pass averages books into users, then users into the books that lack a vector. Known vectors

@@ -53,7 +53,8 @@ class Projection:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``(axis, vector)``, with the mean as axis -1."""
         numbers = np.arange(MEAN_ROW, len(self.axes), dtype=np.int32)
-        return spark.createDataFrame(pa.table({"axis": numbers, "vector": to_vectors(np.vstack([self.mean, self.axes]))}))
+        vectors = to_vectors(np.vstack([self.mean, self.axes]))
+        return spark.createDataFrame(pa.table({"axis": numbers, "vector": vectors}))
 
     def apply(self, vector: Column) -> Column:
         """A struct of a usable vector's ``reduced`` coordinates and their length, ``reduced_norm``."""

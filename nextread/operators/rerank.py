@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
-from nextread.kernels.matrices import VectorBlock, cosine_matrix, slices, to_lists, unit_rows
+from nextread.kernels.matrices import VectorBlock, slices, to_lists
 from nextread.operators.behaviors import identified
 from nextread.operators.recommend import MAX_K, checked_k
 from nextread.operators.search import HITS_SCHEMA, best_first, nearest, ranked_rows
 from nextread.operators.skew import split_hot_groups, top_per_group
 from nextread.operators.vector_set import Batches, VectorSet
 
+LISTS_AT_ONCE = 48
 HISTORY_PART_BOOKS = 4_096
 REASONS_SCHEMA = "id bigint, place int, book_id bigint, user_cosine double, item bigint, cosine double"
 
@@ -32,7 +33,7 @@ def recommend_diverse(
     def diversify(batches: Iterable[pa.RecordBatch], vectors: pa.Table) -> Batches:
         block = VectorBlock(vectors, width)
         for batch in batches:
-            for part in slices(batch.num_rows, 128):
+            for part in slices(batch.num_rows, LISTS_AT_ONCE):
                 yield _diversify(batch[part], block, k, relevance)
 
     shortlists = nearest(users, books, candidates)
@@ -46,8 +47,7 @@ def _diversify(batch: pa.RecordBatch, block: VectorBlock, k: int, relevance: flo
     by_id = np.argsort(items, axis=1)
     places = by_id + users[:, None] * items.shape[1]
     gain = relevance * np.asarray(hits.field("cosine"))[places]
-    units = (unit_rows(block.matrix[rows]) for rows in np.searchsorted(block.ids, items.ravel()[places]))
-    likeness = np.stack([unit @ unit.T for unit in units])
+    likeness = np.stack([block.cosines(own, own) for own in np.searchsorted(block.ids, items.ravel()[places])])
 
     picks = [by_id.argmin(axis=1)]
     closest = np.full(gain.shape, -np.inf)
@@ -104,7 +104,7 @@ def _explain(batch: pa.RecordBatch, block: VectorBlock) -> pa.RecordBatch:
         found, owned = block.locate(history.values)
         owned, shown = np.sort(owned[found]), slice(start, start + length)
         if len(owned):
-            likeness = cosine_matrix(block.matrix[recommended[shown]], block.matrix[owned])
+            likeness = block.cosines(recommended[shown], owned)
             likeness[recommended[shown, None] == owned] = -np.inf
             best = np.round(likeness, ORDER_DECIMALS).argmax(axis=1)
             reasons[shown], cosines[shown] = block.ids[owned[best]], likeness[np.arange(length), best]

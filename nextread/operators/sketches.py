@@ -46,12 +46,8 @@ def weight_quantiles(weights: DataFrame, percentiles: Sequence[int] = (50, 90, 9
         "users_per_book": pairs.groupBy("book_id").count().select("count"),
     }
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
-    summaries = [
-        values.toDF("value").agg(
-            F.lit(metric).alias("metric"), F.count("*").alias("n"), estimates.alias("estimates"), F.max("value").alias("top")
-        )
-        for metric, values in metrics.items()
-    ]
+    measures = [F.count("*").alias("n"), estimates.alias("estimates"), F.max("value").alias("top")]
+    summaries = [rows.toDF("value").agg(F.lit(metric).alias("metric"), *measures) for metric, rows in metrics.items()]
     value = F.when(F.col("percentile") == 100, F.col("top")).otherwise(F.get("estimates", F.col("place")))
     return (
         reduce(DataFrame.unionByName, summaries)

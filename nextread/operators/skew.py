@@ -62,7 +62,7 @@ def salted_join(
     return salted.drop("parts").join(copies.drop("parts"), [*keys, "part"], how).drop("part")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first k rows of each group with their ``rank``.
 
     Spark applies the limit before the shuffle too, so a hot group sends at most k rows per task.

@@ -10,9 +10,10 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nextread.functions.vectors import DEFAULT_WIDTH, is_usable
 from nextread.operators.skew import bucket
@@ -35,22 +36,22 @@ def as_points(frame: DataFrame, id_column: str, vector_column: str = "embedding"
 class VectorSet:
     """Vectors under unique ids, prepared once for any number of searches and lookups.
 
-    ``frame`` has ``id`` and ``vector``, and may have the integer search labels ``cell`` and
-    ``group``. Malformed vectors are allowed and ignored. The frame is read more than once, so
-    materialize one that is costly to compute.
+    ``rows`` have ``id`` and ``vector``, and may have the integer search labels ``cell`` and
+    ``group``; ``frame`` is just those columns, for the vectors of the right width. Malformed vectors
+    are allowed and ignored. The rows are read more than once, so materialize costly ones.
     """
 
-    def __init__(self, frame: DataFrame, width: int = DEFAULT_WIDTH, block_rows: int | None = None):
-        labels = [name for name in ("cell", "group") if name in frame.columns]
-        self._source = frame
-        self.frame = frame.select("id", "vector", *labels).where(F.size("vector") == width)
+    def __init__(self, rows: DataFrame, width: int = DEFAULT_WIDTH, block_rows: int | None = None):
+        labels = [name for name in ("cell", "group") if name in rows.columns]
+        self.rows = rows
+        self.frame = rows.select("id", "vector", *labels).where(F.size("vector") == width)
         self.width = width
         self.block_rows = block_rows or BLOCK_BYTES // (4 * width + 32)
 
     @cached_property
     def size(self) -> int:
         """An upper bound on the number of vectors, counted without reading them."""
-        return self._source.count()
+        return self.rows.count()
 
     @property
     def blocks(self) -> int:
@@ -76,7 +77,7 @@ class VectorSet:
 
     def usable(self) -> DataFrame:
         """The rows that have a usable vector, with all their columns."""
-        return self._source.where(is_usable(F.col("vector"), self.width))
+        return self.rows.where(is_usable(F.col("vector"), self.width))
 
     def map_rows(self, rows: DataFrame, wanted: Column, keys: list[str], task: VectorTask, schema: str) -> DataFrame:
         """Run ``task`` over ``rows``, giving it the vectors of the ids in each row's ``wanted`` array.
@@ -103,14 +104,17 @@ class VectorSet:
 def map_blocks(
     rows: DataFrame, vectors: DataFrame, keys: list[str], partitions: int, task: VectorTask, schema: str
 ) -> DataFrame:
-    """Run ``task`` once per value of ``keys``, on the rows and the block of vectors that have it."""
-    vector_schema = to_arrow_schema(vectors.schema)
+    """Run ``task`` once per value of ``keys``, on the rows and the vectors that have it.
 
-    def run(row_batches: Iterator[pa.RecordBatch], vector_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = list(vector_batches)
-        yield from task(row_batches, pa.Table.from_batches(block) if block else vector_schema.empty_table())
+    A task holds both sides in memory, so the caller must keep each to about one block.
+    """
+    result_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(own_rows: pa.Table, own_vectors: pa.Table) -> pa.Table:
+        results = task(own_rows.to_batches(BATCH_ROWS), own_vectors) if own_rows.num_rows else ()
+        return pa.Table.from_batches((batch.cast(result_schema) for batch in results), result_schema)
 
-    def grouped(frame: DataFrame):
+    def grouped(frame: DataFrame) -> GroupedData:
         # Fresh column ids keep the two sides apart when they derive from the same frame.
         return frame.toDF(*frame.columns).repartition(partitions, *keys).groupBy(*keys)
 

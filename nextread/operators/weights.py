@@ -14,6 +14,7 @@ from nextread.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, instant
 from nextread.operators.behaviors import identified
 
 PAIR = ["user_id", "book_id"]
+HALF_LIFE_DAYS = 90.0
 
 
 def worth(action_weights: Mapping[str, int] = ACTION_WEIGHTS) -> Column:
@@ -42,7 +43,7 @@ def user_book_weights(behaviors: DataFrame, action_weights: Mapping[str, int] =
 def decayed_weights(
     behaviors: DataFrame,
     as_of: datetime,
-    half_life_days: float = 90.0,
+    half_life_days: float = HALF_LIFE_DAYS,
     floor: float = 0.001,
     action_weights: Mapping[str, int] = ACTION_WEIGHTS,
 ) -> DataFrame:

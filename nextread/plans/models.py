@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.times import instant
-from nextread.operators.approximate import CellIndex
+from nextread.operators.approximate import CellIndex, findable
 from nextread.operators.behaviors import identified
 from nextread.operators.clustering import Centres, cluster
 from nextread.operators.factorization import Factors, factorize, recommend_from_factors
 from nextread.operators.idf import encode_with_token_weights, fit_token_weights
-from nextread.operators.projection import Projection
+from nextread.operators.projection import Projection, reduce_vectors
 from nextread.operators.vector_set import VectorSet
-from nextread.operators.weights import user_book_weights
 from nextread.plans.workspace import Workspace
 from nextread.runtime import materialize, run_together
 
 
-def build_cell_index(workspace: Workspace, books: VectorSet, cells: int | None = None) -> int:
+def build_cell_index(workspace: Workspace, cells: int | None = None) -> int:
     """Cluster the books, and replace tables ``book_cells`` and ``book_cell_centres``."""
-    found = cluster(books, cells)
+    found = cluster(workspace.searched_books(), cells)
     similarity = found.centres.cosine(F.col("vector"), F.col("cell"))
     members = found.members.select(F.col("id").alias("book_id"), "cell", similarity.alias("similarity"))
     centres = workspace.spark.createDataFrame(found.centres.to_points())
@@ -35,14 +34,16 @@ def load_cell_index(workspace: Workspace, books: VectorSet) -> CellIndex:
     """The stored index over today's books. One published since then joins its nearest centre."""
     centres = Centres.from_points(workspace.written("book_cell_centres"), books.width)
     cells = workspace.written("book_cells").select(F.col("book_id").alias("id"), "cell")
-    usable = books.usable().select("id", "vector")
+    usable = findable(books.usable().select("id", "vector"))
     newcomers = usable.join(cells, "id", "left_anti").withColumn("cell", centres.nearest(F.col("vector")))
     return CellIndex.of_placed(centres, books.subset(materialize(usable.join(cells, "id").unionByName(newcomers))))
 
 
-def fit_idf_encoder(workspace: Workspace) -> int:
-    """Count in how many listings each token occurs, and replace table ``token_weights``."""
-    return workspace.write("token_weights", fit_token_weights(workspace.table("dim_books")))
+def fit_and_encode_with_idf(workspace: Workspace) -> DataFrame:
+    """Learn how rare each token is, replace table ``token_weights``, and encode the catalog with it."""
+    catalog = workspace.table("dim_books")
+    workspace.write("token_weights", fit_token_weights(catalog))
+    return encode_with_idf(workspace, catalog)
 
 
 def encode_with_idf(workspace: Workspace, listings: DataFrame) -> DataFrame:
@@ -50,11 +51,12 @@ def encode_with_idf(workspace: Workspace, listings: DataFrame) -> DataFrame:
     return encode_with_token_weights(listings, workspace.written("token_weights"), workspace.settings.width)
 
 
-def fit_projection(workspace: Workspace, books: VectorSet, dimensions: int = 64) -> Projection:
-    """Learn the principal axes of the book vectors, and replace table ``book_projection``."""
+def fit_and_reduce(workspace: Workspace, dimensions: int = 64) -> DataFrame:
+    """Learn the principal axes of the book vectors, replace table ``book_projection``, and project the books."""
+    books = workspace.book_vector_set()
     projection = Projection.fit(books, dimensions)
     workspace.write("book_projection", projection.to_frame(workspace.spark))
-    return projection
+    return reduce_vectors(books, projection, "book_id")
 
 
 def load_projection(workspace: Workspace) -> Projection:
@@ -70,7 +72,7 @@ def factorize_and_recommend(workspace: Workspace, cut_off: datetime | None = Non
     behaviors = identified(workspace.behaviors())
     if cut_off is not None:
         behaviors = behaviors.where(F.col("timestamp") < instant(cut_off))
-    weights = materialize(user_book_weights(behaviors, workspace.settings.action_weights))
+    weights = materialize(workspace.weights(behaviors))
     learned = factorize(weights)
     run_together(
         workspace.spark,

@@ -10,14 +10,14 @@ from nextread.functions.vectors import is_valid, vector_status
 from nextread.operators.catalog import encode_books
 from nextread.operators.points import book_payload, to_points, user_points
 from nextread.operators.profiles import user_profiles
-from nextread.plans.workspace import BOOKS, PAYLOADS, USERS, Workspace
+from nextread.plans.workspace import BOOKS, PAYLOADS, SOURCE_POINTS, USERS, Workspace
 from nextread.runtime import run_together
 from nextread.sources.collections import Collection, RefusedUpdateError
+from nextread.sources.export import FolderSink, export_points
+from nextread.sources.locations import Folder
 
 logger = logging.getLogger(__name__)
 
-EARLIER_POINTS = {BOOKS: "book_collection", USERS: "user_collection"}
-
 
 def matching_collection(workspace: Workspace, kind: str) -> Collection:
     """The collection to publish into, provided that it has the encoder's width."""
@@ -45,10 +45,17 @@ def load_points(workspace: Workspace, kind: str, points: DataFrame) -> int:
 def import_collections(workspace: Workspace, *kinds: str) -> dict[str, int]:
     """Start the collections as copies of the source tables that hold the points of earlier runs."""
     kinds = kinds or (BOOKS, USERS)
-    copies = [partial(workspace.collection(kind).restore, workspace.table(EARLIER_POINTS[kind])) for kind in kinds]
+    copies = [partial(workspace.collection(kind).restore, workspace.table(SOURCE_POINTS[kind])) for kind in kinds]
     return dict(zip(kinds, run_together(workspace.spark, *copies)))
 
 
+def export_collection(workspace: Workspace, kind: str, folder: str, batch_size: int | None = None) -> int:
+    """Send a whole collection to a folder in batches, for an outside vector store to load."""
+    workspace.refuse_source(Folder(workspace.spark, folder))
+    (points,) = workspace.searched(kind)
+    return export_points(points.rows, FolderSink.create(workspace.spark, folder), batch_size)
+
+
 def prune_stale_points(workspace: Workspace) -> dict[str, int]:
     """Delete the points of withdrawn books and closed accounts, which upserts leave behind."""
     living = {

@@ -1,15 +1,23 @@
 """The user jobs: weigh behaviour, average book vectors into profiles, then publish the profiles."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.operators.points import user_points
-from nextread.operators.profiles import user_profiles
+from nextread.functions.vectors import is_valid
+from nextread.operators.points import moved_points, user_points
+from nextread.operators.profiles import affected_profiles, user_profiles
 from nextread.operators.vector_set import VectorSet
-from nextread.operators.weights import PAIR, changed_weights, weight_totals, weights_as_of
+from nextread.operators.weights import (
+    HALF_LIFE_DAYS,
+    PAIR,
+    changed_weights,
+    decayed_weights,
+    weight_totals,
+    weights_as_of,
+)
 from nextread.plans.publishing import matching_collection
 from nextread.plans.workspace import USERS, Workspace
 from nextread.runtime import materialize
@@ -33,6 +41,19 @@ def publish_users(workspace: Workspace) -> int:
     return matching_collection(workspace, USERS).upsert(user_points(workspace.written("user_embeddings")))
 
 
+def profiles_of_changed_books(workspace: Workspace) -> DataFrame:
+    """New profiles for just the users of books whose vector differs from the published one."""
+    vectors = workspace.book_vector_set()
+    fresh = vectors.frame.where(is_valid(F.col("vector"), vectors.width))
+    return affected_profiles(workspace.weights(), vectors, moved_points(fresh, workspace.searched_books().rows))
+
+
+def recent_weights(workspace: Workspace, as_of: datetime, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """A weight matrix in which recent carts and purchases count more than old ones."""
+    action_weights = workspace.settings.action_weights
+    return decayed_weights(workspace.behaviors(), as_of, half_life_days, action_weights=action_weights)
+
+
 def add_load(workspace: Workspace, load_name: str, behaviors: DataFrame | None = None) -> DataFrame:
     """Add a load of new facts to the stored totals and return the weights that it changed.
 

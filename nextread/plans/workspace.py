@@ -9,29 +9,42 @@ from nextread.operators.behaviors import logged_behaviors, user_behaviors
 from nextread.operators.vector_set import VectorSet, as_points
 from nextread.operators.weights import user_book_weights
 from nextread.runtime import run_together
-from nextread.settings import BookVectors, Settings
+from nextread.settings import BookVectors, Points, Settings
 from nextread.sources import schemas
 from nextread.sources.collections import Collection, CollectionStore
-from nextread.sources.locations import Folder, open_location
+from nextread.sources.locations import Folder, Location, open_location
 from nextread.sources.versioned import KeyedTable, TotalsTable
 
 logger = logging.getLogger(__name__)
 
 BOOKS, USERS = "books", "users"
 PAYLOADS = {BOOKS: schemas.BOOK_PAYLOAD, USERS: schemas.USER_PAYLOAD}
+# The source tables that hold the points of earlier runs.
+SOURCE_POINTS = {BOOKS: "book_collection", USERS: "user_collection"}
 
 
-class Sources:
-    """The read-only tables, and what most jobs derive from them first."""
+class Workspace:
+    """What every job takes. Opening one refuses an output or a store that lies in the source."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.location = open_location(spark, settings.source)
+        self.source = open_location(spark, settings.source, settings.source_format)
+        self._output = open_location(spark, settings.output, settings.output_format) if settings.output else None
+        self._store = Folder(spark, settings.store) if settings.store else None
+        if self._store is None and isinstance(self._output, Folder):
+            self._store = Folder(spark, self._output.child("store"))
+        for target in filter(None, (self._output, self._store)):
+            self.refuse_source(target)
+
+    def refuse_source(self, target: Location) -> None:
+        """Fail if writing to ``target`` would change the source."""
+        if self.source.contains(target):
+            raise ValueError(f"refusing to write to {target.address}: the source {self.source.address} is read-only")
 
     def table(self, name: str) -> DataFrame:
         """A source table as it is now, by its usual name."""
-        return self.location.read(self.settings.name_of(name))
+        return self.source.read(self.settings.name_of(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several source tables, whose files are listed at the same time."""
@@ -45,29 +58,16 @@ class Sources:
         """The site's own log, which has all five actions."""
         return logged_behaviors(self.table("behavior_log"))
 
-    def weights(self) -> DataFrame:
-        """The weight matrix of the carts and paid sales."""
-        return user_book_weights(self.behaviors(), self.settings.action_weights)
+    def weights(self, behaviors: DataFrame | None = None) -> DataFrame:
+        """The weight matrix of some behaviours, by default the carts and paid sales."""
+        return user_book_weights(self.behaviors() if behaviors is None else behaviors, self.settings.action_weights)
 
-    def vector_set(self, points: DataFrame) -> VectorSet:
-        """Rows of ``(id, vector)`` with the configured width and block size."""
-        return VectorSet(points, self.settings.width, self.settings.block_rows)
-
-
-class Workspace(Sources):
-    """Sources together with the places to write. Opening one refuses any that would write into the source."""
-
-    def __init__(self, spark: SparkSession, settings: Settings):
-        super().__init__(spark, settings)
-        if not (settings.output or "").strip():
-            raise ValueError("an output location is required")
-        self.output = open_location(spark, settings.output, settings.table_format)
-        if settings.store is None and not isinstance(self.output, Folder):
-            raise ValueError("a store folder is required when the output is a namespace")
-        self.store = Folder(spark, settings.store or f"{self.output.address.rstrip('/')}/store")
-        for target in (self.output, self.store):
-            if self.location.contains(target):
-                raise ValueError(f"refusing to write to {target.address}: the source {settings.source} is read-only")
+    @property
+    def output(self) -> Location:
+        """Where result tables go."""
+        if self._output is None:
+            raise ValueError("this job needs an output location")
+        return self._output
 
     def write(self, name: str, rows: DataFrame) -> int:
         """Replace an output table and report the rows written."""
@@ -81,7 +81,9 @@ class Workspace(Sources):
 
     def store_path(self, name: str) -> str:
         """A place in the store folder."""
-        return f"{self.store.address.rstrip('/')}/{self.settings.name_of(name)}"
+        if self._store is None:
+            raise ValueError("this job needs a store folder, or a folder as its output")
+        return self._store.child(self.settings.name_of(name))
 
     def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         """A table in the store whose rows are replaced by key."""
@@ -105,6 +107,10 @@ class Workspace(Sources):
             case BookVectors.SOURCE:
                 return self.table("book_vectors")
 
+    def vector_set(self, points: DataFrame, width: int | None = None) -> VectorSet:
+        """Rows of ``(id, vector)`` with the configured block size and, by default, the encoder's width."""
+        return VectorSet(points, width or self.settings.width, self.settings.block_rows)
+
     def book_vector_set(self) -> VectorSet:
         """The book vectors, ready to be averaged or searched."""
         return self.vector_set(as_points(self.book_vectors(), "book_id"))
@@ -118,14 +124,18 @@ class Workspace(Sources):
         """The ``books`` or ``users`` collection, created empty if it is absent."""
         return self.collections.ensure(self.settings.name_of(kind), self.settings.width, PAYLOADS[kind])
 
-    def published(self) -> tuple[DataFrame, VectorSet]:
-        """The user points and the searchable books, both from the same build."""
-        users, books = self.collections.open(self.settings.name_of(USERS), self.settings.name_of(BOOKS))
-        return users.points(), self._searchable(books)
-
-    def published_books(self) -> VectorSet:
-        """The searchable books."""
-        return self._searchable(*self.collections.open(self.settings.name_of(BOOKS)))
-
-    def _searchable(self, books: Collection) -> VectorSet:
-        return VectorSet(books.points(), books.width, self.settings.block_rows)
+    def searched(self, *kinds: str) -> list[VectorSet]:
+        """The points of the given kinds from the configured origin, all from the same build."""
+        if Points(self.settings.points) is Points.SOURCE:
+            return [self.vector_set(points) for points in self.tables(*(SOURCE_POINTS[kind] for kind in kinds))]
+        opened = self.collections.open(*map(self.settings.name_of, kinds))
+        return [self.vector_set(collection.points(), collection.width) for collection in opened]
+
+    def searched_books(self) -> VectorSet:
+        """The book points to search."""
+        return self.searched(BOOKS)[0]
+
+    def users_and_books(self) -> tuple[DataFrame, VectorSet]:
+        """The user points and the book points that they search."""
+        users, books = self.searched(USERS, BOOKS)
+        return users.rows, books

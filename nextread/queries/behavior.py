@@ -97,7 +97,7 @@ GROUP BY user_id, book_id HAVING weight > 0.001"""
 
 def decayed_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weights at the year's end, with every action halving in 90 days."""
-    return weights.decayed_weights(read_only(spark, folder).behaviors(), YEAR_END)
+    return users.recent_weights(read_only(spark, folder), YEAR_END)
 
 
 WEIGHTS_BACKFILL_SQL = f"""

@@ -78,8 +78,8 @@ def scored(queries: str, items: str, on: str = "true") -> str:
 def top(scores: str, k: int = 20, query: str = "user_id", item: str = "book_id") -> str:
     """``(query, rank, item, score)``: the k best scored items of each query."""
     return f"""
-    SELECT query AS {query}, place::INT AS rank, item AS {item}, round(cosine, 4) + 0.0 AS score
-    FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(cosine, 10) DESC, item) AS place FROM ({scores}))
+    SELECT query AS {query}, place::INT AS rank, item AS {item}, round(cosine, 4) + 0.0 AS score FROM (
+        SELECT *, row_number() OVER (PARTITION BY query ORDER BY round(cosine, 10) DESC, item) AS place FROM ({scores}))
     WHERE place <= {k}"""
 
 

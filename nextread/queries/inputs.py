@@ -8,19 +8,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.operators.vector_set import VectorSet, as_points
-from nextread.plans.workspace import BOOKS, USERS, Sources, Workspace
+from nextread.plans.workspace import BOOKS, USERS, Workspace
 from nextread.runtime import scratch_folder
-from nextread.settings import BookVectors, Settings
+from nextread.settings import BookVectors, Points, Settings
 
-# Backtests learn from the first three quarters of the trading year and are judged on the fourth.
+# Backtests learn from the first three quarters of the trading year and are measured on the fourth.
 HOLDOUT_START = datetime(2025, 10, 1, tzinfo=UTC)
 YEAR_END = datetime(2026, 1, 1, tzinfo=UTC)
 
+SOURCE_VECTORS = {"book_vectors": BookVectors.SOURCE, "points": Points.SOURCE}
 
-def read_only(spark: SparkSession, folder: str) -> Sources:
-    """The tables of a folder."""
-    return Sources(spark, Settings(_as_folder(folder)))
+
+def read_only(spark: SparkSession, folder: str) -> Workspace:
+    """The tables of a folder, with the book vectors and the points that lie among them."""
+    return Workspace(spark, Settings(_as_folder(folder), **SOURCE_VECTORS))
 
 
 def trial_workspace(spark: SparkSession, folder: str, **settings: Any) -> Workspace:
@@ -28,25 +29,9 @@ def trial_workspace(spark: SparkSession, folder: str, **settings: Any) -> Worksp
     return Workspace(spark, Settings(_as_folder(folder), scratch_folder(spark), **settings))
 
 
-def trial_workspace_on_source_vectors(spark: SparkSession, folder: str) -> Workspace:
-    """A trial workspace whose book vectors come from an outside model, in table ``book_vectors``."""
-    return trial_workspace(spark, folder, book_vectors=BookVectors.SOURCE)
-
-
-def earlier_collections(sources: Sources) -> tuple[DataFrame, VectorSet]:
-    """The user points and the searchable books that earlier runs left among the tables."""
-    users, books = sources.tables("user_collection", "book_collection")
-    return users, sources.vector_set(books)
-
-
-def earlier_books(sources: Sources) -> VectorSet:
-    """The searchable books that earlier runs left among the tables."""
-    return sources.vector_set(sources.table("book_collection"))
-
-
-def source_vectors(sources: Sources) -> VectorSet:
-    """The outside model's book vectors."""
-    return sources.vector_set(as_points(sources.table("book_vectors"), "book_id"))
+def trial_on_source_vectors(spark: SparkSession, folder: str) -> Workspace:
+    """A trial workspace that takes its book vectors and the points to search from the folder."""
+    return trial_workspace(spark, folder, **SOURCE_VECTORS)
 
 
 def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

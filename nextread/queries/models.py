@@ -2,31 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextread.operators import approximate, categories, clustering, conversion, projection
-from nextread.operators.approximate import CellIndex
-from nextread.plans import models
+from nextread.plans import models, rankings, reports
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import (
-    HOLDOUT_START,
-    earlier_books,
-    earlier_collections,
-    read_only,
-    source_vectors,
-    trial_workspace,
-)
-
-CURVE_EFFORTS = (1, 2, 4, 8, 16)
+from nextread.queries.inputs import HOLDOUT_START, read_only, trial_on_source_vectors, trial_workspace
 
 
 def approximate_top_k(spark: SparkSession, folder: str, k: int | None = None, probes: int | None = None) -> DataFrame:
     """Every stored user's best books from the nearest cells only."""
-    users, books = earlier_collections(read_only(spark, folder))
-    return approximate.recommend_approximately(users, CellIndex.build(books), k, probes)
+    return rankings.approximate_best_books(read_only(spark, folder), k, probes)
 
 
 def approximate_similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """The 20-neighbour graph of the published books, without comparing all pairs."""
-    return approximate.neighbours(CellIndex.build(earlier_books(read_only(spark, folder))))
+    return rankings.approximate_similar_books(read_only(spark, folder))
 
 
 APPROXIMATE_RECALL_CURVE_SQL = f"""
@@ -44,40 +32,34 @@ FROM (VALUES (1), (2), (4), (8), (16)) efforts(n_probe)"""
 
 def approximate_recall_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Recall and work at five efforts, for cells around the 16 books with the lowest ids."""
-    users, books = earlier_collections(read_only(spark, folder))
-    centres = clustering.Centres.from_points(books.usable().orderBy("id").limit(max(CURVE_EFFORTS)), books.width)
-    return CellIndex.around(centres, books).recall_curve(users, CURVE_EFFORTS)
+    return reports.recall_curve(read_only(spark, folder))
 
 
 def book_index_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Each published book's search cell and its similarity to that cell's centre, as they are stored."""
-    workspace = trial_workspace(spark, folder)
-    models.build_cell_index(workspace, earlier_books(workspace))
+    workspace = trial_on_source_vectors(spark, folder)
+    models.build_cell_index(workspace)
     return workspace.written("book_cells")
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored user's taste segment, with its size and the book that fits it best."""
-    users, books = earlier_collections(read_only(spark, folder))
-    return clustering.user_segments(books.like(users), books)
+    return reports.user_segments(read_only(spark, folder))
 
 
 def reduce_book_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The outside model's book vectors along their 64 leading principal axes."""
-    workspace = trial_workspace(spark, folder)
-    books = source_vectors(workspace)
-    return projection.reduce_vectors(books, models.fit_projection(workspace, books), "book_id")
+    return models.fit_and_reduce(trial_on_source_vectors(spark, folder))
 
 
 def learn_action_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly views, clicks, wishlists and carts predict a purchase."""
-    return conversion.learn_action_weights(read_only(spark, folder).site_behaviors())
+    return reports.learned_action_weights(read_only(spark, folder))
 
 
 def predict_book_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's own category label beside the one that its neighbours suggest."""
-    sources = read_only(spark, folder)
-    return categories.predict_categories(sources.table("dim_books"), source_vectors(sources))
+    return reports.predicted_categories(read_only(spark, folder))
 
 
 def factorized_recommendations(spark: SparkSession, folder: str) -> DataFrame:

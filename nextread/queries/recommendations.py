@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.functions.vectors import is_usable, score
-from nextread.operators import baskets, behaviors, pairs, recommend, rerank, sessions, weights
-from nextread.plans import serving
+from nextread.functions.vectors import is_usable
+from nextread.operators import recommend
+from nextread.plans import rankings, reports, serving
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import earlier_books, earlier_collections, read_only, source_vectors, trial_workspace
+from nextread.queries.inputs import read_only, trial_on_source_vectors
 
 SIMILARITY_JOIN_SQL = sql.TOP_BOOKS
 
 
 def similarity_join(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     """Every stored user's most similar books."""
-    return recommend.recommend(*earlier_collections(read_only(spark, folder)), k)
+    return rankings.best_books(read_only(spark, folder), k)
 
 
 RECOMMEND_FOR_USER_SQL = sql.top(sql.scored(f"{sql.USERS} ORDER BY id LIMIT 1", sql.BOOKS))
@@ -22,7 +22,7 @@ RECOMMEND_FOR_USER_SQL = sql.top(sql.scored(f"{sql.USERS} ORDER BY id LIMIT 1",
 
 def recommend_for_user(spark: SparkSession, folder: str, user_id: int | None = None, k: int | None = None) -> DataFrame:
     """One user's most similar books; by default those of the lowest id that has a usable vector."""
-    users, books = earlier_collections(read_only(spark, folder))
+    users, books = read_only(spark, folder).users_and_books()
     if user_id is None:
         user_id = users.where(is_usable(F.col("vector"))).agg(F.min("id")).first()[0]
     return recommend.recommend_for_user(users, books, user_id, k)
@@ -36,8 +36,7 @@ GROUP BY user_id"""
 
 def recommendation_lists(spark: SparkSession, folder: str) -> DataFrame:
     """One ordered list per account, as it is also written in JSON."""
-    workspace = trial_workspace(spark, folder)
-    return serving.write_lists(workspace, *earlier_collections(workspace))
+    return serving.write_lists(trial_on_source_vectors(spark, folder))
 
 
 SERVE_RECOMMENDATION_REQUESTS_SQL = f"""
@@ -52,8 +51,7 @@ GROUP BY request_id, asked.user_id, ok"""
 
 def serve_recommendation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The service's answer to each distinct request."""
-    workspace = trial_workspace(spark, folder)
-    return serving.serve_requests(workspace, *earlier_collections(workspace))
+    return serving.serve_requests(trial_on_source_vectors(spark, folder))
 
 
 COSINE_SCORE_SQL = f"""
@@ -67,11 +65,7 @@ SELECT user_id, book_id, score FROM carted LEFT JOIN (
 
 def cosine_score(spark: SparkSession, folder: str) -> DataFrame:
     """How well each carted book fits its user's stored profile."""
-    sources = read_only(spark, folder)
-    users, books = earlier_collections(sources)
-    carted = sources.table("fact_cart").select(F.col("buyer_id").alias("user_id"), "book_id").dropna().distinct()
-    scored = pairs.with_cosines(carted, "user_id", books.like(users), "book_id", books)
-    return scored.select("user_id", "book_id", score(F.col("cosine")).alias("score"))
+    return reports.cart_fit(read_only(spark, folder))
 
 
 RECOMMEND_FROM_FACTS_SQL = sql.top(
@@ -81,8 +75,7 @@ RECOMMEND_FROM_FACTS_SQL = sql.top(
 
 def recommend_from_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's best listed books, straight from the facts and so free of stale points."""
-    sources = read_only(spark, folder)
-    return recommend.recommend_from_weights(sources.weights(), source_vectors(sources), sources.table("dim_books"))
+    return rankings.fresh_best_books(read_only(spark, folder))
 
 
 RECOMMEND_UNBOUGHT_SQL = sql.top(f"""
@@ -93,9 +86,7 @@ FROM ({sql.scored(sql.USERS, sql.BOOKS)}) ANTI JOIN (
 
 def recommend_unbought(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored user's best books among those they have not bought, or have returned."""
-    sources = read_only(spark, folder)
-    bought = weights.bought_books(behaviors.sales_behaviors(sources.table("fact_sales")))
-    return recommend.recommend_except(*earlier_collections(sources), bought)
+    return rankings.unbought_books(read_only(spark, folder))
 
 
 RECOMMEND_WITH_FALLBACK_SQL = f"""
@@ -110,9 +101,7 @@ WHERE user_id NOT IN (SELECT id FROM ({sql.USERS}))"""
 
 def recommend_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """A list for every account: personal where a profile exists, otherwise the bestsellers."""
-    sources = read_only(spark, folder)
-    users, books = earlier_collections(sources)
-    return recommend.recommend_with_fallback(sources.table("dim_users"), users, books, sources.table("dim_books"))
+    return rankings.books_for_every_account(read_only(spark, folder))
 
 
 _WITHIN_CATEGORY = sql.scored(
@@ -130,8 +119,7 @@ SELECT user_id, category, rank, book_id, score FROM ({sql.top(_WITHIN_CATEGORY)}
 
 def recommend_in_favorite_category(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored user's best books within the category that they weigh most."""
-    sources = read_only(spark, folder)
-    return recommend.recommend_in_favorite_category(*earlier_collections(sources), sources.weights())
+    return rankings.favorite_category_books(read_only(spark, folder))
 
 
 _BEST_LISTINGS = f"""
@@ -150,7 +138,7 @@ SELECT user_id, rank, book_id, score, listings FROM ({sql.top(_BEST_LISTINGS)})
 
 def recommend_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored user's best works, so that several listings of one title take one place."""
-    return recommend.recommend_distinct_works(*earlier_collections(read_only(spark, folder)))
+    return rankings.distinct_works(read_only(spark, folder))
 
 
 _LAST_SESSIONS = """
@@ -167,9 +155,7 @@ RECOMMEND_FROM_LAST_SESSION_SQL = sql.top(
 
 def recommend_from_last_session(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's best books by what they did in their latest visit alone."""
-    sources = read_only(spark, folder)
-    recent = weights.user_book_weights(sessions.last_sessions(sources.site_behaviors()))
-    return recommend.recommend_within_collection(recent, earlier_books(sources))
+    return rankings.last_session_books(read_only(spark, folder))
 
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""
@@ -186,13 +172,12 @@ FROM shown LEFT JOIN reasons USING (user_id, rank)"""
 
 def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every recommendation with the book from the user's own history that it most resembles."""
-    sources = read_only(spark, folder)
-    return rerank.recommend_with_reasons(*earlier_collections(sources), sources.weights())
+    return rankings.explained_books(read_only(spark, folder))
 
 
 def recommend_diverse(spark: SparkSession, folder: str) -> DataFrame:
     """20 of every stored user's 100 best books that are relevant but unlike each other."""
-    return rerank.recommend_diverse(*earlier_collections(read_only(spark, folder)))
+    return rankings.diverse_books(read_only(spark, folder))
 
 
 SIMILAR_BOOKS_SQL = sql.top(sql.scored(sql.BOOKS, sql.BOOKS, "q.id <> i.id"), 20, "book_id", "similar_book_id")
@@ -200,7 +185,7 @@ SIMILAR_BOOKS_SQL = sql.top(sql.scored(sql.BOOKS, sql.BOOKS, "q.id <> i.id"), 20
 
 def similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """Every published book's nearest other books, for a more-like-this shelf."""
-    return recommend.similar_books(earlier_books(read_only(spark, folder)))
+    return rankings.similar_books(read_only(spark, folder))
 
 
 NEW_BOOK_AUDIENCE_SQL = sql.top(
@@ -213,11 +198,7 @@ NEW_BOOK_AUDIENCE_SQL = sql.top(
 
 def new_book_audience(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 users most likely to want each listed book that has not been published yet."""
-    sources = read_only(spark, folder)
-    listed = sources.table("dim_books").select(F.col("book_id").alias("id"))
-    unpublished = listed.join(sources.table("book_collection"), "id", "left_anti")
-    new_books = source_vectors(sources).frame.join(unpublished, "id", "left_semi")
-    return recommend.audience(new_books, sources.vector_set(sources.table("user_collection")))
+    return rankings.new_book_audience(read_only(spark, folder))
 
 
 BOUGHT_TOGETHER_SQL = f"""
@@ -236,8 +217,4 @@ SELECT companions.*, score FROM companions LEFT JOIN (
 
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's most frequent order companions, beside their similarity in content."""
-    sources = read_only(spark, folder)
-    vectors = source_vectors(sources)
-    companions = baskets.order_companions(behaviors.paid_sales(sources.table("fact_sales")))
-    scored = pairs.with_cosines(companions, "book_id", vectors, "other_book_id", vectors)
-    return scored.select(*companions.columns, score(F.col("cosine")).alias("score"))
+    return rankings.bought_together(read_only(spark, folder))

@@ -7,7 +7,7 @@ from nextread.operators.catalog import apply_changes
 from nextread.plans import publishing, refresh, serving
 from nextread.plans.workspace import BOOKS, USERS
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import trial_workspace, trial_workspace_on_source_vectors
+from nextread.queries.inputs import trial_workspace, trial_on_source_vectors
 
 
 def _vector_stages(kind: str, vectors: str) -> str:
@@ -38,7 +38,7 @@ USERS_REFRESH_SQL = f"{_vector_stages('user', sql.PROFILES)} UNION ALL {_WEIGHT_
 
 def users_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The report of the user job, run on the outside model's vectors against the earlier user collection."""
-    workspace = trial_workspace_on_source_vectors(spark, folder)
+    workspace = trial_on_source_vectors(spark, folder)
     publishing.import_collections(workspace, USERS)
     return refresh.stage_report(workspace, refresh.refresh_users(workspace))
 

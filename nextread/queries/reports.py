@@ -1,29 +1,11 @@
 """Checks of the source tables and measures of the recommendations."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from nextread.operators import audits, evaluation, recommend, sketches, weights
 from nextread.operators.catalog import apply_changes
-from nextread.operators.profiles import user_profiles
-from nextread.plans.refresh import SOURCE_TABLES, check_sources
+from nextread.plans import reports
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import (
-    HOLDOUT_START,
-    YEAR_END,
-    earlier_collections,
-    read_only,
-    source_vectors,
-    trial_workspace,
-)
-
-# The tables that record behaviour, each with its user column and its time column.
-FEEDS = {
-    "fact_cart": ("buyer_id", "added_at"),
-    "fact_sales": ("buyer_id", "order_date"),
-    "behavior_log": ("user_id", "timestamp"),
-}
+from nextread.queries.inputs import HOLDOUT_START, YEAR_END, read_only, trial_workspace
 
 SCAN_TABLE_SQL = "SELECT * FROM dim_books"
 
@@ -46,13 +28,13 @@ def overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SOURCE_TABLES
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in reports.SOURCE_TABLES
 )
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The row count of each of the six source tables."""
-    return check_sources(read_only(spark, folder))
+    return reports.check_sources(read_only(spark, folder))
 
 
 SOURCE_QUALITY_AUDIT_SQL = " UNION ALL ".join(
@@ -65,16 +47,13 @@ SOURCE_QUALITY_AUDIT_SQL = " UNION ALL ".join(
            count(*) FILTER (quantity <= 0) AS nonpositive_quantities,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows
     FROM {name}"""
-    for name, (user, time) in FEEDS.items()
+    for name, (user, time) in reports.FEEDS.items()
 )
 
 
 def source_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The null keys, dangling keys, odd quantities and repeats of each behaviour feed."""
-    sources = read_only(spark, folder)
-    accounts, listings, *feeds = sources.tables("dim_users", "dim_books", *FEEDS)
-    rows = (audits.source_quality(name, feed, *FEEDS[name], accounts, listings) for name, feed in zip(FEEDS, feeds))
-    return reduce(DataFrame.unionByName, rows)
+    return reports.feed_quality(read_only(spark, folder))
 
 
 PAYMENT_STATUS_AUDIT_SQL = f"""
@@ -87,7 +66,7 @@ FROM fact_sales GROUP BY payment_status"""
 
 def payment_status_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which payment statuses the paid filter keeps, and the weight that each carries."""
-    return audits.payment_statuses(read_only(spark, folder).table("fact_sales"))
+    return reports.payment_statuses(read_only(spark, folder))
 
 
 DAILY_BEHAVIOR_VOLUME_SQL = f"""
@@ -100,8 +79,7 @@ GROUP BY date, action"""
 
 def daily_behavior_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Carts and purchases on every calendar day, so that gaps in the feeds show."""
-    sources = read_only(spark, folder)
-    return audits.daily_volume(sources.behaviors(), sources.table("dim_date"))
+    return reports.daily_volume(read_only(spark, folder))
 
 
 EMBEDDING_COVERAGE_SQL = f"""
@@ -115,8 +93,7 @@ SELECT *, covered_weight / weight AS coverage FROM (
 
 def embedding_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each user's weight falls on books that have a valid vector."""
-    sources = read_only(spark, folder)
-    return audits.embedding_coverage(sources.weights(), sources.table("book_vectors"))
+    return reports.embedding_coverage(read_only(spark, folder))
 
 
 OUTDATED_BOOK_RATINGS_SQL = """
@@ -131,20 +108,17 @@ WHERE rating_avg IS DISTINCT FROM score"""
 
 def outdated_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The books whose text carries another rating than their latest review snapshot."""
-    sources = read_only(spark, folder)
-    return audits.outdated_ratings(sources.table("dim_books"), sources.table("fact_reviews"))
+    return reports.outdated_ratings(read_only(spark, folder))
 
 
 def approximate_book_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many different users touched each book in any feed, as an estimate."""
-    feeds = read_only(spark, folder).tables(*FEEDS)
-    touches = (feed.select(user, "book_id") for feed, (user, _) in zip(feeds, FEEDS.values()))
-    return sketches.book_reach(reduce(DataFrame.union, touches).toDF("user_id", "book_id"))
+    return reports.book_reach(read_only(spark, folder))
 
 
 def weight_matrix_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of the weights, of the books per user and of the users per book."""
-    return sketches.weight_quantiles(read_only(spark, folder).weights())
+    return reports.weight_quantiles(read_only(spark, folder))
 
 
 _EARLIER_PROFILES = sql.means(sql.known_weights(where="\"timestamp\" < TIMESTAMP '2025-10-01'"), "FROM book_vectors")
@@ -168,12 +142,7 @@ FROM cuts LEFT JOIN per_user USING (k) GROUP BY k"""
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """How well lists built before the last quarter predict that quarter's purchases."""
-    sources = read_only(spark, folder)
-    earlier, targets = evaluation.split_by_time(sources.behaviors(), HOLDOUT_START, YEAR_END)
-    ranked = recommend.recommend_from_weights(
-        weights.user_book_weights(earlier), source_vectors(sources), sources.table("dim_books")
-    )
-    return evaluation.ranking_metrics(ranked, targets)
+    return reports.holdout_metrics(read_only(spark, folder), HOLDOUT_START, YEAR_END)
 
 
 PROFILE_DRIFT_SQL = f"""
@@ -187,9 +156,7 @@ FROM fresh JOIN ({sql.USERS}) held USING (id) LEFT JOIN kept USING (id)"""
 
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each user's fresh profile lies from the published one, and how much of their list would stay."""
-    sources = read_only(spark, folder)
-    fresh = user_profiles(sources.weights(), source_vectors(sources))
-    return evaluation.profile_drift(fresh, *earlier_collections(sources))
+    return reports.profile_drift(read_only(spark, folder))
 
 
 CATALOG_EXPOSURE_SQL = f"""
@@ -201,7 +168,4 @@ LEFT JOIN ({sql.TOP_BOOKS}) USING (book_id) GROUP BY book_id"""
 
 def catalog_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How often each book is recommended, which shows books never shown and withdrawn books still shown."""
-    sources = read_only(spark, folder)
-    points = sources.table("book_collection")
-    ranked = recommend.recommend(sources.table("user_collection"), sources.vector_set(points))
-    return evaluation.catalog_exposure(ranked, sources.table("dim_books"), points)
+    return reports.catalog_exposure(read_only(spark, folder))

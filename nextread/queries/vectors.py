@@ -3,14 +3,12 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nextread.functions.vectors import is_valid
-from nextread.operators import catalog, points, profiles
+from nextread.operators import catalog, profiles
 from nextread.operators.encoders import SentenceModelEncoder
 from nextread.plans import books, models, users
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import read_only, source_vectors, trial_workspace, trial_workspace_on_source_vectors
+from nextread.queries.inputs import read_only, trial_on_source_vectors, trial_workspace
 
 BOOK_TEXT_SQL = sql.texts()
 
@@ -66,9 +64,7 @@ IDF_BOOK_EMBEDDINGS_SQL = sql.hashed(
 
 def idf_book_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Hashed book vectors in which each token counts by its rarity in the catalog."""
-    workspace = trial_workspace(spark, folder)
-    models.fit_idf_encoder(workspace)
-    return models.encode_with_idf(workspace, workspace.table("dim_books"))
+    return models.fit_and_encode_with_idf(trial_workspace(spark, folder))
 
 
 ATTACH_EMBEDDINGS_SQL = f"""
@@ -86,7 +82,7 @@ USER_EMBEDDINGS_SQL = sql.PROFILES
 
 def user_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The profile table as its job builds it from stored weights and the outside model's vectors."""
-    workspace = trial_workspace_on_source_vectors(spark, folder)
+    workspace = trial_on_source_vectors(spark, folder)
     users.build_weights(workspace)
     users.build_profiles(workspace)
     return workspace.written("user_embeddings")
@@ -103,11 +99,7 @@ JOIN ({sql.PROFILES}) USING (user_id)"""
 
 def refresh_affected_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """New profiles for just the users of books whose vector differs from the published one."""
-    sources = read_only(spark, folder)
-    vectors = source_vectors(sources)
-    fresh = vectors.frame.where(is_valid(F.col("vector"), vectors.width))
-    changed = points.moved_points(fresh, sources.table("book_collection"))
-    return profiles.affected_profiles(sources.weights(), vectors, changed)
+    return users.profiles_of_changed_books(read_only(spark, folder))
 
 
 def _inference_pass(earlier_passes: str, number: int) -> str:
@@ -128,5 +120,4 @@ USING (book_id)"""
 
 def infer_missing_book_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors for the weighted books that lack one, from their buyers' tastes."""
-    sources = read_only(spark, folder)
-    return profiles.infer_book_vectors(sources.weights(), source_vectors(sources))
+    return books.infer_missing_vectors(read_only(spark, folder))

@@ -1,5 +1,6 @@
 """Everything about a deployment that a job needs to know."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -16,6 +17,13 @@ class BookVectors(StrEnum):
     SOURCE = "source"
 
 
+class Points(StrEnum):
+    """Which points are searched."""
+
+    PUBLISHED = "published"
+    SOURCE = "source"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Locations, names and business rules.
@@ -25,27 +33,38 @@ class Settings:
         output: Where result tables are replaced, in the same two forms. Never the source.
         store: The folder for collections, running totals, JSON and stream checkpoints. It defaults
             to ``<output>/store`` and is required if the output is a namespace.
-        table_format: The format of the tables in ``output``.
+        source_format: The format of the tables in a source folder.
+        output_format: The format of the tables in ``output``.
         names: Other names for tables and collections, keyed by their usual names.
         paid_statuses: The payment statuses that count. If there are none, every sale counts.
         action_weights: What one unit of each action is worth.
         encoder: Turns book texts into vectors. Its width is the width of all vectors.
         book_vectors: The output table ``book_embeddings`` (``encoded``), the table that is updated
             book by book (``incremental``), or the source table ``book_vectors`` (``source``).
+        points: The collections in the store (``published``), or the source tables
+            ``book_collection`` and ``user_collection`` (``source``).
         block_rows: The vectors that one task holds and that may be broadcast; by default 192 MB.
     """
 
     source: str
     output: str | None = None
     store: str | None = None
-    table_format: str = "parquet"
+    source_format: str = "parquet"
+    output_format: str = "parquet"
     names: Mapping[str, str] = field(default_factory=dict)
     paid_statuses: Sequence[str] = PAID_STATUSES
     action_weights: Mapping[str, int] = field(default_factory=ACTION_WEIGHTS.copy)
     encoder: Encoder = HashingEncoder()
     book_vectors: BookVectors = BookVectors.ENCODED
+    points: Points = Points.PUBLISHED
     block_rows: int | None = None
 
+    def __post_init__(self) -> None:
+        # A name with a separator could lead a write out of the output location.
+        for name in self.names.values():
+            if not re.fullmatch(r"\w+", name):
+                raise ValueError(f"a name may hold only letters, digits and underscores, unlike {name!r}")
+
     @property
     def width(self) -> int:
         """The number of elements in a vector."""

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -80,7 +81,7 @@ class FolderSink:
 
     @contextmanager
     def connect(self) -> Iterator[Send]:
-        files, folder = arrow_fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        files, folder = arrow_fs.FileSystem.from_uri(quote(self.uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
         def send(batch_id: str, batch: pa.Table) -> None:
             size = batch.num_rows

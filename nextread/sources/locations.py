@@ -85,9 +85,13 @@ class Location(ABC):
 class Folder(Location):
     """A folder in which table ``name`` is the file or folder ``name.<format>``."""
 
+    def child(self, name: str) -> str:
+        """The path of an entry."""
+        return f"{self.address.rstrip('/')}/{name}"
+
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.address.rstrip('/')}/{name}.{self.table_format}"
+        return self.child(f"{name}.{self.table_format}")
 
     def create(self) -> None:
         HadoopFolder(self.spark, self.address).create()

@@ -19,6 +19,7 @@ USER_PAYLOAD = "struct<user_id: bigint>"
 WEIGHT_TOTALS = "user_id bigint, book_id bigint, weight bigint"
 USER_PROFILES = "user_id bigint, embedding array<float>"
 ENCODED_BOOKS = "book_id bigint, fingerprint string, embedding array<float>"
+APPLIED_CHANGES = "book_id bigint, change_id bigint"
 RECOMMENDATIONS = "user_id bigint, rank int, book_id bigint, score double"
 ANSWERS = "request_id bigint, user_id bigint, rank int, book_id bigint, score double"
 REJECTED_REQUESTS = "request_id bigint, user_id bigint, k int, reason string"

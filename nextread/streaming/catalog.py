@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from nextread.operators.catalog import encode_books, latest_changes
 from nextread.operators.points import book_payload, to_points
@@ -11,10 +10,10 @@ from nextread.plans.workspace import BOOKS, Workspace
 from nextread.runtime import materialize
 from nextread.sources import schemas
 from nextread.sources.versioned import Load
-from nextread.streaming.feeds import Pace, read_feed, start
+from nextread.streaming.feeds import FeedJob, Pace
 
 
-class CatalogStream:
+class CatalogStream(FeedJob):
     """Encode catalog edits as they arrive and apply them to the book collection.
 
     The highest change applied to each book is remembered, deletions included, so an older edit
@@ -22,24 +21,21 @@ class CatalogStream:
     """
 
     def __init__(self, workspace: Workspace):
-        self.workspace = workspace
-        self.applied = workspace.keyed_table("applied_book_changes", "book_id bigint, change_id bigint", "book_id")
+        super().__init__(workspace, "book_points")
+        self.applied = workspace.keyed_table("applied_book_changes", schemas.APPLIED_CHANGES, "book_id")
 
-    def start(self, pace: Pace = Pace()) -> StreamingQuery:
-        """Start or resume the job."""
-        changes = read_feed(self.workspace, "book_changes", schemas.BOOK_CHANGES, pace)
-        return start(self.workspace, "book_points", changes, self.handle, pace)
+    def read(self, pace: Pace) -> DataFrame:
+        return self.feed("book_changes", schemas.BOOK_CHANGES, pace)
 
-    def handle(self, changes: DataFrame, load: Load) -> None:
-        """Apply one micro-batch. Changes are marked last, so a stop in between only repeats the upsert."""
+    def apply(self, batch: DataFrame, load: Load) -> None:
         known = self.applied.read().withColumnRenamed("change_id", "applied_id")
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
-        winners = materialize(latest_changes(changes).join(known, "book_id", "left").where(is_newer))
+        winners = materialize(latest_changes(batch).join(known, "book_id", "left").where(is_newer))
         encoded = encode_books(winners.where(~F.col("is_deleted")), self.workspace.settings.encoder, book_payload())
         deleted = winners.where("is_deleted").select(F.col("book_id").alias("id"))
         matching_collection(self.workspace, BOOKS).upsert(to_points(encoded, "book_id", F.col("payload")), deleted)
+        # Changes are marked last, so a stop before this line only repeats the upsert.
         self.applied.merge(winners, load=load)
 
     def result(self) -> DataFrame:
-        """The points of the book collection."""
         return self.workspace.collection(BOOKS).points()

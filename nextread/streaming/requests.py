@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from nextread.operators.serving import answer_requests, answer_rows, validate_requests
 from nextread.operators.vector_set import VectorSet
@@ -11,34 +10,30 @@ from nextread.runtime import materialize, run_together
 from nextread.sources import schemas
 from nextread.sources.files import HadoopFolder
 from nextread.sources.versioned import Load
-from nextread.streaming.feeds import Pace, read_feed, start
+from nextread.streaming.feeds import FeedJob, Pace
 
 
-class RequestStream:
-    """Answer each arriving request exactly once, from collections that stand still.
+class RequestStream(FeedJob):
+    """Answer each arriving request exactly once, from the points as they were when the job started.
 
     Spark's state store remembers every request id, since a repeat may come at any time; give a busy
     feed the RocksDB state store. Each micro-batch owns one partition of the two output folders, so
     a replay replaces its own rows and no others.
     """
 
-    def __init__(self, workspace: Workspace, users: DataFrame, books: VectorSet):
-        self.workspace = workspace
-        self.users = users
-        self.books = books
+    def __init__(self, workspace: Workspace, users_and_books: tuple[DataFrame, VectorSet] | None = None):
+        super().__init__(workspace, "requests")
+        self.users, self.books = users_and_books or workspace.users_and_books()
         self.answers_path = workspace.store_path("answers")
         self.rejected_path = workspace.store_path("rejected_requests")
-
-    def start(self, pace: Pace = Pace()) -> StreamingQuery:
-        """Start or resume the job."""
         for path in (self.answers_path, self.rejected_path):
-            HadoopFolder(self.workspace.spark, path).create()
-        requests = read_feed(self.workspace, "recommend_requests", schemas.RECOMMEND_REQUESTS, pace)
-        return start(self.workspace, "requests", requests.dropDuplicates(["request_id"]), self.handle, pace)
+            HadoopFolder(workspace.spark, path).create()
+
+    def read(self, pace: Pace) -> DataFrame:
+        return self.feed("recommend_requests", schemas.RECOMMEND_REQUESTS, pace).dropDuplicates(["request_id"])
 
-    def handle(self, requests: DataFrame, load: Load) -> None:
-        """Store the answers and the rejections of one micro-batch of first-time requests."""
-        validated = materialize(validate_requests(requests))
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        validated = materialize(validate_requests(batch))
         valid = F.col("reason").isNull()
         answers = answer_rows(answer_requests(validated.where(valid), self.users, self.books))
         run_together(

@@ -1,34 +1,28 @@
 """The weight matrix, kept current as cart and sales rows arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from nextread.operators.behaviors import user_behaviors
 from nextread.operators.weights import PAIR, positive, weight_totals
 from nextread.plans.workspace import Workspace
 from nextread.sources import schemas
 from nextread.sources.versioned import Load
-from nextread.streaming.feeds import Pace, read_feed, start
+from nextread.streaming.feeds import FeedJob, Pace
 
 
-class WeightStream:
-    """Keep the weight matrix current from the cart and sales feeds."""
+class WeightStream(FeedJob):
+    """Keep the weight matrix ``(user_id, book_id, weight)`` current from the cart and sales feeds."""
 
     def __init__(self, workspace: Workspace):
-        self.workspace = workspace
+        super().__init__(workspace, "weights")
         self.totals = workspace.totals_table("streamed_weight_totals", schemas.WEIGHT_TOTALS, *PAIR)
 
-    def start(self, pace: Pace = Pace()) -> StreamingQuery:
-        """Start or resume the job."""
-        cart = read_feed(self.workspace, "fact_cart", schemas.FACT_CART, pace)
-        sales = read_feed(self.workspace, "fact_sales", schemas.FACT_SALES, pace)
-        behaviors = user_behaviors(cart, sales, self.workspace.settings.paid_statuses).drop("timestamp")
-        return start(self.workspace, "weights", behaviors, self.handle, pace)
+    def read(self, pace: Pace) -> DataFrame:
+        cart, sales = self.feed("fact_cart", schemas.FACT_CART, pace), self.feed("fact_sales", schemas.FACT_SALES, pace)
+        return user_behaviors(cart, sales, self.workspace.settings.paid_statuses).drop("timestamp")
 
-    def handle(self, behaviors: DataFrame, load: Load) -> None:
-        """Add one micro-batch to the totals."""
-        self.totals.add(weight_totals(behaviors, self.workspace.settings.action_weights), load)
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self.totals.add(weight_totals(batch, self.workspace.settings.action_weights), load)
 
     def result(self) -> DataFrame:
-        """``(user_id, book_id, weight)`` as the batch job would give it for the rows so far."""
         return positive(self.totals.read())
