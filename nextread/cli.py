@@ -6,15 +6,18 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pkgutil import resolve_name
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextread.functions.actions import ACTION_WEIGHTS, PAID_STATUSES
 from nextread.functions.vectors import DEFAULT_WIDTH
-from nextread.operators.encoders import DEFAULT_MODEL, HashingEncoder, SentenceModelEncoder
+from nextread.operators.encoders import HashingEncoder
+from nextread.operators.sentence_models import DEFAULT_MODEL, OnnxEncoder, SentenceModelEncoder
 from nextread.plans import books, models, publishing, rankings, refresh, reports, serving, users
 from nextread.plans.workspace import BOOKS, USERS, Workspace
+from nextread.runtime import SESSION_SETTINGS
 from nextread.settings import BookVectors, Points, Settings
 from nextread.streaming.catalog import CatalogStream
 from nextread.streaming.feeds import FeedJob, Pace
@@ -22,11 +25,15 @@ from nextread.streaming.requests import RequestStream
 from nextread.streaming.rollups import ProfileStream, RecommendationStream, TrendingStream
 from nextread.streaming.weights import WeightStream
 
+ENCODERS = {"hashing": lambda model, width: HashingEncoder(width), "model": SentenceModelEncoder, "onnx": OnnxEncoder}
 # A job gets one of these options for each parameter of that name.
 JOB_OPTIONS = {
     "k": {"type": int, "help": "the length of each list, from 1 to 100"},
     "user_id": {"type": int, "help": "the user who asks"},
     "run": {"help": "a name for this run; a restart under the same name skips the finished stages"},
+    "hold_users": {"action": "store_true", "help": "stop before the users are published"},
+    "since": {"type": datetime.fromisoformat, "help": "load only the facts from this UTC instant on"},
+    "until": {"type": datetime.fromisoformat, "help": "load only the facts before this UTC instant"},
     "load_name": {"help": "a name for this load of facts; a known name is not counted again"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the days to rebuild; by default every quarter"},
     "as_of": {"type": datetime.fromisoformat, "help": "the UTC instant from which age is measured"},
@@ -40,6 +47,7 @@ JOB_OPTIONS = {
     "passes": {"type": int, "help": "how often vectors are averaged back and forth"},
     "kind": {"choices": (BOOKS, USERS), "help": "the collection"},
     "folder": {"help": "a new shared folder that receives the batches"},
+    "sink": {"type": lambda name: resolve_name(name)(), "help": "MODULE:NAME of a class or function that makes it"},
     "batch_size": {"type": int, "help": "the most points in one batch"},
 }
 
@@ -91,6 +99,7 @@ JOBS = {
     "respond": Job(serving.respond),
     "serve-requests": Job(serving.serve_requests, _counted),
     "write-lists": Job(serving.write_lists, _counted),
+    "standing-lists": Job(serving.refresh_standing_lists, _stored),
     "embed-changed-books": Job(books.embed_changed_books, _processed),
     "publish-changed-books": Job(books.publish_changed_books, _processed),
     "inferred-book-vectors": Job(books.infer_missing_vectors, _stored),
@@ -100,6 +109,7 @@ JOBS = {
     "backfill-weights": Job(users.backfill_weights),
     "import-collections": Job(publishing.import_collections),
     "export-collection": Job(publishing.export_collection),
+    "send-collection": Job(publishing.send_collection),
     "prune-collections": Job(publishing.prune_stale_points),
     "rebuild-collections": Job(publishing.rebuild_collections),
     "build-index": Job(models.build_cell_index),
@@ -109,6 +119,7 @@ JOBS = {
     "best-books": Job(rankings.best_books, _stored),
     "approximate-best-books": Job(rankings.approximate_best_books, _stored),
     "indexed-best-books": Job(rankings.indexed_best_books, _stored),
+    "compressed-best-books": Job(rankings.compressed_best_books, _stored),
     "fresh-best-books": Job(rankings.fresh_best_books, _stored),
     "unbought-books": Job(rankings.unbought_books, _stored),
     "books-for-every-account": Job(rankings.books_for_every_account, _stored),
@@ -131,6 +142,8 @@ JOBS = {
     "learned-action-weights": Job(reports.learned_action_weights, _stored),
     "cart-fit": Job(reports.cart_fit, _stored),
     "holdout-metrics": Job(reports.holdout_metrics, _stored),
+    "compared-methods": Job(reports.compare_methods, _stored),
+    "request-outcomes": Job(reports.request_outcomes, _stored),
     "profile-drift": Job(reports.profile_drift, _stored),
     "catalog-exposure": Job(reports.catalog_exposure, _stored),
     "recall-curve": Job(reports.recall_curve, _stored),
@@ -156,8 +169,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
 
 
 def _session(job: str) -> SparkSession:
-    builder = SparkSession.builder.appName(f"nextread {job}")
-    builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.appName(f"nextread {job}").config(map=SESSION_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
@@ -189,7 +201,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     add("--name", type=_assignment, action="append", default=[], metavar="USUAL=OTHER", help="rename a table")
     add("--paid-statuses", default=",".join(PAID_STATUSES), help="comma-separated; empty to count every sale")
     add("--action-weight", type=_assignment, action="append", default=[], metavar="ACTION=N", help="set a weight")
-    add("--encoder", choices=("hashing", "model"), default="hashing", help="token hashing or a sentence model")
+    add("--encoder", choices=ENCODERS, default="hashing", help="token hashing or a sentence model")
     add("--model", default=DEFAULT_MODEL, help="the name or path of the sentence model")
     add("--width", type=int, default=DEFAULT_WIDTH, help="the number of elements in a vector")
     add("--book-vectors", type=BookVectors, choices=BookVectors, default=BookVectors.ENCODED, help=BookVectors.__doc__)
@@ -205,8 +217,6 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    width = arguments.width
-    encoder = SentenceModelEncoder(arguments.model, width) if arguments.encoder == "model" else HashingEncoder(width)
     return Settings(
         source=arguments.source,
         output=arguments.output,
@@ -216,7 +226,7 @@ def _settings(arguments: argparse.Namespace) -> Settings:
         names=dict(arguments.name),
         paid_statuses=arguments.paid_statuses.split(","),
         action_weights=ACTION_WEIGHTS | {action: int(weight) for action, weight in arguments.action_weight},
-        encoder=encoder,
+        encoder=ENCODERS[arguments.encoder](arguments.model, arguments.width),
         book_vectors=arguments.book_vectors,
         points=arguments.points,
         block_rows=arguments.block_rows,

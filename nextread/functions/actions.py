@@ -30,7 +30,5 @@ def default_quantity(rows: DataFrame) -> Column:
 
 def action_weight(action: Column, quantity: Column, weights: Mapping[str, int] = ACTION_WEIGHTS) -> Column:
     """Quantity times the action's weight in 64 bits; null for an action without a weight."""
-    unit = F.lit(None).cast("long")
-    for name, weight in weights.items():
-        unit = F.when(action == name, weight).otherwise(unit)
-    return unit * quantity
+    units = [F.when(action == name, weight) for name, weight in weights.items()]
+    return F.coalesce(*units, F.lit(None)).cast("long") * quantity

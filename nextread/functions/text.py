@@ -1,10 +1,10 @@
 """The text that stands for a book, and its tokens."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nextread.functions.numbers import double_text
+
 # The lines of a book's text: label and catalog column. Stored vectors depend on this wording.
 BOOK_FIELDS = {
     "Title": "title",
@@ -24,38 +24,11 @@ def book_text() -> Column:
     """One ``Label: value`` line per catalog field, with strings kept whole and verbatim."""
     lines = []
     for label, name in BOOK_FIELDS.items():
-        value = double_text(F.col(name)) if name in DOUBLE_FIELDS else F.col(name).cast("string")
+        value = double_text(name) if name in DOUBLE_FIELDS else F.col(name).cast("string")
         lines.append(F.concat(F.lit(f"{label}: "), F.coalesce(value, F.lit(NULL_TEXT))))
     return F.concat_ws("\n", *lines)
 
 
-def double_text(number: Column) -> Column:
-    """Print a double as Python does: ``12500000.0`` and ``1.5e-05``, not ``1.25E7`` and ``1.5E-5``."""
-    value = number.cast("double")
-    size, sign = F.abs(value), F.when(value < 0, "-").otherwise("")
-    printed = value.cast("string")
-    positional = F.regexp_replace(printed.try_cast("decimal(38,21)").cast("string"), r"(?<=\d)0+$", "")
-    return (
-        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), printed)
-        .when((size >= 1e-4) & (size < 1e16), positional)
-        .when(F.isnan(value), "nan")
-        .when(size == math.inf, F.concat(sign, F.lit("inf")))
-        .when(value.isNotNull(), F.concat(sign, _shortest_with_exponent(size)))
-    )
-
-
-def _shortest_with_exponent(size: Column) -> Column:
-    """The shortest spelling of a positive double that reads back exactly."""
-    nearest = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda decimals: F.printf(F.format_string("%%.%de", decimals), size),
-    )
-    # Doubles lie further apart above a power of two, so there a spelling that is too high may still do.
-    parts = F.split(F.format_string("%.17e", size), "e")
-    higher = F.concat_ws("e", F.ceil(parts[0].cast("decimal(18,17)"), 15).cast("string"), parts[1])
-    return F.get(F.filter(F.array_insert(nearest, -2, higher), lambda text: text.try_cast("double") == size), 0)
-
-
 def tokens(text: Column) -> Column:
     """All runs of letters and numbers in the lower-cased text, repeats included."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)

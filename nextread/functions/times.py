@@ -1,10 +1,10 @@
-"""Time decoding and bucketing. Everything is UTC, whatever the session's time zone."""
+"""Decoding and bucketing of time columns, given by name. Everything is UTC, whatever the session's time zone."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructField, TimestampNTZType, TimestampType
 
 # Epochs strictly above this are milliseconds; all others are seconds.
 MILLISECOND_EPOCHS_ABOVE = 10**12
@@ -15,30 +15,31 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Whole-number division toward minus infinity, exact for all 64-bit values."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+def floor_div(number: str, divisor: int) -> Column:
+    """Whole-number division of a SQL expression toward minus infinity."""
+    return F.expr(f"({number} - pmod({number}, {divisor})) div {divisor}")
 
 
-def epoch_to_timestamp(epoch: Column) -> Column:
+def epoch_to_timestamp(name: str) -> Column:
     """Decode an epoch in seconds or milliseconds to whole seconds; null outside the years 1 to 9999."""
-    seconds = F.when(epoch > MILLISECOND_EPOCHS_ABOVE, floor_div(epoch, 1000)).otherwise(epoch)
-    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+    epoch = f"try_cast({name} AS BIGINT)"
+    seconds = f"if({epoch} > {MILLISECOND_EPOCHS_ABOVE}, {epoch} div 1000, {epoch})"
+    return F.expr(f"if({seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}, timestamp_seconds({seconds}), NULL)")
 
 
-def to_instant(time: Column, data_type: DataType) -> Column:
-    """Cast to a timestamp, reading dates and zone-less timestamps as UTC."""
-    if isinstance(data_type, (TimestampNTZType, DateType)):
-        origin = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", origin, time.cast("timestamp_ntz")))
-    return time.try_cast("timestamp")
+def to_instant(field: StructField) -> Column:
+    """A column as a timestamp, reading dates and zone-less timestamps as UTC."""
+    if isinstance(field.dataType, (TimestampNTZType, DateType)):
+        since_origin = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', CAST({field.name} AS TIMESTAMP_NTZ))"
+        return F.timestamp_micros(F.expr(since_origin))
+    return F.expr(f"try_cast({field.name} AS TIMESTAMP)")
 
 
-def order_time(order_date: Column, data_type: DataType) -> Column:
+def order_time(field: StructField) -> Column:
     """The second at which an order was placed, whether the feed sends epochs or timestamps."""
-    if isinstance(data_type, (TimestampType, TimestampNTZType, DateType)):
-        return epoch_to_timestamp(F.unix_seconds(to_instant(order_date, data_type)))
-    return epoch_to_timestamp(order_date.try_cast("long"))
+    if isinstance(field.dataType, (TimestampType, TimestampNTZType, DateType)):
+        return F.timestamp_seconds(F.unix_seconds(to_instant(field)))
+    return epoch_to_timestamp(field.name)
 
 
 def instant(moment: datetime) -> Column:
@@ -46,11 +47,17 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
-def utc_date(timestamp: Column) -> Column:
+def is_within(name: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies from ``start`` up to ``end``. A null time counts as before every start."""
+    inside = F.lit(True) if start is None else F.col(name) >= instant(start)
+    return inside if end is None else inside & (F.isnull(name) | (F.col(name) < instant(end)))
+
+
+def utc_date(name: str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(floor_div(F.unix_seconds(timestamp), SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(f"unix_seconds({name})", SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(timestamp: Column) -> Column:
+def utc_hour(name: str) -> Column:
     """The start of the UTC hour of a timestamp."""
-    return F.timestamp_seconds(floor_div(F.unix_seconds(timestamp), SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    return F.timestamp_seconds(floor_div(f"unix_seconds({name})", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

@@ -1,11 +1,9 @@
-"""Checks and arithmetic on ``array<float>`` columns.
+"""Checks on ``array<float>`` columns, which are given by name.
 
 A vector is *valid* if it has the expected number of finite, non-null elements, and *usable* for
 search if it is also not all zero.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,38 +12,33 @@ DEFAULT_WIDTH = 384
 ORDER_DECIMALS = 10
 SCORE_DECIMALS = 4
 
-
-def _is_finite(vector: Column) -> Column:
-    # Spark sorts NaN above infinity, and a null element makes the whole test null.
-    infinity = F.lit(math.inf).cast("float")
-    return F.coalesce(F.forall(vector, lambda element: F.abs(element) < infinity), F.lit(False))
-
-
-def _is_zero(vector: Column) -> Column:
-    return F.forall(vector, lambda element: element == 0)
+# Spark sorts NaN above infinity, and a search that meets a null element gives null instead of false.
+# Unlike a lambda over the elements, these functions are compiled.
+_IS_FINITE = "coalesce(array_max({0}) < float('inf') AND NOT array_contains({0}, float('-inf')), false)"
+_IS_VALID = "{0} IS NOT NULL AND size({0}) = {1} AND " + _IS_FINITE
+_IS_ZERO = "(array_max({0}) = 0 AND array_min({0}) = 0)"
 
 
-def is_valid(vector: Column, width: int = DEFAULT_WIDTH) -> Column:
+def is_valid(vector: str, width: int = DEFAULT_WIDTH) -> Column:
     """Whether the vector can be stored and averaged. Never null."""
-    return vector.isNotNull() & (F.size(vector) == width) & _is_finite(vector)
+    return F.expr(_IS_VALID.format(vector, width))
 
 
-def is_usable(vector: Column, width: int = DEFAULT_WIDTH) -> Column:
+def is_usable(vector: str, width: int = DEFAULT_WIDTH) -> Column:
     """Whether the vector has a direction, and so a cosine. Never null."""
-    return is_valid(vector, width) & ~_is_zero(vector)
+    return F.expr(f"{_IS_VALID} AND NOT {_IS_ZERO}".format(vector, width))
 
 
-def vector_status(vector: Column, width: int = DEFAULT_WIDTH) -> Column:
+def vector_status(vector: str, width: int = DEFAULT_WIDTH) -> Column:
     """The first of ``missing``, ``wrong_width``, ``not_finite``, ``zero`` and ``ok`` that applies."""
-    return (
-        F.when(vector.isNull(), "missing")
-        .when(F.size(vector) != width, "wrong_width")
-        .when(~_is_finite(vector), "not_finite")
-        .when(_is_zero(vector), "zero")
-        .otherwise("ok")
-    )
+    return F.expr(f"""
+        CASE WHEN {vector} IS NULL THEN 'missing'
+             WHEN size({vector}) != {width} THEN 'wrong_width'
+             WHEN NOT {_IS_FINITE.format(vector)} THEN 'not_finite'
+             WHEN {_IS_ZERO.format(vector)} THEN 'zero'
+             ELSE 'ok' END""")
 
 
-def score(cosine: Column) -> Column:
+def score(cosine: Column | str) -> Column:
     """A cosine as it is shown to callers."""
     return F.round(cosine, SCORE_DECIMALS)

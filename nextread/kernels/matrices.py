@@ -1,10 +1,14 @@
 """Conversions between Arrow vector columns and matrices, and cosines of their rows."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+# So many gathered vectors stay within a core's cache.
+CACHED_VECTORS = 256
 
 
 def to_matrix(vectors: ArrowColumn, width: int, keep_zero: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +61,18 @@ def slices(length: int, step: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, length, step)]
 
 
+def in_tables_of(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size`` rows. Only the last may be short, and none is empty."""
+    waiting: list[pa.RecordBatch] = []
+    for arrived in batches:
+        rows = pa.Table.from_batches([*waiting, arrived])
+        full = rows.num_rows - rows.num_rows % size
+        yield from (rows.slice(start, size) for start in range(0, full, size))
+        waiting = rows.slice(full).to_batches() if full < rows.num_rows else []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row in double precision, where no float overflows or vanishes."""
     return np.einsum("...d,...d->...", matrix, matrix, dtype=np.float64)
@@ -99,3 +115,11 @@ class VectorBlock:
         lefts = self[left].astype(np.float64)
         rights = lefts if right is left else self[right].astype(np.float64)
         return lefts @ rights.T / np.outer(self.lengths[left], self.lengths[right])
+
+    def cosines_to(self, queries: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The double-precision cosines of each query and the vectors at its own row of positions."""
+        products = np.empty(positions.shape)
+        for part in slices(len(queries), CACHED_VECTORS // positions.shape[1]):
+            items = self[positions[part]].astype(np.float64)
+            products[part] = (items @ unit_rows(queries[part])[:, :, None])[:, :, 0]
+        return products / self.lengths[positions]

@@ -9,7 +9,6 @@ order below. A larger key is a better hit.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,8 @@ from nextread.functions.vectors import ORDER_DECIMALS
 from nextread.kernels.matrices import VectorBlock, locate, slices, to_lists, to_matrix, unit_rows, unnest
 
 TILE_QUERIES, TILE_ITEMS = 500, 2_000
+# Small first tiles raise the bar cheaply, so that few items of the large ones pass it.
+FIRST_TILE_ENDS = (256, 768)
 SHORTLIST_MARGIN = 8
 POSITION_BITS = 28
 # Lower than any cosine: marks excluded items and unfilled places.
@@ -40,15 +41,15 @@ def _positions_of(keys: np.ndarray) -> np.ndarray:
 NO_KEY = _to_keys(NO_SCORE, 0)
 
 
-def _challengers(held: np.ndarray, scores: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Per row, the keys of the members that may beat the weakest key held, padded to one length."""
+def _with_challengers(held: np.ndarray, scores: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Per row, the keys held and those of the members that may beat the weakest, padded to one length."""
     weakest = _cosines_of(held.min(axis=1, keepdims=True)) - 10.0**-ORDER_DECIMALS
     better = np.flatnonzero(scores > weakest.astype(scores.dtype))
     rows, columns = np.divmod(better, len(members))
     counts = np.bincount(rows, minlength=len(scores))
     keys = np.full((len(scores), counts.max()), NO_KEY)
     keys[np.arange(counts.max()) < counts[:, None]] = _to_keys(scores.ravel()[better], members[columns])
-    return keys
+    return np.hstack([held, keys])
 
 
 def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.ndarray]:
@@ -57,14 +58,6 @@ def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.n
     return dict(zip(names.tolist(), np.split(members[order], starts[1:])))
 
 
-class Segment(NamedTuple):
-    """Items of one cell that are scored together: their positions and single-precision unit vectors."""
-
-    cell: int | None
-    members: np.ndarray
-    directions: np.ndarray
-
-
 class SearchBlock(VectorBlock):
     """Items ``(id, vector[, cell][, group])`` that queries ``(id, vector[, cells][, excluded])`` search."""
 
@@ -72,16 +65,9 @@ class SearchBlock(VectorBlock):
         super().__init__(table, width)
         self.groups = np.asarray(table["group"])[self.table_rows] if "group" in table.column_names else None
         everything = np.arange(len(self.ids))
+        self.cells = {None: everything}
         if "cell" in table.column_names:
-            cells = _members_by_label(np.asarray(table["cell"])[self.table_rows], everything).items()
-        else:
-            # Small first segments raise the bar cheaply, so that few items of the large ones pass it.
-            cells = [(None, part) for part in np.split(everything, [128, 640])]
-        self.segments = [
-            Segment(cell, members[part], unit_rows(self[members[part]], np.float32))
-            for cell, members in cells
-            for part in slices(len(members), TILE_ITEMS)
-        ]
+            self.cells = _members_by_label(np.asarray(table["cell"])[self.table_rows], everything)
 
     def search(self, batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """``(id, hits)`` for the usable queries of the batch, each with its best hits first."""
@@ -90,41 +76,37 @@ class SearchBlock(VectorBlock):
             return
         batch = batch.drop_columns("vector").take(usable)
         keys, unsettled = self._search_shortlists(batch, queries, k)
-        keys[unsettled] = self._search_in_full(batch.take(unsettled), queries[unsettled], k)
+        if len(unsettled):
+            keys[unsettled] = self._search_in_full(batch.take(unsettled), queries[unsettled], k)
 
         filled, positions = _cosines_of(keys) > NO_SCORE, _positions_of(keys)
         hits = pa.StructArray.from_arrays(
-            [self.ids[positions[filled]], self._cosines_at(queries, positions)[filled]], ["item", "cosine"]
+            [self.ids[positions[filled]], self.cosines_to(queries, positions)[filled]], ["item", "cosine"]
         )
         yield pa.record_batch({"id": batch["id"], "hits": to_lists(hits, filled.sum(axis=1))})
 
     def _search_shortlists(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best keys of each query's shortlist, and the queries for which that proves nothing."""
         size = k * (1 if self.groups is None else 3) + SHORTLIST_MARGIN
-        shortlist, directions = np.full((len(queries), size), NO_KEY), unit_rows(queries, np.float32)
-        for rows, segment, excluded in self._tiles(batch):
-            scores, held = directions[rows] @ segment.directions.T, shortlist[rows]
-            scores[excluded] = NO_SCORE
-            shortlist[rows] = np.sort(np.hstack([held, _challengers(held, scores, segment.members)]))[:, -size:]
+        shortlist = np.full((len(queries), size), NO_KEY)
+        for rows, members, scores in self._tiles(batch, unit_rows(queries, np.float32)):
+            shortlist[rows] = np.sort(_with_challengers(shortlist[rows], scores, members))[:, -size:]
 
         rough, positions = _cosines_of(shortlist), _positions_of(shortlist)
-        exact = np.where(rough > NO_SCORE, self._cosines_at(queries, positions), NO_SCORE)
+        exact = np.where(rough > NO_SCORE, self.cosines_to(queries, positions), NO_SCORE)
         best = self._best_first(_to_keys(exact, positions), k)
         cut_off = rough.min(axis=1)
         rounding_error = (self.width + 2) * float(np.finfo(np.float32).eps)
         return best, np.flatnonzero((cut_off > NO_SCORE) & (_cosines_of(best[:, -1]) <= cut_off + rounding_error))
 
     def _search_in_full(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> np.ndarray:
-        best, directions = np.full((len(queries), k), NO_KEY), unit_rows(queries)
-        for rows, (_, members, _), excluded in self._tiles(batch):
-            cosines, held = directions[rows] @ self[members].astype(np.float64).T, best[rows]
-            cosines /= self.lengths[members]
-            cosines[excluded] = NO_SCORE
-            best[rows] = self._best_first(np.hstack([held, _challengers(held, cosines, members)]), k)
+        best = np.full((len(queries), k), NO_KEY)
+        for rows, members, scores in self._tiles(batch, unit_rows(queries)):
+            best[rows] = self._best_first(_with_challengers(best[rows], scores, members), k)
         return best
 
-    def _tiles(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Segment, tuple]]:
-        """Query rows, a segment that they all visit, and the excluded places in their matrix of scores."""
+    def _tiles(self, batch: pa.RecordBatch, directions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query rows, the positions of items that they all visit, and their scores at the precision given."""
         visitors = {None: np.arange(batch.num_rows)}
         if "cells" in batch.column_names:
             rows, cells = unnest(batch["cells"])
@@ -134,19 +116,16 @@ class SearchBlock(VectorBlock):
             owners, ids = unnest(batch["excluded"])
             found, positions = self.locate(ids)
             owners, excluded = owners[found], positions[found]
-        for segment in self.segments:
-            visiting = visitors.get(segment.cell, ())
-            is_member, columns = locate(segment.members, excluded)
-            for part in slices(len(visiting), TILE_QUERIES):
-                is_visitor, rows = locate(visiting[part], owners[is_member])
-                yield visiting[part], segment, (rows[is_visitor], columns[is_member][is_visitor])
-
-    def _cosines_at(self, queries: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        products = np.empty(positions.shape)
-        for part in slices(len(queries), 384 // positions.shape[1]):
-            items = self[positions[part]].astype(np.float64)
-            products[part] = (items @ unit_rows(queries[part])[:, :, None])[:, :, 0]
-        return products / self.lengths[positions]
+        for cell in visitors.keys() & self.cells.keys():
+            ends = [*FIRST_TILE_ENDS, *range(TILE_ITEMS, len(self.cells[cell]), TILE_ITEMS)]
+            for members in filter(len, np.split(self.cells[cell], ends)):
+                items = unit_rows(self[members], directions.dtype)
+                is_member, columns = locate(members, excluded)
+                for rows in (visitors[cell][part] for part in slices(len(visitors[cell]), TILE_QUERIES)):
+                    scores = directions[rows] @ items.T
+                    is_visitor, places = locate(rows, owners[is_member])
+                    scores[places[is_visitor], columns[is_member][is_visitor]] = NO_SCORE
+                    yield rows, members, scores
 
     def _best_first(self, keys: np.ndarray, k: int) -> np.ndarray:
         """The k highest keys of each row in order, with at most one per group."""

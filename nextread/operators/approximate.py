@@ -46,7 +46,7 @@ class CellIndex:
     def build(cls, items: VectorSet, cells: int | None = None) -> "CellIndex":
         """Cluster the items into ``cells`` cells, by default the square root of their number."""
         found = cluster(items.like(findable(items.frame)), cells, INDEX_PASSES)
-        return cls(items.like(materialize(found.members)), found.centres, found.sizes)
+        return cls(items.like(materialize(found.members), int(found.sizes.sum())), found.centres, found.sizes)
 
     @classmethod
     def around(cls, centres: Centres, items: VectorSet) -> "CellIndex":
@@ -73,7 +73,7 @@ class CellIndex:
 
     def tune(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
         """The fewest probes that find the given share of the exact hits, for a sample of the queries."""
-        usable = queries.select("id", "vector").where(is_usable(F.col("vector"), self.items.width))
+        usable = queries.select("id", "vector").where(is_usable("vector", self.items.width))
         sample = usable.orderBy(F.xxhash64("id")).limit(TUNING_QUERIES)
         depths = self._hit_depths(materialize(self._with_cells(sample, self.centres.count)), k)
         return depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1
@@ -95,7 +95,7 @@ class CellIndex:
         return curve.select(F.inline("curve")).toDF("n_probe", "recall", "scanned_share")
 
     def _with_cells(self, queries: DataFrame, probes: int, members: int = 0) -> DataFrame:
-        usable = queries.where(is_usable(F.col("vector"), self.items.width))
+        usable = queries.where(is_usable("vector", self.items.width))
         cells = self.centres.ranking(F.col("vector"), probes, self.sizes, members)
         return usable.select("id", "vector", cells.alias("cells"))
 

@@ -81,7 +81,7 @@ def daily_volume(
         "users": F.count_distinct("user_id"),
         "weight": F.sum(worth(action_weights)),
     }
-    daily = behaviors.groupBy(utc_date(F.col("timestamp")).alias("date"), "action").agg(
+    daily = behaviors.groupBy(utc_date("timestamp").alias("date"), "action").agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
     expected = calendar.select("date", F.explode(F.lit(["cart", "purchase"])).alias("action"))
@@ -90,7 +90,7 @@ def daily_volume(
 
 def embedding_coverage(weights: DataFrame, book_vectors: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Per user: their books and weight, how much of each has a valid vector, and the weight's ``coverage``."""
-    valid = book_vectors.where(is_valid(F.col("embedding"), width)).select("book_id", F.lit(True).alias("covered"))
+    valid = book_vectors.where(is_valid("embedding", width)).select("book_id", F.lit(True).alias("covered"))
     return (
         identified(weights)
         .join(valid, "book_id", "left")

@@ -26,22 +26,20 @@ def cart_behaviors(cart: DataFrame) -> DataFrame:
     """One ``cart`` action per row; none, with a warning, if a required column is missing."""
     if not _is_complete(cart, "fact_cart", "added_at"):
         return empty_frame(cart.sparkSession, BEHAVIOR_LOG)
-    time = to_instant(F.col("added_at"), cart.schema["added_at"].dataType)
-    return _as_behaviors(cart, "buyer_id", F.lit("cart"), time)
+    return _as_behaviors(cart, "buyer_id", F.lit("cart"), to_instant(cart.schema["added_at"]))
 
 
 def sales_behaviors(sales: DataFrame, paid_statuses: Iterable[str] = PAID_STATUSES) -> DataFrame:
     """One ``purchase`` action per paid sale; none, with a warning, if a required column is missing."""
     if not _is_complete(sales, "fact_sales", "order_date"):
         return empty_frame(sales.sparkSession, BEHAVIOR_LOG)
-    time = order_time(F.col("order_date"), sales.schema["order_date"].dataType)
+    time = order_time(sales.schema["order_date"])
     return _as_behaviors(paid_sales(sales, paid_statuses), "buyer_id", F.lit("purchase"), time)
 
 
 def logged_behaviors(log: DataFrame) -> DataFrame:
     """The site's own action log, with its types settled and null quantities read as 1."""
-    time = to_instant(F.col("timestamp"), log.schema["timestamp"].dataType)
-    return _as_behaviors(log, "user_id", F.col("action"), time)
+    return _as_behaviors(log, "user_id", F.col("action"), to_instant(log.schema["timestamp"]))
 
 
 def paid_sales(sales: DataFrame, paid_statuses: Iterable[str] = PAID_STATUSES) -> DataFrame:
@@ -53,7 +51,7 @@ def paid_sales(sales: DataFrame, paid_statuses: Iterable[str] = PAID_STATUSES) -
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that name both a user and a book."""
-    return rows.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+    return rows.where("user_id IS NOT NULL AND book_id IS NOT NULL")
 
 
 def _is_complete(fact: DataFrame, table: str, time_column: str) -> bool:

@@ -7,13 +7,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextread.kernels.matrices import squared_lengths, to_matrix, to_vectors
+from nextread.kernels.matrices import squared_lengths, to_matrix, to_vectors, unit_rows
 from nextread.operators.means import sum_matrices
+from nextread.operators.recommend import checked_k
+from nextread.operators.rerank import rescore
+from nextread.operators.search import nearest, ranked_rows
 from nextread.operators.vector_set import VectorSet
+from nextread.runtime import materialize
 
+DIMENSIONS = 64
 # Variance below this share of the vectors' mean square is rounding noise.
 NOISE_SHARE = 1e-13
 MEAN_ROW = -1
+CANDIDATES_PER_PLACE = 3
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,38 @@ class Projection:
 
         return project(vector)
 
+    def compress(self, vector: Column) -> Column:
+        """A usable vector's coordinates in the span of the mean and the axes, which keep its cosines roughly."""
+        _, strengths, directions = np.linalg.svd(np.vstack([unit_rows(self.mean), self.axes]), full_matrices=False)
+        basis = directions.T * (strengths**2 > NOISE_SHARE)
+
+        @F.arrow_udf("array<float>")
+        def coordinates(vectors: pa.Array) -> pa.Array:
+            return to_vectors((unit_rows(to_matrix(vectors, len(basis))[1]) @ basis).astype(np.float32))
+
+        return coordinates(vector)
+
+    @property
+    def compressed_width(self) -> int:
+        """The number of elements that ``compress`` gives."""
+        return min(len(self.axes) + 1, len(self.mean))
+
 
 def reduce_vectors(vectors: VectorSet, projection: Projection, id_column: str) -> DataFrame:
     """``(id_column, reduced, reduced_norm)`` for each usable vector."""
     projected = vectors.usable().select("id", projection.apply(F.col("vector")).alias("projected"))
     return projected.select(F.col("id").alias(id_column), "projected.*")
+
+
+def recommend_compressed(users: VectorSet, books: VectorSet, projection: Projection, k: int | None = None) -> DataFrame:
+    """``(user_id, rank, book_id, score)``: candidates are found in few dimensions, then scored in all."""
+    k = checked_k(k)
+
+    def compressed(points: VectorSet) -> DataFrame:
+        # The last element keeps a direction even for a vector that lies wholly outside the span.
+        vector = F.array_append(projection.compress(F.col("vector")), F.lit(NOISE_SHARE).cast("float"))
+        return points.usable().select("id", vector.alias("vector"))
+
+    narrow_books = VectorSet(materialize(compressed(books)), projection.compressed_width + 1, books.block_rows)
+    candidates = nearest(compressed(users), narrow_books, CANDIDATES_PER_PLACE * k)
+    return ranked_rows(rescore(candidates, users.frame, books, k))

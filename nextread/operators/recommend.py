@@ -66,21 +66,21 @@ def recommend_with_fallback(
     accounts: DataFrame, users: DataFrame, books: VectorSet, catalog: DataFrame, k: int | None = None
 ) -> DataFrame:
     """A list for every account, with its ``source``: ``personal`` given a profile, else ``popular``."""
-    k = checked_k(k)
     ids = accounts.select(F.col("user_id").alias("id"))
     personal = recommend(users.join(ids, "id", "left_semi"), books, k).withColumn("source", F.lit("personal"))
-
-    top_sellers = catalog.orderBy(F.desc_nulls_last("purchase_count"), "book_id").select("book_id").take(k)
-    shelf = F.array(*(F.lit(row.book_id) for row in top_sellers)).cast("array<bigint>")
-    profiled = users.where(is_usable(F.col("vector"), books.width)).select("id")
-    popular = (
-        ids.join(profiled, "id", "left_anti")
-        .select(F.col("id").alias("user_id"), F.posexplode(shelf).alias("place", "book_id"))
-        .select("user_id", (F.col("place") + 1).alias("rank"), "book_id", F.lit("popular").alias("source"))
-    )
+    newcomers = ids.join(users.where(is_usable("vector", books.width)), "id", "left_anti")
+    popular = recommend_popular(newcomers, catalog, "purchase_count", k).withColumn("source", F.lit("popular"))
     return personal.unionByName(popular, allowMissingColumns=True)
 
 
+def recommend_popular(user_ids: DataFrame, books: DataFrame, measure: str, k: int | None = None) -> DataFrame:
+    """``(user_id, rank, book_id)``: for everyone the k books with the highest ``measure``, nulls last."""
+    best = books.orderBy(F.desc_nulls_last(measure), "book_id").select("book_id").take(checked_k(k))
+    shelf = F.array(*(F.lit(row.book_id) for row in best)).cast("array<bigint>")
+    offered = user_ids.toDF("user_id").select("user_id", F.posexplode(shelf).alias("place", "book_id"))
+    return offered.select("user_id", (F.col("place") + 1).alias("rank"), "book_id")
+
+
 def recommend_in_favorite_category(
     users: DataFrame, books: VectorSet, weights: DataFrame, k: int | None = None
 ) -> DataFrame:

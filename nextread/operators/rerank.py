@@ -1,4 +1,4 @@
-"""Second looks at finished lists: making them diverse, and explaining them."""
+"""Second looks at finished lists: scoring them exactly, making them diverse, and explaining them."""
 
 from collections.abc import Iterable
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
-from nextread.kernels.matrices import VectorBlock, slices, to_lists
+from nextread.kernels.matrices import VectorBlock, slices, to_lists, to_matrix
 from nextread.operators.behaviors import identified
 from nextread.operators.recommend import MAX_K, checked_k
 from nextread.operators.search import HITS_SCHEMA, best_first, nearest, ranked_rows
@@ -20,6 +20,24 @@ HISTORY_PART_BOOKS = 4_096
 REASONS_SCHEMA = "id bigint, place int, book_id bigint, user_cosine double, item bigint, cosine double"
 
 
+def rescore(candidates: DataFrame, queries: DataFrame, items: VectorSet, k: int) -> DataFrame:
+    """``(id, hits)``: the best k by their true cosines, of equally long lists from a rough search."""
+    width = items.width
+
+    def score_exactly(batches: Iterable[pa.RecordBatch], vectors: pa.Table) -> Batches:
+        block = VectorBlock(vectors, width)
+        for batch in batches:
+            positions = np.sort(block.locate(batch["items"].flatten())[1].reshape(batch.num_rows, -1))
+            cosines = block.cosines_to(to_matrix(batch["vector"], width)[1], positions)
+            best = np.argsort(-np.round(cosines, ORDER_DECIMALS), kind="stable")[:, :k]
+            columns = [np.take_along_axis(values, best, axis=1).ravel() for values in (block.ids[positions], cosines)]
+            hits = pa.StructArray.from_arrays(columns, ["item", "cosine"])
+            yield pa.record_batch({"id": batch["id"], "hits": to_lists(hits, np.full(len(best), best.shape[1]))})
+
+    lists = candidates.select("id", F.col("hits.item").alias("items")).join(queries.select("id", "vector"), "id")
+    return items.map_rows(lists, F.col("items"), ["id"], score_exactly, HITS_SCHEMA)
+
+
 def recommend_diverse(
     users: DataFrame, books: VectorSet, k: int | None = None, candidates: int = MAX_K, relevance: float = 0.7
 ) -> DataFrame:
@@ -89,9 +107,9 @@ def recommend_with_reasons(
         F.col("id").alias("user_id"),
         (F.col("place") + 1).alias("rank"),
         "book_id",
-        score(F.col("user_cosine")).alias("score"),
+        score("user_cosine").alias("score"),
         F.col("item").alias("because_book_id"),
-        score(F.col("cosine")).alias("because_score"),
+        score("cosine").alias("because_score"),
     )
 
 

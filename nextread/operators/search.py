@@ -11,11 +11,13 @@ The plan follows the counted sizes of the two sides:
 import math
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
+from nextread.kernels.matrices import in_tables_of
 from nextread.kernels.ranking import SearchBlock
 from nextread.operators.skew import bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
@@ -37,27 +39,36 @@ def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame
     queries = _query_columns(queries, items)
     if items.shared is not None:
         return _search_shared_items(queries, items, k, exclusions)
-    queries = materialize(queries)
-    query_count = queries.count()
-    if query_count <= items.block_rows and exclusions is None:
+    queries = materialize(queries).where(F.size("vector") == items.width)
+    if exclusions is None and queries.count() <= items.block_rows:
         return nearest_to_few(queries.toArrow(), items, k)
-    return _search_in_blocks(queries, query_count, items, k, exclusions)
+    return _search_in_blocks(queries, items, k, exclusions)
 
 
 def nearest_to_few(queries: pa.Table, items: VectorSet, k: int) -> DataFrame:
     """``nearest`` for at most one block of queries, in a single scan of any number of items."""
     if queries.num_rows > items.block_rows:
         raise ValueError(f"{queries.num_rows} queries are too many to broadcast; the limit is {items.block_rows}")
-    shared, width = items.frame.sparkSession.sparkContext.broadcast(queries), items.width
+    shared, width, block_rows = items.frame.sparkSession.sparkContext.broadcast(queries), items.width, items.block_rows
 
     def search(item_batches: Batches) -> Batches:
-        for item_batch in item_batches:
-            block = SearchBlock(item_batch, width)
+        for own_items in in_tables_of(block_rows, item_batches):
+            block = SearchBlock(own_items, width)
             for batch in shared.value.to_batches(BATCH_ROWS):
                 yield from block.search(batch, k)
 
     scanned = spread(items.frame, "id") if queries.num_rows > width else items.frame
-    return _merge_hits(scanned.mapInArrow(search, HITS_SCHEMA), items, k)
+    return merge_hits(scanned.mapInArrow(search, HITS_SCHEMA), items, k)
+
+
+def merge_hits(partial: DataFrame, items: VectorSet, k: int) -> DataFrame:
+    """The best k of the hits that several blocks found for each query."""
+    hits = partial.select("id", F.inline("hits"))
+    if "group" in items.frame.columns:
+        groups = items.frame.select(F.col("id").alias("item"), "group")
+        hits = top_per_group(hits.join(groups, "item"), ["id", "group"], best_first(), 1)
+    ordered = F.sort_array(F.collect_list(F.struct("rank", F.struct("item", "cosine").alias("hit"))))
+    return top_per_group(hits, ["id"], best_first(), k).groupBy("id").agg(ordered["hit"].alias("hits"))
 
 
 def ranked_rows(hits: DataFrame, query: str = "user_id", item: str = "book_id") -> DataFrame:
@@ -68,7 +79,7 @@ def ranked_rows(hits: DataFrame, query: str = "user_id", item: str = "book_id")
         *others,
         (F.col("place") + 1).alias("rank"),
         F.col("hit.item").alias(item),
-        score(F.col("hit.cosine")).alias("score"),
+        score("hit.cosine").alias("score"),
     )
 
 
@@ -79,7 +90,7 @@ def best_first() -> list[Column]:
 
 def _query_columns(queries: DataFrame, items: VectorSet) -> DataFrame:
     cells = ["cells"] if "cell" in items.frame.columns else []
-    return queries.select("id", "vector", *cells).where(F.size("vector") == items.width)
+    return queries.select("id", "vector", *cells)
 
 
 def _search_task(width: int, k: int) -> VectorTask:
@@ -98,23 +109,27 @@ def _search_shared_items(queries: DataFrame, items: VectorSet, k: int, exclusion
     return deal_out(queries, "id").mapInArrow(lambda batches: search(batches, shared.value), HITS_SCHEMA)
 
 
-def _search_in_blocks(
-    queries: DataFrame, query_count: int, items: VectorSet, k: int, exclusions: DataFrame | None
-) -> DataFrame:
+def _search_in_blocks(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None) -> DataFrame:
     """Send each query to the item blocks it must see; a block with many visitors gets several lanes."""
     visits, placed = _route_to_blocks(queries, items)
-    cores = task_count(queries.sparkSession)
-    lane_rows = max(1, min(items.block_rows, math.ceil(query_count * items.blocks / (2 * cores))))
-    lanes = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / lane_rows).alias("lanes")))
-    tasks = lanes.agg(F.sum("lanes")).first()[0] or 1
+    lanes, slots = _plan_lanes(visits, items)
     if exclusions is not None:
         visits = _with_exclusions(visits, exclusions, placed, ["block"])
-    # One row per block, and the blocks were counted above.
-    lanes = F.broadcast(lanes)
-    visits = visits.join(lanes, "block").withColumn("lane", bucket(F.col("lanes"), "id")).drop("lanes")
-    copies = placed.join(lanes, "block").withColumn("lane", each_bucket(F.col("lanes"))).drop("lanes")
-    partial = map_blocks(visits, copies, ["block", "lane"], 2 * tasks, _search_task(items.width, k), HITS_SCHEMA)
-    return _merge_hits(partial, items, k)
+    visits = visits.join(lanes, "block").withColumn("lane", bucket(F.col("lanes"), "id"))
+    copies = placed.join(lanes, "block").withColumn("lane", each_bucket(F.col("lanes")))
+    sides = (side.withColumn("slot", F.col("first_slot") + F.col("lane")) for side in (visits, copies))
+    return merge_hits(map_blocks(*sides, slots, _search_task(items.width, k), HITS_SCHEMA), items, k)
+
+
+def _plan_lanes(visits: DataFrame, items: VectorSet) -> tuple[DataFrame, int]:
+    """``(block, lanes, first_slot)`` and the number of slots, so that no lane exceeds a block and no core idles."""
+    spark = visits.sparkSession
+    # One row per block of items, and the blocks have been counted.
+    counted = visits.groupBy("block").count().toArrow()
+    visitors = np.asarray(counted["count"])
+    lanes = np.ceil(visitors / np.clip(visitors.sum() / (2 * task_count(spark)), 1, items.block_rows)).astype(np.int32)
+    plan = pa.table({"block": counted["block"], "lanes": lanes, "first_slot": lanes.cumsum(dtype=np.int32) - lanes})
+    return F.broadcast(spark.createDataFrame(plan)), max(1, int(lanes.sum()))
 
 
 def _route_to_blocks(queries: DataFrame, items: VectorSet) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +147,7 @@ def _route_to_blocks(queries: DataFrame, items: VectorSet) -> tuple[DataFrame, D
         .groupBy("id")
         .agg(F.collect_set("block").alias("blocks"))
     )
-    return queries.join(routes, "id").withColumn("block", F.explode("blocks")).drop("blocks"), placed
+    return queries.join(materialize(routes), "id").withColumn("block", F.explode("blocks")).drop("blocks"), placed
 
 
 def _with_exclusions(queries: DataFrame, exclusions: DataFrame, items: DataFrame, block: list[str]) -> DataFrame:
@@ -140,13 +155,3 @@ def _with_exclusions(queries: DataFrame, exclusions: DataFrame, items: DataFrame
     known = exclusions.select("id", "item").join(items.select(F.col("id").alias("item"), *block), "item")
     lists = known.groupBy("id", *block).agg(F.collect_set("item").alias("excluded"))
     return queries.join(lists, ["id", *block], "left")
-
-
-def _merge_hits(partial: DataFrame, items: VectorSet, k: int) -> DataFrame:
-    """The best k of the hits that several blocks found for each query."""
-    hits = partial.select("id", F.inline("hits"))
-    if "group" in items.frame.columns:
-        groups = items.frame.select(F.col("id").alias("item"), "group")
-        hits = top_per_group(hits.join(groups, "item"), ["id", "group"], best_first(), 1)
-    ordered = F.sort_array(F.collect_list(F.struct("rank", F.struct("item", "cosine").alias("hit"))))
-    return top_per_group(hits, ["id"], best_first(), k).groupBy("id").agg(ordered["hit"].alias("hits"))

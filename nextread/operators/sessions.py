@@ -23,7 +23,7 @@ def last_sessions(behaviors: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     """
     gap_micros = gap // timedelta(microseconds=1)
     timed = behaviors.dropna(subset=["user_id", "timestamp"]).withColumn("micros", F.unix_micros("timestamp"))
-    slots = timed.groupBy("user_id", floor_div(F.col("micros"), gap_micros).alias("slot")).agg(
+    slots = timed.groupBy("user_id", floor_div("micros", gap_micros).alias("slot")).agg(
         F.min("micros").alias("first"), F.max("micros").alias("last")
     )
     pause = F.col("first") - F.lag("last").over(Window.partitionBy("user_id").orderBy("slot"))
@@ -39,7 +39,7 @@ def last_sessions(behaviors: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
 def hourly_totals(behaviors: DataFrame, action_weights: Mapping[str, int] = ACTION_WEIGHTS) -> DataFrame:
     """``(hour_start, book_id, weight)``: all interest in each book per UTC hour, guests included."""
-    timed = behaviors.dropna(subset=["book_id", "timestamp"]).withColumn("hour_start", utc_hour(F.col("timestamp")))
+    timed = behaviors.dropna(subset=["book_id", "timestamp"]).withColumn("hour_start", utc_hour("timestamp"))
     return weight_totals(timed, action_weights, ["hour_start", "book_id"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nextread.functions.vectors import DEFAULT_WIDTH, is_usable
+from nextread.functions.vectors import DEFAULT_WIDTH, is_usable, is_valid
 from nextread.operators.skew import bucket
 from nextread.runtime import materialize
 
@@ -37,14 +37,14 @@ class VectorSet:
     """Vectors under unique ids, prepared once for any number of searches and lookups.
 
     ``rows`` have ``id`` and ``vector``, and may have the integer search labels ``cell`` and
-    ``group``; ``frame`` is just those columns, for the vectors of the right width. Malformed vectors
-    are allowed and ignored. The rows are read more than once, so materialize costly ones.
+    ``group``; ``frame`` is just those columns, for the valid vectors. The rows are read more than
+    once, so materialize costly ones.
     """
 
     def __init__(self, rows: DataFrame, width: int = DEFAULT_WIDTH, block_rows: int | None = None):
         labels = [name for name in ("cell", "group") if name in rows.columns]
         self.rows = rows
-        self.frame = rows.select("id", "vector", *labels).where(F.size("vector") == width)
+        self.frame = rows.select("id", "vector", *labels).where(is_valid("vector", width))
         self.width = width
         self.block_rows = block_rows or BLOCK_BYTES // (4 * width + 32)
 
@@ -65,19 +65,20 @@ class VectorSet:
             return None
         return self.frame.sparkSession.sparkContext.broadcast(self.frame.toArrow().combine_chunks())
 
-    def like(self, frame: DataFrame) -> "VectorSet":
-        """Other vectors with the same width and block size."""
-        return VectorSet(frame, self.width, self.block_rows)
+    def like(self, rows: DataFrame, size: int | None = None) -> "VectorSet":
+        """Other vectors with the same width and block size. A known bound on their ``size`` saves a count."""
+        others = VectorSet(rows, self.width, self.block_rows)
+        if size is not None:
+            others.size = size
+        return others
 
-    def subset(self, frame: DataFrame) -> "VectorSet":
-        """Some or all of these ids, perhaps with labels. They need not be counted again."""
-        part = self.like(frame)
-        part.size = self.size
-        return part
+    def subset(self, rows: DataFrame) -> "VectorSet":
+        """Some or all of these ids, perhaps with labels."""
+        return self.like(rows, self.size)
 
     def usable(self) -> DataFrame:
         """The rows that have a usable vector, with all their columns."""
-        return self.rows.where(is_usable(F.col("vector"), self.width))
+        return self.rows.where(is_usable("vector", self.width))
 
     def map_rows(self, rows: DataFrame, wanted: Column, keys: list[str], task: VectorTask, schema: str) -> DataFrame:
         """Run ``task`` over ``rows``, giving it the vectors of the ids in each row's ``wanted`` array.
@@ -96,15 +97,13 @@ class VectorSet:
 
         rows = materialize(rows)
         blocks = math.ceil((rows.agg(F.sum(F.size(wanted))).first()[0] or 1) / self.block_rows)
-        placed = rows.withColumn("block", bucket(blocks, *keys))
-        needed = placed.select("block", F.explode(wanted).alias("id")).distinct().join(self.frame, "id")
-        return map_blocks(placed, needed, ["block"], blocks, sorted_task, schema)
+        placed = rows.withColumn("slot", bucket(blocks, *keys))
+        needed = placed.select("slot", F.explode(wanted).alias("id")).distinct().join(self.frame, "id")
+        return map_blocks(placed, needed, blocks, sorted_task, schema)
 
 
-def map_blocks(
-    rows: DataFrame, vectors: DataFrame, keys: list[str], partitions: int, task: VectorTask, schema: str
-) -> DataFrame:
-    """Run ``task`` once per value of ``keys``, on the rows and the vectors that have it.
+def map_blocks(rows: DataFrame, vectors: DataFrame, slots: int, task: VectorTask, schema: str) -> DataFrame:
+    """Run ``task`` once per ``slot``, a number below ``slots``, on the rows and the vectors that have it.
 
     A task holds both sides in memory, so the caller must keep each to about one block.
     """
@@ -116,6 +115,6 @@ def map_blocks(
 
     def grouped(frame: DataFrame) -> GroupedData:
         # Fresh column ids keep the two sides apart when they derive from the same frame.
-        return frame.toDF(*frame.columns).repartition(partitions, *keys).groupBy(*keys)
+        return frame.toDF(*frame.columns).repartitionById(slots, "slot").groupBy("slot")
 
     return grouped(rows).cogroup(grouped(vectors)).applyInArrow(run, schema)

@@ -69,9 +69,7 @@ def weights_as_of(
     Each date is one conditional sum of the same aggregation, so the facts are read and shuffled
     once, however many snapshots there are.
     """
-    dated = identified(behaviors).select(
-        *PAIR, utc_date(F.col("timestamp")).alias("day"), worth(action_weights).alias("worth")
-    )
+    dated = identified(behaviors).withColumns({"day": utc_date("timestamp"), "worth": worth(action_weights)})
     snapshots = [
         F.struct(F.lit(as_of).alias("as_of"), F.sum(F.when(F.col("day") < as_of, F.col("worth"))).alias("weight"))
         for as_of in sorted(set(dates))

@@ -11,7 +11,7 @@ from nextread.operators.behaviors import identified
 from nextread.operators.clustering import Centres, cluster
 from nextread.operators.factorization import Factors, factorize, recommend_from_factors
 from nextread.operators.idf import encode_with_token_weights, fit_token_weights
-from nextread.operators.projection import Projection, reduce_vectors
+from nextread.operators.projection import DIMENSIONS, Projection, reduce_vectors
 from nextread.operators.vector_set import VectorSet
 from nextread.plans.workspace import Workspace
 from nextread.runtime import materialize, run_together
@@ -51,12 +51,16 @@ def encode_with_idf(workspace: Workspace, listings: DataFrame) -> DataFrame:
     return encode_with_token_weights(listings, workspace.written("token_weights"), workspace.settings.width)
 
 
-def fit_and_reduce(workspace: Workspace, dimensions: int = 64) -> DataFrame:
-    """Learn the principal axes of the book vectors, replace table ``book_projection``, and project the books."""
-    books = workspace.book_vector_set()
-    projection = Projection.fit(books, dimensions)
+def fit_projection(workspace: Workspace, dimensions: int = DIMENSIONS) -> Projection:
+    """Learn the principal axes of the book vectors, and replace table ``book_projection``."""
+    projection = Projection.fit(workspace.book_vector_set(), dimensions)
     workspace.write("book_projection", projection.to_frame(workspace.spark))
-    return reduce_vectors(books, projection, "book_id")
+    return projection
+
+
+def fit_and_reduce(workspace: Workspace, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Learn and store the principal axes of the book vectors, and project the books onto them."""
+    return reduce_vectors(workspace.book_vector_set(), fit_projection(workspace, dimensions), "book_id")
 
 
 def load_projection(workspace: Workspace) -> Projection:

@@ -13,7 +13,7 @@ from nextread.operators.profiles import user_profiles
 from nextread.plans.workspace import BOOKS, PAYLOADS, SOURCE_POINTS, USERS, Workspace
 from nextread.runtime import run_together
 from nextread.sources.collections import Collection, RefusedUpdateError
-from nextread.sources.export import FolderSink, export_points
+from nextread.sources.export import FolderSink, Sink, export_points
 from nextread.sources.locations import Folder
 
 logger = logging.getLogger(__name__)
@@ -30,9 +30,8 @@ def matching_collection(workspace: Workspace, kind: str) -> Collection:
 def load_points(workspace: Workspace, kind: str, points: DataFrame) -> int:
     """Upsert the valid points; the others replace table ``quarantined_<kind>``, each with its status."""
     collection = matching_collection(workspace, kind)
-    vector = F.col("vector")
-    valid = is_valid(vector, collection.width)
-    set_aside = points.where(~valid).withColumn("status", vector_status(vector, collection.width))
+    valid = is_valid("vector", collection.width)
+    set_aside = points.where(~valid).withColumn("status", vector_status("vector", collection.width))
     sent, _ = run_together(
         workspace.spark,
         lambda: collection.upsert(points.where(valid)),
@@ -49,11 +48,15 @@ def import_collections(workspace: Workspace, *kinds: str) -> dict[str, int]:
     return dict(zip(kinds, run_together(workspace.spark, *copies)))
 
 
+def send_collection(workspace: Workspace, kind: str, sink: Sink, batch_size: int | None = None) -> int:
+    """Send a whole collection in batches to a sink of your own, such as a vector database."""
+    return export_points(workspace.searched(kind)[0].rows, sink, batch_size)
+
+
 def export_collection(workspace: Workspace, kind: str, folder: str, batch_size: int | None = None) -> int:
     """Send a whole collection to a folder in batches, for an outside vector store to load."""
     workspace.refuse_source(Folder(workspace.spark, folder))
-    (points,) = workspace.searched(kind)
-    return export_points(points.rows, FolderSink.create(workspace.spark, folder), batch_size)
+    return send_collection(workspace, kind, FolderSink.create(workspace.spark, folder), batch_size)
 
 
 def prune_stale_points(workspace: Workspace) -> dict[str, int]:

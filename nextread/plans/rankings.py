@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import score
-from nextread.operators import approximate, baskets, pairs, recommend, rerank
+from nextread.operators import approximate, baskets, pairs, projection, recommend, rerank
 from nextread.operators.approximate import CellIndex
 from nextread.operators.behaviors import paid_sales, sales_behaviors
 from nextread.operators.sessions import last_sessions
 from nextread.operators.weights import bought_books
-from nextread.plans.models import load_cell_index
+from nextread.plans.models import load_cell_index, load_projection
 from nextread.plans.workspace import BOOKS, USERS, Workspace
 
 
@@ -30,9 +30,14 @@ def indexed_best_books(workspace: Workspace, k: int | None = None, probes: int |
     return approximate.recommend_approximately(users, load_cell_index(workspace, books), k, probes)
 
 
-def fresh_best_books(workspace: Workspace, k: int | None = None, behaviors: DataFrame | None = None) -> DataFrame:
+def compressed_best_books(workspace: Workspace, k: int | None = None) -> DataFrame:
+    """Every user's best books, found along the stored principal axes and then scored exactly."""
+    return projection.recommend_compressed(*workspace.searched(USERS, BOOKS), load_projection(workspace), k)
+
+
+def fresh_best_books(workspace: Workspace, k: int | None = None) -> DataFrame:
     """Every user's best listed books, straight from the facts and so free of stale points."""
-    weights, books = workspace.weights(behaviors), workspace.book_vector_set()
+    weights, books = workspace.weights(), workspace.book_vector_set()
     return recommend.recommend_from_weights(weights, books, workspace.table("dim_books"), k)
 
 
@@ -99,4 +104,4 @@ def bought_together(workspace: Workspace, k: int | None = None) -> DataFrame:
     sales = paid_sales(workspace.table("fact_sales"), workspace.settings.paid_statuses)
     companions = baskets.order_companions(sales, k)
     scored = pairs.with_cosines(companions, "book_id", vectors, "other_book_id", vectors)
-    return scored.select(*companions.columns, score(F.col("cosine")).alias("score"))
+    return scored.select(*companions.columns, score("cosine").alias("score"))

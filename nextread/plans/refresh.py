@@ -50,15 +50,18 @@ def refresh_users(workspace: Workspace, run: str | None = None) -> dict[str, int
     )
 
 
-def refresh_all(workspace: Workspace, run: str | None = None) -> dict[str, int]:
-    """Run all five stages. Books are published first, so no profile is ahead of the books it stems from."""
+def refresh_all(workspace: Workspace, run: str | None = None, hold_users: bool = False) -> dict[str, int]:
+    """Run all five stages. Books are published first, so no profile is ahead of the books it stems from.
+
+    With ``hold_users`` the run stops short of publishing the users, so that their drift can be checked.
+    """
     catalog = workspace.table("dim_books")
     return _run_steps(
         workspace,
         run,
         {"book_embeddings": partial(embed_books, catalog=catalog), "user_book_weights": build_weights},
         {"book_points": partial(publish_books, catalog=catalog), "user_embeddings": build_profiles},
-        {"user_points": publish_users},
+        {} if hold_users else {"user_points": publish_users},
     )
 
 
@@ -95,8 +98,8 @@ def _stored_amounts(workspace: Workspace, stage: str) -> DataFrame:
     if stage == "user_book_weights":
         return workspace.written(stage).select(F.lit(0).alias("place"), F.col("weight").alias("amount"))
     if stage in PUBLISHING_STAGES:
-        stored, vector = workspace.collection(PUBLISHING_STAGES[stage]).points(), F.col("vector")
+        stored, vector = workspace.collection(PUBLISHING_STAGES[stage]).points(), "vector"
     else:
-        stored, vector = workspace.written(stage), F.col("embedding")
-    valid = F.when(is_valid(vector, workspace.settings.width), vector)
+        stored, vector = workspace.written(stage), "embedding"
+    valid = F.when(is_valid(vector, workspace.settings.width), F.col(vector))
     return stored.select(F.posexplode_outer(valid).alias("place", "amount"))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import score
-from nextread.operators import audits, categories, clustering, conversion, evaluation, pairs, sketches
+from nextread.operators import audits, categories, clustering, conversion, evaluation, pairs, serving, sketches
 from nextread.operators.approximate import CellIndex
+from nextread.operators.behaviors import identified
 from nextread.operators.profiles import user_profiles
-from nextread.operators.recommend import recommend
-from nextread.plans.rankings import fresh_best_books
+from nextread.operators.recommend import recommend, recommend_from_weights, recommend_popular
+from nextread.operators.weights import decayed_weights
 from nextread.plans.workspace import BOOKS, USERS, Workspace
+from nextread.runtime import materialize, stacked
 
 SOURCE_TABLES = ("dim_books", "dim_users", "dim_date", "fact_cart", "fact_reviews", "fact_sales")
 # The tables that record behaviour, each with its user column and its time column.
@@ -78,13 +80,34 @@ def cart_fit(workspace: Workspace) -> DataFrame:
     users, books = workspace.searched(USERS, BOOKS)
     carted = workspace.table("fact_cart").select(F.col("buyer_id").alias("user_id"), "book_id").dropna().distinct()
     scored = pairs.with_cosines(carted, "user_id", users, "book_id", books)
-    return scored.select("user_id", "book_id", score(F.col("cosine")).alias("score"))
+    return scored.select("user_id", "book_id", score("cosine").alias("score"))
 
 
 def holdout_metrics(workspace: Workspace, cut_off: datetime, end: datetime) -> DataFrame:
     """How well lists built from the facts before a cut-off predict the purchases after it."""
     earlier, targets = evaluation.split_by_time(workspace.behaviors(), cut_off, end)
-    return evaluation.ranking_metrics(fresh_best_books(workspace, behaviors=earlier), targets)
+    books, catalog = workspace.book_vector_set(), workspace.table("dim_books")
+    return evaluation.ranking_metrics(recommend_from_weights(workspace.weights(earlier), books, catalog), targets)
+
+
+def compare_methods(workspace: Workspace, cut_off: datetime, end: datetime) -> DataFrame:
+    """The holdout metrics of plain weights, of decayed weights and of offering everyone the popular books."""
+    earlier, targets = evaluation.split_by_time(identified(workspace.behaviors()), cut_off, end)
+    weights, targets = materialize(workspace.weights(earlier)), materialize(targets)
+    decayed = decayed_weights(earlier, cut_off, action_weights=workspace.settings.action_weights)
+    books, catalog = workspace.book_vector_set(), workspace.table("dim_books")
+    readers = weights.groupBy("book_id").count().join(catalog, "book_id", "left_semi")
+    methods = {
+        "content": recommend_from_weights(weights, books, catalog),
+        "decayed": recommend_from_weights(decayed, books, catalog),
+        "popular": recommend_popular(weights.select("user_id").distinct(), readers, "count"),
+    }
+    return stacked("method", {name: evaluation.ranking_metrics(ranked, targets) for name, ranked in methods.items()})
+
+
+def request_outcomes(workspace: Workspace) -> DataFrame:
+    """Per hour, how many requests get a list, and why the others do not."""
+    return serving.request_outcomes(workspace.table("recommend_requests"), *workspace.searched(USERS))
 
 
 def profile_drift(workspace: Workspace, k: int | None = None) -> DataFrame:

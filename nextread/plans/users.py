@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.vectors import is_valid
+from nextread.functions.times import is_within
 from nextread.operators.points import moved_points, user_points
 from nextread.operators.profiles import affected_profiles, user_profiles
 from nextread.operators.vector_set import VectorSet
@@ -20,7 +20,6 @@ from nextread.operators.weights import (
 )
 from nextread.plans.publishing import matching_collection
 from nextread.plans.workspace import USERS, Workspace
-from nextread.runtime import materialize
 from nextread.sources import schemas
 from nextread.sources.versioned import Load
 
@@ -44,8 +43,8 @@ def publish_users(workspace: Workspace) -> int:
 def profiles_of_changed_books(workspace: Workspace) -> DataFrame:
     """New profiles for just the users of books whose vector differs from the published one."""
     vectors = workspace.book_vector_set()
-    fresh = vectors.frame.where(is_valid(F.col("vector"), vectors.width))
-    return affected_profiles(workspace.weights(), vectors, moved_points(fresh, workspace.searched_books().rows))
+    changed = moved_points(vectors.frame, workspace.searched_books().rows)
+    return affected_profiles(workspace.weights(), vectors, changed)
 
 
 def recent_weights(workspace: Workspace, as_of: datetime, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
@@ -54,18 +53,19 @@ def recent_weights(workspace: Workspace, as_of: datetime, half_life_days: float
     return decayed_weights(workspace.behaviors(), as_of, half_life_days, action_weights=action_weights)
 
 
-def add_load(workspace: Workspace, load_name: str, behaviors: DataFrame | None = None) -> DataFrame:
+def add_load(
+    workspace: Workspace, load_name: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
     """Add a load of new facts to the stored totals and return the weights that it changed.
 
-    Earlier loads are not counted again, and a load whose name is known already changes nothing.
+    The load is the facts of the source, or those of a period; untimed rows belong to a period
+    without a start. Earlier loads are not counted again, and a known name changes nothing.
     """
-    behaviors = workspace.behaviors() if behaviors is None else behaviors
     totals, load = workspace.totals_table("loaded_weight_totals", schemas.WEIGHT_TOTALS, *PAIR), Load(load_name)
-    before = totals.read()
-    added = weight_totals(behaviors, workspace.settings.action_weights)
-    added = added.limit(0) if totals.has_applied(load) else materialize(added)
-    totals.add(added, load)
-    return changed_weights(before, added)
+    behaviors = workspace.behaviors().where(is_within("timestamp", since, until))
+    before, is_known = totals.read(), totals.has_applied(load)
+    added = totals.add(weight_totals(behaviors, workspace.settings.action_weights), load)
+    return changed_weights(before, added.limit(0) if is_known else added)
 
 
 def quarter_starts(calendar: DataFrame) -> list[date]:

@@ -7,7 +7,7 @@ from nextread.functions import actions, times
 from nextread.operators import behaviors, weights
 from nextread.plans import users
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import YEAR_END, read_only, trial_workspace
+from nextread.queries.inputs import LAST_LOAD_START, YEAR_END, read_only, trial_workspace
 from nextread.runtime import empty_frame
 
 CART_BEHAVIORS_SQL = sql.CARTS
@@ -47,7 +47,7 @@ EPOCH_TO_TIMESTAMP_SQL = f"SELECT order_item_id, order_date, {sql.ORDER_TIME} AS
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line's epoch beside the time that it is read as."""
-    ordered_at = times.epoch_to_timestamp(F.col("order_date")).alias("ordered_at")
+    ordered_at = times.epoch_to_timestamp("order_date").alias("ordered_at")
     return read_only(spark, folder).table("fact_sales").select("order_item_id", "order_date", ordered_at)
 
 
@@ -87,12 +87,22 @@ def behavior_log_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights.user_book_weights(read_only(spark, folder).site_behaviors())
 
 
-DECAYED_WEIGHTS_SQL = f"""
-SELECT user_id, book_id,
-       sum({sql.WORTH} * pow(0.5, (epoch_us(TIMESTAMP '2026-01-01') - epoch_us("timestamp")) / 86400e6 / 90)) AS weight
-FROM ({sql.BEHAVIORS})
-WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND "timestamp" < TIMESTAMP '2026-01-01'
-GROUP BY user_id, book_id HAVING weight > 0.001"""
+_BEFORE_DECEMBER = "coalesce(\"timestamp\" < TIMESTAMP '2025-12-01', true)"
+INCREMENTAL_WEIGHTS_SQL = f"""
+SELECT user_id, book_id, earlier.weight AS old_weight, later.weight AS new_weight
+FROM ({sql.known_weights(where=_BEFORE_DECEMBER)}) earlier
+FULL JOIN ({sql.KNOWN_WEIGHTS}) later USING (user_id, book_id)
+WHERE old_weight IS DISTINCT FROM new_weight"""
+
+
+def incremental_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The weights that the last month's facts change when they are added to the stored totals."""
+    workspace = trial_workspace(spark, folder)
+    users.add_load(workspace, "history", until=LAST_LOAD_START)
+    return users.add_load(workspace, "last month", since=LAST_LOAD_START)
+
+
+DECAYED_WEIGHTS_SQL = sql.decayed_weights("2026-01-01")
 
 
 def decayed_weights(spark: SparkSession, folder: str) -> DataFrame:

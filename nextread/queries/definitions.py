@@ -57,6 +57,15 @@ def known_weights(behaviors: str = BEHAVIORS, where: str = "true") -> str:
     return weights(behaviors, f"user_id IS NOT NULL AND book_id IS NOT NULL AND {where}")
 
 
+def decayed_weights(day: str) -> str:
+    """``(user_id, book_id, weight)`` at the start of a day, with every action halving in 90 days."""
+    age_days = f"(epoch_us(TIMESTAMP '{day}') - epoch_us(\"timestamp\")) / 86400e6"
+    return f"""
+    SELECT user_id, book_id, sum({WORTH} * pow(0.5, {age_days} / 90)) AS weight FROM ({BEHAVIORS})
+    WHERE user_id IS NOT NULL AND book_id IS NOT NULL AND "timestamp" < TIMESTAMP '{day}'
+    GROUP BY user_id, book_id HAVING weight > 0.001"""
+
+
 def means(pairs: str, vectors: str, owner: str = "user_id", member: str = "book_id", width: int = 384) -> str:
     """``(owner, embedding)``: weighted means of the valid rows of ``(member, embedding)``."""
     return f"""

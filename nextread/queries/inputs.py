@@ -1,20 +1,19 @@
 """Opening a folder of tables for a ready-made run, and shaping what it returns."""
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextread.plans.workspace import BOOKS, USERS, Workspace
-from nextread.runtime import scratch_folder
+from nextread.runtime import scratch_folder, stacked
 from nextread.settings import BookVectors, Points, Settings
 
 # Backtests learn from the first three quarters of the trading year and are measured on the fourth.
 HOLDOUT_START = datetime(2025, 10, 1, tzinfo=UTC)
 YEAR_END = datetime(2026, 1, 1, tzinfo=UTC)
+# The year's last month is loaded on top of the others.
+LAST_LOAD_START = datetime(2025, 12, 1, tzinfo=UTC)
 
 SOURCE_VECTORS = {"book_vectors": BookVectors.SOURCE, "points": Points.SOURCE}
 
@@ -34,11 +33,6 @@ def trial_on_source_vectors(spark: SparkSession, folder: str) -> Workspace:
     return trial_workspace(spark, folder, **SOURCE_VECTORS)
 
 
-def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The union of frames, each with its name in a first column."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))
-
-
 def all_points(workspace: Workspace) -> DataFrame:
     """``(collection, id, vector)`` of both collections."""
     return stacked("collection", {kind: workspace.collection(kind).points().drop("payload") for kind in (BOOKS, USERS)})

@@ -12,6 +12,20 @@ def approximate_top_k(spark: SparkSession, folder: str, k: int | None = None, pr
     return rankings.approximate_best_books(read_only(spark, folder), k, probes)
 
 
+def recommend_from_stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored user's best books by way of cells that an earlier job has stored."""
+    workspace = trial_on_source_vectors(spark, folder)
+    models.build_cell_index(workspace)
+    return rankings.indexed_best_books(workspace)
+
+
+def recommend_from_reduced_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored user's best books, found along 64 stored principal axes and then scored exactly."""
+    workspace = trial_on_source_vectors(spark, folder)
+    models.fit_projection(workspace)
+    return rankings.compressed_best_books(workspace)
+
+
 def approximate_similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """The 20-neighbour graph of the published books, without comparing all pairs."""
     return rankings.approximate_similar_books(read_only(spark, folder))

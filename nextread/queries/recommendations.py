@@ -24,7 +24,7 @@ def recommend_for_user(spark: SparkSession, folder: str, user_id: int | None = N
     """One user's most similar books; by default those of the lowest id that has a usable vector."""
     users, books = read_only(spark, folder).users_and_books()
     if user_id is None:
-        user_id = users.where(is_usable(F.col("vector"))).agg(F.min("id")).first()[0]
+        user_id = users.where(is_usable("vector")).agg(F.min("id")).first()[0]
     return recommend.recommend_for_user(users, books, user_id, k)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from nextread.operators.catalog import apply_changes
 from nextread.plans import publishing, refresh, serving
-from nextread.plans.workspace import BOOKS, USERS
+from nextread.plans.workspace import BOOKS, USERS, Workspace
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import trial_workspace, trial_on_source_vectors
+from nextread.queries.inputs import all_points, trial_on_source_vectors, trial_workspace
 
 
 def _vector_stages(kind: str, vectors: str) -> str:
@@ -56,6 +56,21 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.stage_report(workspace, refresh.refresh_all(workspace))
 
 
+FULL_REFRESH_RESTART_SQL = f"""
+SELECT 'books' AS collection, id, vector FROM ({sql.upserted("FROM book_collection", sql.ENCODED_BOOKS, "book_id")})
+UNION ALL SELECT 'users', id, vector FROM ({sql.upserted("FROM user_collection", sql.ENCODED_PROFILES, "user_id")})"""
+
+
+def full_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Both collections after a run that stopped with its users unpublished is finished from what it stored."""
+    stopped = trial_workspace(spark, folder)
+    publishing.import_collections(stopped)
+    refresh.refresh_all(stopped, run="hourly", hold_users=True)
+    restarted = Workspace(spark, stopped.settings)
+    refresh.refresh_all(restarted, run="hourly")
+    return all_points(restarted)
+
+
 RECOMMEND_END_TO_END_SQL = sql.top(
     sql.scored(
         sql.usable_points(sql.ENCODED_PROFILES, "user_id", "embedding"),

@@ -121,23 +121,31 @@ def weight_matrix_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weight_quantiles(read_only(spark, folder))
 
 
-_EARLIER_PROFILES = sql.means(sql.known_weights(where="\"timestamp\" < TIMESTAMP '2025-10-01'"), "FROM book_vectors")
-_EARLIER_SCORES = sql.scored(sql.usable_points(_EARLIER_PROFILES, "user_id", "embedding"), sql.LISTED_MODEL_BOOKS)
-HOLDOUT_EVALUATION_SQL = f"""
-WITH cuts(k) AS (VALUES (1), (5), (10), (20)),
-targets AS (
-    SELECT DISTINCT user_id, book_id, true AS hit FROM ({sql.PURCHASES})
-    WHERE book_id IS NOT NULL AND quantity > 0
-      AND "timestamp" >= TIMESTAMP '2025-10-01' AND "timestamp" < TIMESTAMP '2026-01-01'),
-per_user AS (
-    SELECT k, user_id, wanted, count(hit) AS hits, coalesce(sum(1 / log2(rank + 1)) FILTER (hit), 0) AS gain
-    FROM ({sql.top(_EARLIER_SCORES)}) JOIN cuts ON rank <= k
-    JOIN (SELECT user_id, count(*) AS wanted FROM targets GROUP BY user_id) USING (user_id)
-    LEFT JOIN targets USING (user_id, book_id) GROUP BY ALL)
-SELECT k, count(user_id) AS users, avg((hits > 0)::INT) AS hit_rate, avg(hits / k) AS "precision",
-       avg(hits / wanted) AS recall,
-       avg(gain / list_sum(list_transform(range(least(k, wanted)), lambda place: 1 / log2(place + 2)))) AS ndcg
-FROM cuts LEFT JOIN per_user USING (k) GROUP BY k"""
+def _ranked_from(weights: str) -> str:
+    profiles = sql.usable_points(sql.means(weights, "FROM book_vectors"), "user_id", "embedding")
+    return sql.top(sql.scored(profiles, sql.LISTED_MODEL_BOOKS))
+
+
+def _holdout_metrics(ranked: str) -> str:
+    return f"""
+    WITH cuts(k) AS (VALUES (1), (5), (10), (20)),
+    targets AS (
+        SELECT DISTINCT user_id, book_id, true AS hit FROM ({sql.PURCHASES})
+        WHERE book_id IS NOT NULL AND quantity > 0
+          AND "timestamp" >= TIMESTAMP '2025-10-01' AND "timestamp" < TIMESTAMP '2026-01-01'),
+    per_user AS (
+        SELECT k, user_id, wanted, count(hit) AS hits, coalesce(sum(1 / log2(rank + 1)) FILTER (hit), 0) AS gain
+        FROM ({ranked}) JOIN cuts ON rank <= k
+        JOIN (SELECT user_id, count(*) AS wanted FROM targets GROUP BY user_id) USING (user_id)
+        LEFT JOIN targets USING (user_id, book_id) GROUP BY ALL)
+    SELECT k, count(user_id) AS users, avg((hits > 0)::INT) AS hit_rate, avg(hits / k) AS "precision",
+           avg(hits / wanted) AS recall,
+           avg(gain / list_sum(list_transform(range(least(k, wanted)), lambda place: 1 / log2(place + 2)))) AS ndcg
+    FROM cuts LEFT JOIN per_user USING (k) GROUP BY k"""
+
+
+_EARLIER_WEIGHTS = sql.known_weights(where="\"timestamp\" < TIMESTAMP '2025-10-01'")
+HOLDOUT_EVALUATION_SQL = _holdout_metrics(_ranked_from(_EARLIER_WEIGHTS))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +153,35 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.holdout_metrics(read_only(spark, folder), HOLDOUT_START, YEAR_END)
 
 
+_POPULAR_LISTS = f"""
+FROM (SELECT DISTINCT user_id FROM ({_EARLIER_WEIGHTS})) JOIN (
+    SELECT book_id, row_number() OVER (ORDER BY count(*) DESC, book_id) AS rank
+    FROM ({_EARLIER_WEIGHTS}) SEMI JOIN dim_books USING (book_id) GROUP BY book_id
+) ON rank <= 20"""
+COMPARE_RANKING_METHODS_SQL = f"""
+SELECT 'content' AS method, * FROM ({HOLDOUT_EVALUATION_SQL})
+UNION ALL SELECT 'decayed', * FROM ({_holdout_metrics(_ranked_from(sql.decayed_weights("2025-10-01")))})
+UNION ALL SELECT 'popular', * FROM ({_holdout_metrics(_POPULAR_LISTS)})"""
+
+
+def compare_ranking_methods(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether decayed weights predict the last quarter better than plain ones, and either beats popularity."""
+    return reports.compare_methods(read_only(spark, folder), HOLDOUT_START, YEAR_END)
+
+
+REQUEST_OUTCOMES_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(epoch_us(requested_at))) AS hour_start,
+       CASE WHEN user_id IS NULL OR top_k NOT BETWEEN 1 AND 100 THEN 'invalid' WHEN id IS NULL THEN 'unknown_user'
+            WHEN {sql.usable("vector")} THEN 'answered' ELSE 'unusable_vector' END AS outcome,
+       count(DISTINCT request_id) AS requests, count(DISTINCT user_id) AS users
+FROM recommend_requests LEFT JOIN user_collection ON id = user_id GROUP BY ALL"""
+
+
+def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, how many requests get a list, and why the others do not."""
+    return reports.request_outcomes(read_only(spark, folder))
+
+
 PROFILE_DRIFT_SQL = f"""
 WITH fresh AS MATERIALIZED ({sql.usable_points(sql.PROFILES, "user_id", "embedding")}),
 kept AS (

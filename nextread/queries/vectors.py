@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from nextread.operators import catalog, profiles
-from nextread.operators.encoders import SentenceModelEncoder
+from nextread.operators.sentence_models import SentenceModelEncoder
 from nextread.plans import books, models, users
 from nextread.queries import definitions as sql
 from nextread.queries.inputs import read_only, trial_on_source_vectors, trial_workspace

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Optional: Spark drops its checkpoints once they are unused, and builds plans without recording call sites.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -78,3 +84,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*columns).limit(0)
+
+
+def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The union of frames, each with its name in a first column."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))

@@ -46,11 +46,11 @@ class Collection:
         vector is not valid at the collection's width. ``points`` is computed only once.
         """
         seen = Observation()
-        watched = points.observe(
+        watched = points.withColumn("valid", is_valid("vector", self.width)).observe(
             seen,
             F.count(F.lit(1)).alias("sent"),
             F.count("id").alias("named"),
-            F.min(F.when(~is_valid(F.col("vector"), self.width), F.col("id"))).alias("invalid"),
+            F.min(F.when(~F.col("valid"), F.col("id"))).alias("invalid"),
         )
 
         def check(written: DataFrame) -> None:

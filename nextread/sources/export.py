@@ -1,7 +1,7 @@
 """Sending points to an outside store in batches, from the executors."""
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextread.kernels.matrices import in_tables_of
 from nextread.runtime import task_count
 from nextread.sources.files import HadoopFolder
 
@@ -46,7 +47,7 @@ def export_points(points: DataFrame, sink: Sink, batch_size: int | None = None,
     def send_partition(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = TaskContext.get().partitionId()
         with sink.connect() as send:
-            for number, batch in enumerate(_in_batches_of(size, incoming)):
+            for number, batch in enumerate(in_tables_of(size, incoming)):
                 send(f"{sender:05d}-{number:08d}", batch)
                 yield pa.record_batch({"sent": [batch.num_rows]})
 
@@ -55,17 +56,6 @@ def export_points(points: DataFrame, sink: Sink, batch_size: int | None = None,
     return receipts.agg(F.sum("sent")).first()[0] or 0
 
 
-def _in_batches_of(size: int, incoming: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting: list[pa.RecordBatch] = []
-    for arrived in incoming:
-        rows = pa.Table.from_batches([*waiting, arrived])
-        full = rows.num_rows - rows.num_rows % size
-        yield from (rows.slice(start, size) for start in range(0, full, size))
-        waiting = rows.slice(full).to_batches() if full < rows.num_rows else []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 @dataclass(frozen=True)
 class FolderSink:
     """Writes each batch as one Parquet file named after it. Give every export a folder of its own."""

@@ -100,7 +100,8 @@ class VersionedTable(ABC):
     def _write(self, rows: DataFrame | None, columns: Sequence[str] | None = None) -> Folders:
         if rows is None:
             return {}
-        typed = rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in columns or self.schema.names))
+        types = {name: self.schema[name].dataType.simpleString() for name in columns or self.schema.names}
+        typed = rows.selectExpr(*(f"CAST({name} AS {data_type})" for name, data_type in types.items()))
         folder = uuid.uuid4().hex
         count = count_written(typed, lambda writer: writer.parquet(f"{self.path}/{folder}"))
         return {folder: count} if count else {}
@@ -166,12 +167,15 @@ class KeyedTable(VersionedTable):
 class TotalsTable(VersionedTable):
     """A table of one running ``weight`` per key. Keys may be null."""
 
-    def add(self, totals: DataFrame, load: Load) -> None:
-        """Add a delivery's totals, unless that delivery has been added before."""
+    def add(self, totals: DataFrame, load: Load) -> DataFrame:
+        """Add a delivery's totals, unless it has been added before. Returns them, if possible as stored."""
         state = self._state()
-        if not state.has(load):
-            state.changes.append({"rows": self._write(totals)})
-            self._commit(state, load)
+        if state.has(load):
+            return totals
+        added = self._write(totals)
+        state.changes.append({"rows": added})
+        self._commit(state, load)
+        return self._scan(added)
 
     def _combine(self, state: _State, only: DataFrame | None) -> DataFrame:
         folders = [*state.snapshot, *(folder for change in state.changes for folder in change["rows"])]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nextread.plans.workspace import Workspace
+from nextread.runtime import SESSION_SETTINGS
 from nextread.settings import Settings
 from tests.shop import odd_tables, write_tables
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that retries a failed task once, in a time zone that exposes any dependence on it."""
     session = (
         SparkSession.builder.master("local[*,2]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.default.parallelism", "3")

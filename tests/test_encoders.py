@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextread.operators.catalog import book_texts
-from nextread.operators.encoders import HashingEncoder, SentenceModelEncoder, load_sentence_transformer
+from nextread.operators.encoders import HashingEncoder
+from nextread.operators.sentence_models import OnnxEncoder, SentenceModelEncoder, load_sentence_transformer
 from nextread.plans import models
 from tests.brute_force import hashed_text
 from tests.shop import ID, LISTING, table
+from tests.tiny_model import write_tiny_model
 
 
 def encode(spark, encoder, texts):
@@ -56,6 +58,14 @@ def test_a_sentence_model_of_another_width_is_refused(spark):
         encode(spark, SentenceModelEncoder("counting", 5, word_counting_model(window=3)), ["a"])
 
 
+def test_an_onnx_model_pools_every_token_of_every_window(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    write_tiny_model(tmp_path, ["<unknown>", "<start>", "a", "b"])
+    token_counts = {"": [0, 1, 0, 0], "a b x": [1, 1, 1, 1], "a " * 300 + "b": [0, 101, 300, 1], "b": [0, 1, 0, 1]}
+    vectors = encode(spark, OnnxEncoder(str(tmp_path), width=4, window=4), token_counts)
+    np.testing.assert_allclose(vectors, [np.divide(counts, sum(counts)) for counts in token_counts.values()], rtol=1e-6)
+
+
 def test_a_missing_model_package_is_named_and_never_replaced(monkeypatch):
     monkeypatch.setitem(sys.modules, "sentence_transformers", None)
     with pytest.raises(ImportError, match="sentence-transformers"):

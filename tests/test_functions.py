@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from nextread.functions.actions import action_weight, is_paid
-from nextread.functions.text import double_text
+from nextread.functions.numbers import double_text
 from nextread.functions.times import epoch_to_timestamp, order_time, utc_date, utc_hour
 from nextread.functions.vectors import is_usable, is_valid, vector_status
 from nextread.operators.catalog import book_texts
@@ -41,15 +41,16 @@ def test_book_text_has_seven_labelled_lines(spark):
 
 def test_doubles_print_as_in_python(evaluate):
     rng = np.random.default_rng(0)
-    edges = [0.0, -0.0, 1e-4, 1e-3, 2e-3, 1e7, 1e16, 9999999999999998.0, 2e23, 5e-324, math.nan, math.inf, -math.inf]
+    edges = [0.0, -0.0, 1e-4, 1e-3, 2e-3, 1e7, 1e16, 9999999999999998.0, 1e23, 2e23, 1e36, 1e37, 1.7976931348623157e308]
     values = [
         *edges,
+        *(math.nan, math.inf, -math.inf),
         *(2.0**exponent for exponent in range(-1074, 1024)),
-        *(rng.normal(size=3000) * 10.0 ** rng.integers(-8, 20, 3000)).tolist(),
+        *(rng.normal(size=8000) * 10.0 ** rng.integers(-8, 40, 8000)).tolist(),
         *np.round(rng.uniform(0, 1e9, 1000), 2).tolist(),
         *rng.integers(0, 2**63, 500).view(np.float64).tolist(),
     ]
-    assert evaluate(double_text(F.col("value")), [None, *values], NUMBER) == [None, *map(repr, values)]
+    assert evaluate(double_text("value"), [None, *values], NUMBER) == [None, *map(repr, values)]
 
 
 def test_epochs_above_the_threshold_are_milliseconds(evaluate):
@@ -64,7 +65,7 @@ def test_epochs_above_the_threshold_are_milliseconds(evaluate):
         2**63 - 1: None,
         -(2**63): None,
     }
-    assert evaluate(F.unix_seconds(epoch_to_timestamp(F.col("value"))), list(cases), ID) == list(cases.values())
+    assert evaluate(F.unix_seconds(epoch_to_timestamp("value")), list(cases), ID) == list(cases.values())
 
 
 @pytest.mark.parametrize(
@@ -78,14 +79,14 @@ def test_epochs_above_the_threshold_are_milliseconds(evaluate):
     ],
 )
 def test_order_time_accepts_epochs_and_timestamps(evaluate, value, data_type):
-    time = order_time(F.col("value"), _schema(data_type)["value"].dataType)
+    time = order_time(_schema(data_type)["value"])
     assert evaluate(F.unix_micros(time), [value], data_type) == [86_400_000_000]
 
 
 def test_days_and_hours_are_those_of_utc(evaluate):
     times = [datetime(2025, 3, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 0, 10, 0, 5, tzinfo=UTC)]
-    assert evaluate(utc_date(F.col("value")), times, TIME) == [time.date() for time in times]
-    assert evaluate(utc_hour(F.col("value")), times, TIME) == [time.replace(minute=0, microsecond=0) for time in times]
+    assert evaluate(utc_date("value"), times, TIME) == [time.date() for time in times]
+    assert evaluate(utc_hour("value"), times, TIME) == [time.replace(minute=0, microsecond=0) for time in times]
 
 
 @pytest.mark.parametrize(
@@ -121,6 +122,6 @@ def test_vector_checks_agree_and_are_never_null(evaluate):
         ([3e38, -3e38], "ok"),
     ]
     vectors, statuses = map(list, zip(*cases))
-    assert evaluate(vector_status(F.col("value"), 2), vectors, VECTOR) == statuses
-    assert evaluate(is_valid(F.col("value"), 2), vectors, VECTOR) == [status in ("ok", "zero") for status in statuses]
-    assert evaluate(is_usable(F.col("value"), 2), vectors, VECTOR) == [status == "ok" for status in statuses]
+    assert evaluate(vector_status("value", 2), vectors, VECTOR) == statuses
+    assert evaluate(is_valid("value", 2), vectors, VECTOR) == [status in ("ok", "zero") for status in statuses]
+    assert evaluate(is_usable("value", 2), vectors, VECTOR) == [status == "ok" for status in statuses]

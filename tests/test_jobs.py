@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,8 +16,9 @@ from nextread.queries.refresh import FULL_REFRESH_SQL
 from nextread.settings import Settings
 from nextread.sources.collections import RefusedUpdateError
 from nextread.sources.locations import UnreadableTableError
-from nextread.sources.schemas import BEHAVIOR_LOG
+from nextread.sources.versioned import KeyedTable
 from tests.comparison import assert_matches_sql
+from tests.shop import odd_tables, write_tables
 
 
 def stop(*arguments, **options):
@@ -65,9 +67,13 @@ def test_a_second_refresh_into_a_namespace_changes_nothing(spark, open_workspace
 
 def test_a_restart_skips_finished_stages_and_ends_like_an_unbroken_run(open_workspace, odd_shop, monkeypatch):
     workspace = open_workspace()
-    held = publishing.import_collections(workspace)
+    held, commit = publishing.import_collections(workspace), KeyedTable._commit
+
+    def die_before_user_points_become_visible(table, *arguments):
+        return stop() if "/users-" in table.path else commit(table, *arguments)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "publish_users", stop)
+        patch.setattr(KeyedTable, "_commit", die_before_user_points_become_visible)
         refresh.refresh_all(workspace, run="2026-01-01 10:00")
     assert workspace.collection(USERS).points().count() == held[USERS]
     assert not workspace.written("user_embeddings").isEmpty()
@@ -126,10 +132,12 @@ def test_readers_keep_the_old_collections_until_both_are_rebuilt(open_workspace,
     assert [points.width for points in reader.searched(BOOKS, USERS)] == [64, 64]
 
 
-def test_a_load_counts_once_and_a_negative_total_is_remembered(spark, open_workspace):
+def test_a_load_counts_once_and_a_negative_total_is_remembered(open_workspace, tmp_path):
     def load(name, **quantities):
-        rows = [(1, ord(book), "cart", None, quantity) for book, quantity in quantities.items()]
-        changed = users.add_load(open_workspace(), name, spark.createDataFrame(rows, BEHAVIOR_LOG))
+        rows = [{"buyer_id": 1, "book_id": ord(book), "quantity": quantity} for book, quantity in quantities.items()]
+        cart = pa.Table.from_pylist(rows, odd_tables()["fact_cart"].schema)
+        source = write_tables(tmp_path / name, {"fact_cart": cart, "fact_sales": odd_tables()["fact_sales"][:0]})
+        changed = users.add_load(open_workspace(source=source), name)
         return {chr(row.book_id): (row.old_weight, row.new_weight) for row in changed.collect()}
 
     assert load("monday", a=-2, b=1, c=1) == {"b": (None, 5), "c": (None, 5)}

@@ -62,9 +62,12 @@ def settled_centres(cells, vectors):
     return centres
 
 
-def test_approximate_recommendations_reach_their_recall(spark, shop):
+@pytest.mark.parametrize(
+    "query", [models.approximate_top_k, models.recommend_from_stored_index, models.recommend_from_reduced_vectors]
+)
+def test_approximate_recommendations_reach_their_recall(spark, shop, query):
     users, books = directions_in(shop, "user_collection"), directions_in(shop, "book_collection")
-    assert_good_lists(models.approximate_top_k(spark, shop), users, books)
+    assert_good_lists(query(spark, shop), users, books)
 
 
 def test_approximate_neighbours_reach_their_recall(spark, shop):

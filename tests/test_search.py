@@ -9,10 +9,13 @@ from hypothesis import strategies as st
 from nextread.kernels.ranking import SearchBlock
 from nextread.operators.recommend import checked_k, recommend_for_user
 from nextread.operators.search import nearest
+from nextread.operators.standing_lists import revise_lists, shown_lists
 from nextread.operators.vector_set import VectorSet
 from nextread.queries.recommendations import recommend_diverse
+from nextread.runtime import empty_frame, materialize
+from nextread.sources.schemas import STANDING_LISTS
 from tests.brute_force import directions, directions_in, lists_of, ranking
-from tests.shop import ID, VECTOR, odd_points, table
+from tests.shop import ID, VECTOR, odd_points, odd_vectors, table
 
 WIDTH = 6
 RESTRICTIONS = [(), ("cell",), ("group",), ("excluded",), ("cell", "group", "excluded")]
@@ -97,6 +100,26 @@ def test_every_plan_gives_the_exact_hits(spark, restrictions, block_rows):
     assert (searched.shared is not None) == (block_rows >= len(items))
 
 
+def test_standing_lists_stay_exact_while_few_users_are_searched_anew(spark):
+    rng = np.random.default_rng(0)
+    users, books = (dict(enumerate(odd_vectors(count, WIDTH, count))) for count in (40, 150))
+    state, searched_anew = empty_frame(spark, STANDING_LISTS), []
+    for step, changed_books in enumerate([0, 0, 8, 8, 90]):
+        for book in rng.choice(160, changed_books, replace=False).tolist():
+            books[book] = rng.normal(size=WIDTH).tolist() if book % 4 else None
+        if changed_books:
+            users[step] = users[100 + step] = users.pop(20 + step)
+        tables = [table({"id": ID, "vector": VECTOR}, points.items()) for points in (users, books)]
+        revision = revise_lists(state, *(VectorSet(spark.createDataFrame(rows), WIDTH) for rows in tables), 5)
+        state = materialize(revision.state)
+        searched_anew.append(revision.searched_anew.count())
+
+        tastes, shelf = (directions(rows, WIDTH) for rows in tables)
+        shown = {user: [row.book_id for row in rows] for user, rows in lists_of(shown_lists(state, 5)).items()}
+        assert shown == {user: ranking(taste, shelf)[:5] for user, taste in tastes.items()}
+    assert searched_anew[:3] == [33, 0, 2] and searched_anew[-1] > 2
+
+
 def test_list_lengths_are_checked():
     assert [checked_k(k) for k in (None, 1, 100)] == [20, 1, 100]
     for k in (0, -1, 101):

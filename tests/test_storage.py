@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from nextread.queries.publishing import batched_export
 from nextread.runtime import shared_folder
@@ -120,8 +119,8 @@ def test_an_export_holds_every_point_unchanged(spark, any_shop):
 def test_only_the_last_batch_of_a_sender_is_short(spark, tmp_path, batch_size, full):
     points, sink = spark.range(30_001), FolderSink.create(spark, str(tmp_path / "with space"))
     assert export_points(points, sink, batch_size, senders=2) == 30_001
-    sizes = defaultdict(list)
-    for batch, size, rows in sorted(sink.read(spark, points.schema).groupBy("batch_id", "batch_size").count().collect()):
+    batches, sizes = sink.read(spark, points.schema).groupBy("batch_id", "batch_size").count(), defaultdict(list)
+    for batch, size, rows in sorted(batches.collect()):
         assert 0 < rows == size <= full
         sizes[batch.partition("-")[0]].append(size)
     assert len(sizes) == 2 and all(set(sent[:-1]) == {full} for sent in sizes.values())
