@@ -39,6 +39,11 @@ def vector_status(vector: str, width: int = DEFAULT_WIDTH) -> Column:
              ELSE 'ok' END""")
 
 
+def fingerprint(vector: str) -> Column:
+    """64 bits that are equal for element-wise equal vectors, so that comparing them shuffles no vectors."""
+    return F.xxhash64(F.array_size(vector), vector)
+
+
 def score(cosine: Column | str) -> Column:
     """A cosine as it is shown to callers."""
     return F.round(cosine, SCORE_DECIMALS)

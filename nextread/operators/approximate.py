@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.vectors import is_usable
+from nextread.functions.vectors import fingerprint, is_usable
 from nextread.operators.clustering import Centres, cluster
 from nextread.operators.recommend import MAX_K, checked_k, without_self
 from nextread.operators.search import nearest, ranked_rows
@@ -30,8 +30,7 @@ def findable(items: DataFrame) -> DataFrame:
 
     Equal vectors tie and ties go to the lower id, so no list reaches past their first 101 ids.
     """
-    content = [F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)]
-    return top_per_group(items, content, ["id"], MAX_K + 1).drop("rank")
+    return top_per_group(items, [fingerprint("vector")], ["id"], MAX_K + 1).drop("rank")
 
 
 @dataclass(frozen=True)
@@ -73,8 +72,8 @@ class CellIndex:
 
     def tune(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
         """The fewest probes that find the given share of the exact hits, for a sample of the queries."""
-        usable = queries.select("id", "vector").where(is_usable("vector", self.items.width))
-        sample = usable.orderBy(F.xxhash64("id")).limit(TUNING_QUERIES)
+        ids = queries.where(is_usable("vector", self.items.width)).select("id")
+        sample = queries.join(F.broadcast(ids.orderBy(F.xxhash64("id")).limit(TUNING_QUERIES)), "id", "left_semi")
         depths = self._hit_depths(materialize(self._with_cells(sample, self.centres.count)), k)
         return depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1
 

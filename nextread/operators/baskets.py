@@ -34,7 +34,9 @@ def order_companions(sales: DataFrame, k: int | None = None, max_basket: int = M
         counts = _count_baskets(lines)
     else:
         in_baskets = _count_baskets(lines.join(bulk_orders, "order_id", "left_anti").hint("rebalance"))
-        counts = _add_bulk_orders(in_baskets, materialize(lines.join(bulk_orders, "order_id")), k)
+        bulk = _BulkOrders(materialize(lines.join(bulk_orders, "order_id")))
+        candidates = bulk.add_to(in_baskets).unionByName(bulk.best_companions(k))
+        counts = candidates.groupBy(*PAIR).agg(F.max("order_count").alias("order_count"))
     ranked = top_per_group(counts, ["book_id"], [F.desc("order_count"), "other_book_id"], k)
     return ranked.select("book_id", "rank", "other_book_id", "order_count")
 
@@ -50,48 +52,54 @@ def _count_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _add_bulk_orders(in_baskets: DataFrame, bulk_lines: DataFrame, k: int) -> DataFrame:
-    """Whole counts for the pairs from baskets and for the pairs that could win on bulk orders alone."""
-    # 128 bits that depend only on the set of orders, so no book's list of orders is ever collected.
-    signature = F.concat_ws(":", *(F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2)))
-    largest = F.max_by("order_id", F.struct("books", "order_id"))
-    kinds = materialize(bulk_lines.groupBy("book_id").agg(signature.alias("kind"), largest.alias("largest")))
-    other_kinds = kinds.select(F.col("book_id").alias("other_book_id"), F.col("kind").alias("other_kind"))
-    kind_orders = materialize(bulk_lines.join(kinds, "book_id").select("kind", "largest", "order_id").distinct())
-    members = kind_orders.select(F.col("kind").alias("other_kind"), "order_id")
-    lesser = kind_orders.where(F.col("order_id") != F.col("largest"))
-    overlaps = materialize(
-        salted_join(lesser, members, ["order_id"], "kind", rows_per_part=MAX_BASKET_BOOKS)
-        .groupBy("kind", "largest", "other_kind")
-        .agg(F.count("*").alias("shared"))
-    )
+class _BulkOrders:
+    """The lines ``(order_id, book_id, books)`` of the bulk orders, reduced to kinds and their overlaps."""
 
-    def with_largest_order(rows: DataFrame) -> DataFrame:
-        inside = members.select("other_kind", F.col("order_id").alias("largest"), F.lit(1).alias("inside"))
-        joined = rows.join(inside, ["other_kind", "largest"], "left")
-        return joined.withColumn("shared", F.zeroifnull("shared") + F.zeroifnull("inside"))
+    def __init__(self, lines: DataFrame):
+        self.lines = lines
+        # 128 bits that depend only on the set of orders, so no book's list of orders is ever collected.
+        signature = F.concat_ws(":", *(F.bit_xor(F.xxhash64("order_id", F.lit(seed))) for seed in (1, 2)))
+        largest = F.max_by("order_id", F.struct("books", "order_id"))
+        self.kinds = materialize(lines.groupBy("book_id").agg(signature.alias("kind"), largest.alias("largest")))
 
-    # One more than k everywhere, because a book may find itself among its kind's candidates.
-    kind_heads = top_per_group(other_kinds, ["other_kind"], ["other_book_id"], k + 1)
-    order_heads = top_per_group(bulk_lines, ["order_id"], ["book_id"], k + 1).select(
-        F.col("order_id").alias("largest"), F.col("book_id").alias("other_book_id"), F.lit(1).alias("shared")
-    )
-    candidates = (
-        with_largest_order(overlaps)
-        .join(kind_heads, "other_kind")
-        .unionByName(kinds.select("kind", "largest").distinct().join(order_heads, "largest"), allowMissingColumns=True)
-        .groupBy("kind", "other_book_id")
-        .agg(F.max("shared").alias("shared"))
-    )
-    best = materialize(top_per_group(candidates, ["kind"], [F.desc("shared"), "other_book_id"], k + 1))
-    from_bulk = (
-        kinds.join(best, "kind")
-        .where(F.col("book_id") != F.col("other_book_id"))
-        .select(*PAIR, F.col("shared").alias("order_count"))
-    )
+        kind_orders = materialize(lines.join(self.kinds, "book_id").select("kind", "largest", "order_id").distinct())
+        self.members = kind_orders.select(F.col("kind").alias("other_kind"), "order_id")
+        lesser_orders = kind_orders.where(F.col("order_id") != F.col("largest"))
+        self.lesser_overlaps = materialize(
+            salted_join(lesser_orders, self.members, ["order_id"], "kind", rows_per_part=MAX_BASKET_BOOKS)
+            .groupBy("kind", "largest", "other_kind")
+            .agg(F.count("*").alias("shared"))
+        )
 
-    located = in_baskets.join(kinds, "book_id", "left").join(other_kinds, "other_book_id", "left")
-    from_baskets = with_largest_order(located.join(overlaps, ["kind", "largest", "other_kind"], "left")).select(
-        *PAIR, (F.col("order_count") + F.col("shared")).alias("order_count")
-    )
-    return from_baskets.unionByName(from_bulk).groupBy(*PAIR).agg(F.max("order_count").alias("order_count"))
+    def add_to(self, counts: DataFrame) -> DataFrame:
+        """The given pairs, with the bulk orders that they share added to their counts."""
+        located = counts.join(self.kinds, "book_id", "left").join(self._other_kinds(), "other_book_id", "left")
+        shared = self._with_largest_order(located.join(self.lesser_overlaps, ["kind", "largest", "other_kind"], "left"))
+        return shared.select(*PAIR, (F.col("order_count") + F.col("shared")).alias("order_count"))
+
+    def best_companions(self, k: int) -> DataFrame:
+        """The pairs that could be among a book's first k on bulk orders alone."""
+        # A book may find itself among its kind's candidates.
+        places = k + 1
+        kind_heads = top_per_group(self._other_kinds(), ["other_kind"], ["other_book_id"], places)
+        order_heads = top_per_group(self.lines, ["order_id"], ["book_id"], places).select(
+            F.col("order_id").alias("largest"), F.col("book_id").alias("other_book_id"), F.lit(1).alias("shared")
+        )
+        by_lesser_orders = self._with_largest_order(self.lesser_overlaps).join(kind_heads, "other_kind")
+        by_largest_order = self.kinds.select("kind", "largest").distinct().join(order_heads, "largest")
+        candidates = (
+            by_lesser_orders.unionByName(by_largest_order, allowMissingColumns=True)
+            .groupBy("kind", "other_book_id")
+            .agg(F.max("shared").alias("order_count"))
+        )
+        best = materialize(top_per_group(candidates, ["kind"], [F.desc("order_count"), "other_book_id"], places))
+        return self.kinds.join(best, "kind").where("book_id != other_book_id").select(*PAIR, "order_count")
+
+    def _other_kinds(self) -> DataFrame:
+        return self.kinds.select("book_id", "kind").toDF("other_book_id", "other_kind")
+
+    def _with_largest_order(self, overlaps: DataFrame) -> DataFrame:
+        """Add 1 to ``shared`` where the other kind lies in the largest order too."""
+        inside = self.members.select("other_kind", F.col("order_id").alias("largest"), F.lit(1).alias("inside"))
+        joined = overlaps.join(inside, ["other_kind", "largest"], "left")
+        return joined.withColumn("shared", F.zeroifnull("shared") + F.zeroifnull("inside"))

@@ -1,7 +1,8 @@
 """Spherical k-means (Dhillon and Modha, 2001), for search cells and taste segments.
 
 Each pass is one scan in which tasks add up their rows per centre, so a hot cluster costs no more
-than any other. Seeds are chosen by a hash of their direction, which makes runs repeatable.
+than any other. Unlike in MLlib, seeds are chosen by a hash of their direction, so that runs are
+repeatable however the input is partitioned, and passes end by the share of misplaced members.
 """
 
 import logging
@@ -26,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 # A member is misplaced if another centre is more similar than its own by more than this.
 MISPLACED_BY = 1e-4
-TILE_SCORES = 2**22
+TILE_SCORES = 500_000
 SEGMENTS = 16
 
 
@@ -36,7 +37,7 @@ def max_centres(width: int) -> int:
 
 
 def _centre_cosines(matrix: np.ndarray, directions: np.ndarray) -> Iterator[np.ndarray]:
-    for part in slices(len(matrix), TILE_SCORES // len(directions)):
+    for part in slices(len(matrix), TILE_SCORES // max(directions.shape)):
         yield np.round(unit_rows(matrix[part]) @ directions.T, ORDER_DECIMALS)
 
 
@@ -174,7 +175,7 @@ def _regroup(points: DataFrame, centres: Centres, earlier: Centres | None) -> tu
         """Per cell: the sum of its unit vectors, their number and the number that were misplaced."""
         result = np.zeros((count, width + 2))
         matrix = to_matrix(batch["vector"], width)[1]
-        for part in slices(len(matrix), TILE_SCORES // count):
+        for part in slices(len(matrix), TILE_SCORES // max(count, width)):
             units = unit_rows(matrix[part])
             cosines = np.round(units @ shared.value.T, ORDER_DECIMALS)
             cells = cosines.argmax(axis=1)

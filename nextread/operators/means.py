@@ -1,4 +1,8 @@
-"""Weighted means and sums of vectors per owner."""
+"""Weighted means and sums of vectors per owner.
+
+A join followed by an aggregate would copy a vector for every weight. Here the weights travel as
+ids, and each task looks their vectors up in its block.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Iterator

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextread.functions.vectors import fingerprint
+
 
 def book_payload() -> Column:
     """What a search hit says about its book, from the catalog's columns."""
@@ -40,11 +42,11 @@ def compare_points(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """
 
     def side(points: DataFrame, name: str) -> DataFrame:
-        described = F.struct("payload.title", "payload.category", "payload.author")
-        return points.select("id", F.struct("vector", described.alias("described")).alias(name))
+        described = F.struct("payload.title", "payload.category", "payload.author").alias("described")
+        return points.select("id", F.struct(fingerprint("vector").alias("vector"), described).alias(name))
 
     both = F.col("new").isNotNull() & F.col("old").isNotNull()
-    vector_changed = F.when(both, ~F.col("new.vector").eqNullSafe(F.col("old.vector")))
+    vector_changed = F.when(both, F.col("new.vector") != F.col("old.vector"))
     payload_changed = F.when(both, F.col("new.described") != F.col("old.described"))
     action = (
         F.when(F.col("old").isNull(), "insert")
@@ -62,6 +64,5 @@ def compare_points(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 def moved_points(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``id`` of each fresh point for which no equal vector is stored."""
-    old = stored.select(F.col("id").alias("old_id"), F.col("vector").alias("old_vector"))
-    paired = fresh.join(old, F.col("id") == F.col("old_id"), "left")
-    return paired.where(~F.col("vector").eqNullSafe(F.col("old_vector"))).select("id")
+    new, old = (points.select("id", fingerprint("vector").alias("fingerprint")) for points in (fresh, stored))
+    return new.join(old, ["id", "fingerprint"], "left_anti").select("id")

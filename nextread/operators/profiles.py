@@ -46,10 +46,11 @@ def infer_book_vectors(weights: DataFrame, books: VectorSet, passes: int = INFER
     on_unknown = materialize(weights.join(known, "book_id", "left_anti"))
     histories = weights.join(on_unknown.select("user_id").distinct().hint("rebalance"), "user_id")
     sums = known_sums = materialize(partial_sums(histories, books, "user_id", "book_id"))
+    user_count, book_count = on_unknown.agg(F.count_distinct("user_id"), F.count_distinct("book_id")).first()
     for remaining in reversed(range(passes)):
-        users = books.like(materialize(as_points(means_of(sums, "user_id"), "user_id")))
+        users = books.like(as_points(means_of(sums, "user_id"), "user_id"), user_count)
         inferred = materialize(weighted_means(on_unknown, users, "book_id", "user_id"))
         if remaining:
-            guesses = books.like(as_points(inferred, "book_id"))
+            guesses = books.like(as_points(inferred, "book_id"), book_count)
             sums = known_sums.union(partial_sums(on_unknown, guesses, "user_id", "book_id"))
     return inferred.withColumnRenamed("terms", "users")

@@ -73,8 +73,8 @@ SELECT user_id, book_id, weight, embedding FROM ({sql.WEIGHTS}) JOIN book_vector
 
 def attach_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each weight beside its book's stored vector: the terms that profiles are made of."""
-    sources = read_only(spark, folder)
-    return profiles.attach_embeddings(sources.weights(), sources.table("book_vectors"))
+    shop = read_only(spark, folder)
+    return profiles.attach_embeddings(shop.weights(), shop.table("book_vectors"))
 
 
 USER_EMBEDDINGS_SQL = sql.PROFILES

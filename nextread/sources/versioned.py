@@ -141,7 +141,7 @@ class KeyedTable(VersionedTable):
         count = sum(added.values())
         if added and count >= FOLD_SHARE * sum(state.snapshot.values()):
             is_empty = not state.snapshot and not state.changes
-            untouched = None if is_empty else self._without(self._combine(state, None), added | dropped)
+            untouched = None if is_empty else self._untouched(self._combine(state, None), added | dropped)
             state.snapshot, state.changes = added | self._write(untouched), []
         elif added or dropped:
             state.changes.append({"rows": added, "removed": dropped})
@@ -155,13 +155,20 @@ class KeyedTable(VersionedTable):
             later = later | change["rows"] | change["removed"]
         return self._matching(reduce(DataFrame.unionByName, parts), only)
 
+    def _untouched(self, rows: DataFrame, update: Folders) -> DataFrame:
+        """The rows that an update spares. A huge one spares few, so their keys are found first."""
+        if sum(update.values()) <= MAX_BROADCAST_KEYS:
+            return self._without(rows, update)
+        spared = self._write(self._without(rows, update), self.keys)
+        return rows.join(self._keys_in(spared), self.keys, "left_semi")
+
     def _without(self, rows: DataFrame, folders: Folders) -> DataFrame:
-        """The rows whose key is in none of the folders. Few keys are broadcast, so that no row is shuffled."""
-        if not folders:
-            return rows
+        return rows.join(self._keys_in(folders), self.keys, "left_anti") if folders else rows
+
+    def _keys_in(self, folders: Folders) -> DataFrame:
+        """The keys to join with. If they were counted as few they are broadcast, so that no row is shuffled."""
         keys = self._scan(folders).select(*self.keys)
-        is_small = sum(folders.values()) <= MAX_BROADCAST_KEYS
-        return rows.join(F.broadcast(keys) if is_small else keys, self.keys, "left_anti")
+        return F.broadcast(keys) if sum(folders.values()) <= MAX_BROADCAST_KEYS else keys
 
 
 class TotalsTable(VersionedTable):

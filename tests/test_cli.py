@@ -1,7 +1,6 @@
 """The command line, from single stages to the JSON that a site consumes."""
 
 import json
-from pathlib import Path
 
 import pytest
 
@@ -25,6 +24,10 @@ def run(spark, odd_shop, output, capsys):
     return job
 
 
+def documents_in(folder):
+    return [json.loads(line) for file in folder.glob("*.json") for line in file.read_text().splitlines()]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -53,19 +56,16 @@ def test_single_stages_add_up_to_the_whole_run(spark, run, odd_shop, output):
 def test_lists_are_json_documents_that_a_rerun_replaces(run, output):
     for k in (5, 2):
         run("write-lists", "--points", "source", "--k", k)
-    files = Path(output, "store", "recommendation_lists").glob("*.json")
-    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    documents = documents_in(output / "store" / "recommendation_lists")
     assert sorted(document["user_id"] for document in documents) == sorted(odd_tables()["dim_users"][0].to_pylist())
     assert {len(document["recommendations"]) for document in documents} == {0, 2}
 
 
-def test_valid_requests_get_a_json_body(spark, run, output):
-    run("serve-requests", "--points", "source")
-    responses = spark.read.parquet(str(output / "responses.parquet")).collect()
-    assert all((row.body is None) == (row.status == "invalid") for row in responses)
-    bodies = [json.loads(row.body) for row in responses if row.body]
-    assert all(list(body) == ["user_id", "recommendations"] for body in bodies)
-    assert {len(body["recommendations"]) for body in bodies} == {0, 1, 7, 20, 100}
+def test_valid_requests_are_answered_in_json(run, output):
+    answered, responses = run("serve-requests", "--points", "source"), documents_in(output / "store" / "responses")
+    assert answered["rows"] == len(responses) == len({response["request_id"] for response in responses})
+    assert all(("recommendations" in response) == (response["status"] == "ok") for response in responses)
+    assert {len(response.get("recommendations", ())) for response in responses} == {0, 1, 7, 20, 100}
 
 
 def test_a_collection_is_exported_in_batches(run, tmp_path):

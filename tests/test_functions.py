@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from nextread.functions.actions import action_weight, is_paid
 from nextread.functions.numbers import double_text
 from nextread.functions.times import epoch_to_timestamp, order_time, utc_date, utc_hour
-from nextread.functions.vectors import is_usable, is_valid, vector_status
+from nextread.functions.vectors import fingerprint, is_usable, is_valid, vector_status
 from nextread.operators.catalog import book_texts
 from tests.shop import COUNT, ID, LISTING, NUMBER, TEXT, TIME, VECTOR, table
 
@@ -125,3 +125,9 @@ def test_vector_checks_agree_and_are_never_null(evaluate):
     assert evaluate(vector_status("value", 2), vectors, VECTOR) == statuses
     assert evaluate(is_valid("value", 2), vectors, VECTOR) == [status in ("ok", "zero") for status in statuses]
     assert evaluate(is_usable("value", 2), vectors, VECTOR) == [status == "ok" for status in statuses]
+
+
+def test_fingerprints_are_equal_just_for_equal_vectors(evaluate):
+    vectors = [[0.0, 1], [-0.0, 1], [1, 0], [0, None, 1], [None, 1], [1], [], None]
+    first, second, *others = evaluate(fingerprint("value"), vectors, VECTOR)
+    assert first == second and len({first, *others}) == 1 + len(others)

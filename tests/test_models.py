@@ -84,6 +84,13 @@ def test_the_least_effort_still_fills_every_list(spark, odd_shop):
     assert {len(rows) for rows in lists.values()} == {100}
 
 
+def test_an_index_without_books_finds_nothing(spark):
+    users = spark.createDataFrame(odd_points(range(20), 8))
+    index = CellIndex.build(VectorSet(users.limit(0), 8))
+    assert index.nearest(users, 5).collect() == []
+    assert index.recall_curve(users, [1]).collect() == [(1, None, None)]
+
+
 def test_surplus_copies_leave_the_index_without_changing_any_list(spark):
     books = VectorSet(spark.createDataFrame(odd_points(range(500), 8)), 8)
     index = CellIndex.build(books)

@@ -74,6 +74,14 @@ def test_a_keyed_table_follows_its_updates_through_folding(spark, tmp_path):
     assert dict(at_first.collect()) == dict.fromkeys(range(30), 0)
 
 
+def test_an_update_with_too_many_keys_to_broadcast_keeps_the_other_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nextread.sources.versioned.MAX_BROADCAST_KEYS", 5)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for weight, keys in enumerate([range(10), range(3, 12), range(12), range(6, 14)]):
+        table.merge(spark.createDataFrame([(key, weight) for key in keys], PAIRS))
+    assert sorted(table.read().collect()) == [(key, 2 if key < 6 else 3) for key in range(14)]
+
+
 def test_totals_add_each_load_once(spark, tmp_path):
     table, rows = TotalsTable(spark, str(tmp_path), PAIRS, ["key"]), spark.createDataFrame([(None, 1), (5, -2)], PAIRS)
     loads = MAX_CHANGES + 2
