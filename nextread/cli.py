@@ -41,6 +41,7 @@ JOB_OPTIONS = {
     "cut_off": {"type": datetime.fromisoformat, "help": "learn only from facts before this UTC instant"},
     "end": {"type": datetime.fromisoformat, "help": "measure by the purchases before this UTC instant"},
     "probes": {"type": int, "help": "the cells that each search visits; by default tuned to the data"},
+    "effort": {"type": int, "help": "the books that are scored exactly for each place in a list"},
     "cells": {"type": int, "help": "the number of cells; by default the square root of the books"},
     "segments": {"type": int, "help": "the number of segments"},
     "dimensions": {"type": int, "help": "the width of the reduced vectors"},
@@ -112,6 +113,7 @@ JOBS = {
     "send-collection": Job(publishing.send_collection),
     "prune-collections": Job(publishing.prune_stale_points),
     "rebuild-collections": Job(publishing.rebuild_collections),
+    "list-superseded": Job(publishing.superseded_paths),
     "build-index": Job(models.build_cell_index),
     "idf-embeddings": Job(models.fit_and_encode_with_idf, _stored),
     "reduced-embeddings": Job(models.fit_and_reduce, _stored),

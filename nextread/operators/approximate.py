@@ -23,6 +23,8 @@ TARGET_RECALL = 0.96
 TUNING_QUERIES = 512
 # Later k-means passes move the centres too little to improve recall.
 INDEX_PASSES = 2
+# The longest list, and one more for a book that finds itself.
+MAX_HITS = MAX_K + 1
 
 
 def findable(items: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def findable(items: DataFrame) -> DataFrame:
 
     Equal vectors tie and ties go to the lower id, so no list reaches past their first 101 ids.
     """
-    return top_per_group(items, [fingerprint("vector")], ["id"], MAX_K + 1).drop("rank")
+    return top_per_group(items, [fingerprint("vector")], ["id"], MAX_HITS).drop("rank")
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,8 @@ class CellIndex:
 
         Probing every cell gives the exact result. By default the effort is tuned to the data.
         """
+        if k > MAX_HITS:
+            raise ValueError(f"the index finds at most {MAX_HITS} hits per query, not {k}")
         if probes is not None and probes < 1:
             raise ValueError(f"at least one cell must be probed, not {probes}")
         return nearest(self._with_cells(queries, probes or self.tune(queries, k), k), self.items, k)

@@ -19,7 +19,7 @@ DIMENSIONS = 64
 # Variance below this share of the vectors' mean square is rounding noise.
 NOISE_SHARE = 1e-13
 MEAN_ROW = -1
-CANDIDATES_PER_PLACE = 3
+DEFAULT_EFFORT = 3
 
 
 @dataclass(frozen=True)
@@ -97,9 +97,16 @@ def reduce_vectors(vectors: VectorSet, projection: Projection, id_column: str) -
     return projected.select(F.col("id").alias(id_column), "projected.*")
 
 
-def recommend_compressed(users: VectorSet, books: VectorSet, projection: Projection, k: int | None = None) -> DataFrame:
-    """``(user_id, rank, book_id, score)``: candidates are found in few dimensions, then scored in all."""
+def recommend_compressed(
+    users: VectorSet, books: VectorSet, projection: Projection, k: int | None = None, effort: int = DEFAULT_EFFORT
+) -> DataFrame:
+    """``(user_id, rank, book_id, score)``: ``effort`` times k books are found in few dimensions, then scored in all.
+
+    Which books are found is approximate. An effort that covers the catalog gives the exact result.
+    """
     k = checked_k(k)
+    if effort < 1:
+        raise ValueError(f"the effort must be at least 1, not {effort}")
 
     def compressed(points: VectorSet) -> DataFrame:
         # The last element keeps a direction even for a vector that lies wholly outside the span.
@@ -107,5 +114,5 @@ def recommend_compressed(users: VectorSet, books: VectorSet, projection: Project
         return points.usable().select("id", vector.alias("vector"))
 
     narrow_books = VectorSet(materialize(compressed(books)), projection.compressed_width + 1, books.block_rows)
-    candidates = nearest(compressed(users), narrow_books, CANDIDATES_PER_PLACE * k)
+    candidates = nearest(compressed(users), narrow_books, effort * k)
     return ranked_rows(rescore(candidates, users.frame, books, k))

@@ -14,6 +14,7 @@ from nextread.plans.workspace import BOOKS, PAYLOADS, SOURCE_POINTS, USERS, Work
 from nextread.runtime import run_together
 from nextread.sources.collections import Collection, RefusedUpdateError
 from nextread.sources.export import FolderSink, Sink, export_points
+from nextread.sources.files import HadoopFolder, superseded_entries
 from nextread.sources.locations import Folder
 
 logger = logging.getLogger(__name__)
@@ -84,3 +85,13 @@ def rebuild_collections(workspace: Workspace) -> dict[str, int]:
     users = drafts[USERS].upsert(user_points(profiles))
     store.switch_to({settings.name_of(kind): draft for kind, draft in drafts.items()})
     return {BOOKS: books, USERS: users}
+
+
+def superseded_paths(workspace: Workspace) -> list[str]:
+    """List the versions in the store that new readers no longer use, for a retention policy. Deletes nothing."""
+    folders = (
+        f"{parent.rstrip('/')}/{name}"
+        for parent in (workspace.store.address, workspace.collections.path)
+        for name in HadoopFolder(workspace.spark, parent).entries()
+    )
+    return [path for folder in folders for path in superseded_entries(workspace.spark, folder)]

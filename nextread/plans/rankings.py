@@ -30,9 +30,11 @@ def indexed_best_books(workspace: Workspace, k: int | None = None, probes: int |
     return approximate.recommend_approximately(users, load_cell_index(workspace, books), k, probes)
 
 
-def compressed_best_books(workspace: Workspace, k: int | None = None) -> DataFrame:
+def compressed_best_books(
+    workspace: Workspace, k: int | None = None, effort: int = projection.DEFAULT_EFFORT
+) -> DataFrame:
     """Every user's best books, found along the stored principal axes and then scored exactly."""
-    return projection.recommend_compressed(*workspace.searched(USERS, BOOKS), load_projection(workspace), k)
+    return projection.recommend_compressed(*workspace.searched(USERS, BOOKS), load_projection(workspace), k, effort)
 
 
 def fresh_best_books(workspace: Workspace, k: int | None = None) -> DataFrame:

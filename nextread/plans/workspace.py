@@ -79,11 +79,16 @@ class Workspace:
         """An output table, by its usual name."""
         return self.output.read(self.settings.name_of(name))
 
-    def store_path(self, name: str) -> str:
-        """A place in the store folder."""
+    @property
+    def store(self) -> Folder:
+        """Where collections, running totals, JSON and stream checkpoints go."""
         if self._store is None:
             raise ValueError("this job needs a store folder, or a folder as its output")
-        return self._store.child(self.settings.name_of(name))
+        return self._store
+
+    def store_path(self, name: str) -> str:
+        """A place in the store folder."""
+        return self.store.child(self.settings.name_of(name))
 
     def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         """A table in the store whose rows are replaced by key."""

@@ -78,7 +78,7 @@ class CollectionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._manifest = Manifest(spark, f"{path}/_manifest")
+        self._manifest = Manifest(spark, path)
 
     def open(self, *names: str) -> list[Collection]:
         """The named collections as of one moment, so that a rebuild cannot fall between them."""

@@ -6,6 +6,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+MANIFEST_FOLDER = "_manifest"
+VERSION_FILES = "[0-9]*.json"
+
 
 class HadoopFolder:
     """One folder of a Hadoop file system."""
@@ -33,6 +36,11 @@ class HadoopFolder:
         matches = self._files.globStatus(self._to_path(self._root, pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def entries(self) -> dict[str, int]:
+        """The time of the last change to each entry, by its name."""
+        statuses = self._files.globStatus(self._to_path(self._root, "*")) or ()
+        return {status.getPath().getName(): status.getModificationTime() for status in statuses}
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._to_path(self._root, name))
@@ -54,14 +62,14 @@ class HadoopFolder:
 
 
 class Manifest:
-    """A JSON document kept as numbered versions, of which the highest is current."""
+    """A JSON document that names the current entries of a folder. Of its numbered versions the highest counts."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = HadoopFolder(spark, path)
+        self._folder = HadoopFolder(spark, f"{path}/{MANIFEST_FOLDER}")
 
     def read(self) -> tuple[int, dict[str, Any]]:
         """The current version and its content; version 0 and no content before the first write."""
-        name = self._folder.last_name("[0-9]*.json")
+        name = self._folder.last_name(VERSION_FILES)
         if name is None:
             return 0, {}
         return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
@@ -69,3 +77,20 @@ class Manifest:
     def write(self, version: int, content: dict[str, Any]) -> None:
         """Publish a version. A writer that worked from an outdated version finds the number taken."""
         self._folder.publish_text(f"{version:012d}.json", json.dumps(content, indent=2))
+
+
+def superseded_entries(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a folder that its manifest no longer names, and that manifest's earlier versions.
+
+    An entry that is newer than the manifest may be a write in progress, and is left out.
+    """
+    versions = HadoopFolder(spark, f"{path}/{MANIFEST_FOLDER}")
+    newest = versions.last_name(VERSION_FILES)
+    if newest is None:
+        return []
+    current, times = versions.read_text(newest), versions.entries()
+    entries = HadoopFolder(spark, path).entries()
+    unnamed = [name for name in entries.keys() - {MANIFEST_FOLDER} if json.dumps(name) not in current]
+    outdated = [name for name in unnamed if entries[name] < times[newest]]
+    earlier = [f"{MANIFEST_FOLDER}/{name}" for name in times if name.endswith(".json") and name < newest]
+    return sorted(f"{path}/{name}" for name in outdated + earlier)

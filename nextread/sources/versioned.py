@@ -5,8 +5,8 @@ folder, and a small manifest then names the folders that make up the table: a sn
 changes since. A job that dies before the manifest leaves the table as it was. A small update costs
 as much as its own rows, and changes are folded into a new snapshot once they pile up.
 
-A table has one writer at a time. Nothing is deleted here: folders that the current manifest does
-not name may be removed by a retention policy once their readers have finished.
+A table has one writer at a time. Nothing is deleted here: ``superseded_entries`` lists what a
+retention policy may remove once its readers have finished.
 """
 
 import uuid
@@ -60,7 +60,7 @@ class VersionedTable(ABC):
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self.manifest = Manifest(spark, f"{path}/_manifest")
+        self.manifest = Manifest(spark, path)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows that match ``only`` on some key columns.

@@ -1,12 +1,16 @@
 """Comparing a Spark result with a DuckDB statement over the same folder of tables."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from nextread.runtime import run_together
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -24,6 +28,23 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(statement, folder))
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], statement: str, folders: Sequence[str]
+) -> list[DataFrame]:
+    """Run a query on several folders at the same time, compare each result, and return them."""
+
+    def check(folder: str) -> DataFrame:
+        try:
+            result = query(spark, folder)
+            assert_matches_sql(result, statement, folder)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+        return result
+
+    return run_together(spark, *(partial(check, folder) for folder in folders))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Two tables are equal up to row order and floating-point noise."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)

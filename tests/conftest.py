@@ -24,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -59,6 +62,11 @@ def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty_shop"), {name: rows[:0] for name, rows in odd_tables().items()})
 
 
+@pytest.fixture
+def all_shops(sample_shop: str, odd_shop: str, empty_shop: str) -> list[str]:
+    return [sample_shop, odd_shop, empty_shop]
+
+
 @pytest.fixture(params=["sample_shop", "odd_shop", "empty_shop"])
 def any_shop(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

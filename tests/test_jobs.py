@@ -132,6 +132,22 @@ def test_readers_keep_the_old_collections_until_both_are_rebuilt(open_workspace,
     assert [points.width for points in reader.searched(BOOKS, USERS)] == [64, 64]
 
 
+def test_only_what_new_readers_do_not_use_is_listed_as_superseded(open_workspace):
+    def folders_in_use():
+        files = (file for points in workspace.searched(BOOKS, USERS) for file in points.rows.inputFiles())
+        return {Path(file.removeprefix("file://")).parent for file in files}
+
+    workspace = open_workspace()
+    assert publishing.superseded_paths(workspace) == []
+    publishing.import_collections(workspace)
+    before = folders_in_use()
+    publishing.prune_stale_points(workspace)
+    (min(before).parent / "being_written").mkdir()
+    listed = set(map(Path, publishing.superseded_paths(workspace)))
+    assert {path for path in listed if path.is_dir()} == before and not before & folders_in_use()
+    assert all(path < max(path.parent.glob("*.json")) for path in listed - before)
+
+
 def test_a_load_counts_once_and_a_negative_total_is_remembered(open_workspace, tmp_path):
     def load(name, **quantities):
         rows = [{"buyer_id": 1, "book_id": ord(book), "quantity": quantity} for book, quantity in quantities.items()]

@@ -3,7 +3,7 @@
 import pytest
 
 from nextread.queries import behavior, models, publishing, recommendations, refresh, reports, vectors
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_query_matches_sql
 
 STATED = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
@@ -20,11 +20,10 @@ def plan_of(frame, capsys) -> str:
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_its_statement(spark, any_shop, capsys, query, statement):
-    result = query(spark, any_shop)
-    plan = plan_of(result, capsys)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, statement, any_shop)
+def test_query_matches_its_statement(spark, all_shops, capsys, query, statement):
+    for result in assert_query_matches_sql(spark, query, statement, all_shops):
+        plan = plan_of(result, capsys)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 def test_weights_read_only_their_columns_and_shuffle_once(open_workspace, capsys):
