@@ -16,7 +16,7 @@ SCORE_DECIMALS = 4
 # Unlike a lambda over the elements, these functions are compiled.
 _IS_FINITE = "coalesce(array_max({0}) < float('inf') AND NOT array_contains({0}, float('-inf')), false)"
 _IS_VALID = "{0} IS NOT NULL AND size({0}) = {1} AND " + _IS_FINITE
-_IS_ZERO = "(array_max({0}) = 0 AND array_min({0}) = 0)"
+_IS_ZERO = "({0}[0] = 0 AND array_max({0}) = 0 AND array_min({0}) = 0)"
 
 
 def is_valid(vector: str, width: int = DEFAULT_WIDTH) -> Column:

@@ -18,13 +18,17 @@ def to_matrix(vectors: ArrowColumn, width: int, keep_zero: bool = False) -> tupl
     return (positions, matrix) if sound.all() else (positions[sound], matrix[sound])
 
 
+def dense(vectors: ArrowColumn, width: int) -> np.ndarray:
+    """The matrix of vectors that all have the width, with NaN for null elements. It is a view where possible."""
+    return np.asarray(pc.list_flatten(vectors)).reshape(-1, width)
+
+
 def _of_width(vectors: ArrowColumn, width: int) -> tuple[np.ndarray, np.ndarray]:
     fits = pc.fill_null(pc.equal(pc.list_value_length(vectors), width), False)
     positions = np.flatnonzero(np.asarray(fits))
     if len(positions) < len(vectors):
         vectors = vectors.filter(fits)
-    # Null elements become NaN here.
-    return positions, np.asarray(pc.list_flatten(vectors)).reshape(-1, width)
+    return positions, dense(vectors, width)
 
 
 def _is_sound(squared: np.ndarray, keep_zero: bool) -> np.ndarray:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import fingerprint, is_usable
@@ -90,7 +90,7 @@ class CellIndex:
             (F.col("place") + 1).alias("depth"), size.cast("double").alias("items")
         )
 
-        def share(measure: str, effort: int):
+        def share(measure: str, effort: int) -> Column:
             return F.try_divide(F.sum(F.col(measure) * (F.col("depth") <= effort).cast("int")), F.sum(measure))
 
         points = [F.struct(F.lit(effort), share("hits", effort), share("items", effort)) for effort in efforts]
@@ -98,9 +98,8 @@ class CellIndex:
         return curve.select(F.inline("curve")).toDF("n_probe", "recall", "scanned_share")
 
     def _with_cells(self, queries: DataFrame, probes: int, members: int = 0) -> DataFrame:
-        usable = queries.where(is_usable("vector", self.items.width))
         cells = self.centres.ranking(F.col("vector"), probes, self.sizes, members)
-        return usable.select("id", "vector", cells.alias("cells"))
+        return queries.select("id", "vector", cells.alias("cells"))
 
     def _hit_depths(self, ranked: DataFrame, k: int) -> DataFrame:
         """For each exact hit of queries that rank all cells, the number of probes that reaches it."""

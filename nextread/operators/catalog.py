@@ -29,7 +29,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog after each book's latest edit has deleted, inserted or wholly replaced it."""
     listed = latest_changes(changes).where(~F.col("is_deleted")).select(*LISTING)
-    return catalog.join(changes.select("book_id"), "book_id", "left_anti").select(*LISTING).unionByName(listed)
+    unedited = catalog.join(changes.select("book_id").distinct(), "book_id", "left_anti")
+    return unedited.select(*LISTING).unionByName(listed)
 
 
 def compare_with_encoded(catalog: DataFrame, encoded: DataFrame, encoder: Encoder) -> DataFrame:

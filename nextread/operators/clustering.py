@@ -7,7 +7,6 @@ repeatable however the input is partitioned, and passes end by the share of misp
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS
-from nextread.kernels.matrices import slices, to_lists, to_matrix, to_vectors, unit_rows
+from nextread.kernels.matrices import dense, slices, to_lists, to_matrix, to_vectors, unit_rows
 from nextread.kernels.sums import sum_rows
 from nextread.operators.means import sum_matrices
 from nextread.operators.search import nearest_to_few
@@ -27,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 # A member is misplaced if another centre is more similar than its own by more than this.
 MISPLACED_BY = 1e-4
-TILE_SCORES = 500_000
+TILE_SCORES, MIN_TILE_ROWS = 500_000, 128
 SEGMENTS = 16
 
 
@@ -36,9 +35,12 @@ def max_centres(width: int) -> int:
     return BLOCK_BYTES // (8 * width)
 
 
-def _centre_cosines(matrix: np.ndarray, directions: np.ndarray) -> Iterator[np.ndarray]:
-    for part in slices(len(matrix), TILE_SCORES // max(directions.shape)):
-        yield np.round(unit_rows(matrix[part]) @ directions.T, ORDER_DECIMALS)
+def _tile_rows(centres: np.ndarray) -> int:
+    return max(TILE_SCORES // max(centres.shape), MIN_TILE_ROWS)
+
+
+def _cosines(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.round(units @ centres.T, ORDER_DECIMALS)
 
 
 class Centres:
@@ -68,23 +70,30 @@ class Centres:
 
         @F.arrow_udf("int")
         def nearest_centre(vectors: pa.Array) -> pa.Array:
-            tiles = _centre_cosines(to_matrix(vectors, width)[1], shared.value)
-            return pa.array(np.concatenate([tile.argmax(axis=1) for tile in tiles]), pa.int32())
+            matrix = dense(vectors, width)
+            tiles = (unit_rows(matrix[part]) for part in slices(len(matrix), _tile_rows(shared.value)))
+            return pa.array(np.hstack([_cosines(tile, shared.value).argmax(axis=1) for tile in tiles]), pa.int32())
 
         return nearest_centre(vector)
 
     def ranking(self, vector: Column, depth: int, sizes: np.ndarray, members: int = 0) -> Column:
-        """The ``depth`` most similar centres, best first, and further ones until their ``sizes`` reach ``members``."""
+        """The ``depth`` most similar centres, best first, and further ones until their ``sizes`` reach ``members``.
+
+        This function also takes vectors that are not usable, and gives them no centres.
+        """
         shared, width = self.shared, self.width
 
         @F.arrow_udf("array<int>")
         def rank_centres(vectors: pa.Array) -> pa.Array:
             lists = []
-            for tile in _centre_cosines(to_matrix(vectors, width)[1], shared.value):
-                order = np.argsort(-tile, axis=1, kind="stable").astype(np.int32)
+            for part in slices(len(vectors), _tile_rows(shared.value)):
+                usable, matrix = to_matrix(vectors[part], width)
+                order = np.argsort(-_cosines(unit_rows(matrix), shared.value), kind="stable").astype(np.int32)
                 members_before = np.cumsum(sizes[order], axis=1) - sizes[order]
                 kept = (np.arange(len(sizes)) < depth) | (members_before < members)
-                lists.append(to_lists(order[kept], kept.sum(axis=1)))
+                lengths = np.zeros(len(vectors[part]), np.int64)
+                lengths[usable] = kept.sum(axis=1)
+                lists.append(to_lists(order[kept], lengths))
             return pa.concat_arrays(lists)
 
         return rank_centres(vector)
@@ -95,7 +104,7 @@ class Centres:
 
         @F.arrow_udf("double")
         def centre_cosine(vectors: pa.Array, numbers: pa.Array) -> pa.Array:
-            units = unit_rows(to_matrix(vectors, width)[1])
+            units = unit_rows(dense(vectors, width))
             return pa.array(np.einsum("nd,nd->n", units, shared.value[np.asarray(numbers)]).clip(-1, 1))
 
         return centre_cosine(vector, number)
@@ -154,7 +163,7 @@ def _direction_hash(vector: Column, width: int) -> Column:
     @F.arrow_udf("bigint")
     def direction_hash(vectors: pa.Array) -> pa.Array:
         multipliers = np.random.default_rng(0).integers(2**63, size=width) | 1
-        coarse = np.rint(unit_rows(to_matrix(vectors, width)[1]) * 2**12).astype(np.int64)
+        coarse = np.rint(unit_rows(dense(vectors, width)) * 2**12).astype(np.int64)
         return pa.array(coarse @ multipliers)
 
     return F.xxhash64(direction_hash(vector))
@@ -174,16 +183,16 @@ def _regroup(points: DataFrame, centres: Centres, earlier: Centres | None) -> tu
     def tally(batch: pa.RecordBatch) -> np.ndarray:
         """Per cell: the sum of its unit vectors, their number and the number that were misplaced."""
         result = np.zeros((count, width + 2))
-        matrix = to_matrix(batch["vector"], width)[1]
-        for part in slices(len(matrix), TILE_SCORES // max(count, width)):
+        matrix = dense(batch["vector"], width)
+        for part in slices(len(matrix), _tile_rows(shared.value)):
             units = unit_rows(matrix[part])
-            cosines = np.round(units @ shared.value.T, ORDER_DECIMALS)
+            cosines = _cosines(units, shared.value)
             cells = cosines.argmax(axis=1)
             order = np.argsort(cells, kind="stable")
             sums = sum_rows(pa.array(cells[order]), np.ones(len(order)), units, order)
             result[np.asarray(sums.owners), :-1] += np.column_stack([sums.totals, sums.terms])
             if shared_earlier is not None:
-                before = np.round(units @ shared_earlier.value.T, ORDER_DECIMALS).argmax(axis=1)
+                before = _cosines(units, shared_earlier.value).argmax(axis=1)
                 loss = cosines.max(axis=1) - cosines[np.arange(len(cells)), before]
                 result[:, -1] += np.bincount(cells[loss > MISPLACED_BY], minlength=count)
         return result

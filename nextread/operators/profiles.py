@@ -42,7 +42,7 @@ def infer_book_vectors(weights: DataFrame, books: VectorSet, passes: int = INFER
     if passes < 1:
         raise ValueError(f"at least one pass is needed, not {passes}")
     weights = materialize(identified(weights))
-    known = books.frame.select(F.col("id").alias("book_id"))
+    known = books.valid().select(F.col("id").alias("book_id"))
     on_unknown = materialize(weights.join(known, "book_id", "left_anti"))
     histories = weights.join(on_unknown.select("user_id").distinct().hint("rebalance"), "user_id")
     sums = known_sums = materialize(partial_sums(histories, books, "user_id", "book_id"))

@@ -5,7 +5,8 @@ The plan follows the counted sizes of the two sides:
 
 * the items fit in one block: they are broadcast and the queries stream past them;
 * the queries fit in one block: they are broadcast and the items are searched where they lie;
-* neither fits: both are cut into blocks, and each task searches one block with another.
+* neither fits: the items are cut into blocks and each block's queries into *lanes* of that size, and
+  one task searches one block with one lane.
 """
 
 import math
@@ -57,6 +58,7 @@ def nearest_to_few(queries: pa.Table, items: VectorSet, k: int) -> DataFrame:
             for batch in shared.value.to_batches(BATCH_ROWS):
                 yield from block.search(batch, k)
 
+    # A few queries cost less than shuffling the items would.
     scanned = spread(items.frame, "id") if queries.num_rows > width else items.frame
     return merge_hits(scanned.mapInArrow(search, HITS_SCHEMA), items, k)
 

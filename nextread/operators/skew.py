@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_PART = 1_000_000
+from nextread.runtime import task_count
+
+ROWS_PER_PART = 256
+PARTS_PER_TASK = 8
 # Bounds the broadcast of hot keys. Any further key holds under 1/20,000 of the rows and stays whole.
 MAX_HOT_KEYS = 20_000
 
@@ -56,7 +59,8 @@ def salted_join(
     Use it where adaptive execution cannot split a skewed join, as when ``lookup`` is an aggregate
     on the same keys. Only the lookup rows of hot keys are copied.
     """
-    hot_keys = _hot_keys(rows, keys, rows_per_part)
+    enough = F.lit(PARTS_PER_TASK * task_count(rows.sparkSession))
+    hot_keys = _hot_keys(rows, keys, rows_per_part).withColumn("parts", F.least("parts", enough))
     salted = _with_parts(rows, hot_keys, keys).withColumn("part", bucket(F.col("parts"), by))
     copies = _with_parts(lookup, hot_keys, keys).withColumn("part", each_bucket(F.col("parts")))
     return salted.drop("parts").join(copies.drop("parts"), [*keys, "part"], how).drop("part")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nextread.functions.vectors import DEFAULT_WIDTH, is_usable, is_valid
+from nextread.kernels.matrices import dense, to_vectors
 from nextread.operators.skew import bucket
 from nextread.runtime import materialize
 
@@ -37,14 +38,14 @@ class VectorSet:
     """Vectors under unique ids, prepared once for any number of searches and lookups.
 
     ``rows`` have ``id`` and ``vector``, and may have the integer search labels ``cell`` and
-    ``group``; ``frame`` is just those columns, for the valid vectors. The rows are read more than
-    once, so materialize costly ones.
+    ``group``; ``frame`` is just those columns, for the vectors of the right width. Malformed vectors
+    are allowed and ignored. The rows are read more than once, so materialize costly ones.
     """
 
     def __init__(self, rows: DataFrame, width: int = DEFAULT_WIDTH, block_rows: int | None = None):
         labels = [name for name in ("cell", "group") if name in rows.columns]
         self.rows = rows
-        self.frame = rows.select("id", "vector", *labels).where(is_valid("vector", width))
+        self.frame = rows.select("id", "vector", *labels).where(f"size(vector) = {width}")
         self.width = width
         self.block_rows = block_rows or BLOCK_BYTES // (4 * width + 32)
 
@@ -63,7 +64,10 @@ class VectorSet:
         """The vectors as a broadcast Arrow table, or None if they exceed one block."""
         if self.blocks > 1:
             return None
-        return self.frame.sparkSession.sparkContext.broadcast(self.frame.toArrow().combine_chunks())
+        table = self.frame.toArrow()
+        # In one piece and without nulls, the vectors need no further copy in the tasks.
+        table = table.set_column(1, "vector", to_vectors(dense(table["vector"], self.width)))
+        return self.frame.sparkSession.sparkContext.broadcast(table)
 
     def like(self, rows: DataFrame, size: int | None = None) -> "VectorSet":
         """Other vectors with the same width and block size. A known bound on their ``size`` saves a count."""
@@ -76,6 +80,10 @@ class VectorSet:
         """Some or all of these ids, perhaps with labels."""
         return self.like(rows, self.size)
 
+    def valid(self) -> DataFrame:
+        """The rows that have a valid vector, with all their columns."""
+        return self.rows.where(is_valid("vector", self.width))
+
     def usable(self) -> DataFrame:
         """The rows that have a usable vector, with all their columns."""
         return self.rows.where(is_usable("vector", self.width))

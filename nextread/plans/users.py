@@ -43,7 +43,7 @@ def publish_users(workspace: Workspace) -> int:
 def profiles_of_changed_books(workspace: Workspace) -> DataFrame:
     """New profiles for just the users of books whose vector differs from the published one."""
     vectors = workspace.book_vector_set()
-    changed = moved_points(vectors.frame, workspace.searched_books().rows)
+    changed = moved_points(vectors.valid(), workspace.searched_books().rows)
     return affected_profiles(workspace.weights(), vectors, changed)
 
 

@@ -23,6 +23,6 @@ APPLIED_CHANGES = "book_id bigint, change_id bigint"
 RECOMMENDATIONS = "user_id bigint, rank int, book_id bigint, score double"
 STANDING_LISTS = "is_user boolean, id bigint, fingerprint bigint, hits array<struct<item: bigint, cosine: double>>"
 ANSWERS = "request_id bigint, user_id bigint, rank int, book_id bigint, score double"
-REJECTED_REQUESTS = "request_id bigint, user_id bigint, k int, reason string"
+VALIDATED_REQUESTS = "request_id bigint, user_id bigint, k int, reason string"
 HOURLY_TOTALS = "hour_start timestamp, book_id bigint, weight bigint"
 TRENDING_BOOKS = "hour_start timestamp, rank int, book_id bigint, weight bigint"

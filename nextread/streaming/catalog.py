@@ -28,7 +28,7 @@ class CatalogStream(FeedJob):
         return self.feed("book_changes", schemas.BOOK_CHANGES, pace)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        known = self.applied.read(only=batch.select("book_id")).withColumnRenamed("change_id", "applied_id")
+        known = self.applied.read(only=batch.select("book_id").distinct()).withColumnRenamed("change_id", "applied_id")
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
         winners = materialize(latest_changes(batch).join(known, "book_id", "left").where(is_newer))
         encoded = encode_books(winners.where(~F.col("is_deleted")), self.workspace.settings.encoder, book_payload())
