@@ -129,7 +129,8 @@ def _plan_lanes(visits: DataFrame, items: VectorSet) -> tuple[DataFrame, int]:
     # One row per block of items, and the blocks have been counted.
     counted = visits.groupBy("block").count().toArrow()
     visitors = np.asarray(counted["count"])
-    lanes = np.ceil(visitors / np.clip(visitors.sum() / (2 * task_count(spark)), 1, items.block_rows)).astype(np.int32)
+    share_of_cores = np.rint(visitors * task_count(spark) / visitors.sum())
+    lanes = np.maximum(np.ceil(visitors / items.block_rows), share_of_cores).astype(np.int32)
     plan = pa.table({"block": counted["block"], "lanes": lanes, "first_slot": lanes.cumsum(dtype=np.int32) - lanes})
     return F.broadcast(spark.createDataFrame(plan)), max(1, int(lanes.sum()))
 

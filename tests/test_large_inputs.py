@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from nextread.operators import means
 from nextread.operators.baskets import order_companions
 from nextread.operators.profiles import user_profiles
+from nextread.operators.recommend import recommend_except
 from nextread.operators.skew import salted_join, split_hot_groups
 from nextread.operators.vector_set import VectorSet
 from nextread.plans import books, rankings, reports, serving, users
+from nextread.plans.models import fit_projection
 from nextread.queries import models, recommendations, vectors
 from nextread.queries.inputs import SOURCE_VECTORS
 from nextread.queries.reports import PROFILE_DRIFT_SQL
+from nextread.runtime import empty_frame
 from tests.brute_force import valid_vectors
 from tests.comparison import assert_matches_sql
 from tests.shop import odd_points
@@ -44,6 +47,7 @@ def small_limits(spark):
         (rankings.new_book_audience, recommendations.NEW_BOOK_AUDIENCE_SQL),
         (rankings.bought_together, recommendations.BOUGHT_TOGETHER_SQL),
         (serving.serve_requests, recommendations.SERVE_RECOMMENDATION_REQUESTS_SQL),
+        (serving.refresh_standing_lists, recommendations.SIMILARITY_JOIN_SQL),
         (reports.cart_fit, recommendations.COSINE_SCORE_SQL),
         (reports.profile_drift, PROFILE_DRIFT_SQL),
         (reports.recall_curve, models.APPROXIMATE_RECALL_CURVE_SQL),
@@ -56,12 +60,24 @@ def test_jobs_need_no_broadcast_of_vectors(open_workspace, odd_shop, job, statem
     assert_matches_sql(job(open_workspace(block_rows=24, **SOURCE_VECTORS)), statement, odd_shop)
 
 
-@pytest.mark.parametrize("job", [rankings.diverse_books, rankings.approximate_best_books])
+@pytest.mark.parametrize(
+    "job", [rankings.diverse_books, rankings.approximate_best_books, rankings.compressed_best_books]
+)
 def test_the_block_size_does_not_change_a_ranking(open_workspace, job):
+    fit_projection(open_workspace(**SOURCE_VECTORS))
     in_blocks, at_once = (job(open_workspace(block_rows=rows, **SOURCE_VECTORS)) for rows in (24, None))
     assert sorted(in_blocks.collect()) == sorted(at_once.collect())
 
 
+def test_the_block_plans_accept_an_empty_side(spark):
+    points = spark.createDataFrame(odd_points(range(50), 4))
+    no_pairs = empty_frame(spark, "user_id bigint, book_id bigint, weight bigint")
+    stored, all_malformed = VectorSet(points, 4, 16), VectorSet(points.withColumn("vector", F.array(F.lit(1.0))), 4, 16)
+    assert user_profiles(no_pairs, stored).collect() == []
+    assert recommend_except(points.limit(0), stored, no_pairs).collect() == []
+    assert recommend_except(points, all_malformed, no_pairs).collect() == []
+
+
 @pytest.mark.parametrize("block_rows", [1_000, 16])
 @pytest.mark.parametrize("keep_zero", [True, False])
 def test_profiles_are_weighted_means(spark, block_rows, keep_zero):

@@ -74,6 +74,21 @@ def test_weights(workspace):
     assert_same(stream_with_a_crash(WeightStream, workspace).result(), workspace.weights())
 
 
+def test_a_running_stream_follows_a_catalog_table(spark, open_workspace):
+    spark.sql("CREATE NAMESPACE feeds")
+    log, workspace = open_workspace().table("behavior_log"), open_workspace(source="feeds")
+    log.write.saveAsTable("feeds.behavior_log")
+    job = TrendingStream(workspace)
+    running = job.start(Pace(interval="100 milliseconds"))
+    try:
+        running.processAllAvailable()
+        log.write.saveAsTable("feeds.behavior_log", mode="append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same(job.result(), trending_books(hourly_totals(workspace.site_behaviors())))
+
+
 def test_profiles(workspace):
     streamed = stream_with_a_crash(ProfileStream, workspace).result()
     weights = identified(workspace.weights(workspace.site_behaviors()))
