@@ -85,9 +85,11 @@ def changed_weights(before: DataFrame, added: DataFrame) -> DataFrame:
     """
     old = F.col("earlier")
     new = F.coalesce(old, F.lit(0)) + F.col("weight")
+    # Unlike the outer join, a semi join can broadcast a small load, so the stored totals are not shuffled.
+    touched = before.join(added, PAIR, "left_semi")
     return (
         identified(added)
-        .join(before.withColumnRenamed("weight", "earlier"), PAIR, "left")
+        .join(touched.withColumnRenamed("weight", "earlier"), PAIR, "left")
         .select(*PAIR, F.when(old > 0, old).alias("old_weight"), F.when(new > 0, new).alias("new_weight"))
         .where(~F.col("old_weight").eqNullSafe(F.col("new_weight")))
     )
