@@ -19,6 +19,7 @@ from nextread.runtime import materialize
 
 MAX_BASKET_BOOKS = 64
 PAIR = ["book_id", "other_book_id"]
+KIND_PAIR = ["kind", "largest", "other_kind"]
 
 
 def order_companions(sales: DataFrame, k: int | None = None, max_basket: int = MAX_BASKET_BOOKS) -> DataFrame:
@@ -67,14 +68,16 @@ class _BulkOrders:
         lesser_orders = kind_orders.where(F.col("order_id") != F.col("largest"))
         self.lesser_overlaps = materialize(
             salted_join(lesser_orders, self.members, ["order_id"], "kind", rows_per_part=MAX_BASKET_BOOKS)
-            .groupBy("kind", "largest", "other_kind")
+            .groupBy(*KIND_PAIR)
             .agg(F.count("*").alias("shared"))
         )
 
     def add_to(self, counts: DataFrame) -> DataFrame:
         """The given pairs, with the bulk orders that they share added to their counts."""
         located = counts.join(self.kinds, "book_id", "left").join(self._other_kinds(), "other_book_id", "left")
-        shared = self._with_largest_order(located.join(self.lesser_overlaps, ["kind", "largest", "other_kind"], "left"))
+        # Most pairs are of the same few kinds, or of none.
+        lesser = salted_join(materialize(located), self.lesser_overlaps, KIND_PAIR, F.struct(*PAIR), "left")
+        shared = _with_largest_order(lesser, self.lines.select(F.col("book_id").alias("other_book_id"), "order_id"))
         return shared.select(*PAIR, (F.col("order_count") + F.col("shared")).alias("order_count"))
 
     def best_companions(self, k: int) -> DataFrame:
@@ -85,7 +88,7 @@ class _BulkOrders:
         order_heads = top_per_group(self.lines, ["order_id"], ["book_id"], places).select(
             F.col("order_id").alias("largest"), F.col("book_id").alias("other_book_id"), F.lit(1).alias("shared")
         )
-        by_lesser_orders = self._with_largest_order(self.lesser_overlaps).join(kind_heads, "other_kind")
+        by_lesser_orders = _with_largest_order(self.lesser_overlaps, self.members).join(kind_heads, "other_kind")
         by_largest_order = self.kinds.select("kind", "largest").distinct().join(order_heads, "largest")
         candidates = (
             by_lesser_orders.unionByName(by_largest_order, allowMissingColumns=True)
@@ -98,8 +101,9 @@ class _BulkOrders:
     def _other_kinds(self) -> DataFrame:
         return self.kinds.select("book_id", "kind").toDF("other_book_id", "other_kind")
 
-    def _with_largest_order(self, overlaps: DataFrame) -> DataFrame:
-        """Add 1 to ``shared`` where the other kind lies in the largest order too."""
-        inside = self.members.select("other_kind", F.col("order_id").alias("largest"), F.lit(1).alias("inside"))
-        joined = overlaps.join(inside, ["other_kind", "largest"], "left")
-        return joined.withColumn("shared", F.zeroifnull("shared") + F.zeroifnull("inside"))
+
+def _with_largest_order(overlaps: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add 1 to ``shared`` where the ``contents`` of the largest order include the other book or kind."""
+    inside = contents.withColumnRenamed("order_id", "largest")
+    joined = overlaps.join(inside.withColumn("inside", F.lit(1)), inside.columns, "left")
+    return joined.withColumn("shared", F.zeroifnull("shared") + F.zeroifnull("inside"))
