@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextread.runtime import task_count
+from nextread.runtime import broadcast_if_few, task_count
 
 ROWS_PER_PART = 256
 PARTS_PER_TASK = 8
-# Bounds the broadcast of hot keys. Any further key holds under 1/20,000 of the rows and stays whole.
-MAX_HOT_KEYS = 20_000
+# More hot keys than this are looked up by a shuffle instead of a broadcast. All of them are split either way.
+BROADCAST_KEYS = 500_000
 
 
 def bucket(count: int | Column, *columns: str | Column) -> Column:
@@ -24,20 +24,14 @@ def each_bucket(count: int | Column) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-        .where(F.col("parts") > 1)
-        .orderBy(F.desc("parts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+    hot = sizes.where(F.col("parts") > 1).toDF(*(f"hot_{key}" for key in keys), "parts")
+    return broadcast_if_few(hot, BROADCAST_KEYS)
 
 
 def _with_parts(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = hot_keys.toDF(*(f"hot_{key}" for key in keys), "parts")
     matches = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in keys]
-    joined = rows.join(F.broadcast(renamed), matches, "left")
-    return joined.select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
+    return rows.join(hot_keys, matches, "left").select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
 
 
 def split_hot_groups(rows: DataFrame, keys: list[str], by: str, rows_per_part: int) -> DataFrame:
@@ -59,10 +53,10 @@ def salted_join(
     Use it where adaptive execution cannot split a skewed join, as when ``lookup`` is an aggregate
     on the same keys. Only the lookup rows of hot keys are copied.
     """
-    enough = F.lit(PARTS_PER_TASK * task_count(rows.sparkSession))
-    hot_keys = _hot_keys(rows, keys, rows_per_part).withColumn("parts", F.least("parts", enough))
-    salted = _with_parts(rows, hot_keys, keys).withColumn("part", bucket(F.col("parts"), by))
-    copies = _with_parts(lookup, hot_keys, keys).withColumn("part", each_bucket(F.col("parts")))
+    parts = F.least("parts", F.lit(PARTS_PER_TASK * task_count(rows.sparkSession)))
+    hot_keys = _hot_keys(rows, keys, rows_per_part)
+    salted = _with_parts(rows, hot_keys, keys).withColumn("part", bucket(parts, by))
+    copies = _with_parts(lookup, hot_keys, keys).withColumn("part", each_bucket(parts))
     return salted.drop("parts").join(copies.drop("parts"), [*keys, "part"], how).drop("part")
 
 

@@ -51,6 +51,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Compute the small side of a join once, and mark it for broadcast if a count shows that it may be.
+
+    Beyond ``max_rows`` it is shuffled, in a form that lets adaptive execution split a skewed join.
+    """
+    computed = materialize(frame)
+    return F.broadcast(computed) if computed.count() <= max_rows else computed
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep every core busy. On a cluster, more executors may yet join."""
     cores = spark.sparkContext.defaultParallelism

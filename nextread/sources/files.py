@@ -27,6 +27,13 @@ class HadoopFolder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._root)
 
+    def create_for_this_run(self) -> None:
+        """Create a folder that does not exist yet, and that is removed when the application ends."""
+        if self._files.exists(self._root):
+            raise FileExistsError(self.uri)
+        self.create()
+        self._files.deleteOnExit(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._to_path(self._root, name))
