@@ -44,6 +44,8 @@ FURNITURE_HINT = HINT_BITS["ad"]
 NAMING_ATTRIBUTES = {"aria-label", "class", "id", "itemprop", "role"}
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight significant digits are beyond Unicode already, and Python refuses to convert thousands.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, bool]:
@@ -72,7 +74,7 @@ class _PageReader(HTMLParser):
         self._add_node(PAGE)
 
     def read(self, html: str) -> None:
-        self.feed(html)
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_text()
         while self._open:
@@ -107,6 +109,10 @@ class _PageReader(HTMLParser):
         self._open.append((tag, node))
         self._open_tags[tag] += 1
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read ``<![`` as a comment, as browsers do. The inherited method fails on an unknown keyword."""
+        return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             self.handle_data(" " if tag in ("br", "hr") else "")
