@@ -20,11 +20,17 @@ def floor_div(number: str, divisor: int) -> Column:
     return F.expr(f"({number} - pmod({number}, {divisor})) div {divisor}")
 
 
-def epoch_to_timestamp(name: str) -> Column:
-    """Decode an epoch in seconds or milliseconds to whole seconds; null outside the years 1 to 9999."""
+def epoch_to_timestamp(name: str, clamp: bool = False) -> Column:
+    """Decode an epoch in seconds or milliseconds to whole seconds.
+
+    Outside the years 1 to 9999 it is null or, with ``clamp``, the nearest second inside them.
+    """
     epoch = f"try_cast({name} AS BIGINT)"
     seconds = f"if({epoch} > {MILLISECOND_EPOCHS_ABOVE}, {epoch} div 1000, {epoch})"
-    return F.expr(f"if({seconds} >= {FIRST_SECOND} AND {seconds} <= {LAST_SECOND}, timestamp_seconds({seconds}), NULL)")
+    early, late = (FIRST_SECOND, LAST_SECOND) if clamp else ("NULL", "NULL")
+    return F.expr(f"""timestamp_seconds(
+        CASE WHEN {seconds} < {FIRST_SECOND} THEN {early} WHEN {seconds} > {LAST_SECOND} THEN {late}
+             ELSE {seconds} END)""")
 
 
 def to_instant(field: StructField) -> Column:
@@ -35,11 +41,11 @@ def to_instant(field: StructField) -> Column:
     return F.expr(f"try_cast({field.name} AS TIMESTAMP)")
 
 
-def order_time(field: StructField) -> Column:
+def order_time(field: StructField, clamp: bool = False) -> Column:
     """The second at which an order was placed, whether the feed sends epochs or timestamps."""
     if isinstance(field.dataType, (TimestampType, TimestampNTZType, DateType)):
         return F.timestamp_seconds(F.unix_seconds(to_instant(field)))
-    return epoch_to_timestamp(field.name)
+    return epoch_to_timestamp(field.name, clamp)
 
 
 def instant(moment: datetime) -> Column:

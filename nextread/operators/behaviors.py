@@ -5,12 +5,13 @@ Nothing is deduplicated, and rows with null ids or times stay.
 
 import logging
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.actions import PAID_STATUSES, default_quantity, is_paid
-from nextread.functions.times import order_time, to_instant
+from nextread.functions.times import is_within, order_time, to_instant
 from nextread.runtime import empty_frame
 from nextread.sources.schemas import BEHAVIOR_LOG
 
@@ -22,6 +23,18 @@ def user_behaviors(cart: DataFrame, sales: DataFrame, paid_statuses: Iterable[st
     return cart_behaviors(cart).unionByName(sales_behaviors(sales, paid_statuses))
 
 
+def behaviors_between(
+    cart: DataFrame,
+    sales: DataFrame,
+    since: datetime | None,
+    until: datetime | None,
+    paid_statuses: Iterable[str] = PAID_STATUSES,
+) -> DataFrame:
+    """The behaviours of a period. Untimed rows come before any start, and epochs beyond the year 9999 after it."""
+    behaviors = cart_behaviors(cart).unionByName(sales_behaviors(sales, paid_statuses, clamp_times=True))
+    return behaviors.where(is_within("timestamp", since, until))
+
+
 def cart_behaviors(cart: DataFrame) -> DataFrame:
     """One ``cart`` action per row; none, with a warning, if a required column is missing."""
     if not _is_complete(cart, "fact_cart", "added_at"):
@@ -29,11 +42,13 @@ def cart_behaviors(cart: DataFrame) -> DataFrame:
     return _as_behaviors(cart, "buyer_id", F.lit("cart"), to_instant(cart.schema["added_at"]))
 
 
-def sales_behaviors(sales: DataFrame, paid_statuses: Iterable[str] = PAID_STATUSES) -> DataFrame:
+def sales_behaviors(
+    sales: DataFrame, paid_statuses: Iterable[str] = PAID_STATUSES, clamp_times: bool = False
+) -> DataFrame:
     """One ``purchase`` action per paid sale; none, with a warning, if a required column is missing."""
     if not _is_complete(sales, "fact_sales", "order_date"):
         return empty_frame(sales.sparkSession, BEHAVIOR_LOG)
-    time = order_time(sales.schema["order_date"])
+    time = order_time(sales.schema["order_date"], clamp_times)
     return _as_behaviors(paid_sales(sales, paid_statuses), "buyer_id", F.lit("purchase"), time)
 
 
