@@ -1,21 +1,27 @@
 """Collaborative filtering on the weight matrix alone, as a rival to the content vectors."""
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.actions import ACTION_WEIGHTS
 from nextread.functions.vectors import ORDER_DECIMALS
+from nextread.kernels.matrices import VectorBlock, dense, slices, to_vectors, unnest
+from nextread.kernels.sums import SUMS_SCHEMA, Sums, add_partial_sums, join_batches
+from nextread.operators.means import finish_sums, sum_matrices
 from nextread.operators.recommend import checked_k
 from nextread.operators.search import nearest
-from nextread.operators.skew import bucket
-from nextread.operators.vector_set import VectorSet
-from nextread.runtime import empty_frame, materialize, task_count
+from nextread.operators.skew import split_hot_groups
+from nextread.operators.vector_set import Batches, VectorSet
+from nextread.runtime import deal_out, materialize
 
-NUMBERING_BUCKETS = 4_096
-WEIGHTS_PER_BLOCK = 5_000_000
+HISTORY_PART_TERMS = 4_096
+TERMS_AT_ONCE = 2_048
+POINTS_SCHEMA = "id bigint, vector array<float>"
 
 
 class Factors(NamedTuple):
@@ -25,37 +31,41 @@ class Factors(NamedTuple):
     books: DataFrame
 
 
+class _Histories(NamedTuple):
+    """``(owner, part, members, confidences)`` of the owners that have one part, and of any that have several."""
+
+    whole: DataFrame
+    split: DataFrame | None
+    owners: int
+
+
 def factorize(
-    weights: DataFrame, rank: int = 16, iterations: int = 5, regularization: float = 0.3, alpha: float = 3.0
+    weights: DataFrame,
+    rank: int = 16,
+    iterations: int = 5,
+    regularization: float = 0.3,
+    alpha: float = 3.0,
+    block_rows: int | None = None,
 ) -> Factors:
     """Fit implicit-feedback ALS (Hu, Koren and Volinsky, 2008) to positive weights with non-null ids.
 
-    Confidence grows with the logarithm of the weight, so a wholesale order does not drown the rest.
+    Confidence grows with the logarithm of the weight, so a wholesale order does not drown the rest. The
+    normal equations of a bestseller or a wholesale buyer are summed in parts by different tasks, where
+    MLlib would gather all their weights in one.
     """
-    spark = weights.sparkSession
-    count = weights.count()
-    if not count:
-        return Factors(*(empty_frame(spark, f"{key} bigint, factors array<float>") for key in ("user_id", "book_id")))
-    users, books = _numbered(weights, "user_id", "user"), _numbered(weights, "book_id", "item")
-    strength = F.log1p(F.col("weight") / ACTION_WEIGHTS["purchase"]).alias("rating")
-    ratings = weights.join(users, "user_id").join(books, "book_id").select("user", "item", strength)
-    blocks = max(task_count(spark), count // WEIGHTS_PER_BLOCK)
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularization,
-        alpha=alpha,
-        implicitPrefs=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(ratings)
-
-    def under_ids(numbered: DataFrame, factors: DataFrame) -> DataFrame:
-        key, number = numbered.columns
-        return numbered.join(factors.toDF(number, "factors"), number).select(key, "factors")
-
-    return Factors(under_ids(users, model.userFactors), under_ids(books, model.itemFactors))
+    if iterations < 1:
+        raise ValueError(f"at least one iteration is needed, not {iterations}")
+    confident = weights.withColumn("confidence", alpha * F.log1p(F.col("weight") / ACTION_WEIGHTS["purchase"]))
+    part_terms = min(HISTORY_PART_TERMS, block_rows or HISTORY_PART_TERMS)
+    of_users = _histories(confident, "user_id", "book_id", part_terms)
+    of_books = _histories(confident, "book_id", "user_id", part_terms)
+    start = F.array(*(F.xxhash64("user_id", F.lit(axis)) / 2.0**63 * (3 / rank) ** 0.5 for axis in range(rank)))
+    guesses = weights.select("user_id").distinct().select("user_id", start.cast("array<float>"))
+    users = VectorSet(materialize(guesses.toDF("id", "vector")), rank, block_rows)
+    for _ in range(iterations):
+        books = _best_factors(of_books, users, regularization)
+        users = _best_factors(of_users, books, regularization)
+    return Factors(users.rows.toDF("user_id", "factors"), books.rows.toDF("book_id", "factors"))
 
 
 def recommend_from_factors(factors: Factors, known_pairs: DataFrame, k: int | None = None) -> DataFrame:
@@ -94,8 +104,54 @@ def _squared_length(vector: Column) -> Column:
     return F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, element: total + element * element)
 
 
-def _numbered(weights: DataFrame, key: str, number: str) -> DataFrame:
-    """Give each 64-bit id the 32-bit number that ALS needs, counting within hash buckets in parallel."""
-    ids = weights.select(key).distinct().withColumn("bucket", bucket(NUMBERING_BUCKETS, key))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(key)) - 1
-    return materialize(ids.select(key, (place * NUMBERING_BUCKETS + F.col("bucket")).alias(number)))
+def _histories(weights: DataFrame, owner: str, member: str, part_terms: int) -> _Histories:
+    terms = F.sort_array(F.collect_list(F.struct(member, "confidence")))
+    parts = (
+        split_hot_groups(weights, [owner], member, part_terms)
+        .groupBy(F.col(owner).alias("owner"), "part")
+        .agg(terms[member].alias("members"), terms["confidence"].alias("confidences"))
+    )
+    parts = materialize(deal_out(parts, "members"))
+    counts = materialize(parts.groupBy("owner").count())
+    hot = counts.where(F.col("count") > 1)
+    if hot.isEmpty():
+        return _Histories(parts, None, counts.count())
+    return _Histories(*(materialize(parts.join(hot, "owner", how)) for how in ("left_anti", "left_semi")), counts.count())
+
+
+def _equations(batches: Iterable[pa.RecordBatch], fixed: VectorBlock) -> Iterator[Sums]:
+    """Each owner's share of its normal equations: the matrix, with the right-hand side as a last column."""
+    for batch in batches:
+        (rows, members), (_, confidences) = unnest(batch["members"]), unnest(batch["confidences"])
+        for part in slices(len(rows), TERMS_AT_ONCE):
+            factors, confidence = fixed[fixed.locate(members[part])[1]], confidences[part, None]
+            terms = factors[:, :, None] * np.hstack([confidence * factors, confidence + 1])[:, None, :]
+            owners, ones = batch["owner"].take(rows[part]), np.ones(len(terms), np.int64)
+            yield add_partial_sums(Sums(owners, ones, confidences[part], terms.reshape(len(terms), -1)))
+
+
+def _best_factors(histories: _Histories, fixed: VectorSet, regularization: float) -> VectorSet:
+    """Half a step of ALS: the owners' factors, given those of their members."""
+    rank = fixed.width
+
+    def squared(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = dense(batch["vector"], rank).astype(np.float64)
+        return matrix.T @ matrix
+
+    common = sum_matrices(fixed.frame, squared, (rank, rank))
+
+    def solve(sums: Sums) -> pa.RecordBatch:
+        left, right = np.dsplit(sums.totals.reshape(-1, rank, rank + 1), [rank])
+        factors = np.linalg.solve(common + left + regularization * sums.terms[:, None, None] * np.eye(rank), right)
+        return pa.record_batch({"id": sums.owners, "vector": to_vectors(factors[:, :, 0].astype(np.float32))})
+
+    def summed(rows: DataFrame, finish: Callable[[Sums], pa.RecordBatch], schema: str) -> DataFrame:
+        def task(batches: Iterable[pa.RecordBatch], vectors: pa.Table) -> Batches:
+            return map(finish, join_batches(_equations(batches, VectorBlock(vectors, rank, keep_zero=True))))
+
+        return fixed.map_rows(rows, F.col("members"), ["owner", "part"], task, schema)
+
+    solved = summed(histories.whole, solve, POINTS_SCHEMA)
+    if histories.split is not None:
+        solved = solved.union(finish_sums(summed(histories.split, Sums.to_batch, SUMS_SCHEMA), solve, POINTS_SCHEMA))
+    return fixed.like(materialize(solved), histories.owners)

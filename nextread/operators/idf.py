@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nextread.functions.text import book_text, token_hash, tokens
 from nextread.functions.vectors import DEFAULT_WIDTH
 from nextread.operators.encoders import hashed_vector
+from nextread.operators.skew import BROADCAST_KEYS, ROWS_PER_PART
 from nextread.runtime import spread
 
 
@@ -24,14 +25,18 @@ def fit_token_weights(catalog: DataFrame) -> DataFrame:
 def encode_with_token_weights(catalog: DataFrame, token_weights: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """``(book_id, embedding)`` from stored token weights. A new token counts as held by no book.
 
-    The vocabulary grows with the catalog, so it is joined, not broadcast. Both sides of that join
-    are plain shuffles, which lets adaptive execution split the partitions of common tokens.
+    The vocabulary grows with the catalog. So only the common tokens are broadcast, whose share of all
+    occurrences bounds their number, and the rest is joined by a shuffle that then has no hot key.
     """
-    unseen = token_weights.agg(F.log1p(F.max("catalog_size"))).first()[0] or 0.0
+    unseen, total = token_weights.agg(F.log1p(F.max("catalog_size")), F.sum("books")).fillna(0).first()
+    is_common = F.col("books") > max(ROWS_PER_PART, total / BROADCAST_KEYS)
+    common, rare = (token_weights.where(side).select("token", "idf") for side in (is_common, ~is_common))
     occurrences = spread(catalog, "book_id").select("book_id", F.explode(tokens(book_text())).alias("token"))
     term = F.struct(token_hash(F.col("token")).alias("hash"), F.coalesce("idf", F.lit(unseen)).alias("idf"))
     return (
-        occurrences.join(token_weights.select("token", "idf"), "token", "left")
+        occurrences.join(F.broadcast(common), "token", "left_anti")
+        .join(rare, "token", "left")
+        .unionByName(occurrences.join(F.broadcast(common), "token"))
         .groupBy("book_id")
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
         .select("book_id", hashed_vector(width, F.col("terms.hash"), F.col("terms.idf")).alias("embedding"))

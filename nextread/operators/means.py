@@ -53,8 +53,12 @@ def partial_sums(weights: DataFrame, vectors: VectorSet, owner: str, member: str
 
 def means_of(sums: DataFrame, owner: str) -> DataFrame:
     """``(owner, terms, embedding)`` from any number of partial sums per owner."""
-    means = _by_owner(sums).mapInArrow(lambda batches: map(Sums.to_means, _add(batches)), MEANS_SCHEMA)
-    return means.toDF(owner, "terms", "embedding")
+    return finish_sums(sums, Sums.to_means, MEANS_SCHEMA).toDF(owner, "terms", "embedding")
+
+
+def finish_sums(sums: DataFrame, finish: Callable[[Sums], pa.RecordBatch], schema: str) -> DataFrame:
+    """Add up each owner's partial sums, and turn the totals into rows of ``schema``."""
+    return _by_owner(sums).mapInArrow(lambda batches: map(finish, _add(batches)), schema)
 
 
 def sum_matrices(
@@ -73,7 +77,7 @@ def sum_matrices(
 
     partial = rows.mapInArrow(task_total, SUMS_SCHEMA)
     if rows.rdd.getNumPartitions() * math.prod(shape) * 8 > COLLECT_BYTES:
-        partial = _by_owner(partial).mapInArrow(lambda batches: map(Sums.to_batch, _add(batches)), SUMS_SCHEMA)
+        partial = finish_sums(partial, Sums.to_batch, SUMS_SCHEMA)
     total = np.zeros(shape)
     for batch in filter(len, partial.toArrow().to_batches()):
         sums = Sums.from_batch(batch)

@@ -9,29 +9,19 @@ from pyspark.sql import functions as F
 from nextread.operators.behaviors import identified
 from nextread.runtime import materialize
 
-REGISTER_BITS = 14
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def book_reach(touches: DataFrame) -> DataFrame:
     """``(book_id, row_count, users)``: exact rows, and distinct users with a standard error under 1%.
 
-    Users are hashed to 16,384 registers that each keep their lowest hash (k-partition MinHash; Cohen,
-    2014). Only filled registers exist as rows, so rare books stay cheap, a bestseller is spread over
-    all tasks, and neither repeats nor row order can change the estimate.
+    Each book has one theta sketch, which keeps the 16,384 lowest hashes of its users. A task shuffles at
+    most one per book, so a bestseller stays bounded, and neither repeats nor row order change the estimate.
     """
-    registers = 2**REGISTER_BITS
-    hashed = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
-    fraction = F.shiftrightunsigned(hashed, REGISTER_BITS) / 2.0 ** (64 - REGISTER_BITS)
-    filled = F.count("lowest")
-    estimate = registers * filled / (F.zeroifnull(F.sum("lowest")) + registers - filled)
-    return (
-        touches.where(F.col("book_id").isNotNull())
-        .groupBy("book_id", hashed.bitwiseAND(registers - 1))
-        .agg(F.count("*").alias("rows"), F.min(fraction).alias("lowest"))
-        .groupBy("book_id")
-        .agg(F.sum("rows").alias("row_count"), F.rint(estimate).cast("long").alias("users"))
-    )
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS))
+    known = touches.where(F.col("book_id").isNotNull())
+    return known.groupBy("book_id").agg(F.count("*").alias("row_count"), users.alias("users"))
 
 
 def weight_quantiles(weights: DataFrame, percentiles: Sequence[int] = (50, 90, 99, 100)) -> DataFrame:
