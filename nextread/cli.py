@@ -40,7 +40,8 @@ JOB_OPTIONS = {
     "half_life_days": {"type": float, "help": "the age at which an action counts half"},
     "cut_off": {"type": datetime.fromisoformat, "help": "learn only from facts before this UTC instant"},
     "end": {"type": datetime.fromisoformat, "help": "measure by the purchases before this UTC instant"},
-    "probes": {"type": int, "help": "the cells that each search visits; by default tuned to the data"},
+    "probes": {"type": int, "help": "the cells that each search visits; by default twice the square root of all"},
+    "index_passes": {"type": int, "help": "the most k-means passes that place the cells; by default 2"},
     "effort": {"type": int, "help": "the books that are scored exactly for each place in a list"},
     "cells": {"type": int, "help": "the number of cells; by default the square root of the books"},
     "segments": {"type": int, "help": "the number of segments"},
@@ -203,7 +204,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     add("--name", type=_assignment, action="append", default=[], metavar="USUAL=OTHER", help="rename a table")
     add("--paid-statuses", default=",".join(PAID_STATUSES), help="comma-separated; empty to count every sale")
     add("--action-weight", type=_assignment, action="append", default=[], metavar="ACTION=N", help="set a weight")
-    add("--encoder", choices=ENCODERS, default="hashing", help="token hashing or a sentence model")
+    add("--encoder", choices=ENCODERS, help="token hashing or a sentence model; required by the jobs that encode")
     add("--model", default=DEFAULT_MODEL, help="the name or path of the sentence model")
     add("--width", type=int, default=DEFAULT_WIDTH, help="the number of elements in a vector")
     add("--book-vectors", type=BookVectors, choices=BookVectors, default=BookVectors.ENCODED, help=BookVectors.__doc__)
@@ -228,7 +229,8 @@ def _settings(arguments: argparse.Namespace) -> Settings:
         names=dict(arguments.name),
         paid_statuses=arguments.paid_statuses.split(","),
         action_weights=ACTION_WEIGHTS | {action: int(weight) for action, weight in arguments.action_weight},
-        encoder=ENCODERS[arguments.encoder](arguments.model, arguments.width),
+        encoder=arguments.encoder and ENCODERS[arguments.encoder](arguments.model, arguments.width),
+        source_width=arguments.width,
         book_vectors=arguments.book_vectors,
         points=arguments.points,
         block_rows=arguments.block_rows,

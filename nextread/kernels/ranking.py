@@ -8,7 +8,7 @@ Order is kept in one integer per candidate: the rounded cosine above, the item's
 order below. A larger key is a better hit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,27 @@ def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.n
     return dict(zip(names.tolist(), np.split(members[order], starts[1:])))
 
 
+def merge_lists(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best k hits, from ``(id, hits)`` rows in id order. One list is held between batches."""
+    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    for batch in batches:
+        hits = batch["hits"].flatten()
+        arrived = np.repeat(batch["id"], batch["hits"].value_lengths()), hits.field("item"), hits.field("cosine")
+        ids, items, cosines = map(np.concatenate, zip(held, arrived))
+        order = np.lexsort((items, -np.rint(cosines * 10**ORDER_DECIMALS), ids))
+        best = order[np.arange(len(ids)) - np.searchsorted(ids, ids) < k]
+        may_continue = ids[best] == ids[-1:]
+        held = [column[best[may_continue]] for column in (ids, items, cosines)]
+        yield _as_lists(*(column[best[~may_continue]] for column in (ids, items, cosines)))
+    yield _as_lists(*held)
+
+
+def _as_lists(ids: np.ndarray, items: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
+    queries, lengths = np.unique(ids, return_counts=True)
+    hits = pa.StructArray.from_arrays([items, cosines], ["item", "cosine"])
+    return pa.record_batch({"id": queries, "hits": to_lists(hits, lengths)})
+
+
 class SearchBlock(VectorBlock):
     """Items ``(id, vector[, cell][, group])`` that queries ``(id, vector[, cells][, excluded])`` search."""
 

@@ -4,35 +4,27 @@ Items are grouped into cells around centres, and a query searches only the cells
 centres. Which items are found is approximate; their scores and order are exact.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.vectors import fingerprint, is_usable
 from nextread.operators.clustering import Centres, cluster
-from nextread.operators.recommend import MAX_K, checked_k, without_self
+from nextread.operators.recommend import checked_k, without_self
 from nextread.operators.search import nearest, ranked_rows
-from nextread.operators.skew import top_per_group
+from nextread.operators.skew import bucket
 from nextread.operators.vector_set import VectorSet
 from nextread.runtime import materialize, spread
 
-TARGET_RECALL = 0.96
-TUNING_QUERIES = 512
 # Later k-means passes move the centres too little to improve recall.
 INDEX_PASSES = 2
-# The longest list, and one more for a book that finds itself.
-MAX_HITS = MAX_K + 1
-
-
-def findable(items: DataFrame) -> DataFrame:
-    """The items that some search can return, so that a hot group of copies does not make a hot cell.
-
-    Equal vectors tie and ties go to the lower id, so no list reaches past their first 101 ids.
-    """
-    return top_per_group(items, [fingerprint("vector")], ["id"], MAX_HITS).drop("rank")
+# The default effort: so many probes per square root of the cells, and so many candidates per place in a list.
+PROBES_PER_ROOT = 2
+CANDIDATES_PER_HIT = 8
 
 
 @dataclass(frozen=True)
@@ -44,9 +36,12 @@ class CellIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, items: VectorSet, cells: int | None = None) -> "CellIndex":
-        """Cluster the items into ``cells`` cells, by default the square root of their number."""
-        found = cluster(items.like(findable(items.frame)), cells, INDEX_PASSES)
+    def build(cls, items: VectorSet, cells: int | None = None, passes: int = INDEX_PASSES) -> "CellIndex":
+        """Put every usable item in one of ``cells`` cells, by default the square root of their number.
+
+        A search needs no settled cells, so k-means makes at most ``passes`` passes over the items.
+        """
+        found = cluster(items, cells, passes, must_settle=False)
         return cls(items.like(materialize(found.members), int(found.sizes.sum())), found.centres, found.sizes)
 
     @classmethod
@@ -66,20 +61,13 @@ class CellIndex:
     def nearest(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """``(id, hits)`` from each query's ``probes`` nearest cells, or more if those hold under k items.
 
-        Probing every cell gives the exact result. By default the effort is tuned to the data.
+        Probing every cell gives the exact result. By default a query probes twice the square root of the
+        number of cells, and goes on until it has eight candidates per hit. No query affects another's list.
         """
-        if k > MAX_HITS:
-            raise ValueError(f"the index finds at most {MAX_HITS} hits per query, not {k}")
         if probes is not None and probes < 1:
             raise ValueError(f"at least one cell must be probed, not {probes}")
-        return nearest(self._with_cells(queries, probes or self.tune(queries, k), k), self.items, k)
-
-    def tune(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> int:
-        """The fewest probes that find the given share of the exact hits, for a sample of the queries."""
-        ids = queries.where(is_usable("vector", self.items.width)).select("id")
-        sample = queries.join(F.broadcast(ids.orderBy(F.xxhash64("id")).limit(TUNING_QUERIES)), "id", "left_semi")
-        depths = self._hit_depths(materialize(self._with_cells(sample, self.centres.count)), k)
-        return depths.agg(F.percentile_approx("depth", recall)).first()[0] or 1
+        default_effort = math.ceil(PROBES_PER_ROOT * math.sqrt(self.centres.count)), CANDIDATES_PER_HIT * k
+        return nearest(self._with_cells(queries, *((probes, k) if probes else default_effort)), self._in_blocks(), k)
 
     def recall_curve(self, queries: DataFrame, efforts: Sequence[int], k: int | None = None) -> DataFrame:
         """``(n_probe, recall, scanned_share)``: what each effort finds and costs, over all queries."""
@@ -97,6 +85,20 @@ class CellIndex:
         curve = hits.unionByName(scanned, allowMissingColumns=True).agg(F.array(*points).alias("curve"))
         return curve.select(F.inline("curve")).toDF("n_probe", "recall", "scanned_share")
 
+    def _in_blocks(self) -> VectorSet:
+        """Items that are too many to broadcast, packed into equal blocks of neighbouring cells.
+
+        The cells that a query probes then lie in few blocks. A hot cell spans several.
+        """
+        if self.items.blocks == 1:
+            return self.items
+        order = self.centres.neighbourly_order(self.sizes, self.items.blocks)
+        sizes = self.sizes[order]
+        layout = self.centres.spark.createDataFrame(pa.table({"cell": order, "size": sizes, "end": sizes.cumsum()}))
+        place = F.col("end") - 1 - bucket(F.col("size"), "id")
+        block = F.floor(place * self.items.blocks / max(int(sizes.sum()), 1)).cast("int")
+        return self.items.subset(self.items.frame.join(F.broadcast(layout), "cell").withColumn("block", block))
+
     def _with_cells(self, queries: DataFrame, probes: int, members: int = 0) -> DataFrame:
         cells = self.centres.ranking(F.col("vector"), probes, self.sizes, members)
         return queries.select("id", "vector", cells.alias("cells"))

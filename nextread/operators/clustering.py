@@ -5,7 +5,6 @@ than any other. Unlike in MLlib, seeds are chosen by a hash of their direction,
 repeatable however the input is partitioned, and passes end by the share of misplaced members.
 """
 
-import logging
 import math
 from dataclasses import dataclass
 
@@ -22,14 +21,16 @@ from nextread.operators.search import nearest_to_few
 from nextread.operators.vector_set import BLOCK_BYTES, VectorSet
 from nextread.runtime import materialize, spread
 
-logger = logging.getLogger(__name__)
-
 # A member is misplaced if another centre is more similar than its own by more than this.
 MISPLACED_BY = 1e-4
 TILE_SCORES, MIN_TILE_ROWS = 500_000, 128
 SEGMENTS = 16
 
 
+class UnsettledClusteringError(RuntimeError):
+    """The passes ran out while too many members still preferred another centre."""
+
+
 def max_centres(width: int) -> int:
     """How many centres may be broadcast."""
     return BLOCK_BYTES // (8 * width)
@@ -43,6 +44,26 @@ def _cosines(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.round(units @ centres.T, ORDER_DECIMALS)
 
 
+def _best_columns(cosines: np.ndarray, count: int) -> np.ndarray:
+    """Each row's ``count`` best columns in order, ties to the lower, without sorting the others."""
+    columns = cosines.shape[1]
+    keys = np.rint(cosines * -(10**ORDER_DECIMALS)).astype(np.int64) * columns + np.arange(columns)
+    if count < columns:
+        keys = np.partition(keys, count, axis=1)[:, :count]
+    return (np.sort(keys) % columns).astype(np.int32)
+
+
+def _bisected(units: np.ndarray, sizes: np.ndarray, runs: int) -> np.ndarray:
+    """The rows in an order found by cutting them, again and again, across their principal axis."""
+    if runs == 1 or len(units) < 2:
+        return np.arange(len(units))
+    centred = units - units.mean(axis=0)
+    order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1], kind="stable")
+    cut = np.searchsorted(np.cumsum(sizes[order]), sizes.sum() * (runs // 2) / runs, "right")
+    halves = zip(np.split(order, [cut]), (runs // 2, runs - runs // 2))
+    return np.concatenate([half[_bisected(units[half], sizes[half], share)] for half, share in halves])
+
+
 class Centres:
     """Broadcast centres, numbered from 0, and column functions of usable vectors. Ties go to the lower number."""
 
@@ -64,6 +85,10 @@ class Centres:
         """The centres as rows ``(id, vector)``."""
         return pa.table({"id": np.arange(self.count), "vector": to_vectors(self.matrix)})
 
+    def neighbourly_order(self, sizes: np.ndarray, runs: int) -> np.ndarray:
+        """The centres' numbers, so that cutting them into ``runs`` of equal total size keeps neighbours together."""
+        return _bisected(unit_rows(self.matrix), sizes, runs)
+
     def nearest(self, vector: Column) -> Column:
         """The number of the most similar centre."""
         shared, width = self.shared, self.width
@@ -82,15 +107,16 @@ class Centres:
         This function also takes vectors that are not usable, and gives them no centres.
         """
         shared, width = self.shared, self.width
+        enough = max(depth, int(np.searchsorted(np.cumsum(np.sort(sizes)), members)) + 1)
 
         @F.arrow_udf("array<int>")
         def rank_centres(vectors: pa.Array) -> pa.Array:
             lists = []
             for part in slices(len(vectors), _tile_rows(shared.value)):
                 usable, matrix = to_matrix(vectors[part], width)
-                order = np.argsort(-_cosines(unit_rows(matrix), shared.value), kind="stable").astype(np.int32)
+                order = _best_columns(_cosines(unit_rows(matrix), shared.value), enough)
                 members_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-                kept = (np.arange(len(sizes)) < depth) | (members_before < members)
+                kept = (np.arange(order.shape[1]) < depth) | (members_before < members)
                 lengths = np.zeros(len(vectors[part]), np.int64)
                 lengths[usable] = kept.sum(axis=1)
                 lists.append(to_lists(order[kept], lengths))
@@ -120,18 +146,23 @@ class Clustering:
 
 
 def cluster(
-    vectors: VectorSet, count: int | None = None, max_passes: int = 100, misplaced_share: float = 0.04
+    vectors: VectorSet,
+    count: int | None = None,
+    max_passes: int = 100,
+    misplaced_share: float = 0.04,
+    must_settle: bool = True,
 ) -> Clustering:
     """Group the usable vectors into ``count`` cells, by default the square root of their number.
 
-    Passes end once at most ``misplaced_share`` of the members would prefer another centre.
+    Passes end once at most ``misplaced_share`` of the members would prefer another centre. If
+    ``max_passes`` do not get there, that is an error unless ``must_settle`` is off. So is a ``count`` of
+    centres that is too large to broadcast.
     """
     spark, width = vectors.frame.sparkSession, vectors.width
     usable = spread(vectors.usable().select("id", "vector"), "id")
     points = materialize(usable.withColumn("direction", _direction_hash(F.col("vector"), width)))
     total = points.count()
-    count = count or min(math.ceil(math.sqrt(total)), max_centres(width))
-    assigning = Centres.from_points(_seeds(points, count), width)
+    assigning = Centres.from_points(_seeds(points, count or math.ceil(math.sqrt(total))), width)
     means, sizes, _ = _regroup(points, assigning, None)
     for _ in range(max_passes - 1):
         proposed = Centres(spark, np.where(sizes[:, None] > 0, means, assigning.matrix))
@@ -140,7 +171,8 @@ def cluster(
             break
         assigning, means, sizes = proposed, next_means, next_sizes
     else:
-        logger.info("Clustering stopped after %d passes, before it had settled", max_passes)
+        if must_settle:
+            raise UnsettledClusteringError(f"the cells have not settled after {max_passes} passes")
     members = points.select("id", "vector", assigning.nearest(F.col("vector")).alias("cell"))
     return Clustering(members, Centres(spark, means), sizes)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
 from nextread.kernels.matrices import in_tables_of
-from nextread.kernels.ranking import SearchBlock
+from nextread.kernels.ranking import SearchBlock, merge_lists
 from nextread.operators.skew import bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
 from nextread.runtime import deal_out, materialize, spread, task_count
@@ -64,11 +64,12 @@ def nearest_to_few(queries: pa.Table, items: VectorSet, k: int) -> DataFrame:
 
 
 def merge_hits(partial: DataFrame, items: VectorSet, k: int) -> DataFrame:
-    """The best k of the hits that several blocks found for each query."""
-    hits = partial.select("id", F.inline("hits"))
-    if "group" in items.frame.columns:
-        groups = items.frame.select(F.col("id").alias("item"), "group")
-        hits = top_per_group(hits.join(groups, "item"), ["id", "group"], best_first(), 1)
+    """The best k of the hits that several blocks found for each query. Without groups, lists travel whole."""
+    if "group" not in items.frame.columns:
+        by_query = partial.repartition("id").sortWithinPartitions("id")
+        return by_query.mapInArrow(lambda batches: filter(len, merge_lists(batches, k)), HITS_SCHEMA)
+    groups = items.frame.select(F.col("id").alias("item"), "group")
+    hits = top_per_group(partial.select("id", F.inline("hits")).join(groups, "item"), ["id", "group"], best_first(), 1)
     ordered = F.sort_array(F.collect_list(F.struct("rank", F.struct("item", "cosine").alias("hit"))))
     return top_per_group(hits, ["id"], best_first(), k).groupBy("id").agg(ordered["hit"].alias("hits"))
 
@@ -136,14 +137,16 @@ def _plan_lanes(visits: DataFrame, items: VectorSet) -> tuple[DataFrame, int]:
 
 
 def _route_to_blocks(queries: DataFrame, items: VectorSet) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``block`` column. Cells stay together, except that hot ones are split."""
+    """Both sides with a ``block`` column. Items that bring none keep to their cell, unless it is hot."""
     if "cell" not in items.frame.columns:
         return (
             queries.withColumn("block", each_bucket(items.blocks)),
             items.frame.withColumn("block", bucket(items.blocks, "id")),
         )
-    pieces = split_hot_groups(items.frame, ["cell"], "id", math.ceil(items.block_rows / 8))
-    placed = pieces.withColumn("block", bucket(items.blocks, "cell", "part")).drop("part")
+    placed = items.frame
+    if "block" not in placed.columns:
+        pieces = split_hot_groups(placed, ["cell"], "id", math.ceil(items.block_rows / 8))
+        placed = pieces.withColumn("block", bucket(items.blocks, "cell", "part")).drop("part")
     routes = (
         queries.select("id", F.explode("cells").alias("cell"))
         .join(materialize(placed.select("cell", "block").distinct()), "cell")

@@ -19,6 +19,7 @@ from nextread.functions.vectors import DEFAULT_WIDTH, is_usable, is_valid
 from nextread.kernels.matrices import dense, to_vectors
 from nextread.operators.skew import bucket
 from nextread.runtime import materialize
+from nextread.spaces import VectorSpace
 
 BLOCK_BYTES = 192 * 2**20
 BATCH_ROWS = 8_192
@@ -37,13 +38,17 @@ def as_points(frame: DataFrame, id_column: str, vector_column: str = "embedding"
 class VectorSet:
     """Vectors under unique ids, prepared once for any number of searches and lookups.
 
-    ``rows`` have ``id`` and ``vector``, and may have the integer search labels ``cell`` and
+    ``rows`` have ``id`` and ``vector``, and may have the integer search labels ``cell``, ``block`` and
     ``group``; ``frame`` is just those columns, for the vectors of the right width. Malformed vectors
-    are allowed and ignored. The rows are read more than once, so materialize costly ones.
+    are allowed and ignored. The rows are read more than once, so materialize costly ones. ``encoder``
+    names what made the vectors, if that is known.
     """
 
-    def __init__(self, rows: DataFrame, width: int = DEFAULT_WIDTH, block_rows: int | None = None):
-        labels = [name for name in ("cell", "group") if name in rows.columns]
+    def __init__(
+        self, rows: DataFrame, width: int = DEFAULT_WIDTH, block_rows: int | None = None, encoder: str | None = None
+    ):
+        labels = [name for name in ("cell", "block", "group") if name in rows.columns]
+        self.space = VectorSpace(encoder, width)
         self.rows = rows
         self.frame = rows.select("id", "vector", *labels).where(f"size(vector) = {width}")
         self.width = width
@@ -70,8 +75,8 @@ class VectorSet:
         return self.frame.sparkSession.sparkContext.broadcast(table)
 
     def like(self, rows: DataFrame, size: int | None = None) -> "VectorSet":
-        """Other vectors with the same width and block size. A known bound on their ``size`` saves a count."""
-        others = VectorSet(rows, self.width, self.block_rows)
+        """Other vectors of the same space and block size. A known bound on their ``size`` saves a count."""
+        others = VectorSet(rows, self.width, self.block_rows, self.space.encoder)
         if size is not None:
             others.size = size
         return others

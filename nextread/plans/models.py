@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.times import instant
-from nextread.operators.approximate import CellIndex, findable
+from nextread.operators.approximate import CellIndex
 from nextread.operators.behaviors import identified
 from nextread.operators.clustering import Centres, cluster
 from nextread.operators.factorization import Factors, factorize, recommend_from_factors
@@ -19,22 +19,23 @@ from nextread.runtime import materialize, run_together
 
 def build_cell_index(workspace: Workspace, cells: int | None = None) -> int:
     """Cluster the books, and replace tables ``book_cells`` and ``book_cell_centres``."""
-    found = cluster(workspace.searched_books(), cells)
+    books = workspace.searched_books()
+    found = cluster(books, cells)
     similarity = found.centres.cosine(F.col("vector"), F.col("cell"))
     members = found.members.select(F.col("id").alias("book_id"), "cell", similarity.alias("similarity"))
     centres = workspace.spark.createDataFrame(found.centres.to_points())
     return run_together(
         workspace.spark,
-        lambda: workspace.write("book_cells", members),
-        lambda: workspace.write("book_cell_centres", centres),
+        lambda: workspace.write("book_cells", members, books.space),
+        lambda: workspace.write("book_cell_centres", centres, books.space),
     )[0]
 
 
 def load_cell_index(workspace: Workspace, books: VectorSet) -> CellIndex:
-    """The stored index over today's books. One published since then joins its nearest centre."""
-    centres = Centres.from_points(workspace.written("book_cell_centres"), books.width)
-    cells = workspace.written("book_cells").select(F.col("book_id").alias("id"), "cell")
-    usable = findable(books.usable().select("id", "vector"))
+    """The stored index over today's books, if they are of its space. One published since then joins its nearest centre."""
+    centres = Centres.from_points(workspace.fitted("book_cell_centres", books), books.width)
+    cells = workspace.fitted("book_cells", books).select(F.col("book_id").alias("id"), "cell")
+    usable = books.usable().select("id", "vector")
     newcomers = usable.join(cells, "id", "left_anti").withColumn("cell", centres.nearest(F.col("vector")))
     return CellIndex.of_placed(centres, books.subset(materialize(usable.join(cells, "id").unionByName(newcomers))))
 
@@ -53,8 +54,9 @@ def encode_with_idf(workspace: Workspace, listings: DataFrame) -> DataFrame:
 
 def fit_projection(workspace: Workspace, dimensions: int = DIMENSIONS) -> Projection:
     """Learn the principal axes of the book vectors, and replace table ``book_projection``."""
-    projection = Projection.fit(workspace.book_vector_set(), dimensions)
-    workspace.write("book_projection", projection.to_frame(workspace.spark))
+    books = workspace.book_vector_set()
+    projection = Projection.fit(books, dimensions)
+    workspace.write("book_projection", projection.to_frame(workspace.spark), books.space)
     return projection
 
 
@@ -63,9 +65,9 @@ def fit_and_reduce(workspace: Workspace, dimensions: int = DIMENSIONS) -> DataFr
     return reduce_vectors(workspace.book_vector_set(), fit_projection(workspace, dimensions), "book_id")
 
 
-def load_projection(workspace: Workspace) -> Projection:
-    """The stored mean and axes, by which user vectors are projected like the books."""
-    return Projection.from_frame(workspace.written("book_projection"))
+def load_projection(workspace: Workspace, vectors: VectorSet) -> Projection:
+    """The stored mean and axes, provided that they were learned in the space of the vectors to project."""
+    return Projection.from_frame(workspace.fitted("book_projection", vectors))
 
 
 def factorize_and_recommend(workspace: Workspace, cut_off: datetime | None = None, k: int | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ def factorize_and_recommend(workspace: Workspace, cut_off: datetime | None = Non
     if cut_off is not None:
         behaviors = behaviors.where(F.col("timestamp") < instant(cut_off))
     weights = materialize(workspace.weights(behaviors))
-    learned = factorize(weights)
+    learned = factorize(weights, block_rows=workspace.settings.block_rows)
     run_together(
         workspace.spark,
         lambda: workspace.write("user_factors", learned.users),

@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import is_valid, vector_status
@@ -11,42 +11,40 @@ from nextread.operators.catalog import encode_books
 from nextread.operators.points import book_payload, to_points, user_points
 from nextread.operators.profiles import user_profiles
 from nextread.plans.workspace import BOOKS, PAYLOADS, SOURCE_POINTS, USERS, Workspace
-from nextread.runtime import run_together
-from nextread.sources.collections import Collection, RefusedUpdateError
+from nextread.runtime import materialize, run_together
 from nextread.sources.export import FolderSink, Sink, export_points
 from nextread.sources.files import HadoopFolder, superseded_entries
 from nextread.sources.locations import Folder
+from nextread.spaces import VectorSpace
 
 logger = logging.getLogger(__name__)
 
 
-def matching_collection(workspace: Workspace, kind: str) -> Collection:
-    """The collection to publish into, provided that it has the encoder's width."""
-    collection, width = workspace.collection(kind), workspace.settings.width
-    if collection.width != width:
-        raise RefusedUpdateError(f"{width}-wide vectors do not fit the {collection.width}-wide {kind}; rebuild them")
-    return collection
+def load_points(workspace: Workspace, kind: str, points: DataFrame, space: VectorSpace | None = None) -> int:
+    """Upsert the valid points; the others replace table ``quarantined_<kind>``, each with its status.
 
-
-def load_points(workspace: Workspace, kind: str, points: DataFrame) -> int:
-    """Upsert the valid points; the others replace table ``quarantined_<kind>``, each with its status."""
-    collection = matching_collection(workspace, kind)
-    valid = is_valid("vector", collection.width)
-    set_aside = points.where(~valid).withColumn("status", vector_status("vector", collection.width))
-    sent, _ = run_together(
-        workspace.spark,
-        lambda: collection.upsert(points.where(valid)),
-        lambda: workspace.write(f"quarantined_{kind}", set_aside),
-    )
+    Without a ``space`` they count as made outside. They are read a second time only to fetch invalid ones.
+    """
+    collection = workspace.collection_for(kind, space or VectorSpace(None, workspace.settings.width))
+    seen, valid = Observation(), is_valid("vector", collection.width)
+    sent = collection.upsert(points.observe(seen, F.count(F.lit(1)).alias("offered")).where(valid))
+    set_aside = points.where(~valid) if seen.get["offered"] > sent else points.limit(0)
+    workspace.write(f"quarantined_{kind}", set_aside.withColumn("status", vector_status("vector", collection.width)))
     logger.info("Sent %d points to the collection of %s", sent, kind)
     return sent
 
 
 def import_collections(workspace: Workspace, *kinds: str) -> dict[str, int]:
     """Start the collections as copies of the source tables that hold the points of earlier runs."""
-    kinds = kinds or (BOOKS, USERS)
-    copies = [partial(workspace.collection(kind).restore, workspace.table(SOURCE_POINTS[kind])) for kind in kinds]
-    return dict(zip(kinds, run_together(workspace.spark, *copies)))
+    settings, store = workspace.settings, workspace.collections
+    drafts = {kind: store.draft(settings.name_of(kind), settings.width, PAYLOADS[kind]) for kind in kinds or PAYLOADS}
+
+    def copy(kind: str) -> int:
+        return drafts[kind].restore(workspace.table(SOURCE_POINTS[kind]))
+
+    counts = run_together(workspace.spark, *(partial(copy, kind) for kind in drafts))
+    store.switch_to({settings.name_of(kind): draft for kind, draft in drafts.items()})
+    return dict(zip(drafts, counts))
 
 
 def send_collection(workspace: Workspace, kind: str, sink: Sink, batch_size: int | None = None) -> int:
@@ -55,7 +53,7 @@ def send_collection(workspace: Workspace, kind: str, sink: Sink, batch_size: int
 
 
 def export_collection(workspace: Workspace, kind: str, folder: str, batch_size: int | None = None) -> int:
-    """Send a whole collection to a folder in batches, for an outside vector store to load."""
+    """Send a whole collection to a new folder in batches, for an outside vector store to load."""
     workspace.refuse_source(Folder(workspace.spark, folder))
     return send_collection(workspace, kind, FolderSink.create(workspace.spark, folder), batch_size)
 
@@ -73,25 +71,34 @@ def prune_stale_points(workspace: Workspace) -> dict[str, int]:
 
 
 def rebuild_collections(workspace: Workspace) -> dict[str, int]:
-    """Build both collections anew from the sources, as is needed after a change of encoder.
+    """Build both collections and both vector tables anew from the sources, as after a change of encoder.
 
-    Readers keep the old pair until both new ones are complete, so no search mixes two spaces.
+    Readers keep the old collections until both new ones are complete, so no search mixes two spaces.
+    From then on, jobs refuse any table, index or projection that is still of the old space.
     """
-    settings, store = workspace.settings, workspace.collections
-    drafts = {kind: store.draft(settings.name_of(kind), settings.width, PAYLOADS[kind]) for kind in (BOOKS, USERS)}
+    settings, store, space = workspace.settings, workspace.collections, workspace.settings.encoder_space()
+    drafts = {kind: store.draft(settings.name_of(kind), space.width, PAYLOADS[kind], space.encoder) for kind in PAYLOADS}
     encoded = encode_books(workspace.table("dim_books"), settings.encoder, book_payload())
     books = drafts[BOOKS].upsert(to_points(encoded, "book_id", F.col("payload")))
-    profiles = user_profiles(workspace.weights(), workspace.vector_set(drafts[BOOKS].points()))
+    vectors = workspace.vector_set(drafts[BOOKS].points(), space)
+    profiles = materialize(user_profiles(workspace.weights(), vectors))
     users = drafts[USERS].upsert(user_points(profiles))
     store.switch_to({settings.name_of(kind): draft for kind, draft in drafts.items()})
+    run_together(
+        workspace.spark,
+        lambda: workspace.write("book_embeddings", vectors.frame.toDF("book_id", "embedding"), space),
+        lambda: workspace.write("user_embeddings", profiles, space),
+    )
     return {BOOKS: books, USERS: users}
 
 
 def superseded_paths(workspace: Workspace) -> list[str]:
-    """List the versions in the store that new readers no longer use, for a retention policy. Deletes nothing."""
+    """List the versions of tables and collections that new readers no longer use. Deletes nothing."""
     folders = (
         f"{parent.rstrip('/')}/{name}"
         for parent in (workspace.store.address, workspace.collections.path)
         for name in HadoopFolder(workspace.spark, parent).entries()
     )
-    return [path for folder in folders for path in superseded_entries(workspace.spark, folder)]
+    in_store = [path for folder in folders for path in superseded_entries(workspace.spark, folder)]
+    places = [workspace.store, *([workspace.output] if workspace.settings.output else [])]
+    return in_store + sorted({path for place in places if isinstance(place, Folder) for path in place.replaced_entries()})

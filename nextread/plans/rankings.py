@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.vectors import score
 from nextread.operators import approximate, baskets, pairs, projection, recommend, rerank
-from nextread.operators.approximate import CellIndex
+from nextread.operators.approximate import INDEX_PASSES, CellIndex
 from nextread.operators.behaviors import paid_sales, sales_behaviors
 from nextread.operators.sessions import last_sessions
 from nextread.operators.weights import bought_books
@@ -18,10 +18,12 @@ def best_books(workspace: Workspace, k: int | None = None) -> DataFrame:
     return recommend.recommend(*workspace.users_and_books(), k)
 
 
-def approximate_best_books(workspace: Workspace, k: int | None = None, probes: int | None = None) -> DataFrame:
+def approximate_best_books(
+    workspace: Workspace, k: int | None = None, probes: int | None = None, index_passes: int = INDEX_PASSES
+) -> DataFrame:
     """Every user's best books from the nearest cells of an index that is built for this run."""
     users, books = workspace.users_and_books()
-    return approximate.recommend_approximately(users, CellIndex.build(books), k, probes)
+    return approximate.recommend_approximately(users, CellIndex.build(books, passes=index_passes), k, probes)
 
 
 def indexed_best_books(workspace: Workspace, k: int | None = None, probes: int | None = None) -> DataFrame:
@@ -34,7 +36,8 @@ def compressed_best_books(
     workspace: Workspace, k: int | None = None, effort: int = projection.DEFAULT_EFFORT
 ) -> DataFrame:
     """Every user's best books, found along the stored principal axes and then scored exactly."""
-    return projection.recommend_compressed(*workspace.searched(USERS, BOOKS), load_projection(workspace), k, effort)
+    users, books = workspace.searched(USERS, BOOKS)
+    return projection.recommend_compressed(users, books, load_projection(workspace, books), k, effort)
 
 
 def fresh_best_books(workspace: Workspace, k: int | None = None) -> DataFrame:
@@ -86,10 +89,12 @@ def similar_books(workspace: Workspace, k: int | None = None) -> DataFrame:
     return recommend.similar_books(workspace.searched_books(), k)
 
 
-def approximate_similar_books(workspace: Workspace, k: int | None = None, probes: int | None = None) -> DataFrame:
+def approximate_similar_books(
+    workspace: Workspace, k: int | None = None, probes: int | None = None, index_passes: int = INDEX_PASSES
+) -> DataFrame:
     """The neighbour graph of a catalog that is too large for an exact search."""
     books = workspace.searched_books()
-    return approximate.neighbours(books.frame, CellIndex.build(books), k, probes)
+    return approximate.neighbours(books.frame, CellIndex.build(books, passes=index_passes), k, probes)
 
 
 def new_book_audience(workspace: Workspace, k: int = recommend.MAX_K) -> DataFrame:
@@ -97,7 +102,9 @@ def new_book_audience(workspace: Workspace, k: int = recommend.MAX_K) -> DataFra
     users, published = workspace.searched(USERS, BOOKS)
     listed = workspace.table("dim_books").select(F.col("book_id").alias("id"))
     unpublished = listed.join(published.rows, "id", "left_anti")
-    return recommend.audience(workspace.book_vector_set().frame.join(unpublished, "id", "left_semi"), users, k)
+    vectors = workspace.book_vector_set()
+    users.space.admit(vectors.space, "the user points")
+    return recommend.audience(vectors.frame.join(unpublished, "id", "left_semi"), users, k)
 
 
 def bought_together(workspace: Workspace, k: int | None = None) -> DataFrame:

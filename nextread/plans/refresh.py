@@ -38,9 +38,10 @@ def refresh_books(workspace: Workspace, catalog: DataFrame | None = None, run: s
 def refresh_users(workspace: Workspace, run: str | None = None) -> dict[str, int]:
     """Store weights and profiles and publish the profiles.
 
-    Without book vectors it fails before anything is written.
+    Without book vectors of the collections' space it fails before anything is written.
     """
     books = workspace.book_vector_set()
+    workspace.check_space(books.space)
     return _run_steps(
         workspace,
         run,
@@ -55,6 +56,7 @@ def refresh_all(workspace: Workspace, run: str | None = None, hold_users: bool =
 
     With ``hold_users`` the run stops short of publishing the users, so that their drift can be checked.
     """
+    workspace.check_space(workspace.settings.encoder_space())
     catalog = workspace.table("dim_books")
     return _run_steps(
         workspace,
@@ -98,8 +100,9 @@ def _stored_amounts(workspace: Workspace, stage: str) -> DataFrame:
     if stage == "user_book_weights":
         return workspace.written(stage).select(F.lit(0).alias("place"), F.col("weight").alias("amount"))
     if stage in PUBLISHING_STAGES:
-        stored, vector = workspace.collection(PUBLISHING_STAGES[stage]).points(), "vector"
+        collection = workspace.collection(PUBLISHING_STAGES[stage])
+        stored, space = collection.points().withColumnRenamed("vector", "embedding"), collection.space
     else:
-        stored, vector = workspace.written(stage), "embedding"
-    valid = F.when(is_valid(vector, workspace.settings.width), F.col(vector))
+        stored, space = workspace.written_vectors(stage)
+    valid = F.when(is_valid("embedding", space.width), F.col("embedding"))
     return stored.select(F.posexplode_outer(valid).alias("place", "amount"))

@@ -51,7 +51,8 @@ def daily_volume(workspace: Workspace) -> DataFrame:
 
 def embedding_coverage(workspace: Workspace) -> DataFrame:
     """How much of each user's weight falls on books that have a valid vector."""
-    return audits.embedding_coverage(workspace.weights(), workspace.book_vectors(), workspace.settings.width)
+    vectors, space = workspace.book_vectors()
+    return audits.embedding_coverage(workspace.weights(), vectors, space.width)
 
 
 def outdated_ratings(workspace: Workspace) -> DataFrame:
@@ -87,7 +88,8 @@ def holdout_metrics(workspace: Workspace, cut_off: datetime, end: datetime) -> D
     """How well lists built from the facts before a cut-off predict the purchases after it."""
     earlier, targets = evaluation.split_by_time(workspace.behaviors(), cut_off, end)
     books, catalog = workspace.book_vector_set(), workspace.table("dim_books")
-    return evaluation.ranking_metrics(recommend_from_weights(workspace.weights(earlier), books, catalog), targets)
+    measured = workspace.weights(earlier).join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    return evaluation.ranking_metrics(recommend_from_weights(measured, books, catalog), targets)
 
 
 def compare_methods(workspace: Workspace, cut_off: datetime, end: datetime) -> DataFrame:
@@ -97,6 +99,8 @@ def compare_methods(workspace: Workspace, cut_off: datetime, end: datetime) -> D
     decayed = decayed_weights(earlier, cut_off, action_weights=workspace.settings.action_weights)
     books, catalog = workspace.book_vector_set(), workspace.table("dim_books")
     readers = weights.groupBy("book_id").count().join(catalog, "book_id", "left_semi")
+    measured = targets.select("user_id").distinct()
+    weights, decayed = (matrix.join(measured, "user_id", "left_semi") for matrix in (weights, decayed))
     methods = {
         "content": recommend_from_weights(weights, books, catalog),
         "decayed": recommend_from_weights(decayed, books, catalog),
@@ -112,8 +116,9 @@ def request_outcomes(workspace: Workspace) -> DataFrame:
 
 def profile_drift(workspace: Workspace, k: int | None = None) -> DataFrame:
     """How far each user's fresh profile lies from the published one, and how much of their list would stay."""
-    fresh = user_profiles(workspace.weights(), workspace.book_vector_set())
-    return evaluation.profile_drift(fresh, *workspace.users_and_books(), k)
+    vectors, (users, books) = workspace.book_vector_set(), workspace.users_and_books()
+    books.space.admit(vectors.space, "the book points")
+    return evaluation.profile_drift(user_profiles(workspace.weights(), vectors), users, books, k)
 
 
 def catalog_exposure(workspace: Workspace, k: int | None = None) -> DataFrame:

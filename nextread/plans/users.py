@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.functions.times import is_within
+from nextread.operators.behaviors import behaviors_between
 from nextread.operators.points import moved_points, user_points
 from nextread.operators.profiles import affected_profiles, user_profiles
 from nextread.operators.vector_set import VectorSet
@@ -18,7 +18,6 @@ from nextread.operators.weights import (
     weight_totals,
     weights_as_of,
 )
-from nextread.plans.publishing import matching_collection
 from nextread.plans.workspace import USERS, Workspace
 from nextread.sources import schemas
 from nextread.sources.versioned import Load
@@ -31,13 +30,14 @@ def build_weights(workspace: Workspace) -> int:
 
 def build_profiles(workspace: Workspace, books: VectorSet | None = None) -> int:
     """Average the book vectors by the stored weights and replace table ``user_embeddings``."""
-    profiles = user_profiles(workspace.written("user_book_weights"), books or workspace.book_vector_set())
-    return workspace.write("user_embeddings", profiles)
+    books = books or workspace.book_vector_set()
+    return workspace.write("user_embeddings", user_profiles(workspace.written("user_book_weights"), books), books.space)
 
 
 def publish_users(workspace: Workspace) -> int:
     """Upsert the stored profiles, except that of the guests, into the user collection."""
-    return matching_collection(workspace, USERS).upsert(user_points(workspace.written("user_embeddings")))
+    profiles, space = workspace.written_vectors("user_embeddings")
+    return workspace.collection_for(USERS, space).upsert(user_points(profiles))
 
 
 def profiles_of_changed_books(workspace: Workspace) -> DataFrame:
@@ -62,7 +62,8 @@ def add_load(
     without a start. Earlier loads are not counted again, and a known name changes nothing.
     """
     totals, load = workspace.totals_table("loaded_weight_totals", schemas.WEIGHT_TOTALS, *PAIR), Load(load_name)
-    behaviors = workspace.behaviors().where(is_within("timestamp", since, until))
+    facts = workspace.tables("fact_cart", "fact_sales")
+    behaviors = behaviors_between(*facts, since, until, workspace.settings.paid_statuses)
     before, is_known = totals.read(), totals.has_applied(load)
     added = totals.add(weight_totals(behaviors, workspace.settings.action_weights), load)
     return changed_weights(before, added.limit(0) if is_known else added)

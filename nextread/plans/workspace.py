@@ -1,9 +1,11 @@
 """The inputs and outputs of one deployment, opened by their configured names."""
 
+import json
 import logging
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextread.operators.behaviors import logged_behaviors, user_behaviors
 from nextread.operators.vector_set import VectorSet, as_points
@@ -14,6 +16,7 @@ from nextread.sources import schemas
 from nextread.sources.collections import Collection, CollectionStore
 from nextread.sources.locations import Folder, Location, open_location
 from nextread.sources.versioned import KeyedTable, TotalsTable
+from nextread.spaces import MixedSpacesError, VectorSpace
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +24,8 @@ BOOKS, USERS = "books", "users"
 PAYLOADS = {BOOKS: schemas.BOOK_PAYLOAD, USERS: schemas.USER_PAYLOAD}
 # The source tables that hold the points of earlier runs.
 SOURCE_POINTS = {BOOKS: "book_collection", USERS: "user_collection"}
+# A table records its vector space under this key, in the metadata of its first column.
+SPACE_KEY = "vector_space"
 
 
 class Workspace:
@@ -69,15 +74,37 @@ class Workspace:
             raise ValueError("this job needs an output location")
         return self._output
 
-    def write(self, name: str, rows: DataFrame) -> int:
-        """Replace an output table and report the rows written."""
+    def write(self, name: str, rows: DataFrame, space: VectorSpace | None = None) -> int:
+        """Replace an output table, with the ``space`` that its rows belong to, and report the rows written."""
+        if space is not None:
+            rows = rows.withMetadata(rows.columns[0], {SPACE_KEY: json.dumps(space)})
         count = self.output.replace(self.settings.name_of(name), rows)
         logger.info("Wrote %d rows to %s", count, self.settings.name_of(name))
         return count
 
     def written(self, name: str) -> DataFrame:
         """An output table, by its usual name."""
-        return self.output.read(self.settings.name_of(name))
+        return self._written_with_space(name)[0]
+
+    def written_vectors(self, name: str) -> tuple[DataFrame, VectorSpace]:
+        """An output table of vectors, and their space. If its format records none, the settings say it."""
+        rows, space = self._written_with_space(name)
+        encoder = self.settings.encoder
+        return rows, space or VectorSpace(encoder and repr(encoder), self.settings.width)
+
+    def fitted(self, name: str, vectors: VectorSet) -> DataFrame:
+        """An output table that was learned from vectors, provided that they were of the same space as these."""
+        rows, space = self._written_with_space(name)
+        if space not in (None, vectors.space):
+            raise MixedSpacesError(f"{name} was fitted to vectors from {space}, not from {vectors.space}; fit it again")
+        return rows
+
+    def _written_with_space(self, name: str) -> tuple[DataFrame, VectorSpace | None]:
+        rows = self.output.read(self.settings.name_of(name))
+        first = rows.schema[0]
+        if SPACE_KEY not in first.metadata:
+            return rows, None
+        return rows.withMetadata(first.name, {}), VectorSpace(*json.loads(first.metadata[SPACE_KEY]))
 
     @property
     def store(self) -> Folder:
@@ -90,35 +117,39 @@ class Workspace:
         """A place in the store folder."""
         return self.store.child(self.settings.name_of(name))
 
-    def keyed_table(self, name: str, schema: str, *keys: str) -> KeyedTable:
-        """A table in the store whose rows are replaced by key."""
-        return KeyedTable(self.spark, self.store_path(name), schema, keys)
+    def keyed_table(self, name: str, schema: str, *keys: str, is_sorted: bool = False) -> KeyedTable:
+        """A table in the store whose rows are replaced by key. Sort one that is also read by key."""
+        return KeyedTable(self.spark, self.store_path(name), schema, keys, is_sorted)
 
     def totals_table(self, name: str, schema: str, *keys: str) -> TotalsTable:
         """A table in the store whose weights are added up by key."""
-        return TotalsTable(self.spark, self.store_path(name), schema, keys)
+        return TotalsTable(self.spark, self.store_path(name), schema, keys, is_sorted=True)
 
     def encoded_books(self) -> KeyedTable:
         """The book vectors that are updated book by book."""
         return self.keyed_table("encoded_books", schemas.ENCODED_BOOKS, "book_id")
 
-    def book_vectors(self) -> DataFrame:
-        """``(book_id, embedding)`` from the configured origin. Fails if that table is missing."""
+    def book_vectors(self) -> tuple[DataFrame, VectorSpace]:
+        """``(book_id, embedding)`` from the configured origin, and their space. Fails if that table is missing."""
         match BookVectors(self.settings.book_vectors):
             case BookVectors.ENCODED:
-                return self.written("book_embeddings")
+                return self.written_vectors("book_embeddings")
             case BookVectors.INCREMENTAL:
-                return self.encoded_books().read_existing().drop("fingerprint")
+                rows = self.encoded_books().read_existing()
+                any_row = rows.select("encoder", F.size("embedding")).first() or (None, self.settings.width)
+                return rows.select("book_id", "embedding"), VectorSpace(*any_row)
             case BookVectors.SOURCE:
-                return self.table("book_vectors")
+                return self.table("book_vectors"), VectorSpace(None, self.settings.width)
 
-    def vector_set(self, points: DataFrame, width: int | None = None) -> VectorSet:
-        """Rows of ``(id, vector)`` with the configured block size and, by default, the encoder's width."""
-        return VectorSet(points, width or self.settings.width, self.settings.block_rows)
+    def vector_set(self, points: DataFrame, space: VectorSpace | None = None) -> VectorSet:
+        """Rows of ``(id, vector)`` with the configured block size; by default they come from outside."""
+        encoder, width = space or (None, self.settings.width)
+        return VectorSet(points, width, self.settings.block_rows, encoder)
 
     def book_vector_set(self) -> VectorSet:
         """The book vectors, ready to be averaged or searched."""
-        return self.vector_set(as_points(self.book_vectors(), "book_id"))
+        rows, space = self.book_vectors()
+        return self.vector_set(as_points(rows, "book_id"), space)
 
     @cached_property
     def collections(self) -> CollectionStore:
@@ -129,12 +160,23 @@ class Workspace:
         """The ``books`` or ``users`` collection, created empty if it is absent."""
         return self.collections.ensure(self.settings.name_of(kind), self.settings.width, PAYLOADS[kind])
 
+    def collection_for(self, kind: str, space: VectorSpace) -> Collection:
+        """The collection to publish vectors of ``space`` into. From then on it takes no others."""
+        self.check_space(space)
+        return self.collections.ensure(self.settings.name_of(kind), space.width, PAYLOADS[kind], space.encoder)
+
+    def check_space(self, space: VectorSpace) -> None:
+        """Fail, without writing anything, unless both collections admit vectors of ``space``."""
+        existing = self.collections.spaces() if self._store else {}
+        for name in filter(existing.get, map(self.settings.name_of, (BOOKS, USERS))):
+            existing[name].admit(space, f"the points of collection {name}")
+
     def searched(self, *kinds: str) -> list[VectorSet]:
         """The points of the given kinds from the configured origin, all from the same build."""
         if Points(self.settings.points) is Points.SOURCE:
             return [self.vector_set(points) for points in self.tables(*(SOURCE_POINTS[kind] for kind in kinds))]
         opened = self.collections.open(*map(self.settings.name_of, kinds))
-        return [self.vector_set(collection.points(), collection.width) for collection in opened]
+        return [self.vector_set(collection.points(), collection.space) for collection in opened]
 
     def searched_books(self) -> VectorSet:
         """The book points to search."""

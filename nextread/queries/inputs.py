@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextread.operators.encoders import Encoder, HashingEncoder
 from nextread.plans.workspace import BOOKS, USERS, Workspace
 from nextread.runtime import scratch_folder, stacked
 from nextread.settings import BookVectors, Points, Settings
@@ -23,9 +24,11 @@ def read_only(spark: SparkSession, folder: str) -> Workspace:
     return Workspace(spark, Settings(_as_folder(folder), **SOURCE_VECTORS))
 
 
-def trial_workspace(spark: SparkSession, folder: str, **settings: Any) -> Workspace:
-    """The tables of a folder, with a new and empty output."""
-    return Workspace(spark, Settings(_as_folder(folder), scratch_folder(spark), **settings))
+def trial_workspace(
+    spark: SparkSession, folder: str, encoder: Encoder = HashingEncoder(), **settings: Any
+) -> Workspace:
+    """The tables of a folder, with a new and empty output and by default the encoder that needs no model."""
+    return Workspace(spark, Settings(_as_folder(folder), scratch_folder(spark), encoder=encoder, **settings))
 
 
 def trial_on_source_vectors(spark: SparkSession, folder: str) -> Workspace:

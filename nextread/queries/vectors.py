@@ -51,7 +51,7 @@ def incremental_book_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     listings = workspace.table("dim_books")
     books.embed_changed_books(workspace, listings)
     update = books.embed_changed_books(workspace, catalog.apply_changes(listings, workspace.table("book_changes")))
-    return update.decisions.join(workspace.encoded_books().read(), "book_id").drop("fingerprint")
+    return update.decisions.join(workspace.encoded_books().read(), "book_id").drop("fingerprint", "encoder")
 
 
 _TOKEN_IDFS = f"""

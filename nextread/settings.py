@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 
 from nextread.functions.actions import ACTION_WEIGHTS, PAID_STATUSES
-from nextread.operators.encoders import Encoder, HashingEncoder
+from nextread.functions.vectors import DEFAULT_WIDTH
+from nextread.operators.encoders import Encoder
+from nextread.spaces import VectorSpace
 
 
 class BookVectors(StrEnum):
@@ -38,7 +40,8 @@ class Settings:
         names: Other names for tables and collections, keyed by their usual names.
         paid_statuses: The payment statuses that count. If there are none, every sale counts.
         action_weights: What one unit of each action is worth.
-        encoder: Turns book texts into vectors. Its width is the width of all vectors.
+        encoder: Turns book texts into vectors. Jobs that encode require one; there is no default.
+        source_width: The width of vectors from outside, if no encoder sets it.
         book_vectors: The output table ``book_embeddings`` (``encoded``), the table that is updated
             book by book (``incremental``), or the source table ``book_vectors`` (``source``).
         points: The collections in the store (``published``), or the source tables
@@ -54,7 +57,8 @@ class Settings:
     names: Mapping[str, str] = field(default_factory=dict)
     paid_statuses: Sequence[str] = PAID_STATUSES
     action_weights: Mapping[str, int] = field(default_factory=ACTION_WEIGHTS.copy)
-    encoder: Encoder = HashingEncoder()
+    encoder: Encoder | None = None
+    source_width: int = DEFAULT_WIDTH
     book_vectors: BookVectors = BookVectors.ENCODED
     points: Points = Points.PUBLISHED
     block_rows: int | None = None
@@ -67,8 +71,14 @@ class Settings:
 
     @property
     def width(self) -> int:
-        """The number of elements in a vector."""
-        return self.encoder.width
+        """The number of elements in a vector, unless its table records another."""
+        return self.encoder.width if self.encoder else self.source_width
+
+    def encoder_space(self) -> VectorSpace:
+        """The space of the vectors that the encoder makes. Fails if none is chosen."""
+        if self.encoder is None:
+            raise ValueError("this job encodes books, so it needs an encoder")
+        return VectorSpace(repr(self.encoder), self.width)
 
     def name_of(self, usual_name: str) -> str:
         """The configured name of a table or collection."""

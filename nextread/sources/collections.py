@@ -1,4 +1,4 @@
-"""Vector collections: tables of points ``(id, vector, payload)`` with a fixed width and metric."""
+"""Vector collections: tables of points ``(id, vector, payload)`` with a fixed vector space and metric."""
 
 import uuid
 from collections.abc import Mapping
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import is_valid
+from nextread.runtime import materialize
 from nextread.sources.files import Manifest
 from nextread.sources.versioned import KeyedTable
+from nextread.spaces import VectorSpace
 
 METRIC = "cosine"
 
@@ -24,10 +26,13 @@ class MissingCollectionError(LookupError):
 class Collection:
     """Points under unique ids. Every change is visible whole or not at all."""
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, width: int, metric: str, payload: str):
+    def __init__(
+        self, spark: SparkSession, root: str, folder: str, width: int, metric: str, payload: str, encoder: str | None = None
+    ):
         self.width = width
         self.metric = metric
-        self.description = {"folder": folder, "width": width, "metric": metric, "payload": payload}
+        self.space = VectorSpace(encoder, width)
+        self.description = {"folder": folder, "width": width, "metric": metric, "payload": payload, "encoder": encoder}
         schema = f"id bigint, vector array<float>, payload {payload}"
         self._table = KeyedTable(spark, f"{root}/{folder}", schema, ["id"])
 
@@ -64,11 +69,11 @@ class Collection:
         return self._table.merge(watched, deleted, check=check)
 
     def retain(self, ids: DataFrame) -> int:
-        """Rewrite the collection without the points whose ``id`` is not given. Returns the points deleted."""
-        points, wanted = self.points(), ids.select("id")
-        deleted = points.join(wanted, "id", "left_anti").count()
+        """Delete the points whose ``id`` is not given, without reading a vector. Returns the points deleted."""
+        stale = materialize(self.points().select("id").join(ids.select("id"), "id", "left_anti"))
+        deleted = stale.count()
         if deleted:
-            self._table.replace(points.join(wanted, "id", "left_semi"))
+            self._table.merge(None, stale)
         return deleted
 
 
@@ -88,17 +93,27 @@ class CollectionStore:
                 raise MissingCollectionError(f"there is no collection {name} in {self.path}")
         return [Collection(self.spark, self.path, **described[name]) for name in names]
 
-    def ensure(self, name: str, width: int, payload: str) -> Collection:
-        """Create an empty collection unless one has this name, whose settings and points then stay."""
-        if name not in self._manifest.read()[1]:
-            self.switch_to({name: self.draft(name, width, payload)})
-        return self.open(name)[0]
+    def spaces(self) -> dict[str, VectorSpace]:
+        """The vector space of each collection that exists."""
+        return {name: VectorSpace(entry.get("encoder"), entry["width"]) for name, entry in self._manifest.read()[1].items()}
 
-    def draft(self, name: str, width: int, payload: str) -> Collection:
+    def ensure(self, name: str, width: int, payload: str, encoder: str | None = None) -> Collection:
+        """Create an empty collection unless one has this name, whose settings and points then stay.
+
+        A collection that names no encoder yet, as after an import, takes on the given one.
+        """
+        entry = self._manifest.read()[1].get(name)
+        wanted = entry or self.draft(name, width, payload).description
+        collection = Collection(self.spark, self.path, **wanted | {"encoder": wanted.get("encoder") or encoder})
+        if collection.description != entry:
+            self.switch_to({name: collection})
+        return collection
+
+    def draft(self, name: str, width: int, payload: str, encoder: str | None = None) -> Collection:
         """An empty collection that readers cannot find until ``switch_to`` names it."""
         if width < 1:
             raise ValueError(f"the width must be positive, not {width}")
-        return Collection(self.spark, self.path, f"{name}-{uuid.uuid4().hex[:12]}", width, METRIC, payload)
+        return Collection(self.spark, self.path, f"{name}-{uuid.uuid4().hex[:12]}", width, METRIC, payload, encoder)
 
     def switch_to(self, collections: Mapping[str, Collection]) -> None:
         """Point the names at these collections, all in one step."""

@@ -58,14 +58,16 @@ def export_points(points: DataFrame, sink: Sink, batch_size: int | None = None,
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Writes each batch as one Parquet file named after it. Give every export a folder of its own."""
+    """Writes each batch as one Parquet file named after it."""
 
     uri: str
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "FolderSink":
-        """A sink on a shared folder, which is created if absent."""
+        """A sink on a new or empty shared folder. Beside an earlier export, points could be held twice."""
         folder = HadoopFolder(spark, path)
+        if folder.last_name("*") is not None:
+            raise FileExistsError(f"{folder.uri} is not empty; give every export a folder of its own")
         folder.create()
         return cls(folder.uri)
 

@@ -48,6 +48,13 @@ class HadoopFolder:
         statuses = self._files.globStatus(self._to_path(self._root, "*")) or ()
         return {status.getPath().getName(): status.getModificationTime() for status in statuses}
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which may lead into a subfolder. Fails if that name is taken."""
+        target = self._to_path(self._root, new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._to_path(self._root, name), target):
+            raise FileExistsError(f"{self.uri}/{new_name} was written by another job in the meantime")
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._to_path(self._root, name))
@@ -58,14 +65,13 @@ class HadoopFolder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all. Fails if the name is taken."""
-        draft = self._to_path(self._root, f".{name}.{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._to_path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._to_path(self._root, name)):
-            raise FileExistsError(f"{self.uri}/{name} was written by another job in the meantime")
+        self.move(draft, name)
 
 
 class Manifest:

@@ -1,8 +1,10 @@
 """Places that hold tables by name: a folder of files, or a namespace of a catalog."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,6 +18,11 @@ from nextread.sources.files import HadoopFolder
 
 # Dense floats never fit a Parquet dictionary, and a small one gives up on them early.
 VECTOR_DICTIONARY_BYTES = 32 * 2**10
+# Subfolders for what is still being written and for what has been replaced. Readers pass over both.
+DRAFTS, REPLACED = "_drafts", "_replaced"
+# Spark's own catalog, and its formats whose tables it deletes before it overwrites them.
+SESSION_CATALOG = "spark_catalog"
+PLAIN_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 class UnreadableTableError(RuntimeError):
@@ -96,6 +103,23 @@ class Folder(Location):
     def create(self) -> None:
         HadoopFolder(self.spark, self.address).create()
 
+    def replace_entry(self, entry: str, write: Callable[[str], Any]) -> None:
+        """Write an entry aside and then switch to it, so that a failed write leaves the old one in place.
+
+        The old one is kept among the ``replaced_entries``.
+        """
+        folder, version = HadoopFolder(self.spark, self.address), f"{entry}.{time.time_ns()}"
+        write(self.child(f"{DRAFTS}/{version}"))
+        if folder.has(entry):
+            folder.move(entry, f"{REPLACED}/{version}")
+        folder.move(f"{DRAFTS}/{version}", entry)
+
+    def replaced_entries(self) -> list[str]:
+        """The paths of earlier versions, which a retention policy may remove."""
+        versions = HadoopFolder(self.spark, self.child(REPLACED)).entries()
+        current = HadoopFolder(self.spark, self.address).entries()
+        return [self.child(f"{REPLACED}/{name}") for name in versions if name.rpartition(".")[0] in current]
+
     def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Sequence[date]) -> int:
         seen = Observation()
         counted = rows.observe(seen, *(F.count_if(F.col(column) == day).alias(str(day)) for day in dates))
@@ -109,10 +133,14 @@ class Folder(Location):
         return reader.load(self.path(name), self.table_format, schema)
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.load(self.path(name), self.table_format, self._written_schemas.get(name))
+        folder, entry = HadoopFolder(self.spark, self.address), f"{name}.{self.table_format}"
+        # Between the two steps of a switch, the last version stands in.
+        if not folder.has(entry) and (last := folder.last_name(f"{REPLACED}/{entry}.*")):
+            entry = f"{REPLACED}/{last}"
+        return self.spark.read.load(self.child(entry), self.table_format, self._written_schemas.get(name))
 
     def _overwrite(self, name: str, writer: DataFrameWriter) -> None:
-        writer.save(self.path(name), self.table_format, "overwrite")
+        self.replace_entry(f"{name}.{self.table_format}", lambda path: writer.save(path, self.table_format))
 
     def _full_address(self) -> str:
         return HadoopFolder(self.spark, self.address).uri.rstrip("/") + "/"
@@ -121,6 +149,16 @@ class Folder(Location):
 class Namespace(Location):
     """A namespace of a catalog, addressed as ``schema`` or ``catalog.schema``."""
 
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Replace a table. In a plain format the rows are computed first, so that a failing job deletes nothing."""
+        return super().replace(name, materialize(rows) if self.table_format in PLAIN_FORMATS else rows)
+
+    def contains(self, other: Location) -> bool:
+        """Whether ``other`` lies in this namespace or, unless that is Spark's own, anywhere in its catalog."""
+        catalog = self._full_address().partition(".")[0].lower()
+        shares_catalog = catalog != SESSION_CATALOG and other._full_address().lower().startswith(f"{catalog}.")
+        return shares_catalog or super().contains(other)
+
     def create(self) -> None:
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.address})
 

@@ -18,11 +18,12 @@ USER_PAYLOAD = "struct<user_id: bigint>"
 
 WEIGHT_TOTALS = "user_id bigint, book_id bigint, weight bigint"
 USER_PROFILES = "user_id bigint, embedding array<float>"
-ENCODED_BOOKS = "book_id bigint, fingerprint string, embedding array<float>"
+ENCODED_BOOKS = "book_id bigint, fingerprint string, encoder string, embedding array<float>"
 APPLIED_CHANGES = "book_id bigint, change_id bigint"
 RECOMMENDATIONS = "user_id bigint, rank int, book_id bigint, score double"
 STANDING_LISTS = "is_user boolean, id bigint, fingerprint bigint, hits array<struct<item: bigint, cosine: double>>"
 ANSWERS = "request_id bigint, user_id bigint, rank int, book_id bigint, score double"
 VALIDATED_REQUESTS = "request_id bigint, user_id bigint, k int, reason string"
-HOURLY_TOTALS = "hour_start timestamp, book_id bigint, weight bigint"
-TRENDING_BOOKS = "hour_start timestamp, rank int, book_id bigint, weight bigint"
+# Hours are stored as epoch seconds, because Spark writes timestamps without the statistics that prune a scan.
+HOURLY_TOTALS = "hour_start bigint, book_id bigint, weight bigint"
+TRENDING_BOOKS = "hour_start bigint, rank int, book_id bigint, weight bigint"

@@ -3,7 +3,8 @@
 Plain Parquet cannot be merged into, nor overwritten while it is read. So each write goes to a new
 folder, and a small manifest then names the folders that make up the table: a snapshot and the
 changes since. A job that dies before the manifest leaves the table as it was. A small update costs
-as much as its own rows, and changes are folded into a new snapshot once they pile up.
+about as much as its own rows: changes that pile up are merged with each other, and an older layer is
+rewritten only once the newer ones together reach half its size.
 
 A table has one writer at a time. Nothing is deleted here: ``superseded_entries`` lists what a
 retention policy may remove once its readers have finished.
@@ -16,7 +17,8 @@ from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,12 +27,16 @@ from nextread.sources.files import Manifest
 from nextread.sources.locations import UnreadableTableError, count_written
 
 MAX_CHANGES = 8
-# A change of at least this share of the snapshot is folded in at once, which spares readers the join.
+# Changes of at least this share of an older layer are folded into it, which spares readers the join.
 FOLD_SHARE = 0.5
 MAX_BROADCAST_KEYS = 2_000_000
+# A lookup of up to so many keys reaches the scan as up to so many ranges. A larger one reads most pages anyway.
+MAX_PUSHED_KEYS, MAX_PUSHED_RANGES = 100_000, 32
 
 # Row counts by folder name. An empty folder is never listed.
 Folders = dict[str, int]
+# The folders of a layer's "rows", and of the keys that it has "removed" from older layers.
+Layer = dict[str, Folders]
 
 
 class Load(NamedTuple):
@@ -44,30 +50,61 @@ class Load(NamedTuple):
 class _State:
     version: int = 0
     snapshot: Folders = field(default_factory=dict)
-    # Oldest first. Each has the folders of its "rows" and of its "removed" keys.
-    changes: list[dict[str, Folders]] = field(default_factory=list)
+    # Oldest first.
+    changes: list[Layer] = field(default_factory=list)
     last_loads: dict[str, int] = field(default_factory=dict)
 
     def has(self, load: Load | None) -> bool:
         return load is not None and self.last_loads.get(load.feed, load.number - 1) >= load.number
 
+    @property
+    def layers(self) -> list[Layer]:
+        return [{"rows": self.snapshot, "removed": {}}, *self.changes]
+
+
+def _folders(layers: Iterable[Layer], *kinds: str) -> Folders:
+    return {name: rows for layer in layers for kind in kinds for name, rows in layer.get(kind, {}).items()}
+
+
+def _size(layers: Iterable[Layer]) -> int:
+    return sum(_folders(layers, "rows", "removed").values())
+
+
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A condition that Parquet statistics can decide, and that all the distinct integer ``keys`` meet."""
+    name = keys.columns[0]
+    values = np.unique(keys.select(name).dropna().limit(MAX_PUSHED_KEYS + 1).toArrow()[name])
+    if not 0 < len(values) <= MAX_PUSHED_KEYS:
+        return F.lit(len(values) > 0)
+    widest_gaps = np.argsort(-np.diff(values.astype(float)), kind="stable")[: MAX_PUSHED_RANGES - 1]
+    runs = np.split(values, np.sort(widest_gaps) + 1)
+    return F.expr(" OR ".join(f"({name} >= {run[0]}L AND {name} <= {run[-1]}L)" for run in runs))
+
 
 class VersionedTable(ABC):
-    """A snapshot plus later changes. Subclasses say how they combine."""
+    """A snapshot plus later changes. Subclasses say how they combine.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    The files of a table that ``is_sorted`` are ordered by key, so that a lookup skips nearly all of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], is_sorted: bool = False):
         self.spark = spark
+        self.is_sorted = is_sorted
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.manifest = Manifest(spark, path)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its rows that match ``only`` on some key columns.
+        """The table as it is now, or just the rows whose first key, an integer, is in the one column of ``only``.
 
         Later writes do not change the frame that is returned.
         """
-        return self._combine(self._state(), only)
+        layers = self._state().layers
+        if only is None:
+            return self._combine(layers)
+        wanted = only.distinct()
+        return self._combine(layers, wanted).where(_in_ranges_of(wanted))
 
     def read_existing(self) -> DataFrame:
         """The whole table, or an error if nothing was ever written to it."""
@@ -91,17 +128,34 @@ class VersionedTable(ABC):
 
     def _commit(self, state: _State, load: Load | None) -> None:
         if len(state.changes) > MAX_CHANGES:
-            state.snapshot, state.changes = self._write(self._combine(state, None)), []
+            self._merge_newest_layers(state)
         if load is not None:
             state.last_loads[load.feed] = load.number
         state.version += 1
         self.manifest.write(state.version, asdict(state))
 
+    def _merge_newest_layers(self, state: _State) -> None:
+        layers = state.layers
+        first = len(layers) - 2
+        while first and _size(layers[first:]) >= FOLD_SHARE * _size([layers[first - 1]]):
+            first -= 1
+        rows = self._combine(layers[first:])
+        merged = self._write(rows.repartitionByRange(*self.keys) if self.is_sorted else rows)
+        if first:
+            removed = _folders(layers[first:], "removed")
+            if len(removed) > 1:
+                removed = self._write(self._scan(removed).distinct(), self.keys)
+            state.changes = [*layers[1:first], {"rows": merged, "removed": removed}]
+        else:
+            state.snapshot, state.changes = merged, []
+
     def _write(self, rows: DataFrame | None, columns: Sequence[str] | None = None) -> Folders:
         if rows is None:
             return {}
         types = {name: self.schema[name].dataType.simpleString() for name in columns or self.schema.names}
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type})" for name, data_type in types.items()))
+        if self.is_sorted:
+            typed = typed.sortWithinPartitions(*self.keys)
         folder = uuid.uuid4().hex
         count = count_written(typed, lambda writer: writer.parquet(f"{self.path}/{folder}"))
         return {folder: count} if count else {}
@@ -114,7 +168,7 @@ class VersionedTable(ABC):
         return (rows if only is None else rows.join(only, only.columns, "left_semi")).select(*self.schema.names)
 
     @abstractmethod
-    def _combine(self, state: _State, only: DataFrame | None) -> DataFrame: ...
+    def _combine(self, layers: list[Layer], only: DataFrame | None = None) -> DataFrame: ...
 
 
 class KeyedTable(VersionedTable):
@@ -122,7 +176,7 @@ class KeyedTable(VersionedTable):
 
     def merge(
         self,
-        rows: DataFrame,
+        rows: DataFrame | None,
         removed: DataFrame | None = None,
         load: Load | None = None,
         check: Callable[[DataFrame], None] | None = None,
@@ -139,18 +193,18 @@ class KeyedTable(VersionedTable):
         if check and added:
             check(self._scan(added))
         count = sum(added.values())
-        if added and count >= FOLD_SHARE * sum(state.snapshot.values()):
+        if added and count >= FOLD_SHARE * _size(state.layers):
             is_empty = not state.snapshot and not state.changes
-            untouched = None if is_empty else self._untouched(self._combine(state, None), added | dropped)
+            untouched = None if is_empty else self._untouched(self._combine(state.layers), added | dropped)
             state.snapshot, state.changes = added | self._write(untouched), []
         elif added or dropped:
             state.changes.append({"rows": added, "removed": dropped})
         self._commit(state, load)
         return count
 
-    def _combine(self, state: _State, only: DataFrame | None) -> DataFrame:
+    def _combine(self, layers: list[Layer], only: DataFrame | None = None) -> DataFrame:
         parts, later = [], {}
-        for change in reversed([{"rows": state.snapshot, "removed": {}}, *state.changes]):
+        for change in reversed(layers):
             parts.append(self._without(self._scan(change["rows"]), later))
             later = later | change["rows"] | change["removed"]
         return self._matching(reduce(DataFrame.unionByName, parts), only)
@@ -184,7 +238,7 @@ class TotalsTable(VersionedTable):
         self._commit(state, load)
         return self._scan(added)
 
-    def _combine(self, state: _State, only: DataFrame | None) -> DataFrame:
-        folders = [*state.snapshot, *(folder for change in state.changes for folder in change["rows"])]
+    def _combine(self, layers: list[Layer], only: DataFrame | None = None) -> DataFrame:
+        folders = _folders(layers, "rows")
         rows = self._matching(self._scan(folders), only)
         return rows.groupBy(*self.keys).agg(F.sum("weight").alias("weight")) if len(folders) > 1 else rows

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from nextread.operators.catalog import encode_books, latest_changes
 from nextread.operators.points import book_payload, to_points
-from nextread.plans.publishing import matching_collection
 from nextread.plans.workspace import BOOKS, Workspace
 from nextread.runtime import materialize
 from nextread.sources import schemas
@@ -22,18 +21,21 @@ class CatalogStream(FeedJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace, "book_points")
-        self.applied = workspace.keyed_table("applied_book_changes", schemas.APPLIED_CHANGES, "book_id")
+        self.applied = workspace.keyed_table("applied_book_changes", schemas.APPLIED_CHANGES, "book_id", is_sorted=True)
+        self.space = workspace.settings.encoder_space()
+        workspace.check_space(self.space)
 
     def read(self, pace: Pace) -> DataFrame:
         return self.feed("book_changes", schemas.BOOK_CHANGES, pace)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        known = self.applied.read(only=batch.select("book_id").distinct()).withColumnRenamed("change_id", "applied_id")
+        known = self.applied.read(only=batch.select("book_id")).withColumnRenamed("change_id", "applied_id")
         is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
         winners = materialize(latest_changes(batch).join(known, "book_id", "left").where(is_newer))
         encoded = encode_books(winners.where(~F.col("is_deleted")), self.workspace.settings.encoder, book_payload())
         deleted = winners.where("is_deleted").select(F.col("book_id").alias("id"))
-        matching_collection(self.workspace, BOOKS).upsert(to_points(encoded, "book_id", F.col("payload")), deleted)
+        collection = self.workspace.collection_for(BOOKS, self.space)
+        collection.upsert(to_points(encoded, "book_id", F.col("payload")), deleted)
         # Changes are marked last, so a stop before this line only repeats the upsert.
         self.applied.merge(winners, load=load)
 

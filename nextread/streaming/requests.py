@@ -6,63 +6,44 @@ from pyspark.sql import functions as F
 from nextread.operators.serving import answer_requests, answer_rows, validate_requests
 from nextread.operators.vector_set import VectorSet
 from nextread.plans.workspace import Workspace
+from nextread.runtime import materialize
 from nextread.sources import schemas
 from nextread.sources.files import HadoopFolder
 from nextread.sources.versioned import Load
 from nextread.streaming.feeds import FeedJob, Pace
 
 
-class BatchLog:
-    """An append-only folder in which each micro-batch owns one partition, so a replay replaces only its own rows."""
-
-    def __init__(self, workspace: Workspace, name: str, schema: str):
-        self.spark = workspace.spark
-        self.path = workspace.store_path(name)
-        self.schema = schema
-        HadoopFolder(self.spark, self.path).create()
-
-    def write(self, rows: DataFrame, load: Load) -> DataFrame:
-        """Store a micro-batch's rows and return them as stored."""
-        partition = f"{self.path}/batch={load.number}"
-        rows.write.parquet(partition, "overwrite")
-        return self.spark.read.schema(self.schema).parquet(partition)
-
-    def read(self, before: Load | None = None) -> DataFrame:
-        """The rows of all micro-batches, or of the earlier ones."""
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch") < before.number)).drop("batch")
-
-
 class RequestStream(FeedJob):
     """Answer each arriving request exactly once, from the points as they were when the job started.
 
     A repeat may come at any time, so the requests seen are kept in a table, not in streaming state.
+    A batch reads only the ranges of it that hold its own ids.
     """
 
     def __init__(self, workspace: Workspace, users_and_books: tuple[DataFrame, VectorSet] | None = None):
         super().__init__(workspace, "requests")
         self.users, self.books = users_and_books or workspace.users_and_books()
-        self.seen = BatchLog(workspace, "seen_requests", schemas.VALIDATED_REQUESTS)
-        self.answers = BatchLog(workspace, "answers", schemas.ANSWERS)
+        self.seen = workspace.keyed_table("seen_requests", schemas.VALIDATED_REQUESTS, "request_id", is_sorted=True)
+        self.answers = workspace.store_path("answers")
+        HadoopFolder(workspace.spark, self.answers).create()
 
     def read(self, pace: Pace) -> DataFrame:
         return validate_requests(self.feed("recommend_requests", schemas.RECOMMEND_REQUESTS, pace))
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        first_time = batch.distinct().join(self._repeats(batch, load), "request_id", "left_anti")
-        accepted = self.seen.write(first_time, load).where(F.isnull("reason"))
-        self.answers.write(answer_rows(answer_requests(accepted, self.users, self.books)), load)
+        if self.seen.has_applied(load):
+            return
+        repeats = self.seen.read(only=batch.select("request_id"))
+        first_time = materialize(batch.distinct().join(repeats, "request_id", "left_anti"))
+        answers = answer_requests(first_time.where(F.isnull("reason")), self.users, self.books)
+        # Each batch owns one partition and is marked last, so a replay replaces just its own answers.
+        answer_rows(answers).write.parquet(f"{self.answers}/batch={load.number}", "overwrite")
+        self.seen.merge(first_time, load=load)
 
     def result(self) -> DataFrame:
         """``(request_id, user_id, rank, book_id, score)`` for all accepted requests so far."""
-        return self.answers.read()
+        return self.workspace.spark.read.schema(f"{schemas.ANSWERS}, batch bigint").parquet(self.answers).drop("batch")
 
     def rejected(self) -> DataFrame:
         """``(request_id, user_id, k, reason)`` for all rejected requests so far."""
         return self.seen.read().where(F.isnotnull("reason"))
-
-    def _repeats(self, batch: DataFrame, load: Load) -> DataFrame:
-        # Where ids rise with time, this bound lets the scan skip nearly all history.
-        lowest = batch.agg(F.min("request_id")).first()[0]
-        recent = self.seen.read(before=load).where(F.col("request_id") >= F.lit(lowest))
-        return recent.join(batch.select("request_id").distinct(), "request_id", "left_semi")

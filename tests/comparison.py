@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextread.runtime import run_together
 
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def unscalable_steps(plans: Sequence[str]) -> set[str]:
+    """The cross joins and row-at-a-time Python in some physical plans."""
+    assert plans
+    return {step for step in UNSCALABLE_STEPS for plan in plans if step in plan}
+
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement with each Parquet table of the folder as a view."""

@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from nextread.operators.encoders import HashingEncoder
 from nextread.plans.workspace import Workspace
 from nextread.runtime import SESSION_SETTINGS
 from nextread.settings import Settings
@@ -29,6 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -75,5 +77,23 @@ def any_shop(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def open_workspace(spark: SparkSession, odd_shop: str, tmp_path: Path) -> Callable[..., Workspace]:
     """Opens the odd shop with one output per test. Keyword arguments override settings."""
-    defaults = {"source": odd_shop, "output": str(tmp_path / "output")}
+    defaults = {"source": odd_shop, "output": str(tmp_path / "output"), "encoder": HashingEncoder()}
     return lambda **settings: Workspace(spark, Settings(**defaults | settings))
+
+
+@pytest.fixture
+def plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of every frame that is written, checkpointed or fetched during a test."""
+    gathered, frame_type = [], type(spark.range(0))
+
+    def recorded(action: Callable) -> Callable:
+        def record(frame: DataFrame, *arguments):
+            gathered.append(spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+            return action(frame, *arguments)
+
+        return record
+
+    monkeypatch.setattr(frame_type, "write", property(recorded(frame_type.write.fget)))
+    for name in ("checkpoint", "toArrow", "collect"):
+        monkeypatch.setattr(frame_type, name, recorded(getattr(frame_type, name)))
+    return gathered

@@ -41,7 +41,11 @@ def test_the_source_check_prints_every_count(run):
 
 
 def test_single_stages_add_up_to_the_whole_run(spark, run, odd_shop, output):
-    for stage in ("embed-books", "publish-books", "build-weights", "build-profiles", "publish-users"):
+    with pytest.raises(ValueError, match="needs an encoder"):
+        run("refresh")
+    assert not output.exists()
+    assert run("embed-books", "--encoder", "hashing")["rows"] > 0
+    for stage in ("publish-books", "build-weights", "build-profiles", "publish-users"):
         assert run(stage)["rows"] > 0
     assert run("best-books", "--name", "best_books=shelf")["table"] == "shelf"
     ranked = spark.read.parquet(str(output / "shelf.parquet"))
@@ -72,6 +76,8 @@ def test_a_collection_is_exported_in_batches(run, tmp_path):
     folder = tmp_path / "export"
     sent = run("export-collection", "--points", "source", "--kind", "users", "--folder", folder, "--batch-size", 1)
     assert sent["rows"] == len(list(folder.glob("*.parquet"))) == odd_tables()["user_collection"].num_rows
+    with pytest.raises(FileExistsError, match="folder of its own"):
+        run("export-collection", "--points", "source", "--kind", "users", "--folder", folder, "--batch-size", 7)
 
 
 def test_a_stream_works_through_its_files_with_the_given_weights(run, tmp_path):

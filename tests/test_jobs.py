@@ -14,9 +14,9 @@ from nextread.plans.workspace import BOOKS, USERS
 from nextread.queries import definitions as sql
 from nextread.queries.refresh import FULL_REFRESH_SQL
 from nextread.settings import Settings
-from nextread.sources.collections import RefusedUpdateError
 from nextread.sources.locations import UnreadableTableError
 from nextread.sources.versioned import KeyedTable
+from nextread.spaces import MixedSpacesError
 from tests.comparison import assert_matches_sql
 from tests.shop import odd_tables, write_tables
 
@@ -39,6 +39,12 @@ def test_the_source_namespace_is_never_written_to(open_workspace, output):
         open_workspace(source="gold", output=output)
 
 
+def test_a_source_catalog_of_its_own_is_never_written_to(open_workspace):
+    open_workspace(source="lake.gold", output="main.recommender")
+    with pytest.raises(ValueError, match="read-only"):
+        open_workspace(source="lake.gold", output=" LAKE.recommender")
+
+
 def test_a_name_cannot_lead_out_of_the_output():
     with pytest.raises(ValueError, match="underscores"):
         Settings("gold", names={"book_embeddings": "../gold/dim_books"})
@@ -115,14 +121,16 @@ def test_unchanged_points_are_not_sent_again(open_workspace):
 def test_a_second_pruning_deletes_nothing(open_workspace):
     workspace = open_workspace()
     publishing.import_collections(workspace)
+    files = set(workspace.collection(BOOKS).points().inputFiles())
     assert publishing.prune_stale_points(workspace) == {BOOKS: 6, USERS: 4}
+    assert files < set(workspace.collection(BOOKS).points().inputFiles())
     assert publishing.prune_stale_points(workspace) == {BOOKS: 0, USERS: 0}
 
 
 def test_readers_keep_the_old_collections_until_both_are_rebuilt(open_workspace, monkeypatch):
     reader, narrow = open_workspace(), open_workspace(encoder=HashingEncoder(64))
     publishing.import_collections(reader)
-    with pytest.raises(RefusedUpdateError, match="rebuild"):
+    with pytest.raises(MixedSpacesError, match="rebuild"):
         refresh.refresh_books(narrow)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(publishing, "user_profiles", stop)
@@ -141,7 +149,8 @@ def test_only_what_new_readers_do_not_use_is_listed_as_superseded(open_workspace
     assert publishing.superseded_paths(workspace) == []
     publishing.import_collections(workspace)
     before = folders_in_use()
-    publishing.prune_stale_points(workspace)
+    for collection in map(workspace.collection, (BOOKS, USERS)):
+        collection.restore(collection.points())
     (min(before).parent / "being_written").mkdir()
     listed = set(map(Path, publishing.superseded_paths(workspace)))
     assert {path for path in listed if path.is_dir()} == before and not before & folders_in_use()

@@ -1,5 +1,6 @@
 """The plans for vectors that are too many to broadcast, and for hot keys, give the same rows."""
 
+import re
 from collections import Counter
 from itertools import permutations
 
@@ -7,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextread.operators import means
+from nextread.operators import idf, means, skew
 from nextread.operators.baskets import order_companions
+from nextread.operators.pairs import with_cosines
 from nextread.operators.profiles import user_profiles
 from nextread.operators.recommend import recommend_except
 from nextread.operators.skew import salted_join, split_hot_groups
@@ -19,7 +21,7 @@ from nextread.queries import models, recommendations, vectors
 from nextread.queries.inputs import SOURCE_VECTORS
 from nextread.queries.reports import PROFILE_DRIFT_SQL
 from nextread.runtime import empty_frame
-from tests.brute_force import valid_vectors
+from tests.brute_force import directions, valid_vectors
 from tests.comparison import assert_matches_sql
 from tests.shop import odd_points
 
@@ -109,6 +111,32 @@ def test_hot_groups_are_split_evenly_and_others_stay_whole(spark):
     assert {row.part for row in sizes if row.key is not None} == {0}
 
 
+def test_more_hot_keys_than_may_be_broadcast_are_all_split(spark, monkeypatch, plans):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 5)
+    rows = spark.range(8_000).withColumn("key", F.col("id") % 40)
+    parts = split_hot_groups(rows, ["key"], "id", 50).groupBy("key").agg(F.count_distinct("part"), F.count("*"))
+    assert sorted(parts.collect()) == [(key, 4, 200) for key in range(40)]
+    assert "Broadcast" not in plans[-1]
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+def test_no_vector_is_shuffled_with_the_pairs_of_a_bestseller(spark, plans, swapped):
+    many, few = odd_points(range(200), 4), odd_points(range(20), 4, seed=1)
+    pairs = [(user, book) for user in range(205) for book in (0, 1 + user % 21)]
+    sides = [(key, VectorSet(spark.createDataFrame(points), 4, 50)) for key, points in (("user", many), ("book", few))]
+    scored = with_cosines(spark.createDataFrame(pairs, "user long, book long"), *sides[swapped], *sides[not swapped])
+    readers, titles = directions(many, 4), directions(few, 4)
+    known = {(user, book): readers[user] @ titles[book] for user, book in pairs if user in readers and book in titles}
+    assert {row[:2]: row.cosine for row in scored.collect()} == pytest.approx(dict.fromkeys(pairs) | known)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    assert {re.sub(r"#\w+", "", columns) for columns in shuffled if "vector" in columns} == {"[id, vector]"}
+
+
+def test_common_tokens_may_be_broadcast_without_changing_a_vector(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(idf, "ROWS_PER_PART", 20)
+    assert_matches_sql(vectors.idf_book_embeddings(spark, odd_shop), vectors.IDF_BOOK_EMBEDDINGS_SQL, odd_shop)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_the_plain_join(spark, how):
     rows = spark.range(300).withColumn("key", F.when(F.col("id") < 100, 1).when(F.col("id") < 280, F.col("id") % 30))

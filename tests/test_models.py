@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nextread.operators import clustering
 from nextread.operators.approximate import CellIndex, neighbours
 from nextread.operators.conversion import SIGNALS
+from nextread.operators.factorization import factorize
 from nextread.operators.projection import reduce_vectors
 from nextread.operators.recommend import similar_books
+from nextread.operators.search import _route_to_blocks
 from nextread.operators.sketches import book_reach
 from nextread.operators.vector_set import VectorSet
 from nextread.plans import models as model_jobs
@@ -91,13 +94,39 @@ def test_an_index_without_books_finds_nothing(spark):
     assert index.recall_curve(users, [1]).collect() == [(1, None, None)]
 
 
-def test_surplus_copies_leave_the_index_without_changing_any_list(spark):
+def test_the_index_holds_every_copy_of_a_common_vector(spark):
     books = VectorSet(spark.createDataFrame(odd_points(range(500), 8)), 8)
     index = CellIndex.build(books)
-    assert index.sizes.sum() < books.usable().count()
+    assert index.sizes.sum() == index.items.frame.count() == books.usable().count()
     assert sorted(neighbours(books.frame, index, 100, 1_000).collect()) == sorted(similar_books(books, 100).collect())
 
 
+def test_other_queries_do_not_change_a_list(spark):
+    users = spark.createDataFrame(odd_points(range(700), 8, seed=1))
+    index = CellIndex.build(VectorSet(spark.createDataFrame(odd_points(range(900), 8)), 8))
+    alone, among_all = index.nearest(users.where("id < 5"), 3), index.nearest(users, 3).where("id < 5")
+    assert sorted(alone.collect()) == sorted(among_all.collect())
+
+
+def test_a_query_travels_to_few_blocks_of_a_large_index(spark):
+    random = np.random.default_rng(0)
+    matrix = np.repeat(random.normal(size=(4, 16)), 1_000, axis=0) + random.normal(0, 0.5, (4_000, 16))
+    points = spark.createDataFrame(list(enumerate(matrix.tolist())), "id bigint, vector array<float>")
+    index = CellIndex.build(VectorSet(points, 16, block_rows=500))
+    visits, placed = _route_to_blocks(index._with_cells(points, 15), index._in_blocks())
+    assert [size for _, size in placed.groupBy("block").count().collect()] == pytest.approx([500] * 8, abs=30)
+    assert visits.count() / 4_000 < 4
+
+
+def test_clustering_keeps_its_promises_or_fails(spark, monkeypatch):
+    books = VectorSet(spark.createDataFrame(odd_points(range(500), 8)), 8)
+    with pytest.raises(clustering.UnsettledClusteringError):
+        clustering.cluster(books, max_passes=2, misplaced_share=0)
+    monkeypatch.setattr(clustering, "max_centres", lambda width: 10)
+    with pytest.raises(ValueError, match="too many"):
+        clustering.cluster(books)
+
+
 def test_a_stored_index_takes_in_books_published_later(open_workspace):
     workspace = open_workspace(book_vectors="source")
     import_collections(workspace)
@@ -142,7 +171,7 @@ def test_reduced_vectors_are_principal_components(spark, shop):
 def test_a_stored_projection_gives_the_same_coordinates_and_zeros_beyond_the_rank(open_workspace):
     workspace = open_workspace(**SOURCE_VECTORS)
     fitted = sorted(model_jobs.fit_and_reduce(workspace, 200).collect())
-    projection = model_jobs.load_projection(workspace)
+    projection = model_jobs.load_projection(workspace, workspace.book_vector_set())
     assert sorted(reduce_vectors(workspace.book_vector_set(), projection, "book_id").collect()) == fitted
     assert not any(any(row.reduced[len(fitted) :]) for row in fitted)
 
@@ -220,6 +249,18 @@ def test_factorization_predicts_later_purchases(spark, data_dir, scale, share_of
     assert len(offered & bought) >= share_of_baseline * len(baseline & bought)
 
 
+def test_factors_solve_their_equations_when_hot_keys_are_summed_in_parts(spark):
+    matrix = np.random.default_rng(0).choice([0, 0, 0, 0, 0, 0, 5, 30], (60, 50))
+    matrix[0], matrix[:, 0] = 10, 20
+    rows = [(int(user), int(book), int(matrix[user, book])) for user, book in np.argwhere(matrix)]
+    weights = spark.createDataFrame(rows, "user_id bigint, book_id bigint, weight bigint")
+    learned = factorize(weights, rank=3, iterations=1, block_rows=20)
+    users, books = (np.array([row.factors for row in sorted(side.collect())]) for side in learned)
+    for user, confidence in zip(users, 3 * np.log1p(matrix / 10), strict=True):
+        left = books.T * (1 + confidence) @ books + 0.3 * np.count_nonzero(confidence) * np.eye(3)
+        np.testing.assert_allclose(left @ user, books.T @ ((1 + confidence) * (confidence > 0)), atol=1e-4)
+
+
 def assert_reach_is_close(estimates, exact):
     assert {row[:2] for row in estimates} == {row[:2] for row in exact}
     truth = {book: users for book, _, users in exact}
@@ -239,8 +280,11 @@ def test_reach_is_close_to_the_distinct_users(spark, shop):
 def test_reach_stays_close_for_bestsellers(spark):
     sizes = [10, 1_000, 20_000, 500_000]
     touches = spark.range(2 * max(sizes)).select(F.explode(F.lit(sizes)).alias("book_id"), "id")
-    estimates = book_reach(touches.withColumn("user_id", F.col("id") % F.col("book_id"))).collect()
+    touches = touches.withColumn("user_id", F.col("id") % F.col("book_id"))
+    estimates = book_reach(touches).collect()
     assert_reach_is_close(estimates, [(size, 2 * max(sizes), size) for size in sizes])
+    without_repeats = book_reach(touches.where("id = user_id").repartition(5)).collect()
+    assert {row[::2] for row in without_repeats} == {row[::2] for row in estimates}
 
 
 def test_quantiles_lie_at_their_ranks(spark, shop):

@@ -1,9 +1,12 @@
 """Every ready-made run that has a statement gives that statement's rows, by a plan that can scale."""
 
+from functools import partial
+
 import pytest
 
 from nextread.queries import behavior, models, publishing, recommendations, refresh, reports, vectors
-from tests.comparison import assert_query_matches_sql
+from nextread.runtime import materialize
+from tests.comparison import assert_query_matches_sql, unscalable_steps
 
 STATED = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
@@ -11,7 +14,6 @@ STATED = [
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
 ]
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def plan_of(frame, capsys) -> str:
@@ -20,10 +22,16 @@ def plan_of(frame, capsys) -> str:
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_its_statement(spark, all_shops, capsys, query, statement):
-    for result in assert_query_matches_sql(spark, query, statement, all_shops):
-        plan = plan_of(result, capsys)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_matches_its_statement(spark, all_shops, plans, query, statement):
+    assert_query_matches_sql(spark, query, statement, all_shops)
+    assert not unscalable_steps(plans)
+
+
+def test_a_cross_join_is_noticed_behind_a_checkpoint_or_a_write(spark, open_workspace, plans):
+    for store in (materialize, partial(open_workspace().write, "pairs")):
+        plans.clear()
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+        assert unscalable_steps(plans)
 
 
 def test_weights_read_only_their_columns_and_shuffle_once(open_workspace, capsys):

@@ -6,13 +6,15 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from nextread.queries.publishing import batched_export
 from nextread.runtime import shared_folder
 from nextread.sources.collections import CollectionStore, MissingCollectionError, RefusedUpdateError
 from nextread.sources.export import FolderSink, export_points
-from nextread.sources.files import Manifest
+from nextread.sources.files import HadoopFolder, Manifest
 from nextread.sources.locations import UnreadableTableError, open_location
 from nextread.sources.versioned import MAX_CHANGES, KeyedTable, Load, TotalsTable
 from tests.comparison import assert_matches_sql
@@ -40,6 +42,30 @@ def test_a_table_is_replaced_and_its_rows_are_counted(spark, address, table_form
     assert sorted(open_location(spark, address, table_format).read("numbers").collect()) == [(7,), (8,)]
 
 
+def test_a_failed_write_leaves_the_old_table_readable(spark, address):
+    location = open_location(spark, address)
+    location.replace("numbers", spark.range(3))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        location.replace("numbers", spark.range(9).where("assert_true(id < 8, 'made up for the test') IS NULL"))
+    assert location.replace("numbers", location.read("numbers").where("id > 0")) == 2
+
+
+def test_a_stop_in_the_middle_of_a_switch_leaves_the_old_table_readable(spark, tmp_path, monkeypatch):
+    def die_before_the_draft_is_moved(folder, name, new_name):
+        if new_name == "numbers.parquet":
+            raise InterruptedError("made up for the test")
+        move(folder, name, new_name)
+
+    location, move = open_location(spark, str(tmp_path)), HadoopFolder.move
+    location.replace("numbers", spark.range(3))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HadoopFolder, "move", die_before_the_draft_is_moved)
+        location.replace("numbers", spark.range(5))
+    assert location.read("numbers").count() == 3 and location.replaced_entries() == []
+    location.replace("numbers", spark.range(5))
+    assert location.read("numbers").count() == 5 and len(location.replaced_entries()) == 1
+
+
 def test_a_missing_table_is_named(spark, address):
     with pytest.raises(UnreadableTableError, match="fact_absent"):
         open_location(spark, address).read("fact_absent")
@@ -82,6 +108,17 @@ def test_an_update_with_too_many_keys_to_broadcast_keeps_the_other_rows(spark, t
     assert sorted(table.read().collect()) == [(key, 2 if key < 6 else 3) for key in range(14)]
 
 
+def test_small_updates_leave_a_large_snapshot_untouched(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), dict.fromkeys(range(1_000), 0)
+    table.merge(spark.createDataFrame(expected.items(), PAIRS))
+    snapshot = set(table.read().inputFiles())
+    for step in range(20):
+        table.merge(spark.sql(f"SELECT {step - 1} AS key, 1 AS weight"), spark.range(step, 600, 500).toDF("key"))
+        expected = {key: weight for key, weight in expected.items() if key % 500 != step} | {step - 1: 1}
+    assert snapshot < set(table.read().inputFiles())
+    assert sorted(table.read().collect()) == sorted(expected.items())
+
+
 def test_totals_add_each_load_once(spark, tmp_path):
     table, rows = TotalsTable(spark, str(tmp_path), PAIRS, ["key"]), spark.createDataFrame([(None, 1), (5, -2)], PAIRS)
     loads = MAX_CHANGES + 2
