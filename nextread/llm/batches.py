@@ -18,6 +18,15 @@ class Words(NamedTuple):
     distinct: pa.Array
     lengths: np.ndarray
 
+    @property
+    def rows(self) -> np.ndarray:
+        """The text that each word is in."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def tally(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words and how often each occurs."""
+        return self.distinct.cast(pa.string()), np.bincount(self.codes, minlength=len(self.distinct))
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive runs of whole texts that bound a task's working memory. A longer text is a run of its own."""

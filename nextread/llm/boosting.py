@@ -36,7 +36,8 @@ def fit_boosted_trees(matrix: np.ndarray, labels: np.ndarray, trees: int, depth:
     cuts = np.array([np.quantile(column, np.arange(1, BINS + 1) / BINS, method="lower") for column in matrix.T])
     bins = np.array([np.searchsorted(edges, column).astype(np.uint8) for edges, column in zip(cuts, matrix.T)])
     inner, random = 2**depth - 1, np.random.default_rng(seed)
-    model = BoostedTrees(np.zeros((trees, inner), np.intp), np.zeros((trees, inner), matrix.dtype), np.zeros((trees, inner + 1)))
+    splits = np.zeros((trees, inner), np.intp), np.zeros((trees, inner), matrix.dtype)
+    model = BoostedTrees(*splits, np.zeros((trees, inner + 1)))
     log_odds, rows = np.zeros(len(matrix)), np.arange(len(matrix))
     for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
         chances = 1 / (1 + np.exp(-log_odds))
@@ -44,8 +45,8 @@ def fit_boosted_trees(matrix: np.ndarray, labels: np.ndarray, trees: int, depth:
         offered = random.permutation(len(bins))[: (len(bins) + 1) // 2]
         nodes = np.zeros(len(matrix), np.intp)
         for width in (2**level for level in range(depth)):
-            gains = np.hstack([_split_gains(nodes * BINS + bins[feature], width, slopes, curvatures) for feature in offered])
-            choice, cut = np.divmod(gains.argmax(axis=1), BINS)
+            gains = [_split_gains(nodes * BINS + bins[feature], width, slopes, curvatures) for feature in offered]
+            choice, cut = np.divmod(np.hstack(gains).argmax(axis=1), BINS)
             level, chosen = slice(width - 1, 2 * width - 1), offered[choice]
             features[level], thresholds[level] = chosen, cuts[chosen, cut]
             nodes = 2 * nodes + (bins[chosen[nodes], rows] > cut[nodes])

@@ -54,17 +54,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettin
     )
     n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     joined = docs.select("doc_id", _row_key().alias("key"), n_words.alias("n_words")).join(per_document, "key", "left")
-    spans, item_ids = (F.coalesce(name, F.array()) for name in ("spans", "item_ids"))
-    return joined.select("doc_id", "n_words", _covered(spans).alias("n_hit"), spans.alias("spans"), item_ids.alias("item_ids"))
+    listed = joined.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+    return listed.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "item_ids")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """The rows in which ``find_overlaps`` finds nothing, with all their columns."""
     contaminated = stored(_occurrences(docs, benchmark, settings).select("key").distinct())
-    if contaminated.count() * ROW_BYTES <= settings.broadcast_bytes:
-        contaminated = F.broadcast(contaminated)
     keyed = docs.select(_row_key().alias("key"), F.struct("*").alias("document"))
-    return keyed.join(contaminated, "key", "left_anti").select("document.*")
+    return keyed.join(_hinted(contaminated, settings), "key", "left_anti").select("document.*")
 
 
 def _row_key() -> Column:
@@ -80,7 +80,8 @@ def _covered(spans: Column) -> Column:
 
     def extend(state: Column, span: Column) -> Column:
         end = F.greatest(state["end"], span["end"])
-        return F.struct((state["total"] + end - F.greatest(state["end"], span["start"])).alias("total"), end.alias("end"))
+        total = state["total"] + end - F.greatest(state["end"], span["start"])
+        return F.struct(total.alias("total"), end.alias("end"))
 
     return F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).alias("end")), extend)["total"]
 
@@ -134,25 +135,34 @@ def _is_contained() -> Column:
     return F.size(held) >= F.col("needed")
 
 
+def _fits(rows: DataFrame, settings: OverlapSettings) -> bool:
+    """Whether a measurement shows that the rows may be broadcast."""
+    text_bytes = F.octet_length("phrase") if "phrase" in rows.columns else F.lit(0)
+    return (rows.agg(F.sum(text_bytes + ROW_BYTES)).first()[0] or 0) <= settings.broadcast_bytes
+
+
+def _hinted(rows: DataFrame, settings: OverlapSettings) -> DataFrame:
+    return F.broadcast(rows) if _fits(rows, settings) else rows
+
+
 def _occurrences(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """``(key, start, end, item_id)`` for each verified occurrence of a window."""
+    """``(key, start, end, item_id)`` for each verified occurrence of a window.
+
+    One scan counts how rare the shingles are and a second finds the candidates. While the prefixes can be
+    broadcast no text is shuffled; beyond that, candidates travel as positions and meet their texts again.
+    """
     windows = stored(_item_windows(benchmark, settings.window_words))
     shingles = stored(_window_shingles(windows, settings))
     widths = shingles.agg(F.collect_set("width")).first()[0] or [settings.shingle_words]
-
-    def fits(rows: DataFrame) -> bool:
-        text_bytes = F.octet_length("phrase") if "phrase" in rows.columns else F.lit(0)
-        return (rows.agg(F.sum(text_bytes + ROW_BYTES)).first()[0] or 0) <= settings.broadcast_bytes
-
     texts = docs.select(_row_key().alias("key"), "text")
     corpus, wanted = _document_shingles(texts, widths), stored(shingles.select("shingle").distinct())
-    if fits(wanted):
+    if _fits(wanted, settings):
         frequencies = corpus.join(F.broadcast(wanted), "shingle").groupBy("shingle").count()
     else:
         frequencies = corpus.groupBy("shingle").count().join(wanted, "shingle")
     prefixes = stored(_prefixes(shingles, frequencies))
 
-    in_place = fits(prefixes)
+    in_place = _fits(prefixes, settings)
     start = F.col("position") - F.col("offset")
     candidates = corpus.join(F.broadcast(prefixes) if in_place else prefixes, "shingle")
     candidates = candidates.withColumns({"start": start, "end": start + F.col("length")})
@@ -161,4 +171,5 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, settings: OverlapSetting
         candidates = candidates.drop("words").join(texts.distinct().select("key", _words().alias("words")), "key")
     stretch = F.slice("words", F.col("start") + 1, F.col("length"))
     stretches = stored(candidates.select("key", "start", "end", "phrase", "width", "needed", stretch.alias("stretch")))
-    return stretches.where(_is_contained()).join(windows, "phrase").select("key", "start", "end", "item_id")
+    verified = stretches.where(_is_contained()).join(_hinted(windows, settings), "phrase")
+    return verified.select("key", "start", "end", "item_id")

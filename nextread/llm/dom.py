@@ -23,7 +23,9 @@ BLOCK_TAGS = {
 }
 KINDS = {tag: kind for kind, tags in BLOCK_TAGS.items() for tag in tags.split()}
 # Elements whose content is not text for the reader, and elements that have no content.
-UNREAD_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, besides the paragraph that any block closes.
 IMPLIED_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -85,7 +87,8 @@ class _PageReader(HTMLParser):
 
     def _add_node(self, kind: int, hints: int = 0, text: str = "", link_chars: int = 0, tags: int = 1) -> int:
         punctuation = sum(map(text.count, ".,;!?。")) if text else 0
-        self._nodes.append([len(self._nodes) + 1, self._open[-1][1], kind, hints, len(text), link_chars, punctuation, tags])
+        end, parent = len(self._nodes) + 1, self._open[-1][1]
+        self._nodes.append([end, parent, kind, hints, len(text), link_chars, punctuation, tags])
         self._texts.append(text)
         return len(self._nodes) - 1
 
@@ -185,7 +188,8 @@ class Forest:
         is_header = (kinds == HEADER) | self.hinted["header"]
         wraps_page = (self.below((kinds == HEADLINE) | (kinds == MAIN)) > 0) & (page_share > 0.5)
         is_free = self.above(is_furniture & ~wraps_page) == 0
-        landmarks = [mark & is_free for mark in (kinds == ARTICLE, kinds == MAIN, self.hinted["content"], kinds == HEADLINE)]
+        containers = [mark & is_free for mark in (kinds == ARTICLE, kinds == MAIN, self.hinted["content"])]
+        landmarks = [*containers, (kinds == HEADLINE) & is_free]
         own_paragraphs = self._in_children(prose * (kinds == PARAGRAPH) * is_free)
         best_paragraphs = np.maximum.reduceat(own_paragraphs, self.roots)[np.searchsorted(self.roots, pages)]
         siblings = self._in_children(ones)[parents]
@@ -204,9 +208,9 @@ class Forest:
         columns = [
             *(values[nodes] for nodes in (slice(None), parents, parents[parents]) for values in local),
             *(self.above(mark) for mark in (*landmarks, is_furniture, is_header, kinds == LIST, kinds == TABLE)),
-            *(self.below(mark) for mark in landmarks[:-1]),
+            *(self.below(mark) for mark in containers),
             *(self.below(mark)[pages] for mark in landmarks),
-            *(np.sign(self.above(mark) + self.below(mark)) - np.sign(self.below(mark)[pages]) for mark in landmarks[:-1]),
+            *(np.sign(self.above(mark) + self.below(mark)) - np.sign(self.below(mark)[pages]) for mark in containers),
             is_free,
             self.above((own_paragraphs == best_paragraphs) & (own_paragraphs > 0)),
             self.above(self._in_children(kinds == HEADLINE) > 0),

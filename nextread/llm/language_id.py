@@ -157,7 +157,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned language with at least ``min_score``.
 
     A model that knows no language can reject only the texts without a letter.
@@ -195,7 +195,8 @@ def _sample(labelled: DataFrame, stratum_rows: int) -> DataFrame:
 
 def _landmark_grams(sample: DataFrame, settings: LanguageSettings) -> list[np.ndarray]:
     """The n-grams of the landmarks, which the languages, and the length classes of each, supply in turn."""
-    by_language = top_per_group(sample.withColumnRenamed("rank", "turn"), ["lang"], ["turn", "draw"], settings.landmarks)
+    turns = sample.withColumnRenamed("rank", "turn")
+    by_language = top_per_group(turns, ["lang"], ["turn", "draw"], settings.landmarks)
     landmarks = by_language.orderBy("rank", "lang").limit(settings.landmarks)
 
     @F.arrow_udf("array<int>")

@@ -163,7 +163,7 @@ def _pareto_ranks(units: DataFrame, seed: int) -> DataFrame:
 def _planned_units(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """One row per set of equal rows, with its ``copies``. ``origin`` wraps the source so that null joins null."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    counted = docs.select(_unit().alias("unit"), size.alias("size")).groupBy("unit", "size").agg(F.count("*").alias("rows"))
+    counted = docs.groupBy(_unit().alias("unit"), size.alias("size")).agg(F.count("*").alias("rows"))
     units = stored(counted).withColumns({"origin": F.struct("unit.source"), "words": F.col("size") * F.col("rows")})
     sizes = stored(units.groupBy("origin", "words").agg(F.count("*").alias("units")))
     chances = stored(_chances(sizes, broadcast_if_few(_targets(sizes, weights, settings), BROADCAST_ROWS), settings))

@@ -61,11 +61,12 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     """
     verdicts = group_near_duplicates(docs, settings).groupBy("doc_id", "kept").count()
     special = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    plain = docs.join(broadcast_if_few(special.select("doc_id"), BROADCAST_ROWS), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_few(special.where("kept").select("doc_id"), BROADCAST_ROWS), "doc_id", "left_semi")
-    first = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
-    chosen = repeated.groupBy("doc_id").agg(first.alias("first")).select("first.*")
-    return docs.limit(0).unionByName(plain).unionByName(chosen)
+    not_plain, repeated = (
+        broadcast_if_few(ids.select("doc_id"), BROADCAST_ROWS) for ids in (special, special.where("kept"))
+    )
+    first = F.min_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*")))).alias("first")
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("first.*")
+    return docs.join(not_plain, docs["doc_id"] == not_plain["doc_id"], "left_anti").unionByName(chosen)
 
 
 def _signed(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -101,7 +102,7 @@ def _originals(signed: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """``(bucket, id, n_shingles, leader)`` for buckets of two or more. The most copied text, likely the source, leads."""
+    """``(bucket, id, n_shingles, leader)`` for buckets of two or more. The most copied text is the leader."""
     members = originals.select(F.explode("buckets").alias("bucket"), "id", "n_shingles", "copies")
     leader = F.max_by("id", F.col("copies") + uniform_draw("id"))
     buckets = members.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("size"))
@@ -112,7 +113,8 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, settings: MinHashSett
     followers = members.where(F.col("id") != F.col("leader"))
     pairs = stored(followers.groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader")))
     compared = salted_join(pairs, sets.toDF("leader", "others"), ["leader"], by="id").join(sets, "id")
-    sizes = [F.size(shingles).cast("long") for shingles in (F.array_intersect("shingles", "others"), "shingles", "others")]
+    common = F.array_intersect("shingles", "others")
+    sizes = [F.size(shingles).cast("long") for shingles in (common, "shingles", "others")]
     return compared.where(settings.are_similar(*sizes)).select("id", "leader")
 
 
@@ -140,10 +142,11 @@ def _hopeless_guests(meetings: DataFrame, sets: DataFrame, settings: MinHashSett
 
     They can have no further link. This removes, in linear time, a crowd that merely shares a passage.
     """
-    occurrences = meetings.join(sets.withColumn("set", F.xxhash64("shingles")), "id").select(
-        "host", "id", "set", "component", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    owners = occurrences.groupBy("host", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    described = {"set": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")}
+    present = meetings.join(sets.withColumns(described), "id")
+    occurrences = present.select("host", "id", "component", *described, F.explode("shingles").alias("shingle"))
+    low, high = F.min("component").alias("low"), F.max("component").alias("high")
+    owners = occurrences.groupBy("host", "shingle").agg(low, high)
     private = stored(owners.where((F.col("low") == F.col("high")) & (F.col("low") != F.col("host"))).drop("high"))
     guests = occurrences.where(F.col("component") != F.col("host")).join(private, ["host", "shingle"], "left")
     reach = guests.groupBy("host", "id", "set", "size").agg(F.count_if(F.col("low").isNull()).alias("reach"))

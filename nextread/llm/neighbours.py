@@ -25,6 +25,7 @@ HITS = "query_id long, vec_id long, score double"
 # The numbers in one intermediate matrix.
 MATRIX_CELLS = 1 << 21
 MIN_PARTITION_SAMPLES = 32
+COVERAGE = 0.97
 # Standardised components are clipped here, so that a few huge vectors cannot upset the classifiers.
 FEATURE_LIMIT = 8.0
 
@@ -97,7 +98,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
 
 def search(
-    index: PartitionIndex, queries: DataFrame, k: int = 10, coverage: float = 0.95, block_cells: int = 1 << 22
+    index: PartitionIndex, queries: DataFrame, k: int = 10, coverage: float = COVERAGE, block_cells: int = 1 << 22
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's k nearest found, by Euclidean distance in double precision.
 
@@ -122,17 +123,17 @@ def search(
     block_rows = max(block_cells // width, 1)
     item_blocks = _blocks(sizes, min(block_rows, math.ceil(2 * sizes.mean())))
     query_blocks = _blocks(_partition_sizes(routed, router), block_rows)
-    items = index.rows.select("*", bucket(item_blocks, "vec_id").alias("items"), each_bucket(query_blocks).alias("queries"))
-    probes = routed.select("*", each_bucket(item_blocks).alias("items"), bucket(query_blocks, "vec_id").alias("queries"))
+    items = index.rows.withColumn("block", bucket(item_blocks, "vec_id")).withColumn("lane", each_bucket(query_blocks))
+    probes = routed.withColumn("block", each_bucket(item_blocks)).withColumn("lane", bucket(query_blocks, "vec_id"))
 
     def rerank(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
         return _block_neighbours(query_rows, item_rows, width, k)
 
-    cell = ["partition", "items", "queries"]
+    cell = ["partition", "block", "lane"]
     return _nearest(probes.groupBy(*cell).cogroup(items.groupBy(*cell)).applyInArrow(rerank, HITS), k)
 
 
-def measure_recall(index: PartitionIndex, queries: DataFrame, k: int = 10, coverage: float = 0.95) -> float:
+def measure_recall(index: PartitionIndex, queries: DataFrame, k: int = 10, coverage: float = COVERAGE) -> float:
     """The share of the true k nearest, by a search of all partitions, that a search at ``coverage`` finds."""
     found = search(index, queries, k, coverage).select("query_id", "vec_id", F.lit(1).alias("found"))
     compared = search(index, queries, k, 1).join(found, ["query_id", "vec_id"], "left")
@@ -217,5 +218,6 @@ def _block_neighbours(query_rows: pa.Table, item_rows: pa.Table, width: int, k:
             scores[pairs] = np.sqrt(np.square(queries[part][rows[pairs]] - items[columns[pairs]]).sum(axis=1))
         order = np.lexsort((item_ids[columns], scores, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        hits.append(pa.table([query_ids[part][rows[best]], item_ids[columns[best]], scores[best]], hits[0].column_names))
+        found = [query_ids[part][rows[best]], item_ids[columns[best]], scores[best]]
+        hits.append(pa.table(found, hits[0].column_names))
     return pa.concat_tables(hits)

@@ -96,11 +96,13 @@ class PageLayout:
 
     def _header(self) -> str:
         tag = self._random.choice(["h1", "div", "div", "a", "p"])
-        return self._part("header", f"<{tag}>{self._text(4)}</{tag}>" + self._some(self._menu, self._form, self._heading))
+        logo = f"<{tag}>{self._text(4)}</{tag}>"
+        return self._part("header", logo + self._some(self._menu, self._form, self._heading))
 
     def _sidebar(self) -> str:
         inner = self._links(9) if self._chance(0.8) else self._paragraph()
-        return self._part("sidebar", self._some(self._heading, rate=0.6) + inner + self._some(self._paragraph, self._advert))
+        heading = self._some(self._heading, rate=0.6)
+        return self._part("sidebar", heading + inner + self._some(self._paragraph, self._advert))
 
     def _notice(self) -> str:
         return self._part("notice", self._loose(self._text(40)) + self._some(self._links))
@@ -124,6 +126,9 @@ class PageLayout:
         return self._part("footer", self._loose(self._text(30)) + self._some(self._links, self._paragraph))
 
     def _block(self, paragraph_tag: str) -> str:
+        def plain() -> str:
+            return f"<{paragraph_tag}>{self._main(200)}</{paragraph_tag}>"
+
         def linked() -> str:
             return f"<{paragraph_tag}>{self._main(60)} <a>{self._main(6)}</a> <b>{self._main(20)}</b></{paragraph_tag}>"
 
@@ -136,12 +141,12 @@ class PageLayout:
             lambda: f"<blockquote>{self._loose(self._main(60))}</blockquote>",
             lambda: f"<table>{self._several(row, 2)}</table>",
             lambda: f"<figure><figcaption>{self._main(20)}</figcaption></figure>",
-            lambda: f"<section><h2>{self._main(9)}</h2>{self._several(lambda: f'<p>{self._main(150)}</p>', 3)}</section>",
+            lambda: f"<section><h2>{self._main(9)}</h2>{self._several(plain, 3)}</section>",
             lambda: f"{self._main(100)} ",
             linked,
             linked,
         ]
-        return self._random.choice(unusual)() if self._chance(0.35) else f"<{paragraph_tag}>{self._main(200)}</{paragraph_tag}>"
+        return self._random.choice(unusual)() if self._chance(0.35) else plain()
 
     def _article(self) -> str:
         paragraph_tag = "p" if self._chance(0.9) else "div"
@@ -149,6 +154,7 @@ class PageLayout:
         if headline and self._chance(0.15):
             headline = self._part("header", headline)
         insets = self._advert, self._sidebar, self._notice, self._form
-        body = self._several(lambda: self._block(paragraph_tag) + self._some(*insets, rate=0.03), self._random.choice([3, 14]))
+        most_blocks = self._random.choice([3, 14])
+        body = self._several(lambda: self._block(paragraph_tag) + self._some(*insets, rate=0.03), most_blocks)
         ending = self._some(self._footer, self._comments, self._menu, rate=0.1)
         return self._part("article", headline + self._wrapped(body) + ending)

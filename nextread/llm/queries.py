@@ -97,7 +97,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def spelled(findings: Column | str) -> Column:
-        return F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        return F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
 
     return find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -112,8 +112,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), is_held_out(SCORING_FOLDS)
     tree = fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(tree.train_tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, tree)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_texts(docs, tree).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ same context without the oldest word. A token is scored in the longest suffix of
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,17 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.kernels.matrices import in_tables_of, to_lists
 from nextread.llm.batches import Words, small_batches, split_words
 from nextread.llm.columns import text_or_empty
-from nextread.llm.tables import RARE_TERMS, add_rare_terms, stored
+from nextread.llm.tables import stored
+from nextread.llm.terms import RARE_TERMS, add_rare_terms, rare_terms, term_totals
 
 # The token that ends every text. No word is empty.
 END = ""
 # Added to every count at the root, also to that of the unknown token.
 PSEUDO_COUNT = 0.5
-# A task sums and hands over its tallies when it has so many.
-TALLY_SIZE = 1_000_000
 ABSENT = -1
 
 
@@ -105,7 +103,7 @@ class SuffixTree:
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Count every token of every text, with one pass per sequence length. Repeated rows count repeatedly."""
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = stored(_token_counts(texts))
+    vocabulary = stored(term_totals(texts, lambda batch: _tokens(batch).tally()))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent_count = max(settings.min_count, math.ceil(total * settings.min_share))
 
@@ -121,7 +119,8 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
             break
         sequences.add_length(keys, counts)
     denominator = total + PSEUDO_COUNT * (distinct + 1)
-    return SuffixTree(vocabulary, total, denominator, frequent_count, sequences, _levels(sequences, denominator, settings))
+    levels = _levels(sequences, denominator, settings)
+    return SuffixTree(vocabulary, total, denominator, frequent_count, sequences, levels)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -161,37 +160,17 @@ def _before(values: np.ndarray, words: Words) -> np.ndarray:
     return shifted
 
 
-def _summed(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in in_tables_of(TALLY_SIZE, tallies):
-        sums = table.group_by("term", use_threads=False).aggregate([("count", "sum")])
-        yield from sums.rename_columns({"count_sum": "count"}).to_batches()
-
-
-def _totals(texts: DataFrame, tally: Callable[[Words], tuple], term_type: str) -> DataFrame:
-    """``(term, count)`` over all texts, from a function that gives the terms and counts of a few."""
-
-    def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = (tally(_tokens(batch["text"])) for batch in small_batches(batches))
-        return _summed(pa.record_batch(list(columns), ["term", "count"]) for columns in tallies)
-
-    tallied = texts.mapInArrow(tally_all, f"term {term_type}, count long")
-    return tallied.groupBy("term").agg(F.sum("count").alias("count"))
-
-
-def _token_counts(texts: DataFrame) -> DataFrame:
-    return _totals(texts, lambda words: (words.distinct, np.bincount(words.codes)), "string")
-
-
 def _extension_counts(texts: DataFrame, sequences: Sequences) -> DataFrame:
     """Counts of the sequences of the next length that can be frequent, because both their ends are."""
     shared = texts.sparkSession.sparkContext.broadcast(sequences)
 
-    def tally(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def tally(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = _tokens(batch)
         found = shared.value.ending_at(words)
         keys = shared.value.key(_before(found[-1], words), found[0])
         return np.unique(keys[(keys != ABSENT) & (found[-1] != ABSENT)], return_counts=True)
 
-    return _totals(texts, tally, "long")
+    return term_totals(texts, tally, "long")
 
 
 def _levels(sequences: Sequences, denominator: float, settings: TreeSettings) -> list[Level]:
@@ -203,7 +182,8 @@ def _levels(sequences: Sequences, denominator: float, settings: TreeSettings) ->
         suffix_keys = sequences.key(suffixes[-1][contexts], tokens) if suffixes else tokens
         suffixes.append(sequences.keys[depth - 1].get_indexer(suffix_keys))
         seen, inherited = sequences.counts[depth - 1], probabilities[suffixes[-1]]
-        probabilities = (sequences.counts[depth] + settings.smoothing * inherited) / (seen[contexts] + settings.smoothing)
+        smoothed = sequences.counts[depth] + settings.smoothing * inherited
+        probabilities = smoothed / (seen[contexts] + settings.smoothing)
 
         per_context = partial(np.bincount, contexts, minlength=len(seen))
         rest = 1 - per_context(probabilities)
@@ -221,8 +201,7 @@ def _frequent_sums(words: Words, sequences: Sequences, levels: list[Level]) -> d
 
     The lifts along the path from the root to a token's longest suffix add up to its lift in that node.
     """
-    found, n_texts = sequences.ending_at(words), len(words.lengths)
-    rows = np.repeat(np.arange(n_texts), words.lengths)
+    found, rows, n_texts = sequences.ending_at(words), words.rows, len(words.lengths)
     lift = np.zeros(n_texts)
     for level, shorter, longer in zip(levels, found, found[1:]):
         contexts = _before(shorter, words)
@@ -232,13 +211,10 @@ def _frequent_sums(words: Words, sequences: Sequences, levels: list[Level]) -> d
 
     is_frequent = found[0] != ABSENT
     known = np.log10(sequences.counts[0][found[0][is_frequent]] / PSEUDO_COUNT + 1)
-    pairs, occurrences = np.unique((rows * len(words.distinct) + words.codes)[~is_frequent], return_counts=True)
-    rare_rows, codes = np.divmod(pairs, len(words.distinct))
-    rare = pa.StructArray.from_arrays([words.distinct.take(codes), occurrences.astype(np.int32)], ["term", "occurrences"])
     return {
         "n_tokens": words.lengths,
         "n_known": np.bincount(rows[is_frequent], minlength=n_texts),
         "known": np.bincount(rows[is_frequent], known, n_texts).astype(float),
         "lift": lift,
-        "rare": to_lists(rare, np.bincount(rare_rows, minlength=n_texts)),
+        "rare": rare_terms(words, ~is_frequent),
     }

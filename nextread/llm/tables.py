@@ -1,4 +1,4 @@
-"""Intermediate tables, bounded samples and lookups of rare terms."""
+"""Intermediate tables and bounded samples."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from nextread.sources.files import HadoopFolder
 
 # The most rows of a few numbers or words each that are broadcast.
 BROADCAST_ROWS = 500_000
-RARE_TERMS = "rare array<struct<term: string, occurrences: int>>"
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -26,18 +25,3 @@ def stored(frame: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
     """At most ``limit`` rows, those with the lowest uniform ``draw``. Only about twice as many are sorted."""
     return rows.where(draw * rows.count() < 2 * limit).orderBy(draw).limit(limit)
-
-
-def add_rare_terms(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Complete per-document sums with the terms that were too rare to be broadcast.
-
-    ``rows`` has the column ``RARE_TERMS``. ``vocabulary`` has a unique ``term`` and number columns; each
-    is added, once per occurrence, to the column of ``rows`` that has its name. Unknown terms add nothing.
-    Frequent terms never reach this join, so it has no hot key.
-    """
-    names = [name for name in vocabulary.columns if name != "term"]
-    numbered = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    found = numbered.select("row", F.inline("rare")).join(vocabulary, "term")
-    sums = found.groupBy("row").agg(*(F.sum(F.col(name) * F.col("occurrences")).alias(f"rare_{name}") for name in names))
-    totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in names}
-    return numbered.join(sums, "row", "left").withColumns(totals).select(*rows.drop("rare").columns)

@@ -20,7 +20,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from nextread.llm.batches import small_batches
 from nextread.llm.columns import text_or_empty
-from nextread.llm.tables import RARE_TERMS, add_rare_terms, stored
+from nextread.llm.tables import stored
+from nextread.llm.terms import RARE_TERMS, add_rare_terms
 
 # The pattern by which byte-level BPE tokenizers cut a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")

@@ -13,7 +13,8 @@ from nextread.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-WILDCARD = "*"
+# The names of the two generalised children of a template.
+WILDCARD, MERGED = "*", "{similar}"
 # Segments that are variable by their look: numbers, dates, and ids or hashes with several digits.
 VARIABLE_SEGMENT = r"^\d|\d\D*+\d\D*+\d"
 COUNTS = ("pages", "labelled", "unwanted")
@@ -81,7 +82,7 @@ def judge_urls(
 
 
 def learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """``(host, shape, template, purity)`` for the distinct path shapes of ``(host, shape, label)`` rows.
+    """``(host, template, shape, purity)`` for the distinct path shapes of ``(host, shape, label)`` rows.
 
     The trees of all hosts grow together, a level at a time, from counts. No task holds a whole host.
     """
@@ -91,12 +92,12 @@ def learn_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     for level in range(shapes.agg(F.max(F.size(segments))).first()[0] or 0):
         reached = shapes.withColumn("segment", F.get(segments, level))
         inner, ended = reached.where(F.col("segment").isNotNull()), reached.where(F.col("segment").isNull())
-        named = inner.join(stored(_branch_names(inner, settings)), ["host", "template", "segment"])
+        named = inner.join(_branch_names(inner, settings), ["host", "template", "segment"])
         extended = named.withColumn("template", F.concat_ws("/", "template", "name")).drop("name")
         shapes = stored(extended.unionByName(ended).drop("segment"))
     purity = (F.sum("unwanted") + settings.prior * settings.prior_weight) / (F.sum("labelled") + settings.prior_weight)
-    templates = stored(shapes.groupBy("host", "template").agg(purity.alias("purity")))
-    return shapes.join(templates, ["host", "template"]).select("host", "shape", "template", "purity")
+    templates = shapes.groupBy("host", "template").agg(purity.alias("purity"))
+    return salted_join(shapes.drop(*COUNTS), templates, ["host", "template"], by="shape")
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -116,7 +117,8 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 def _shape(path: Column) -> Column:
     """The segments of a path, joined by slashes, with wildcards for those that look variable."""
     segments = F.array_remove(F.split(path, "/"), "")
-    return F.array_join(F.transform(segments, lambda part: F.when(part.rlike(VARIABLE_SEGMENT), WILDCARD).otherwise(part)), "/")
+    generalised = F.transform(segments, lambda part: F.when(part.rlike(VARIABLE_SEGMENT), WILDCARD).otherwise(part))
+    return F.array_join(generalised, "/")
 
 
 def _stands_out(critical_z: float) -> Column:
@@ -132,15 +134,12 @@ def _branch_names(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """``(host, template, segment, name)``: the child of its template into which each segment leads."""
     parent = ["host", "template"]
     branches = stored(shapes.groupBy(*parent, "segment").agg(*(F.sum(name).alias(name) for name in COUNTS)))
-    parents = stored(branches.groupBy(*parent).agg(*(F.sum(name).alias(f"all_{name}") for name in COUNTS)))
+    parents = branches.groupBy(*parent).agg(*(F.sum(name).alias(f"all_{name}") for name in COUNTS))
     is_rare = F.col("pages") < F.greatest(F.lit(settings.min_pages), settings.min_share * F.col("all_pages"))
     name = (
         F.when(_stands_out(settings.critical_z) | (F.col("segment") == WILDCARD), F.col("segment"))
         .when(is_rare, WILDCARD)
         .when(F.col("labelled") == 0, F.col("segment"))
+        .otherwise(MERGED)
     )
-    tested = branches.join(parents, parent).select(*parent, "segment", name.alias("name"))
-    first, last = F.min("segment"), F.max("segment")
-    merged_name = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
-    merged = stored(tested.where(F.col("name").isNull()).groupBy(*parent).agg(merged_name.alias("merged")))
-    return tested.join(merged, parent, "left").select(*parent, "segment", F.coalesce("name", "merged").alias("name"))
+    return salted_join(branches, parents, parent, by="segment").select(*parent, "segment", name.alias("name"))

@@ -6,6 +6,7 @@ from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def prose(seed: int, words: int = 60, language: str = "north") -> str:
 def odd_rows() -> list[tuple]:
     """``(doc_id, text, lang, source)`` with nulls everywhere, blank and very long texts, and repeated rows and ids."""
     return [
-        *((number, prose(number, 40, language), language, f"site{number % 2}") for number, language in enumerate([*SYLLABLES] * 3)),
+        *((key, prose(key, 40, lang), lang, f"site{key % 2}") for key, lang in enumerate([*SYLLABLES] * 3)),
         (10, None, "north", "site0"),
         (11, "", None, None),
         (12, " \t\r\n\x0b\x0c", "north", "site1"),
@@ -73,3 +74,9 @@ def plain_words(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[s
 def bag(frame: DataFrame) -> Counter:
     """The rows of a frame, in no order."""
     return Counter(map(tuple, frame.collect()))
+
+
+def by_id(folder: str, name: str) -> dict:
+    """The second column of a stored table by its first."""
+    table = pq.read_table(f"{folder}/{name}.parquet")
+    return dict(zip(table[0].to_pylist(), table[1].to_pylist()))

@@ -67,7 +67,8 @@ def test_planted_and_odd_rows_with_and_without_a_broadcast(spark, odd_docs, benc
 
 
 def test_a_lower_threshold_tolerates_a_changed_word(spark, benchmark):
-    rows = [(1, " ".join(ITEM[:10]).replace("item4", "x")), (2, " ".join(ITEM[:10]).replace("item2", "x").replace("item7", "x"))]
+    changed = " ".join(ITEM[:10]).replace("item4", "x")
+    rows = [(1, changed), (2, changed.replace("item8", "x"))]
     found = find_overlaps(documents(spark, rows), benchmark, OverlapSettings(min_percent=60))
     assert dict(found.select("doc_id", "n_hit").collect()) == {1: 10, 2: 0}
 

@@ -20,7 +20,8 @@ LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/
 # Pages made up for the test, each with its main text.
 PAGES = {
     "semantic": (
-        f"""<html><head><title>Site</title><style>p {{}}</style></head><body><header><h1>Site</h1><nav>{LINKS}</nav></header>
+        f"""<html><head><title>Site</title><style>p {{}}</style></head>
+        <body><header><h1>Site</h1><nav>{LINKS}</nav></header>
         <div class="cookie-banner">We use cookies. <button>Accept</button></div>
         <main><article><h1>Fish &amp; chips</h1><p>{FIRST}</p><aside>{NOISE}</aside><h2>More</h2><p>{SECOND}</p>
         <script>document.write("</p><p>x")</script><footer>Share this</footer></article>
@@ -36,7 +37,8 @@ PAGES = {
         f"Title {FIRST} {SECOND} One Two",
     ),
     "no names": (
-        f"<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>{FIRST}</p></div><div>Imprint {LINKS}</div>",
+        f"""<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>{FIRST}</p></div>
+        <div>Imprint {LINKS}</div>""",
         f"Title {FIRST} {SECOND} {FIRST}",
     ),
     "table layout": (
@@ -45,11 +47,13 @@ PAGES = {
         f"Title {FIRST} {SECOND}",
     ),
     "line breaks": (
-        f'<div class="nav">{LINKS}</div><div id="story"><b>Title</b><br><br>{FIRST}<br><br>{SECOND}</div><div id="foot">Imprint</div>',
+        f"""<div class="nav">{LINKS}</div><div id="story"><b>Title</b><br><br>{FIRST}<br><br>{SECOND}</div>
+        <div id="foot">Imprint</div>""",
         f"Title {FIRST} {SECOND}",
     ),
     "inline markup": (
-        f"""<article><h1>  A\n\ttitle </h1><p>un<b>believ</b>able<br>&lt;b&gt; &#233;&#x1F642; &amp;amp; <a href="/x">a link</a>
+        f"""<article><h1>  A\n\ttitle </h1><p>un<b>believ</b>able<br>&lt;b&gt; &#233;&#x1F642; &amp;amp;
+        <a href="/x">a link</a>
         <span hidden>unseen</span><!-- <p>nor this</p> -->{FIRST}</span></p></div><p>Ok.</p><p>{SECOND}""",
         f"A title unbelievable <b> é🙂 &amp; a link {FIRST} Ok. {SECOND}",
     ),
@@ -57,11 +61,11 @@ PAGES = {
         f"<form><nav>{LINKS}</nav><article><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></article></form>",
         f"Title {FIRST} {SECOND}",
     ),
-    "bare body": (f"<body><nav>{LINKS}</nav><h1>Title</h1><p>{FIRST}</p><footer>Imprint</footer></body>", f"Title {FIRST}"),
+    "bare body": (f"<nav>{LINKS}</nav><h1>Title</h1><p>{FIRST}</p><footer>Imprint</footer>", f"Title {FIRST}"),
     "no markup": (FIRST, FIRST),
     "no main text": (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),
 }
-FRAGMENTS = ["<p>", "</p>", "<div hidden>", "</div>", "<li>", "<tr>", "<a>", "<script>", "<!--", "<![", "<?", "<", ">", "&#", "&", "9", "x", '"', "\x00"]
+FRAGMENTS = ["<div hidden>", *'<p> </p> </div> <li> <tr> <a> <script> <!-- <![ <? < > &# & 9 x " \x00'.split()]
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +107,8 @@ def test_odd_pages_and_an_empty_table(spark, extractor):
 
 
 def test_given_answers_override_the_markup(spark):
-    pages = spark.createDataFrame([(f"<article>{NOISE}</article><footer>{FIRST}</footer>", FIRST)] * 9, "html string, answer string")
+    rows = [(f"<article>{NOISE}</article><footer>{FIRST}</footer>", FIRST)] * 9
+    pages = spark.createDataFrame(rows, "html string, answer string")
     extractor = fit_extractor(pages, "answer", ExtractorSettings(layout_pages=0, trees=10))
     assert extract_main_text(pages, extractor).first().text == FIRST
 

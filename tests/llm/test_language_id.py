@@ -44,7 +44,8 @@ def test_the_kernel_counts_common_grams_and_folds_into_weights():
     np.testing.assert_allclose(spectrum.kernel(pa.array(texts)), expected)
     np.testing.assert_allclose(spectrum.landmark_kernel(), spectrum.kernel(pa.array(landmarks)))
     coefficients = np.arange(6.0).reshape(3, 2)
-    np.testing.assert_allclose(spectrum.product(pa.array(texts), spectrum.fold(coefficients)), expected @ coefficients, 1e-6)
+    outputs = spectrum.product(pa.array(texts), spectrum.fold(coefficients))
+    np.testing.assert_allclose(outputs, expected @ coefficients, rtol=1e-6)
 
 
 def test_the_whole_text_decides(spark, model):
@@ -59,7 +60,8 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
 
 def test_odd_rows_teach_and_are_classified(odd_docs):
     predicted = identify_languages(odd_docs, fit_language_model(odd_docs)).where("doc_id IS DISTINCT FROM 13")
-    expected = [(key, lang if any(map(str.isalpha, text or "")) else "und") for key, text, lang, _ in odd_rows() if key != 13]
+    labelled = [row[:3] for row in odd_rows() if row[0] != 13]
+    expected = [(key, lang if any(map(str.isalpha, text or "")) else "und") for key, text, lang in labelled]
     rows = predicted.collect()
     assert sorted((row[:2] for row in rows), key=repr) == sorted(expected, key=repr)
     assert {row.score for row in rows if row.lang_pred == "und"} == {0}
@@ -74,6 +76,7 @@ def test_without_labels_nothing_is_known_and_texts_with_letters_stay(odd_docs, n
 
 def test_a_text_with_two_labels_is_a_toss_up(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
-    assert [row.score for row in identify_languages(docs, fit_language_model(docs)).collect()] == pytest.approx([0.5, 0.5])
+    scores = [row.score for row in identify_languages(docs, fit_language_model(docs)).collect()]
+    assert scores == pytest.approx([0.5, 0.5])
     with pytest.raises(ValueError, match="landmarks"):
         fit_language_model(docs, LanguageSettings(landmarks=1))

@@ -32,7 +32,7 @@ def test_the_sample_corpus_comes_near_every_target(spark, sample_corpus):
     for row in queries.source_mix(spark, sample_corpus).collect():
         sources[row.source].append(row)
         assert row.taken <= 3 * row.size and abs(row.copies - row.target / row.source_size) < 1
-    assert sum(rows[0].target for rows in sources.values()) == pytest.approx(sum(rows[0].source_size for rows in sources.values()))
+    assert sum(rows[0].target - rows[0].source_size for rows in sources.values()) == pytest.approx(0, abs=1e-6)
     for rows in sources.values():
         assert sum(row.size for row in rows) == rows[0].source_size
         assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.05)
@@ -53,7 +53,8 @@ def test_the_sample_has_a_fixed_size_and_unequal_chances(spark):
 def test_odd_rows_are_planned_and_repeated_as_planned(odd_docs):
     weights = cycled_weights(odd_docs, queries.SOURCE_WEIGHTS)
     plan = plan_mix(odd_docs, weights).collect()
-    assert Counter(row[:3] for row in plan) == Counter((key, source, len(plain_words(text))) for key, text, _, source in odd_rows())
+    sizes = Counter((key, source, len(plain_words(text))) for key, text, _, source in odd_rows())
+    assert Counter(row[:3] for row in plan) == sizes
     assert {row.copies for row in plan if not row.size} == {0}
     mixed = mix_sources(odd_docs, weights)
     assert mixed.columns == odd_docs.columns

@@ -32,7 +32,8 @@ def smallest_reached(nodes, links):
 def expected_groups(rows, width=5):
     sets = [(row[0], shingles_of(row[1], width)) for row in rows]
     linkable = [(key, shingles) for key, shingles in sets if key is not None and shingles]
-    links = [(a, b) for (a, left), (b, right) in combinations(linkable, 2) if 5 * len(left & right) >= 4 * len(left | right)]
+    pairs = combinations(linkable, 2)
+    links = [(one, other) for (one, left), (other, right) in pairs if 5 * len(left & right) >= 4 * len(left | right)]
     labels = smallest_reached([key for key, _ in sets], links)
     return Counter((key, len(shingles), labels[key], key == labels[key]) for key, shingles in sets)
 
@@ -63,7 +64,7 @@ def test_no_link_is_lost_however_buckets_are_split(spark, block_shingles):
 
 def test_exactly_eighty_percent_links_and_short_texts_are_one_shingle(spark):
     words = [f"w{number}" for number in range(104)]
-    rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:])), (4, "A  b"), (5, "a\nB"), (6, "a b c")]
+    rows = enumerate([*map(" ".join, (words, words[:84], words[21:])), "A  b", "a\nB", "a b c"], 1)
     groups = group_near_duplicates(documents(spark, rows)).drop("kept")
     assert sorted(groups.collect()) == [(1, 100, 1), (2, 80, 1), (3, 79, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6)]
 

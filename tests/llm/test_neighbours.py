@@ -10,7 +10,7 @@ from nextread.llm import queries
 from nextread.llm.neighbours import IndexSettings, build_index, measure_recall, search
 from nextread.llm.partitioning import balanced_partition
 from tests.brute_force import lists_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import by_id, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -21,7 +21,7 @@ def exact_neighbours(vectors, query, k=10):
 
 def test_the_sample_embeddings_reach_their_recall(spark, data_dir):
     folder = data_dir / "sf0.1"
-    vectors = dict(zip(*pq.read_table(folder / "embeddings.parquet", columns=["vec_id", "embedding"]).to_pydict().values()))
+    vectors = by_id(folder, "embeddings")
     lists, recalled = lists_of(queries.nearest_neighbours(spark, folder)), []
     assert lists.keys() == {key for key in vectors if key % 100 == 0}
     for query, rows in lists.items():

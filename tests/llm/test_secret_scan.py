@@ -3,16 +3,14 @@
 import hashlib
 import re
 import zlib
-from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextread.llm import queries
 from nextread.llm.secret_scan import BASE58, BASE62, BASE_RULES, Scanner, find_secrets, redact_secrets
-from tests.llm.corpus import bag, documents
+from tests.llm.corpus import bag, by_id, documents
 
 # Each kind's expression, the group that is measured, and its least length.
 PLAIN_RULES = {
@@ -20,7 +18,8 @@ PLAIN_RULES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
-FRAGMENTS = ["token", "SECRET", "secre", "api_Key", "passwd", "to\u212aen", "AKIA", "akia", "=", ": ", '"', " ", "\n", "🙂", "İ", "01234567", "abcdef", "ABCDEFG"]
+KEYWORDS = ["token", "SECRET", "secre", "api_Key", "passwd", "to\u212aen", "AKIA", "akia"]
+FRAGMENTS = [*KEYWORDS, "=", ": ", '"', " ", "\n", "🙂", "İ", "01234567", "abcdef", "ABCDEFG"]
 BASE_SCANNER = Scanner(BASE_RULES)
 
 
@@ -50,7 +49,7 @@ def made_up_wallet_key():
 
 
 def test_the_sample_corpus_has_the_plain_findings(spark, sample_corpus):
-    texts = dict(zip(*pq.read_table(f"{sample_corpus}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = by_id(sample_corpus, "documents")
     rows = queries.secret_findings(spark, sample_corpus).collect()
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
@@ -91,5 +90,5 @@ def test_overlapping_findings_become_one_placeholder(spark):
 
 def test_clean_odd_rows_and_an_empty_table_are_left_alone(odd_docs, no_docs):
     assert bag(redact_secrets(odd_docs)) == bag(odd_docs)
-    assert Counter((row.doc_id, *row.findings) for row in find_secrets(odd_docs).collect()) == bag(odd_docs.select("doc_id"))
+    assert bag(find_secrets(odd_docs).where("size(findings) = 0").select("doc_id")) == bag(odd_docs.select("doc_id"))
     assert find_secrets(no_docs).collect() == redact_secrets(no_docs).collect() == []

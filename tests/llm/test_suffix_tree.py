@@ -6,12 +6,11 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import product
 
-import pyarrow.parquet as pq
 import pytest
 
 from nextread.llm import queries
 from nextread.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
-from tests.llm.corpus import documents, odd_rows, plain_words
+from tests.llm.corpus import by_id, documents, odd_rows, plain_words
 
 
 def tokens_of(text):
@@ -21,7 +20,9 @@ def tokens_of(text):
 def direct_model(texts, settings=TreeSettings()):
     """A function from a text to its ``(n_tokens, n_known, base_score, score)``."""
     lengths = range(1, settings.max_depth + 2)
-    counts = Counter(tokens[at : at + n] for tokens in map(tokens_of, texts) for n in lengths for at in range(len(tokens) - n + 1))
+    counts = Counter()
+    for tokens, length in product(map(tokens_of, texts), lengths):
+        counts.update(tokens[at : at + length] for at in range(len(tokens) - length + 1))
     singles = [count for gram, count in counts.items() if len(gram) == 1]
     denominator = sum(singles) + 0.5 * (len(singles) + 1)
     frequent_count, continuations = max(settings.min_count, sum(singles) * settings.min_share), defaultdict(set)
@@ -50,7 +51,7 @@ def direct_model(texts, settings=TreeSettings()):
     def score(text):
         tokens = tokens_of(text)
         histories = [tokens[max(at - settings.max_depth, 0) : at] for at in range(len(tokens))]
-        states = [next(history[cut:] for cut in range(len(history) + 1) if history[cut:] in nodes) for history in histories]
+        states = [next(past[cut:] for cut in range(len(past) + 1) if past[cut:] in nodes) for past in histories]
         base, own = (sum(map(math.log10, map(chance, contexts, tokens))) for contexts in ([()] * len(tokens), states))
         return len(tokens), sum((token,) in counts for token in tokens), base, own
 
@@ -67,17 +68,18 @@ def assert_close(rows, expected):
 
 
 def test_the_sample_corpus_is_scored_by_the_training_part_alone(spark, sample_shop):
-    texts = dict(zip(*pq.read_table(f"{sample_shop}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = by_id(sample_shop, "documents")
     training = [text for key, text in texts.items() if zlib.crc32(str(key).encode()) % 5 != 1]
     scores, score = queries.language_model_scores(spark, sample_shop), direct_model(training)
-    assert_close(scores.drop("held_out", "train_tokens").collect(), [(key, *score(text)) for key, text in texts.items()])
+    expected = [(key, *score(text)) for key, text in texts.items()]
+    assert_close(scores.drop("held_out", "train_tokens").collect(), expected)
     held_out = scores.where("held_out").collect()
     assert len(held_out) == len(texts) - len(training)
     assert {row.train_tokens for row in held_out} == {sum(len(tokens_of(text)) for text in training)}
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(max_depth=2, min_share=5e-5), TreeSettings(max_depth=1, min_share=1)])
+@pytest.mark.parametrize("settings", [TreeSettings(max_depth=2, min_share=5e-5), TreeSettings(min_share=1)])
 def test_odd_rows(odd_docs, settings):
     score = direct_model([row[1] for row in odd_rows()], settings)
     scores = score_texts(odd_docs, fit_suffix_tree(odd_docs, settings))
@@ -88,7 +90,8 @@ def test_a_context_is_only_as_long_as_it_needs_to_be(spark):
     texts = ["a x b", "c x d", "e y f", "g y f"] * 200
     tree = fit_suffix_tree(documents(spark, enumerate(texts)), TreeSettings(penalty=1))
     assert [level.is_node.sum() for level in tree.levels] == [9, 2, 0]
-    scores = dict(score_texts(documents(spark, enumerate(["a x b", "a x d"])), tree).select("doc_id", "score").collect())
+    scored = score_texts(documents(spark, enumerate(["a x b", "a x d"])), tree)
+    scores = dict(scored.select("doc_id", "score").collect())
     assert scores[0] > scores[1] + 1
 
 

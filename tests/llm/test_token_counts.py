@@ -18,7 +18,8 @@ from tests.llm.corpus import bag, documents, odd_rows
 TOKENIZER_FILE = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(str(TOKENIZER_FILE))
 SPLITTER = PreTokenizer(TOKENIZER_FILE.read_text(encoding="utf-8"))
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "'s", "'LL", "'", "<|endoftext|>", "<|", "word", "42", "é", "🙂"]
+SPACES = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0"]
+FRAGMENTS = [*SPACES, "'s", "'re", "'LL", "'", "<|endoftext|>", "<|", "word", "s", "42", "é", "🙂"]
 
 
 def encoded_length(text):
@@ -35,7 +36,8 @@ def test_the_sample_corpus_is_counted_exactly(spark, sample_corpus):
 def test_odd_rows_whatever_is_broadcast(spark, odd_docs, broadcast_entries):
     special = [(50, "a <|endoftext|>\n\n<|endoftext|> it's"), (51, "x" * 50_000), (52, "".join(FRAGMENTS))]
     docs = odd_docs.unionByName(documents(spark, special), allowMissingColumns=True)
-    expected = Counter((key, len((text or "").encode()), encoded_length(text)) for key, text, *_ in odd_rows() + special)
+    texts = [(key, text or "") for key, text, *_ in odd_rows() + special]
+    expected = Counter((key, len(text.encode()), encoded_length(text)) for key, text in texts)
     assert bag(count_tokens(docs, TOKENIZER_FILE, broadcast_entries)) == expected
 
 
@@ -48,7 +50,8 @@ def test_pre_tokens_add_up_to_the_text(text):
 def test_every_character_is_cut_as_the_library_cuts_it():
     characters = [chr(point) for point in range(sys.maxunicode + 1) if point < 0x3100 or chr(point).isprintable()]
     for text in (f"a{character}1{character} !{character}" for character in characters):
-        assert SPLITTER.split(text) == [text[start:end] for _, (start, end) in TOKENIZER.pre_tokenizer.pre_tokenize_str(text)]
+        spans = [span for _, span in TOKENIZER.pre_tokenizer.pre_tokenize_str(text)]
+        assert SPLITTER.split(text) == [text[start:end] for start, end in spans]
 
 
 def test_an_empty_table_and_a_tokenizer_that_changes_the_text(no_docs):

@@ -47,13 +47,13 @@ def test_templates_carry_labels_to_unlabelled_pages(spark):
         *section("http://d.net/{number}", True, 2),
     ]
     pages = spark.createDataFrame(labelled, "url string, bad boolean").withColumn("page_id", F.hash("url"))
-    judged = judge_urls(pages, unwanted=F.col("bad")).groupBy("host", "template", "verdict", F.round("purity", 3)).count()
-    assert sorted(judged.collect()) == [
+    judged = judge_urls(pages, unwanted=F.col("bad")).groupBy("host", "template", "verdict", F.round("purity", 3))
+    assert sorted(judged.count().collect()) == [
         ("a.net", "/user/*/links", "block", 0.957, 40),
         ("a.net", "/user/*/posts", "allow", 0.005, 40),
         ("b.net", "/user/*/links", "allow", 0.1, 40),
         ("c.net", "/about/*", "allow", 0.1, 4),
-        ("c.net", "/{search..tags}/*", "block", 0.82, 8),
+        ("c.net", "/{similar}/*", "block", 0.82, 8),
         ("d.net", "/*", "allow", 0.55, 2),
     ]
 
@@ -63,9 +63,9 @@ def test_the_sample_pages_are_judged_by_rules_and_by_templates(spark, data_dir):
     judged = queries.url_verdicts(spark, folder).withColumn("suspect", has_unwanted_word(F.col("host"))).collect()
     assert len(judged) == queries.read_table(spark, folder, "pages").count()
     for row in judged:
-        fitting = [rule for rule in queries.URL_RULES if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)]
-        longest = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
-        assert (row.rule, row.verdict) == (longest.host + longest.path, longest.verdict) if longest else row.rule is None
+        of_host = [rule for rule in queries.URL_RULES if f".{row.host}".endswith(f".{rule.host}")]
+        fitting = [(rule.host + rule.path, rule.verdict) for rule in of_host if row.path.startswith(rule.path)]
+        assert (row.rule, row.verdict) == max(fitting, key=lambda rule: len(rule[0]), default=(None, row.verdict))
     blocked = [row.suspect for row in judged if row.rule is None and row.verdict == "block"]
     assert len(blocked) > 50 and all(blocked)
 
