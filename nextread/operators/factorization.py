@@ -116,7 +116,8 @@ def _histories(weights: DataFrame, owner: str, member: str, part_terms: int) ->
     hot = counts.where(F.col("count") > 1)
     if hot.isEmpty():
         return _Histories(parts, None, counts.count())
-    return _Histories(*(materialize(parts.join(hot, "owner", how)) for how in ("left_anti", "left_semi")), counts.count())
+    whole, split = (materialize(parts.join(hot, "owner", how)) for how in ("left_anti", "left_semi"))
+    return _Histories(whole, split, counts.count())
 
 
 def _equations(batches: Iterable[pa.RecordBatch], fixed: VectorBlock) -> Iterator[Sums]:

@@ -32,7 +32,7 @@ def build_cell_index(workspace: Workspace, cells: int | None = None) -> int:
 
 
 def load_cell_index(workspace: Workspace, books: VectorSet) -> CellIndex:
-    """The stored index over today's books, if they are of its space. One published since then joins its nearest centre."""
+    """The stored index over today's books, which must be of its space. A newer book joins its nearest centre."""
     centres = Centres.from_points(workspace.fitted("book_cell_centres", books), books.width)
     cells = workspace.fitted("book_cells", books).select(F.col("book_id").alias("id"), "cell")
     usable = books.usable().select("id", "vector")

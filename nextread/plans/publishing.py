@@ -12,6 +12,7 @@ from nextread.operators.points import book_payload, to_points, user_points
 from nextread.operators.profiles import user_profiles
 from nextread.plans.workspace import BOOKS, PAYLOADS, SOURCE_POINTS, USERS, Workspace
 from nextread.runtime import materialize, run_together
+from nextread.sources.collections import Collection
 from nextread.sources.export import FolderSink, Sink, export_points
 from nextread.sources.files import HadoopFolder, superseded_entries
 from nextread.sources.locations import Folder
@@ -36,14 +37,13 @@ def load_points(workspace: Workspace, kind: str, points: DataFrame, space: Vecto
 
 def import_collections(workspace: Workspace, *kinds: str) -> dict[str, int]:
     """Start the collections as copies of the source tables that hold the points of earlier runs."""
-    settings, store = workspace.settings, workspace.collections
-    drafts = {kind: store.draft(settings.name_of(kind), settings.width, PAYLOADS[kind]) for kind in kinds or PAYLOADS}
+    drafts = _drafts(workspace, kinds or (BOOKS, USERS), VectorSpace(None, workspace.settings.width))
 
     def copy(kind: str) -> int:
         return drafts[kind].restore(workspace.table(SOURCE_POINTS[kind]))
 
     counts = run_together(workspace.spark, *(partial(copy, kind) for kind in drafts))
-    store.switch_to({settings.name_of(kind): draft for kind, draft in drafts.items()})
+    _switch_to(workspace, drafts)
     return dict(zip(drafts, counts))
 
 
@@ -76,14 +76,14 @@ def rebuild_collections(workspace: Workspace) -> dict[str, int]:
     Readers keep the old collections until both new ones are complete, so no search mixes two spaces.
     From then on, jobs refuse any table, index or projection that is still of the old space.
     """
-    settings, store, space = workspace.settings, workspace.collections, workspace.settings.encoder_space()
-    drafts = {kind: store.draft(settings.name_of(kind), space.width, PAYLOADS[kind], space.encoder) for kind in PAYLOADS}
-    encoded = encode_books(workspace.table("dim_books"), settings.encoder, book_payload())
+    space = workspace.settings.encoder_space()
+    drafts = _drafts(workspace, (BOOKS, USERS), space)
+    encoded = encode_books(workspace.table("dim_books"), workspace.settings.encoder, book_payload())
     books = drafts[BOOKS].upsert(to_points(encoded, "book_id", F.col("payload")))
     vectors = workspace.vector_set(drafts[BOOKS].points(), space)
     profiles = materialize(user_profiles(workspace.weights(), vectors))
     users = drafts[USERS].upsert(user_points(profiles))
-    store.switch_to({settings.name_of(kind): draft for kind, draft in drafts.items()})
+    _switch_to(workspace, drafts)
     run_together(
         workspace.spark,
         lambda: workspace.write("book_embeddings", vectors.frame.toDF("book_id", "embedding"), space),
@@ -101,4 +101,14 @@ def superseded_paths(workspace: Workspace) -> list[str]:
     )
     in_store = [path for folder in folders for path in superseded_entries(workspace.spark, folder)]
     places = [workspace.store, *([workspace.output] if workspace.settings.output else [])]
-    return in_store + sorted({path for place in places if isinstance(place, Folder) for path in place.replaced_entries()})
+    replaced = {path for place in places if isinstance(place, Folder) for path in place.replaced_entries()}
+    return in_store + sorted(replaced)
+
+
+def _drafts(workspace: Workspace, kinds: tuple[str, ...], space: VectorSpace) -> dict[str, Collection]:
+    store, name_of = workspace.collections, workspace.settings.name_of
+    return {kind: store.draft(name_of(kind), space.width, PAYLOADS[kind], space.encoder) for kind in kinds}
+
+
+def _switch_to(workspace: Workspace, drafts: dict[str, Collection]) -> None:
+    workspace.collections.switch_to({workspace.settings.name_of(kind): draft for kind, draft in drafts.items()})

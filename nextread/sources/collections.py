@@ -27,7 +27,14 @@ class Collection:
     """Points under unique ids. Every change is visible whole or not at all."""
 
     def __init__(
-        self, spark: SparkSession, root: str, folder: str, width: int, metric: str, payload: str, encoder: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        folder: str,
+        width: int,
+        metric: str,
+        payload: str,
+        encoder: str | None = None,
     ):
         self.width = width
         self.metric = metric
@@ -95,7 +102,8 @@ class CollectionStore:
 
     def spaces(self) -> dict[str, VectorSpace]:
         """The vector space of each collection that exists."""
-        return {name: VectorSpace(entry.get("encoder"), entry["width"]) for name, entry in self._manifest.read()[1].items()}
+        _, described = self._manifest.read()
+        return {name: VectorSpace(entry.get("encoder"), entry["width"]) for name, entry in described.items()}
 
     def ensure(self, name: str, width: int, payload: str, encoder: str | None = None) -> Collection:
         """Create an empty collection unless one has this name, whose settings and points then stay.

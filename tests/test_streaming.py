@@ -147,19 +147,20 @@ def test_a_cancelled_weight_removes_the_stored_rows(spark, workspace, job_type):
 
 def test_trending_lists_follow_late_rows_and_break_ties_by_the_lower_id(spark, workspace):
     def log(*rows):
-        timed = [(None, book, action, YEAR_START + timedelta(minutes=minute), count) for book, action, minute, count in rows]
+        timed = [(None, book, action, YEAR_START + timedelta(minutes=at), count) for book, action, at, count in rows]
         return spark.createDataFrame(timed, BEHAVIOR_LOG)
 
     job = TrendingStream(workspace, k=2)
-    job.apply(log((9, "cart", 0, 1), (8, "view", 59, 2), (7, "click", 30, 2), (9, "purchase", 60, 1)), Load(job.name, 0))
+    first = log((9, "cart", 0, 1), (8, "view", 59, 2), (7, "click", 30, 2), (9, "purchase", 60, 1))
+    job.apply(first, Load(job.name, 0))
     job.apply(log((8, "wishlist", 1, 1), (6, "share", 2, 50), (5, "cart", 61, -1)), Load(job.name, 1))
     lists = job.result().selectExpr(f"unix_seconds(hour_start) - {YEAR_START.timestamp()}", "rank", "book_id", "weight")
     assert sorted(lists.collect()) == [(0, 1, 8, 5), (0, 2, 9, 5), (3_600, 1, 9, 10)]
 
 
-def rows_scanned_by_lookups(spark, monkeypatch, table, apply_batch):
+def rows_scanned_by_lookups(monkeypatch, table, apply_batch):
     """Apply a batch, then repeat its lookups in a table to count the rows that they take from its files."""
-    lookups, read = [], table.read
+    spark, lookups, read = table.spark, [], table.read
     monkeypatch.setattr(table, "read", lambda only: lookups.append(only) or read(only))
     apply_batch()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -173,11 +174,11 @@ def rows_scanned_by_lookups(spark, monkeypatch, table, apply_batch):
 
 
 def test_a_trending_batch_reads_little_more_than_the_hours_it_touches(spark, workspace, monkeypatch):
-    columns = ["id % 2000 AS book_id", "timestamp_seconds(id div 2000 * 3600) AS timestamp", "'view' action", "1 quantity"]
+    columns = ["id % 2000 book_id", "timestamp_seconds(id div 2000 * 3600) timestamp", "'view' action", "1 quantity"]
     job, history = TrendingStream(workspace), spark.range(2_000_000).selectExpr(*columns)
     job.apply(history, Load(job.name, 0))
     late_and_new = spark.range(0, 2_000_000, 1_999_999).selectExpr(*columns)
-    scanned = rows_scanned_by_lookups(spark, monkeypatch, job.totals, lambda: job.apply(late_and_new, Load(job.name, 1)))
+    scanned = rows_scanned_by_lookups(monkeypatch, job.totals, lambda: job.apply(late_and_new, Load(job.name, 1)))
     assert scanned < 2_000_000 / 5
 
 
@@ -186,6 +187,6 @@ def test_one_old_repeated_request_does_not_read_all_history(spark, workspace, mo
     job = RequestStream(workspace)
     job.seen.merge(spark.range(1_000_000).selectExpr(*columns))
     old_and_new = spark.range(3, 1_000_004, 1_000_000).selectExpr(*columns)
-    scanned = rows_scanned_by_lookups(spark, monkeypatch, job.seen, lambda: job.apply(old_and_new, Load(job.name, 0)))
+    scanned = rows_scanned_by_lookups(monkeypatch, job.seen, lambda: job.apply(old_and_new, Load(job.name, 0)))
     assert scanned < 1_000_000 / 10
     assert RequestStream(workspace).rejected().count() == 1_000_001

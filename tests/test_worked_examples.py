@@ -190,4 +190,5 @@ def test_epochs_that_read_as_the_far_future_belong_to_the_last_load(spark, tmp_p
     first, second = [None, 0, -(2**63), 10**12 + 1, december * 1000 - 1], [946_684_800_000, 10**12, 2**63 - 1, december]
     sales = [(1, book, 1, epoch, "paid") for book, epoch in enumerate(first + second)]
     folder = write_tables(tmp_path, {"fact_cart": table(CART, []), "fact_sales": table(SALE, sales)})
-    assert sorted(behavior.incremental_weights(spark, folder).collect()) == [(1, book, None, 10) for book in range(5, 9)]
+    changed = behavior.incremental_weights(spark, folder)
+    assert sorted(changed.collect()) == [(1, book, None, 10) for book in range(5, 9)]
