@@ -1,4 +1,8 @@
-"""Gradient-boosted trees for a yes-or-no label, small enough to be applied inside any task."""
+"""Gradient-boosted trees for a yes-or-no label.
+
+They are plain arrays, so the task that parsed a page also scores its nodes. With MLlib's trees, every node
+would have to become a row and be gathered by page again for decoding.
+"""
 
 from dataclasses import dataclass
 

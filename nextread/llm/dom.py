@@ -43,6 +43,8 @@ HINT_WORDS = {
 }
 HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words}
 FURNITURE_HINT = HINT_BITS["ad"]
+# The hints that are distinct enough to count inside a compound, as in "commentlist" or "mainnav".
+FURNITURE_STEM = re.compile("advert|banner|comment(?!ar)|cookie|footer|menu|^nav|nav$|related|sidebar|widget")
 NAMING_ATTRIBUTES = {"aria-label", "class", "id", "itemprop", "role"}
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -55,8 +57,8 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
     hints, is_hidden = 0, False
     for name, value in attributes:
         if name in NAMING_ATTRIBUTES:
-            for word in ATTRIBUTE_WORD.findall(value or ""):
-                hints |= HINT_BITS.get(word.lower(), 0)
+            for word in map(str.lower, ATTRIBUTE_WORD.findall(value or "")):
+                hints |= FURNITURE_HINT if FURNITURE_STEM.search(word) else HINT_BITS.get(word, 0)
         elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value or "")):
             is_hidden = True
     return hints, is_hidden
@@ -177,6 +179,10 @@ class Forest:
         running = np.cumsum(values) - values
         return running - running[self.pages]
 
+    def _held_prose(self, prose: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Each node's prose in children that are a single run of text: high for the container of an article."""
+        return self._in_children(self.below(prose * (self.kinds == TEXT)) * (runs == 1)) * (runs > 1)
+
     def features(self) -> np.ndarray:
         """A row per node: its tag and hints, those around it, its subtree's densities, its depth and its siblings."""
         kinds, parents, pages, ones = self.kinds, self.parents, self.pages, np.ones(len(self.kinds))
@@ -186,14 +192,17 @@ class Forest:
 
         is_furniture = (kinds == FURNITURE) | self.hinted["furniture"]
         is_header = (kinds == HEADER) | self.hinted["header"]
-        wraps_page = (self.below((kinds == HEADLINE) | (kinds == MAIN)) > 0) & (page_share > 0.5)
+        # A form or a "has-sidebar" around the headline wraps the whole page.
+        wraps_page = (self.below((kinds == HEADLINE) | (kinds == MAIN)) > 0) & (page_share > 0.2)
         is_free = self.above(is_furniture & ~wraps_page) == 0
         containers = [mark & is_free for mark in (kinds == ARTICLE, kinds == MAIN, self.hinted["content"])]
         landmarks = [*containers, (kinds == HEADLINE) & is_free]
-        own_paragraphs = self._in_children(prose * (kinds == PARAGRAPH) * is_free)
-        best_paragraphs = np.maximum.reduceat(own_paragraphs, self.roots)[np.searchsorted(self.roots, pages)]
+        held = self._held_prose(prose * is_free * (self.above(is_header) == 0), runs)
+        most_held = np.maximum.reduceat(held, self.roots)[np.searchsorted(self.roots, pages)]
+        is_best = (held == most_held) & (held > 0)
         siblings = self._in_children(ones)[parents]
-        _, family, family_sizes = np.unique(parents * (FURNITURE + 1) + kinds, return_inverse=True, return_counts=True)
+        likeness = (parents * (FURNITURE + 1) + kinds) * 4 + np.minimum(self.below(ones), 4) - 1
+        _, family, family_sizes = np.unique(likeness, return_inverse=True, return_counts=True)
 
         local = [
             kinds,
@@ -201,10 +210,14 @@ class Forest:
             chars / (tags + 1),
             link_chars / (chars + 1),
             page_share,
-            own_paragraphs / (best_paragraphs + 1),
+            held / (most_held + 1),
             self.below(kinds == HEADLINE),
             family_sizes[family] / (siblings + 1),
         ]
+        # Where a node's ancestors leave the path to the best container, the whole branch there is telling.
+        branches_off = (self.below(is_best) == 0) & (self.below(is_best)[parents] > 0)
+        branch = [kinds, runs, link_chars, prose, self.below(kinds == HEADING), self.below(kinds == HEADLINE)]
+        branch += [family_sizes[family], 100 * link_chars // (chars + 1), 100 * prose // (prose[pages] + 1)]
         columns = [
             *(values[nodes] for nodes in (slice(None), parents, parents[parents]) for values in local),
             *(self.above(mark) for mark in (*landmarks, is_furniture, is_header, kinds == LIST, kinds == TABLE)),
@@ -212,7 +225,12 @@ class Forest:
             *(self.below(mark)[pages] for mark in landmarks),
             *(np.sign(self.above(mark) + self.below(mark)) - np.sign(self.below(mark)[pages]) for mark in containers),
             is_free,
-            self.above((own_paragraphs == best_paragraphs) & (own_paragraphs > 0)),
+            self.below(is_free & (kinds == TEXT) & (self.above(is_header) == 0)),
+            self.above(is_best),
+            self.above(self._in_children(is_best) > 0),
+            self.above(self.below(is_best) == 0),
+            self._earlier(is_best.astype(int)),
+            *(self.above(values * branches_off) for values in branch),
             self.above(self._in_children(kinds == HEADLINE) > 0),
             self.above(ones),
             runs,

@@ -27,7 +27,7 @@ class ExtractorSettings:
     """
 
     sample_pages: int = 200
-    layout_pages: int = 1200
+    layout_pages: int = 2400
     sample_nodes: int = 60_000
     trees: int = 60
     depth: int = 6

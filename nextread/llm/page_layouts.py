@@ -23,6 +23,8 @@ MARKUP = {
 }
 # How often a site uses semantic elements, and how often telling class names.
 HABITS = [(1, 0.3), (1, 1), (0.5, 0.9), (0, 1), (0, 1), (0, 0.6), (0, 0)]
+# The ways in which sites mark a paragraph, and how common each is.
+PARAGRAPH_STYLES = {"<p>{}</p>": 12, "<div>{}</div>": 4, "<div><p>{}</p></div>": 2, "{}<br>": 1}
 # The filler of the main text and that of all else differ, so that text runs can be told apart.
 MAIN_WORD, OTHER_WORD = "story", "other"
 
@@ -33,19 +35,30 @@ class PageLayout:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._tag_habit, self._name_habit = self._random.choice(HABITS)
+        self._variety = self._random.choice([0, 0.3, 0.5])
         self._main_blocks: list[str] = []
+        self.html = self._bare_text() if self._chance(0.08) else self._site_page()
+        self.main_text = " ".join(self._main_blocks)
+
+    def _bare_text(self) -> str:
+        style = self._random.choice(list(PARAGRAPH_STYLES))
+        return self._wrapped(self._several(lambda: self._block(style), 3))
+
+    def _site_page(self) -> str:
         column = self._some(self._advert, self._menu, rate=0.2) + self._article()
-        column += self._some(self._comments, self._sidebar, self._form, self._advert)
+        column += self._some(self._comments, rate=0.5) + self._some(self._sidebar, self._form, self._advert, rate=0.25)
         if self._chance(0.5):
             column = self._part("main", column)
-        middle = self._wrapped(self._some(self._sidebar, rate=0.2) + column + self._some(self._sidebar))
+        columns = [self._some(self._sidebar, self._menu, rate=0.15), column, self._some(self._sidebar)]
         top = self._some(self._header, self._menu, self._notice, self._advert, rate=0.5)
         bottom = self._some(self._footer, rate=0.8) + self._some(self._notice, rate=0.2)
-        self.html = self._wrapped(top + middle + bottom)
-        if self._chance(0.08):
-            self._main_blocks = []
-            self.html = self._wrapped("".join(self._block("p") for _ in range(self._random.randint(1, 3))))
-        self.main_text = " ".join(self._main_blocks)
+        if self._chance(0.15):
+            return f"<table>{self._row([top])}{self._row(columns)}{self._row([bottom])}</table>"
+        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+
+    def _row(self, cells: list[str]) -> str:
+        remark = self._some(lambda: self._text(20), self._links)
+        return f"<tr>{''.join(f'<td>{cell}</td>' for cell in [*cells, remark] if cell)}</tr>"
 
     def _chance(self, rate: float) -> bool:
         return self._random.random() < rate
@@ -86,7 +99,8 @@ class PageLayout:
         return self._several(lambda: f"<a>{self._text(most_words)}</a> ", 6)
 
     def _heading(self) -> str:
-        return f"<h3>{self._text(4)}</h3>"
+        tag = self._random.choice(["h2", "h3", "h4", "b"])
+        return f"<{tag}>{self._text(4)}</{tag}> "
 
     def _paragraph(self) -> str:
         return f"<p>{self._text(70)}</p>"
@@ -116,7 +130,8 @@ class PageLayout:
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = self._some(lambda: f"<div><a>{self._text(2)}</a> {self._text(3)}</div>", rate=0.7)
+            name, date = self._text(2), self._text(3)
+            author = self._random.choice(["", f"<b>{name}</b>", f"<div><a>{name}</a> {date}</div>"])
             return self._part("comment", author + self._several(self._paragraph, 2))
 
         entry = comment if self._chance(0.8) else self._paragraph
@@ -125,19 +140,19 @@ class PageLayout:
     def _footer(self) -> str:
         return self._part("footer", self._loose(self._text(30)) + self._some(self._links, self._paragraph))
 
-    def _block(self, paragraph_tag: str) -> str:
+    def _block(self, style: str) -> str:
         def plain() -> str:
-            return f"<{paragraph_tag}>{self._main(200)}</{paragraph_tag}>"
+            return style.format(self._main(200))
 
         def linked() -> str:
-            return f"<{paragraph_tag}>{self._main(60)} <a>{self._main(6)}</a> <b>{self._main(20)}</b></{paragraph_tag}>"
+            return style.format(f"{self._main(60)} <a>{self._main(6)}</a> <b>{self._main(20)}</b>")
 
         def row() -> str:
             return f"<tr><td>{self._main(6)}</td><td>{self._main(12)}</td></tr>"
 
         unusual = [
-            lambda: f"<h2>{self._main(9)}</h2>",
-            lambda: f"<ul>{self._several(lambda: f'<li>{self._main(30)}</li>', 4)}</ul>",
+            lambda: f"<h2>{self._main(30)}</h2>",
+            lambda: f"<ul>{self._several(lambda: f'<li>{self._main(80)}</li>', 4)}</ul>",
             lambda: f"<blockquote>{self._loose(self._main(60))}</blockquote>",
             lambda: f"<table>{self._several(row, 2)}</table>",
             lambda: f"<figure><figcaption>{self._main(20)}</figcaption></figure>",
@@ -146,15 +161,31 @@ class PageLayout:
             linked,
             linked,
         ]
-        return self._random.choice(unusual)() if self._chance(0.35) else plain()
+        return self._random.choice(unusual)() if self._chance(self._variety) else plain()
+
+    def _inset(self, style: str, rate: float) -> str:
+        """Furniture amid the text. Among paragraphs that are boxes too, only a name could tell it from them."""
+        habit = self._name_habit
+        self._name_habit = 1 if style.startswith("<div>") else habit
+        inset = self._some(self._advert, self._sidebar, self._notice, self._form, rate=rate)
+        self._name_habit = habit
+        return inset
 
     def _article(self) -> str:
-        paragraph_tag = "p" if self._chance(0.9) else "div"
-        headline = self._some(lambda: f"<h1>{self._main(14)}</h1>", rate=0.85)
+        def blocks(most: int) -> str:
+            return self._several(lambda: self._block(style) + self._inset(style, self._variety / 10), most)
+
+        style = self._random.choices(*zip(*PARAGRAPH_STYLES.items()))[0]
+        headline_tag = "h1" if self._chance(0.8) else "h2"
+        headline = self._some(lambda: f"<{headline_tag}>{self._main(14)}</{headline_tag}>", rate=0.85)
         if headline and self._chance(0.15):
             headline = self._part("header", headline)
-        insets = self._advert, self._sidebar, self._notice, self._form
-        most_blocks = self._random.choice([3, 14])
-        body = self._several(lambda: self._block(paragraph_tag) + self._some(*insets, rate=0.03), most_blocks)
+        body = blocks(self._random.choice([3, 14]))
+        if self._chance(0.15):
+            headline, body = "", f"<div>{headline}{body}</div>{self._inset('<div>', 0.2)}<div>{blocks(8)}</div>"
         ending = self._some(self._footer, self._comments, self._menu, rate=0.1)
+        if style.startswith("<p>") and self._chance(0.15):
+            return headline + body + ending
+        if self._chance(0.15):
+            return self._wrapped(headline + self._part("article", body) + ending)
         return self._part("article", headline + self._wrapped(body) + ending)
