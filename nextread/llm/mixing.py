@@ -15,7 +15,8 @@ from nextread.llm.columns import uniform_draw
 from nextread.llm.tables import BROADCAST_ROWS, stored
 from nextread.runtime import broadcast_if_few
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the ASCII controls from tab to carriage return.
+WORD = r"\S+"
 CLASSES_PER_DOUBLING = 4
 # Ranks are found per bin of the log ranking value. No bin is expected to hold over 1/4,096 of a size class.
 BINS_PER_UNIT = 1024
