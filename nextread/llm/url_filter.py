@@ -36,7 +36,7 @@ class TemplateSettings:
 
     A branch whose share of unwanted labels is more than ``critical_z`` standard errors from that of its
     siblings keeps its name. Any other becomes a wildcard if it has fewer than ``min_pages`` pages or less than
-    ``min_share`` of its parent's, and else merges with its similar siblings if it has labels to show that.
+    ``min_share`` of its parent's, and else merges with its similar siblings if labels show them to be so.
     A template's purity is its share of unwanted labels, with ``prior_weight`` more labels at the rate
     ``prior``. It is rejected from ``min_purity``. What lies below ``depth`` levels is one last segment.
     """
@@ -136,10 +136,11 @@ def _branch_names(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     branches = stored(shapes.groupBy(*parent, "segment").agg(*(F.sum(name).alias(name) for name in COUNTS)))
     parents = branches.groupBy(*parent).agg(*(F.sum(name).alias(f"all_{name}") for name in COUNTS))
     is_rare = F.col("pages") < F.greatest(F.lit(settings.min_pages), settings.min_share * F.col("all_pages"))
+    is_comparable = F.col("labelled").between(1, F.col("all_labelled") - 1)
     name = (
         F.when(_stands_out(settings.critical_z) | (F.col("segment") == WILDCARD), F.col("segment"))
         .when(is_rare, WILDCARD)
-        .when(F.col("labelled") == 0, F.col("segment"))
-        .otherwise(MERGED)
+        .when(is_comparable, MERGED)
+        .otherwise(F.col("segment"))
     )
     return salted_join(branches, parents, parent, by="segment").select(*parent, "segment", name.alias("name"))
