@@ -162,7 +162,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[SECRET]") -> DataFrame:
-    """All rows and columns, with what ``find_secrets`` finds in ``text`` replaced. A null text stays null."""
+    """All rows and columns, with what ``find_secrets`` finds in ``text`` replaced.
+
+    A column ``n_chars`` gets the new length of a changed text. Other rows, as those with a null text, stay as they are.
+    """
 
     @F.arrow_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -171,4 +174,6 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder:
             for texts in (batch[part].to_pylist() for part in text_slices(batch)):
                 yield pa.array([text and scanner.redact(text, placeholder) for text in texts], pa.string())
 
-    return docs.withColumn("text", redact(F.make_valid_utf8("text")))
+    redacted = redact(F.make_valid_utf8("text"))
+    n_chars = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": redacted} | ({"n_chars": n_chars} if "n_chars" in docs.columns else {}))

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING_NAMES, document_table, odd_rows, prose
+from tests.comparison import unscalable_steps
+from tests.llm.corpus import CLASHING_NAMES, bag, document_table, odd_rows, prose
 from tests.shop import write_tables
 
 LEAK = prose(500, 20)
@@ -52,5 +53,15 @@ def test_a_secret_is_masked_and_the_length_recounted(mix):
     assert {(row.text, row.n_chars) for row in mix if row.doc_id == 203} == {(masked, len(masked))}
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"), [("language_id", 5), ("near_dedup", 3), ("decontamination", 0), ("secret_scan", 0)]
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, odd_docs, sample_corpus, plans, stage, dropped):
+    docs = odd_docs.where("doc_id IS DISTINCT FROM 13")
+    given, kept = bag(docs), bag(dict(corpus_pipeline.STAGES)[stage](spark, docs, sample_corpus))
+    assert kept <= given and (given - kept).total() == dropped
+    assert not unscalable_steps(plans)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []

@@ -88,7 +88,8 @@ def test_overlapping_findings_become_one_placeholder(spark):
     assert kinds == [["assign", "hex", "private_key"], ["hex", "card"]]
 
 
-def test_clean_odd_rows_and_an_empty_table_are_left_alone(odd_docs, no_docs):
+def test_clean_odd_rows_and_an_empty_table_are_left_alone(odd_docs, no_docs, plans):
     assert bag(redact_secrets(odd_docs)) == bag(odd_docs)
+    assert plans[0].count("redact(") == 1
     assert bag(find_secrets(odd_docs).where("size(findings) = 0").select("doc_id")) == bag(odd_docs.select("doc_id"))
     assert find_secrets(no_docs).collect() == redact_secrets(no_docs).collect() == []
