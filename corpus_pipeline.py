@@ -10,7 +10,6 @@ Run it as ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER``.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextread.llm.decontamination import drop_contaminated
 from nextread.llm.language_id import fit_language_model, keep_identified
@@ -43,9 +42,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount ``n_chars``. Every row stays, and a null text stays null."""
-    masked = redact_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    """Replace secrets by a placeholder. Every row stays, and one without secrets is not changed."""
+    return redact_secrets(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
