@@ -10,13 +10,13 @@ DRAW_BITS = 52
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text with null read as empty, and with bytes that are not UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. ``lower`` does just that to ASCII text, and much faster."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    """Lower-case A to Z and nothing else. ``translate`` is slow, and needed only where ``lower`` might do more."""
+    is_safe = (F.octet_length(text) == F.length(text)) | (F.lower(text) == text)
+    return F.when(is_safe, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def uniform_draw(*columns: Column | str) -> Column:

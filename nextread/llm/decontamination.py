@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from nextread.llm.columns import ascii_lower, text_or_empty
 from nextread.llm.tables import stored
 
-# A word is a run of ASCII letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at ASCII characters other than letters and digits. Java tests a list faster than ranges.
+SEPARATORS = "".join(rf"\x{point:02X}" for point in range(128) if not chr(point).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 # What a broadcast row takes besides its text.
 ROW_BYTES = 100
 
@@ -72,7 +73,8 @@ def _row_key() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
+    """The words of ``text``. Unless they are visibly never null, Spark splits each text again to test that."""
+    return F.coalesce(F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), ascii_lower), F.array())
 
 
 def _covered(spans: Column) -> Column:

@@ -1,5 +1,6 @@
 """Benchmark overlaps against a search of every position."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -79,6 +80,14 @@ def test_only_the_contaminated_rows_are_dropped(odd_docs, benchmark):
     assert clean.total() == len(odd_rows()) - 3
 
 
+def test_each_scan_splits_a_text_once_without_python_or_a_shuffle_of_texts(odd_docs, benchmark, plans):
+    find_overlaps(odd_docs, benchmark).collect()
+    of_documents = [plan for plan in plans if "odd_docs" in plan]
+    assert [plan.count("regexp_extract_all") for plan in of_documents] == [1, 1, 1]
+    assert not re.search("EvalPython|InArrow|InPandas", "".join(plans))
+    assert not re.search(r"\) Exchange\nInput .*\b(text|words)#", "".join(of_documents))
+
+
 def test_either_table_may_be_empty(odd_docs, no_docs, benchmark):
     assert find_overlaps(no_docs, benchmark).collect() == []
     assert bag(find_overlaps(odd_docs, benchmark.limit(0)).select("n_hit")) == {(0,): len(odd_rows())}
