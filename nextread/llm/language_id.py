@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from nextread.kernels.matrices import dense, slices, to_vectors
 from nextread.llm.batches import sorted_distinct, text_slices
 from nextread.llm.columns import text_or_empty, uniform_draw
+from nextread.llm.shipping import broadcast_model
 from nextread.llm.tables import BROADCAST_ROWS, stored
 from nextread.operators.skew import top_per_group
 from nextread.runtime import broadcast_if_few
@@ -169,7 +170,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf(PREDICTION)
     def classify(texts: pa.Array) -> pa.Array:
@@ -209,7 +210,7 @@ def _landmark_grams(sample: DataFrame, settings: LanguageSettings) -> list[np.nd
 
 def _normal_equations(sample: DataFrame, spectrum: Spectrum, languages: tuple[str, ...]) -> list[np.ndarray]:
     """K'K and K'Y, summed on the executors, for the sample's kernel K with the landmarks and its labels Y."""
-    shared = sample.sparkSession.sparkContext.broadcast(spectrum)
+    shared = broadcast_model(sample.sparkSession, spectrum)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

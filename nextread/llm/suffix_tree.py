@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from nextread.llm.batches import Words, small_batches, split_words
 from nextread.llm.columns import text_or_empty
+from nextread.llm.shipping import broadcast_model
 from nextread.llm.tables import stored
 from nextread.llm.terms import RARE_TERMS, add_rare_terms, rare_terms, term_totals
 
@@ -35,9 +36,10 @@ class TreeSettings:
     """How the tree is grown.
 
     A context has up to ``max_depth`` words. A sequence of tokens is frequent if it occurs ``min_count`` times
-    and at a share of ``min_share`` of all positions, so each length has at most ``1 / min_share`` of them. A
-    frequent continuation of a context is smoothed towards the suffix's distribution by ``smoothing``
-    pseudo-observations. The other continuations share the rest in the proportions of that distribution.
+    and has an empirical probability of ``min_share``, the method's P_min. So each length has at most
+    ``1 / min_share`` of them, which makes them safe to broadcast. A frequent continuation of a context is
+    smoothed towards the suffix's distribution by ``smoothing`` pseudo-observations. The other continuations
+    share the rest in the proportions of that distribution, so every word of the corpus keeps its own odds.
     A context passes the divergence test if its count times its Kullback-Leibler divergence from the suffix
     exceeds ``penalty`` times the log of the corpus size per frequent continuation; 0.5 is the Bayesian
     information criterion.
@@ -132,7 +134,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     scored by itself, also if its id is null or repeated. A tree fitted on no rows scores every text 0, and
     an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.sequences, tree.levels))
+    shared = broadcast_model(docs.sparkSession, (tree.sequences, tree.levels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -162,7 +164,7 @@ def _before(values: np.ndarray, words: Words) -> np.ndarray:
 
 def _extension_counts(texts: DataFrame, sequences: Sequences) -> DataFrame:
     """Counts of the sequences of the next length that can be frequent, because both their ends are."""
-    shared = texts.sparkSession.sparkContext.broadcast(sequences)
+    shared = broadcast_model(texts.sparkSession, sequences)
 
     def tally(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _tokens(batch)
