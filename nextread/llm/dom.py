@@ -78,8 +78,8 @@ class _PageReader(HTMLParser):
         self._add_node(PAGE)
 
     def read(self, html: str) -> None:
-        self.feed(LONG_REFERENCE.sub(r"&#\1", html))
-        self.close()
+        """Read a whole page. The parser is not closed, which would turn a tag that is cut off into text."""
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html) + " ")
         self._end_text()
         while self._open:
             self._close_element()

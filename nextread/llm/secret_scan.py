@@ -33,7 +33,11 @@ FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. Every match of ``pattern`` must begin with one of the ``keywords``, as seen in ``view``."""
+    """A kind of secret.
+
+    Every match of ``pattern`` must begin with one of the ``keywords``, as seen in ``view``. None of them may
+    contain another, so that they are found in the order in which they start.
+    """
 
     kind: str
     keywords: tuple[str, ...]
@@ -127,13 +131,13 @@ class Scanner:
 
     def scan(self, text: str) -> list[Finding]:
         """Each rule's leftmost matches that do not overlap, without the invalid ones; by start, then by rule."""
-        findings, resume_at = [], [0] * len(self._rules)
-        for start, number in sorted(self._keyword_hits(text)):
+        found, resume_at = [], [0] * len(self._rules)
+        for start, number in self._keyword_hits(text):
             if start >= resume_at[number] and (match := self._patterns[number].match(text, start)):
                 resume_at[number] = match.end()
                 if self._rules[number].is_valid(match):
-                    findings.append(Finding(self._rules[number].kind, start, match.end()))
-        return findings
+                    found.append((start, number, match.end()))
+        return [Finding(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str, placeholder: str) -> str:
         """The text with one placeholder for each run of overlapping findings."""

@@ -123,6 +123,11 @@ def test_an_overlong_character_reference_is_replaced():
     assert Forest([f"<p>a&#{'9' * 5000};b &#{'0' * 5000}65;</p>"]).texts[-1] == "a\ufffdb A"
 
 
+@pytest.mark.parametrize(("ending", "text"), [('<a href="/x', "a"), ("<!-- b", "a"), ("&amp", "a &"), ("<", "a <")])
+def test_a_page_that_is_cut_off_leaks_no_markup(ending, text):
+    assert Forest([f"<p>a {ending}"]).texts[-1] == text
+
+
 def test_decoding_never_keeps_a_node_below_a_dropped_one():
     forest = Forest(["<div><p>a</p></div><div><p>b</p></div><p>c</p>"])
     kept = forest.decode(np.array([0, -5, 1, 1, -1, 2, 2, 0, 0.0]))
