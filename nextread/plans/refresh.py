@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import is_valid
-from nextread.plans.books import embed_books, publish_books
+from nextread.plans.books import BookRun
 from nextread.plans.users import build_profiles, build_weights, publish_users
 from nextread.plans.workspace import BOOKS, USERS, Workspace
 from nextread.runtime import run_together
@@ -26,13 +26,9 @@ PUBLISHING_STAGES = {"book_points": BOOKS, "user_points": USERS}
 
 def refresh_books(workspace: Workspace, catalog: DataFrame | None = None, run: str | None = None) -> dict[str, int]:
     """Encode the catalog, store the vectors and publish them."""
-    catalog = workspace.table("dim_books") if catalog is None else catalog
-    return _run_steps(
-        workspace,
-        run,
-        {"book_embeddings": partial(embed_books, catalog=catalog)},
-        {"book_points": partial(publish_books, catalog=catalog)},
-    )
+    workspace.check_space(workspace.settings.encoder_space())
+    books = BookRun(workspace.table("dim_books") if catalog is None else catalog)
+    return _run_steps(workspace, run, {"book_embeddings": books.embed}, {"book_points": books.publish})
 
 
 def refresh_users(workspace: Workspace, run: str | None = None) -> dict[str, int]:
@@ -57,12 +53,12 @@ def refresh_all(workspace: Workspace, run: str | None = None, hold_users: bool =
     With ``hold_users`` the run stops short of publishing the users, so that their drift can be checked.
     """
     workspace.check_space(workspace.settings.encoder_space())
-    catalog = workspace.table("dim_books")
+    books = BookRun(workspace.table("dim_books"))
     return _run_steps(
         workspace,
         run,
-        {"book_embeddings": partial(embed_books, catalog=catalog), "user_book_weights": build_weights},
-        {"book_points": partial(publish_books, catalog=catalog), "user_embeddings": build_profiles},
+        {"book_embeddings": books.embed, "user_book_weights": build_weights},
+        {"book_points": books.publish, "user_embeddings": build_profiles},
         {} if hold_users else {"user_points": publish_users},
     )
 

@@ -4,10 +4,11 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -133,11 +134,15 @@ class Folder(Location):
         return reader.load(self.path(name), self.table_format, schema)
 
     def _open(self, name: str) -> DataFrame:
-        folder, entry = HadoopFolder(self.spark, self.address), f"{name}.{self.table_format}"
-        # Between the two steps of a switch, the last version stands in.
-        if not folder.has(entry) and (last := folder.last_name(f"{REPLACED}/{entry}.*")):
-            entry = f"{REPLACED}/{last}"
-        return self.spark.read.load(self.child(entry), self.table_format, self._written_schemas.get(name))
+        load = partial(self.spark.read.load, format=self.table_format, schema=self._written_schemas.get(name))
+        try:
+            return load(self.path(name))
+        except AnalysisException as error:
+            # Between the two steps of a switch, the last version stands in.
+            last = HadoopFolder(self.spark, self.child(REPLACED)).last_name(f"{name}.{self.table_format}.*")
+            if error.getCondition() != "PATH_NOT_FOUND" or last is None:
+                raise
+            return load(self.child(f"{REPLACED}/{last}"))
 
     def _overwrite(self, name: str, writer: DataFrameWriter) -> None:
         self.replace_entry(f"{name}.{self.table_format}", lambda path: writer.save(path, self.table_format))

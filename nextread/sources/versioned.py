@@ -190,13 +190,13 @@ class KeyedTable(VersionedTable):
         if state.has(load):
             return 0
         added, dropped = run_together(self.spark, partial(self._write, rows), partial(self._write, removed, self.keys))
-        if check and added:
-            check(self._scan(added))
-        count = sum(added.values())
-        if added and count >= FOLD_SHARE * _size(state.layers):
-            is_empty = not state.snapshot and not state.changes
-            untouched = None if is_empty else self._untouched(self._combine(state.layers), added | dropped)
-            state.snapshot, state.changes = added | self._write(untouched), []
+        count, earlier = sum(added.values()), _size(state.layers)
+        is_folded = count > 0 and count >= FOLD_SHARE * earlier
+        untouched = self._untouched(self._combine(state.layers), added | dropped) if is_folded and earlier else None
+        checks = [partial(check, self._scan(added))] if check and added else []
+        spared, *_ = run_together(self.spark, partial(self._write, untouched), *checks)
+        if is_folded:
+            state.snapshot, state.changes = added | spared, []
         elif added or dropped:
             state.changes.append({"rows": added, "removed": dropped})
         self._commit(state, load)

@@ -84,7 +84,7 @@ def test_a_restart_skips_finished_stages_and_ends_like_an_unbroken_run(open_work
     assert workspace.collection(USERS).points().count() == held[USERS]
     assert not workspace.written("user_embeddings").isEmpty()
 
-    monkeypatch.setattr(refresh, "embed_books", stop)
+    monkeypatch.setattr(books, "encode_books", stop)
     restarted = open_workspace()
     counts = refresh.refresh_all(restarted, run="2026-01-01 10:00")
     assert_matches_sql(refresh.stage_report(restarted, counts), FULL_REFRESH_SQL, odd_shop)

@@ -169,8 +169,9 @@ def rows_scanned_by_lookups(monkeypatch, table, apply_batch):
         assert found.collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_a_trending_batch_reads_little_more_than_the_hours_it_touches(spark, workspace, monkeypatch):
@@ -179,7 +180,7 @@ def test_a_trending_batch_reads_little_more_than_the_hours_it_touches(spark, wor
     job.apply(history, Load(job.name, 0))
     late_and_new = spark.range(0, 2_000_000, 1_999_999).selectExpr(*columns)
     scanned = rows_scanned_by_lookups(monkeypatch, job.totals, lambda: job.apply(late_and_new, Load(job.name, 1)))
-    assert scanned < 2_000_000 / 5
+    assert 0 < scanned < 2_000_000 / 5
 
 
 def test_one_old_repeated_request_does_not_read_all_history(spark, workspace, monkeypatch):
@@ -188,5 +189,5 @@ def test_one_old_repeated_request_does_not_read_all_history(spark, workspace, mo
     job.seen.merge(spark.range(1_000_000).selectExpr(*columns))
     old_and_new = spark.range(3, 1_000_004, 1_000_000).selectExpr(*columns)
     scanned = rows_scanned_by_lookups(monkeypatch, job.seen, lambda: job.apply(old_and_new, Load(job.name, 0)))
-    assert scanned < 1_000_000 / 10
+    assert 0 < scanned < 1_000_000 / 10
     assert RequestStream(workspace).rejected().count() == 1_000_001
