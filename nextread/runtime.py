@@ -12,7 +12,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Optional: Spark drops its checkpoints once they are unused, and builds plans without recording call sites.
@@ -94,8 +94,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed frame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(F.inline(F.array().cast(ArrayType(fields)))).limit(0)
 
 
 def stacked(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
