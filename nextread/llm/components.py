@@ -9,8 +9,8 @@ from nextread.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that reaches a smaller one; the component is the smallest it reaches.
 
-    ``links`` has two id columns. Each round hooks every node to its smallest neighbour and contracts the
-    resulting trees, so the rounds are logarithmic in a component's size. A hub's neighbours are only ever
+    ``links`` has two id columns. Each pass hooks every node to its smallest neighbour and collapses the
+    resulting trees, so the passes are logarithmic in a component's size. A hub's neighbours are only ever
     reduced by ``min`` or joined as pairs of ids, which adaptive execution splits; no task gathers them.
     """
     edges = _edges(links)

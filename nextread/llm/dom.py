@@ -1,4 +1,4 @@
-"""Web pages as trees of block elements and text runs, and the features of their nodes."""
+"""Web pages as trees of block elements and text runs."""
 
 import re
 from collections import Counter
@@ -152,16 +152,20 @@ class _PageReader(HTMLParser):
 
 
 class Forest:
-    """The nodes of several pages in document order. Node i's subtree is the nodes from i up to ``ends[i]``."""
+    """The nodes of several pages in document order. Node i's subtree is the nodes from i up to ``ends[i]``.
+
+    ``amounts`` are each node's own characters, characters in links, punctuation marks and tags.
+    """
 
     def __init__(self, pages: Iterable[str]):
         nodes, self.texts = [], []
         for html in pages:
             _PageReader(nodes, self.texts).read(html)
-        self.ends, self.parents, self.kinds, hints, *self._amounts = np.array(nodes).T
+        self.ends, self.parents, self.kinds, hints, *self.amounts = np.array(nodes).T
         self.hinted = {name: hints >> bit & 1 == 1 for bit, name in enumerate(HINT_WORDS)}
         self.roots = np.flatnonzero(self.kinds == PAGE)
         self.pages = np.repeat(self.roots, self.ends[self.roots] - self.roots)
+        self.is_furniture = (self.kinds == FURNITURE) | self.hinted["furniture"]
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its descendants."""
@@ -172,76 +176,15 @@ class Forest:
         """The sum over each node and its ancestors."""
         return np.cumsum(values - np.bincount(self.ends, values, len(values) + 1)[:-1])
 
-    def _in_children(self, values: np.ndarray) -> np.ndarray:
+    def in_children(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node's children."""
         return np.bincount(self.parents, values * (self.kinds != PAGE), len(values))
 
-    def _earlier(self, values: np.ndarray) -> np.ndarray:
+    def earlier(self, values: np.ndarray) -> np.ndarray:
+        """The sum over the nodes that come before each in its page."""
         running = np.cumsum(values) - values
         return running - running[self.pages]
 
-    def _held_prose(self, prose: np.ndarray, runs: np.ndarray) -> np.ndarray:
-        """Each node's prose in children that are a single run of text: high for the container of an article."""
-        return self._in_children(self.below(prose * (self.kinds == TEXT)) * (runs == 1)) * (runs > 1)
-
-    def features(self) -> np.ndarray:
-        """A row per node: its tag and hints, those around it, its subtree's densities, its depth and its siblings."""
-        kinds, parents, pages, ones = self.kinds, self.parents, self.pages, np.ones(len(self.kinds))
-        chars, link_chars, punctuation, tags = map(self.below, self._amounts)
-        prose, runs = chars - link_chars, self.below(kinds == TEXT)
-        page_share = prose / (prose[pages] + 1)
-
-        is_furniture = (kinds == FURNITURE) | self.hinted["furniture"]
-        is_header = (kinds == HEADER) | self.hinted["header"]
-        # A form or a "has-sidebar" around the headline wraps the whole page.
-        wraps_page = (self.below((kinds == HEADLINE) | (kinds == MAIN)) > 0) & (page_share > 0.2)
-        is_free = self.above(is_furniture & ~wraps_page) == 0
-        containers = [mark & is_free for mark in (kinds == ARTICLE, kinds == MAIN, self.hinted["content"])]
-        landmarks = [*containers, (kinds == HEADLINE) & is_free]
-        held = self._held_prose(prose * is_free * (self.above(is_header) == 0), runs)
-        most_held = np.maximum.reduceat(held, self.roots)[np.searchsorted(self.roots, pages)]
-        is_best = (held == most_held) & (held > 0)
-        siblings = self._in_children(ones)[parents]
-        likeness = (parents * (FURNITURE + 1) + kinds) * 4 + np.minimum(self.below(ones), 4) - 1
-        _, family, family_sizes = np.unique(likeness, return_inverse=True, return_counts=True)
-
-        local = [
-            kinds,
-            chars,
-            chars / (tags + 1),
-            link_chars / (chars + 1),
-            page_share,
-            held / (most_held + 1),
-            self.below(kinds == HEADLINE),
-            family_sizes[family] / (siblings + 1),
-        ]
-        # Where a node's ancestors leave the path to the best container, the whole branch there is telling.
-        branches_off = (self.below(is_best) == 0) & (self.below(is_best)[parents] > 0)
-        branch = [kinds, runs, link_chars, prose, self.below(kinds == HEADING), self.below(kinds == HEADLINE)]
-        branch += [family_sizes[family], 100 * link_chars // (chars + 1), 100 * prose // (prose[pages] + 1)]
-        columns = [
-            *(values[nodes] for nodes in (slice(None), parents, parents[parents]) for values in local),
-            *(self.above(mark) for mark in (*landmarks, is_furniture, is_header, kinds == LIST, kinds == TABLE)),
-            *(self.below(mark) for mark in containers),
-            *(self.below(mark)[pages] for mark in landmarks),
-            *(np.sign(self.above(mark) + self.below(mark)) - np.sign(self.below(mark)[pages]) for mark in containers),
-            is_free,
-            self.below(is_free & (kinds == TEXT) & (self.above(is_header) == 0)),
-            self.above(is_best),
-            self.above(self._in_children(is_best) > 0),
-            self.above(self.below(is_best) == 0),
-            self._earlier(is_best.astype(int)),
-            *(self.above(values * branches_off) for values in branch),
-            self.above(self._in_children(kinds == HEADLINE) > 0),
-            self.above(ones),
-            runs,
-            punctuation / (chars + 1),
-            siblings,
-            chars * siblings / (chars[parents] + 1),
-            self._earlier(self._amounts[0]) / (chars[pages] + 1),
-            self._earlier((kinds == HEADLINE).astype(int)) - self.below(kinds == HEADLINE)[pages],
-        ]
-        return np.stack(columns, axis=1, dtype=np.float32, casting="unsafe")
-
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
         """The most probable choice of nodes in which none is kept below one that is dropped."""
         gains, parents = log_odds.tolist(), self.parents.tolist()

@@ -13,7 +13,8 @@ from nextread.kernels.matrices import dense, to_vectors
 from nextread.llm.batches import small_batches, text_slices
 from nextread.llm.boosting import BoostedTrees, fit_boosted_trees
 from nextread.llm.columns import text_or_empty, uniform_draw
-from nextread.llm.dom import ARTICLE, FURNITURE, TEXT, Forest
+from nextread.llm.dom import ARTICLE, TEXT, Forest
+from nextread.llm.node_features import node_features
 from nextread.llm.page_layouts import PageLayout
 from nextread.llm.tables import bounded_sample, stored
 
@@ -75,7 +76,7 @@ def extract_main_text(pages: DataFrame, extractor: BoostedTrees) -> DataFrame:
 def main_texts(pages: list[str], extractor: BoostedTrees) -> list[str]:
     """The main text of each of a few pages."""
     forest = Forest(pages)
-    kept = forest.decode(extractor.log_odds(forest.features())) & (forest.kinds == TEXT)
+    kept = forest.decode(extractor.log_odds(node_features(forest))) & (forest.kinds == TEXT)
     spans = map(slice, forest.roots, forest.ends[forest.roots])
     return [" ".join(compress(forest.texts[span], kept[span])) for span in spans]
 
@@ -93,7 +94,7 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The features of the nodes of all pages that can be labelled, and whether each holds any main text."""
     for batch in small_batches(batches, "html"):
         forest = Forest(batch["html"].to_pylist())
-        in_furniture = forest.above((forest.kinds == FURNITURE) | forest.hinted["furniture"]) > 0
+        in_furniture = forest.above(forest.is_furniture) > 0
         is_main = (forest.kinds == TEXT) & (forest.above(forest.kinds == ARTICLE) > 0) & ~in_furniture
         is_labelled = ((forest.below(forest.kinds == ARTICLE) == 1) & (forest.below(is_main) > 0))[forest.pages]
         for root, answer in zip(forest.roots, batch["main_text"].to_pylist()):
@@ -101,5 +102,5 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 page, words = slice(root, forest.ends[root]), f" {' '.join(answer.split())} "
                 is_main[page] = [bool(text) and f" {text} " in words for text in forest.texts[page]]
                 is_labelled[page] = True
-        labels = forest.below(is_main) > 0
-        yield pa.record_batch({"features": to_vectors(forest.features()[is_labelled]), "label": labels[is_labelled]})
+        features, labels = node_features(forest)[is_labelled], forest.below(is_main)[is_labelled] > 0
+        yield pa.record_batch({"features": to_vectors(features), "label": labels})

@@ -1,7 +1,6 @@
 """Intermediate tables and bounded samples."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from nextread.runtime import scratch_folder
 from nextread.sources.files import HadoopFolder

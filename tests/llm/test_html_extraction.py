@@ -12,6 +12,7 @@ from nextread.llm import queries
 from nextread.llm.boosting import fit_boosted_trees
 from nextread.llm.dom import Forest
 from nextread.llm.html_extraction import ExtractorSettings, extract_main_text, fit_extractor, main_texts
+from nextread.llm.node_features import node_features
 from nextread.llm.page_layouts import PageLayout
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
@@ -116,7 +117,7 @@ def test_given_answers_override_the_markup(spark):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_any_markup_gives_finite_features(page):
-    assert np.isfinite(Forest([page, page]).features()).all()
+    assert np.isfinite(node_features(Forest([page, page]))).all()
 
 
 def test_an_overlong_character_reference_is_replaced():
