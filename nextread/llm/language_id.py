@@ -30,6 +30,8 @@ GRAM_BITS = 20
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 # The texts, their bytes and the n-grams in one matrix product.
 PRODUCT_TEXTS, PRODUCT_BYTES, PRODUCT_GRAMS = 64, 1 << 17, 1 << 13
+# A very long text is hashed in overlapping windows, which bounds the memory and loses no n-gram.
+WINDOW_CHARS = 1 << 19
 FITTING_TASKS = 12
 # Scores are a softmax of the regression outputs, in which a lead of 0.1 is a factor of e.
 SHARPNESS = 10.0
@@ -56,13 +58,19 @@ def distinct_grams(texts: pa.Array, longest_gram: int) -> tuple[np.ndarray, np.n
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     points = np.where((points < ord("a")) | ((points > ord("z")) & (points < 128)), np.uint32(ord(" ")), points)
     rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << GRAM_BITS, list(map(len, padded)))
-    hashes, keys = np.zeros(len(points) + 1, np.uint32), []
+    distinct = np.empty(0, np.uint32)
+    for start in range(0, len(points), WINDOW_CHARS):
+        window = slice(start, start + WINDOW_CHARS + longest_gram - 1)
+        distinct = sorted_distinct(np.concatenate([distinct, *_gram_keys(points[window], rows[window], longest_gram)]))
+    return distinct >> GRAM_BITS, distinct & ((1 << GRAM_BITS) - 1)
+
+
+def _gram_keys(points: np.ndarray, rows: np.ndarray, longest_gram: int) -> Iterator[np.ndarray]:
+    """For each length, the n-grams that lie within one text: its row in the high bits, their hash in the low."""
+    hashes = np.zeros(len(points) + 1, np.uint32)
     for extra in range(longest_gram):
         hashes = ((hashes ^ (hashes >> 15))[:-1] + points[extra:]) * GRAM_MULTIPLIER
-        last_rows = rows[extra:]
-        keys.append((last_rows | (hashes >> (32 - GRAM_BITS)))[rows[: len(hashes)] == last_rows])
-    distinct = sorted_distinct(np.concatenate(keys))
-    return distinct >> GRAM_BITS, distinct & ((1 << GRAM_BITS) - 1)
+        yield (rows[extra:] | (hashes >> (32 - GRAM_BITS)))[rows[: len(hashes)] == rows[extra:]]
 
 
 class Spectrum:

@@ -48,6 +48,13 @@ def test_the_kernel_counts_common_grams_and_folds_into_weights():
     np.testing.assert_allclose(outputs, expected @ coefficients, rtol=1e-6)
 
 
+def test_windows_lose_no_gram(monkeypatch):
+    texts = pa.array([prose(1), "", prose(2)])
+    at_once = distinct_grams(texts, 4)
+    monkeypatch.setattr("nextread.llm.language_id.WINDOW_CHARS", 7)
+    np.testing.assert_array_equal(distinct_grams(texts, 4), at_once)
+
+
 def test_the_whole_text_decides(spark, model):
     late = "1234 " * 100_000 + prose(1000, 50, "east")
     assert identify_languages(documents(spark, [(1, late)]), model).first().lang_pred == "east"
