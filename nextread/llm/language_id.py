@@ -166,9 +166,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.select("doc_id", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.55) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned language with at least ``min_score``.
 
+    The default asks only that one language leads, so a text that quotes another language stays.
     A model that knows no language can reject only the texts without a letter.
     """
     if not model.languages:
