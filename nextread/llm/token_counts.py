@@ -4,63 +4,28 @@ A tokenizer first cuts a text into pre-tokens, roughly words, and never merges a
 pre-token of the corpus is encoded once, and a document's count is the sum over its pre-token frequencies.
 """
 
-import json
-import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from nextread.llm.batches import small_batches
 from nextread.llm.columns import text_or_empty
+from nextread.llm.pre_tokens import PreTokenizer
+from nextread.llm.shipping import broadcast_model
 from nextread.llm.tables import stored
-from nextread.llm.terms import RARE_TERMS, add_rare_terms
+from nextread.llm.terms import RARE_TERMS, add_rare_terms, rare_terms, term_totals
 
-# The pattern by which byte-level BPE tokenizers cut a text into pre-tokens.
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# A task hands its tallies over when it has so many.
-TALLY_SIZE = 500_000
-RARE_LIST = pa.list_(pa.struct({"term": pa.string(), "occurrences": pa.int32()}))
 # Each so many bytes of a pre-token count as one entry of the broadcast.
 ENTRY_BYTES = 32
 
 
-class PreTokenizer:
-    """Cuts texts as a byte-level BPE tokenizer does, several times faster than its library."""
-
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
-        splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
-        is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        has_options = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-        if not is_plain or splitter["add_prefix_space"] or spec["normalizer"] or has_options:
-            raise ValueError("only byte-level tokenizers that leave the text unchanged are supported")
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-
-    def split(self, text: str) -> list[str]:
-        """The pre-tokens of a text, in no particular order. The string of a special token is one of them."""
-        parts = self._special.split(text)
-        pre_tokens = parts[1::2]
-        for part in parts[::2]:
-            pre_tokens += self._split_ordinary(part)
-        return pre_tokens
-
-    @staticmethod
-    def _split_ordinary(text: str) -> list[str]:
-        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
-            return PRE_TOKEN.findall(text, concurrent=False)
-        # Unicode versions disagree on whether the newest characters are letters, so the library decides.
-        return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path, broadcast_entries: int = 1_000_000) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for each row, by a byte-level BPE file of the ``tokenizers`` library.
 
@@ -72,34 +37,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, broadcast_entries:
     therefore has no more entries than that. The others are joined by a shuffle. This changes no count.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    splitter, context = PreTokenizer(definition), docs.sparkSession.sparkContext
+    context = docs.sparkSession.sparkContext
+    splitter = broadcast_model(docs.sparkSession, PreTokenizer(definition))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    vocabulary = stored(_with_pieces(_pre_token_totals(texts, splitter), context.broadcast(definition)))
+    totals = term_totals(texts, lambda batch: splitter.value.split(batch).tally())
+    vocabulary = stored(_with_pieces(totals, context.broadcast(definition)))
 
-    total = vocabulary.agg(F.sum("occurrences")).first()[0] or 0
-    is_common = F.col("occurrences") >= F.ceil(F.octet_length("term") / ENTRY_BYTES) * (total / broadcast_entries)
+    total = vocabulary.agg(F.sum("count")).first()[0] or 0
+    is_common = F.col("count") >= F.ceil(F.octet_length("term") / ENTRY_BYTES) * (total / broadcast_entries)
     common, rare = (vocabulary.where(side).select("term", "n_tokens") for side in (is_common, ~is_common))
-    pieces = dict(zip(*common.toArrow().to_pydict().values()))
-    return add_rare_terms(_common_tokens(texts, splitter, context.broadcast(pieces)), rare)
-
-
-def _pre_token_totals(texts: DataFrame, splitter: PreTokenizer) -> DataFrame:
-    def as_batch(tallies: Counter) -> pa.RecordBatch:
-        return pa.record_batch({"term": list(tallies), "occurrences": list(tallies.values())})
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = Counter()
-        for batch in small_batches(batches):
-            for text in batch["text"].to_pylist():
-                tallies.update(splitter.split(text))
-            if len(tallies) >= TALLY_SIZE:
-                yield as_batch(tallies)
-                tallies.clear()
-        if tallies:
-            yield as_batch(tallies)
-
-    tallied = texts.select("text").mapInArrow(tally, "term string, occurrences long")
-    return tallied.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
+    return add_rare_terms(_common_tokens(texts, splitter, context.broadcast(common.toArrow())), rare)
 
 
 def _with_pieces(vocabulary: DataFrame, definition: Broadcast) -> DataFrame:
@@ -115,18 +62,16 @@ def _with_pieces(vocabulary: DataFrame, definition: Broadcast) -> DataFrame:
     return vocabulary.withColumn("n_tokens", pieces("term"))
 
 
-def _common_tokens(texts: DataFrame, splitter: PreTokenizer, common: Broadcast) -> DataFrame:
+def _common_tokens(texts: DataFrame, splitter: Broadcast, common: Broadcast) -> DataFrame:
     """Each document's tokens from common pre-tokens, and the frequencies of its other pre-tokens."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = common.value
         for batch in small_batches(batches):
-            totals, rare = [], []
-            for text in batch["text"].to_pylist():
-                frequencies = Counter(splitter.split(text)).items()
-                totals.append(sum(pieces.get(term, 0) * occurrences for term, occurrences in frequencies))
-                rare.append([entry for entry in frequencies if entry[0] not in pieces])
-            columns = {"n_tokens": totals, "rare": pa.array(rare, RARE_LIST)}
+            words = splitter.value.split(batch["text"])
+            pieces = common.value["n_tokens"].take(pc.index_in(words.distinct, common.value["term"]))
+            totals = np.bincount(words.rows, np.asarray(pieces.fill_null(0))[words.codes], batch.num_rows)
+            rare = rare_terms(words, np.asarray(pieces.is_null())[words.codes])
+            columns = {"n_tokens": totals.astype(np.int64), "rare": rare}
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], **columns})
 
     sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))

@@ -3,8 +3,11 @@
 import os
 import sys
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -12,7 +15,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from nextread.llm import queries
-from nextread.llm.token_counts import PreTokenizer, count_tokens
+from nextread.llm.pre_tokens import PreTokenizer
+from nextread.llm.token_counts import count_tokens
 from tests.llm.corpus import bag, documents, odd_rows
 
 TOKENIZER_FILE = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
@@ -26,6 +30,11 @@ def encoded_length(text):
     return len(TOKENIZER.encode(text or "", add_special_tokens=False))
 
 
+def pre_tokens(texts):
+    codes, distinct, lengths = SPLITTER.split(pa.array(texts))
+    return [list(own) for own in np.split(distinct.to_numpy(zero_copy_only=False)[codes], np.cumsum(lengths)[:-1])]
+
+
 def test_the_sample_corpus_is_counted_exactly(spark, sample_corpus):
     docs = pq.read_table(f"{sample_corpus}/documents.parquet").to_pylist()
     counts = [(doc["doc_id"], len(doc["text"].encode()), encoded_length(doc["text"])) for doc in docs]
@@ -42,16 +51,17 @@ def test_odd_rows_whatever_is_broadcast(spark, odd_docs, broadcast_entries):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join))
-def test_pre_tokens_add_up_to_the_text(text):
-    assert sum(map(encoded_length, SPLITTER.split(text))) == encoded_length(text)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), min_size=1))
+def test_pre_tokens_add_up_to_the_text(texts):
+    assert [sum(map(encoded_length, own)) for own in pre_tokens(texts)] == list(map(encoded_length, texts))
 
 
 def test_every_character_is_cut_as_the_library_cuts_it():
     characters = [chr(point) for point in range(sys.maxunicode + 1) if point < 0x3100 or chr(point).isprintable()]
-    for text in (f"a{character}1{character} !{character}" for character in characters):
-        spans = [span for _, span in TOKENIZER.pre_tokenizer.pre_tokenize_str(text)]
-        assert SPLITTER.split(text) == [text[start:end] for start, end in spans]
+    texts = [f"a{character}1{character} !{character}" for character in characters]
+    texts += map("".join, product(["'", "s", "re", "l", " ", "\n", "!", "1"], repeat=5))
+    for text, found in zip(texts, pre_tokens(texts), strict=True):
+        assert found == [text[start:end] for _, (start, end) in TOKENIZER.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def test_an_empty_table_and_a_tokenizer_that_changes_the_text(no_docs):
