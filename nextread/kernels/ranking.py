@@ -80,7 +80,7 @@ def _as_lists(ids: np.ndarray, items: np.ndarray, cosines: np.ndarray) -> pa.Rec
 
 
 class SearchBlock(VectorBlock):
-    """Items ``(id, vector[, cell][, group])`` that queries ``(id, vector[, cells][, excluded])`` search."""
+    """Items ``(id, vector[, cell][, group])`` that queries ``(id, vector[, cells][, excluded][, depth])`` search."""
 
     def __init__(self, table: pa.Table | pa.RecordBatch, width: int):
         super().__init__(table, width)
@@ -92,6 +92,10 @@ class SearchBlock(VectorBlock):
 
     def search(self, batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """``(id, hits)`` for the usable queries of the batch, each with its best hits first."""
+        if "depth" in batch.column_names:
+            for depth, rows in _members_by_label(np.asarray(batch["depth"]), np.arange(batch.num_rows)).items():
+                yield from self.search(batch.drop_columns("depth").take(rows), min(depth, k))
+            return
         usable, queries = to_matrix(batch["vector"], self.width)
         if not len(usable) or not len(self.ids):
             return

@@ -42,7 +42,7 @@ class CellIndex:
         A search needs no settled cells, so k-means makes at most ``passes`` passes over the items.
         """
         found = cluster(items, cells, passes, must_settle=False)
-        return cls(items.like(materialize(found.members), int(found.sizes.sum())), found.centres, found.sizes)
+        return cls(items.like(found.members, int(found.sizes.sum())), found.centres, found.sizes)
 
     @classmethod
     def around(cls, centres: Centres, items: VectorSet) -> "CellIndex":
@@ -97,7 +97,8 @@ class CellIndex:
         layout = self.centres.spark.createDataFrame(pa.table({"cell": order, "size": sizes, "end": sizes.cumsum()}))
         place = F.col("end") - 1 - bucket(F.col("size"), "id")
         block = F.floor(place * self.items.blocks / max(int(sizes.sum()), 1)).cast("int")
-        return self.items.subset(self.items.frame.join(F.broadcast(layout), "cell").withColumn("block", block))
+        placed = self.items.frame.join(F.broadcast(layout), "cell").select("id", "vector", "cell", block.alias("block"))
+        return self.items.subset(materialize(placed))
 
     def _with_cells(self, queries: DataFrame, probes: int, members: int = 0) -> DataFrame:
         cells = self.centres.ranking(F.col("vector"), probes, self.sizes, members)

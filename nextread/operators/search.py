@@ -36,6 +36,8 @@ def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame
     * ``exclusions`` holds pairs ``(id, item)`` that must not be returned;
     * if the items have a ``cell``, each query searches only those named in its ``cells`` array;
     * if the items have a ``group``, only the best item of each group is returned.
+
+    A query with a ``depth`` below k is searched only so far, and only so many of its hits are exact.
     """
     queries = _query_columns(queries, items)
     if items.shared is not None:
@@ -93,7 +95,8 @@ def best_first() -> list[Column]:
 
 def _query_columns(queries: DataFrame, items: VectorSet) -> DataFrame:
     cells = ["cells"] if "cell" in items.frame.columns else []
-    return queries.select("id", "vector", *cells)
+    depth = ["depth"] if "depth" in queries.columns else []
+    return queries.select("id", "vector", *cells, *depth)
 
 
 def _search_task(width: int, k: int) -> VectorTask:

@@ -28,9 +28,13 @@ def load_points(workspace: Workspace, kind: str, points: DataFrame, space: Vecto
     """
     collection = workspace.collection_for(kind, space or VectorSpace(None, workspace.settings.width))
     seen, valid = Observation(), is_valid("vector", collection.width)
-    sent = collection.upsert(points.observe(seen, F.count(F.lit(1)).alias("offered")).where(valid))
-    set_aside = points.where(~valid) if seen.get["offered"] > sent else points.limit(0)
-    workspace.write(f"quarantined_{kind}", set_aside.withColumn("status", vector_status("vector", collection.width)))
+
+    def quarantine() -> None:
+        invalid = points.where(~valid) if seen.get["invalid"] else points.limit(0)
+        workspace.write(f"quarantined_{kind}", invalid.withColumn("status", vector_status("vector", collection.width)))
+
+    watched = points.observe(seen, F.count(F.when(~valid, 1)).alias("invalid"))
+    sent = collection.upsert(watched.where(valid), before_commit=quarantine)
     logger.info("Sent %d points to the collection of %s", sent, kind)
     return sent
 

@@ -1,7 +1,7 @@
 """Vector collections: tables of points ``(id, vector, payload)`` with a fixed vector space and metric."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +51,14 @@ class Collection:
         """Replace the content with a copy of earlier points, taken as they are. Returns their number."""
         return self._table.replace(points)
 
-    def upsert(self, points: DataFrame, deleted: DataFrame | None = None) -> int:
+    def upsert(
+        self, points: DataFrame, deleted: DataFrame | None = None, before_commit: Callable[[], object] = lambda: None
+    ) -> int:
         """Insert or replace ``points`` by id, drop the ``deleted`` ids and keep all other points.
 
         Returns the points sent. Refuses the whole update if an id is null or occurs twice, or if a
-        vector is not valid at the collection's width. ``points`` is computed only once.
+        vector is not valid at the collection's width. ``points`` is computed only once, and after that
+        ``before_commit`` runs beside the checks.
         """
         seen = Observation()
         watched = points.withColumn("valid", is_valid("vector", self.width)).observe(
@@ -73,7 +76,7 @@ class Collection:
             if repeated := written.groupBy("id").count().where(F.col("count") > 1).first():
                 raise RefusedUpdateError(f"the update holds id {repeated.id} more than once")
 
-        return self._table.merge(watched, deleted, check=check)
+        return self._table.merge(watched, deleted, checks=[check, lambda _: before_commit()])
 
     def retain(self, ids: DataFrame) -> int:
         """Delete the points whose ``id`` is not given, without reading a vector. Returns the points deleted."""

@@ -179,12 +179,12 @@ class KeyedTable(VersionedTable):
         rows: DataFrame | None,
         removed: DataFrame | None = None,
         load: Load | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        checks: Sequence[Callable[[DataFrame], object]] = (),
     ) -> int:
         """Delete the ``removed`` keys, then give each key in ``rows`` exactly those rows.
 
-        ``check`` sees the rows once they are written and may refuse them by raising. Returns the
-        number of rows merged.
+        The ``checks`` see the rows once they are written, all at the same time, and may refuse them by
+        raising. Returns the number of rows merged.
         """
         state = self._state()
         if state.has(load):
@@ -193,8 +193,8 @@ class KeyedTable(VersionedTable):
         count, earlier = sum(added.values()), _size(state.layers)
         is_folded = count > 0 and count >= FOLD_SHARE * earlier
         untouched = self._untouched(self._combine(state.layers), added | dropped) if is_folded and earlier else None
-        checks = [partial(check, self._scan(added))] if check and added else []
-        spared, *_ = run_together(self.spark, partial(self._write, untouched), *checks)
+        checking = [partial(check, self._scan(added)) for check in checks]
+        spared, *_ = run_together(self.spark, partial(self._write, untouched), *checking)
         if is_folded:
             state.snapshot, state.changes = added | spared, []
         elif added or dropped:
