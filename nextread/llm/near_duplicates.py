@@ -6,6 +6,9 @@ No step lists the pairs of a bucket:
 2. Each remaining document is compared with one other, the leader of most of its buckets. That joins a
    group of near copies of any size with one comparison per member.
 3. Buckets that still span several components are searched exhaustively, in blocks of bounded size.
+
+Where a hot group's rows carry shingle sets, it is salted or cut into blocks. Where they are just ids, it is
+pre-aggregated or joined to a stored table, which lets adaptive execution split it.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextread.kernels.matrices import to_lists, to_vectors
@@ -25,6 +28,9 @@ from nextread.llm.tables import BROADCAST_ROWS, stored
 from nextread.operators.skew import bucket, each_bucket, salted_join
 from nextread.runtime import broadcast_if_few
 
+# As a share of a full block.
+SMALLEST_BLOCK = 1 / 32
+
 
 def group_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs``.
@@ -45,7 +51,8 @@ def group_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSe
 
     members = stored(_shared_buckets(originals))
     candidates = broadcast_if_few(members.select("id").distinct(), BROADCAST_ROWS)
-    sets = stored(_sets(texts.join(candidates, "id", "left_semi").distinct(), settings))
+    # Near copies compress so well that Spark could take their sets for small enough to broadcast.
+    sets = stored(_sets(texts.join(candidates, "id", "left_semi").distinct(), settings)).hint("merge")
     components = connected_components(copy_links.union(_links_to_leaders(members, sets, settings)))
     merged = connected_components(_remaining_links(_meetings(members, components), sets, settings))
 
@@ -102,17 +109,22 @@ def _originals(signed: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """``(bucket, id, n_shingles, leader)`` for buckets of two or more. The most copied text is the leader."""
-    members = originals.select(F.explode("buckets").alias("bucket"), "id", "n_shingles", "copies")
-    leader = F.max_by("id", F.col("copies") + uniform_draw("id"))
-    buckets = members.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("size"))
-    return members.drop("copies").join(stored(buckets.where(F.col("size") > 1).drop("size")), "bucket")
+    """``(bucket, id, n_shingles, count)`` for the members of buckets with a ``count`` of two or more."""
+    members = originals.select(F.explode("buckets").alias("bucket"), "id", "n_shingles")
+    return members.join(stored(members.groupBy("bucket").count().where(F.col("count") > 1)), "bucket")
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """``(id, leader)``. A bucket is led by the member with the most bucket mates, likely the source of the others."""
+    centrality = F.sum("count").over(Window.partitionBy("id", "n_shingles")) + uniform_draw("id")
+    ranked = members.withColumn("centrality", centrality)
+    leaders = stored(ranked.groupBy("bucket").agg(F.max_by("id", "centrality").alias("leader")))
+    followers = members.join(leaders, "bucket").where(F.col("id") != F.col("leader"))
+    return stored(followers.groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader")))
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    followers = members.where(F.col("id") != F.col("leader"))
-    pairs = stored(followers.groupBy("id").agg(F.mode("leader", deterministic=True).alias("leader")))
-    compared = salted_join(pairs, sets.toDF("leader", "others"), ["leader"], by="id").join(sets, "id")
+    compared = salted_join(_leaders(members), sets.toDF("leader", "others"), ["leader"], by="id").join(sets, "id")
     common = F.array_intersect("shingles", "others")
     sizes = [F.size(shingles).cast("long") for shingles in (common, "shingles", "others")]
     return compared.where(settings.are_similar(*sizes)).select("id", "leader")
@@ -131,10 +143,15 @@ def _meetings(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _block_counts(meetings: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """How many blocks each host's own documents fill, and how many its guests."""
+    """How many blocks each host's guests fill, and into how many its own documents are cut.
+
+    Few guests are cheap to copy, so then the host's blocks are as small as they, down to a floor.
+    """
     is_guest, share = F.col("component") != F.col("host"), F.col("n_shingles") / settings.block_shingles
-    own, guests = (F.ceil(F.sum(F.when(side, F.least(share, F.lit(1))))) for side in (~is_guest, is_guest))
-    return stored(meetings.groupBy("host").agg(own.alias("own_blocks"), guests.alias("guest_blocks")).dropna())
+    own, guests = (F.sum(F.when(side, F.least(share, F.lit(1)))) for side in (~is_guest, is_guest))
+    own_blocks = F.ceil(own / F.greatest(F.least(guests, F.lit(1)), F.lit(SMALLEST_BLOCK)))
+    counts = meetings.groupBy("host").agg(own_blocks.alias("own_blocks"), F.ceil(guests).alias("guest_blocks"))
+    return stored(counts.dropna())
 
 
 def _hopeless_guests(meetings: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:

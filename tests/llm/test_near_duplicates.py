@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextread.llm import queries
+from nextread.llm import near_duplicates, queries
 from nextread.llm.components import connected_components
 from nextread.llm.minhash import CirculantMinHash, MinHashSettings, links_between
 from nextread.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from nextread.runtime import empty_frame
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import bag, documents, odd_rows, plain_words, prose
 
@@ -62,6 +63,16 @@ def test_no_link_is_lost_however_buckets_are_split(spark, block_shingles):
     assert bag(groups) == expected_groups(rows)
 
 
+def test_copies_that_resemble_only_their_source_need_one_comparison_each(spark, monkeypatch):
+    def edited(key):
+        places = Random(key).sample(range(120), 2) if key != 200 else ()
+        return " ".join(f"edit{key}" if place in places else f"word{place}" for place in range(120))
+
+    monkeypatch.setattr(near_duplicates, "_remaining_links", lambda *_: empty_frame(spark, "left long, right long"))
+    groups = group_near_duplicates(documents(spark, [(key, edited(key)) for key in range(400)]))
+    assert max(bag(groups.select("component_id")).values()) > 380
+
+
 def test_exactly_eighty_percent_links_and_short_texts_are_one_shingle(spark):
     words = [f"w{number}" for number in range(104)]
     rows = enumerate([*map(" ".join, (words, words[:84], words[21:])), "A  b", "a\nB", "a b c"], 1)
