@@ -18,8 +18,7 @@ from nextread.runtime import broadcast_if_few
 # In Java, white space is the space and the ASCII controls from tab to carriage return.
 WORD = r"\S+"
 CLASSES_PER_DOUBLING = 4
-# Ranks are found per bin of the log ranking value. No bin is expected to hold over 1/4,096 of a size class.
-BINS_PER_UNIT = 1024
+SAMPLE_SIZE = "struct<size_class: long, population: long, sample_size: long>"
 
 
 @dataclass(frozen=True)
@@ -127,7 +126,7 @@ def _chances(sizes: DataFrame, targets: DataFrame, settings: MixSettings) -> Dat
 
 
 def _sample_sizes(chances: DataFrame) -> DataFrame:
-    """``(origin, size_class, sample_size)``. What rounding leaves over in one class passes to the next smaller."""
+    """``(origin, size_class, population, sample_size)``. Rounding errors pass to the next smaller class."""
     expected = F.col("chance") * F.col("units")
     classes = chances.where(F.col("chance") > 0).groupBy("origin", "size_class").agg(
         F.sum("units").alias("units"),
@@ -140,21 +139,25 @@ def _sample_sizes(chances: DataFrame) -> DataFrame:
         # Rounding twice keeps the order of floating-point sums from deciding an exact half.
         nearest = F.round(F.round(owed / size_class["mean_words"], 4)).cast("long")
         count = F.greatest(F.lit(0), F.least(nearest, size_class["units"]))
-        entry = F.struct(size_class["size_class"].alias("size_class"), count.alias("sample_size"))
+        entry = F.struct(size_class["size_class"], size_class["units"], count).cast(SAMPLE_SIZE)
         left = owed - count * size_class["mean_words"]
         return F.struct(left.alias("owed"), F.array_append(state["settled"], entry).alias("settled"))
 
-    nothing = F.array().cast("array<struct<size_class: long, sample_size: long>>")
+    nothing = F.array().cast(f"array<{SAMPLE_SIZE}>")
     largest_first = F.sort_array(F.collect_list(F.struct("size_class", "units", "owed", "mean_words")), asc=False)
     outcome = F.aggregate(largest_first, F.struct(F.lit(0.0).alias("owed"), nothing.alias("settled")), settle)
     return classes.groupBy("origin").agg(outcome["settled"].alias("settled")).select("origin", F.inline("settled"))
 
 
 def _pareto_ranks(units: DataFrame, seed: int) -> DataFrame:
-    """Add each unit's ``rank`` in its source and size class, without sorting a class in one task."""
+    """Add each unit's ``rank`` in its source and size class, without sorting a class in one task.
+
+    The log ranking values have a density of at most 1/4. They are cut into bins so that both the number of
+    bins and the units in each grow only with the square root of the class's ``population``.
+    """
     stratum = ["origin", "size_class"]
     order = _logit(uniform_draw(F.lit(seed), "unit")) - _logit(F.col("chance"))
-    binned = units.withColumn("order", order).withColumn("bin", F.floor(F.col("order") * BINS_PER_UNIT))
+    binned = units.withColumn("order", order).withColumn("bin", F.floor(F.col("order") * F.sqrt("population") / 4))
     ahead = F.sum("count").over(Window.partitionBy(*stratum).orderBy("bin")) - F.col("count")
     bins = binned.groupBy(*stratum, "bin").count().select(*stratum, "bin", ahead.alias("ahead"))
     within = F.row_number().over(Window.partitionBy(*stratum, "bin").orderBy("order", "unit"))
@@ -171,7 +174,7 @@ def _planned_units(docs: DataFrame, weights: DataFrame, settings: MixSettings) -
     sample_sizes = broadcast_if_few(_sample_sizes(chances), BROADCAST_ROWS)
 
     units = units.join(broadcast_if_few(chances, BROADCAST_ROWS), ["origin", "words"])
-    ranked = _pareto_ranks(units.where(F.col("chance") > 0), settings.seed).join(sample_sizes, ["origin", "size_class"])
+    ranked = _pareto_ranks(units.where(F.col("chance") > 0).join(sample_sizes, ["origin", "size_class"]), settings.seed)
     is_drawn = (F.col("rank") <= F.col("sample_size")).cast("long")
     columns = ["unit", "rows", "size", "source_size", "target"]
     settled = units.where(F.col("chance") <= 0).select(*columns, F.col("certain").alias("copies"))
