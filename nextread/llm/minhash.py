@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from nextread.kernels.matrices import slices, unnest
 from nextread.llm.batches import sorted_distinct, split_words
+from nextread.llm.hashing import chain, word_hashes
 
 # So many shingles' coordinates stay within a core's cache.
 CACHED_SHINGLES = 512
@@ -46,24 +46,15 @@ class MinHashSettings:
         return 100 * common >= self.min_percent * (left_size + right_size - common)
 
 
-def _chain(state: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Absorb values into 64-bit hashes, by the finaliser of SplitMix64."""
-    mixed = state ^ values
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
-
-
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles. Fewer than ``width`` words make one shingle."""
     codes, distinct, lengths = split_words(texts)
-    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
+    words = word_hashes(distinct)[codes]
     ends = np.cumsum(lengths)
     words_left = np.repeat(ends, lengths) - np.arange(len(words))
     hashes = np.zeros_like(words)
     for offset in range(width):
-        hashes = np.where(offset < words_left, _chain(hashes, np.roll(words, -offset)), hashes)
+        hashes = np.where(offset < words_left, chain(hashes, np.roll(words, -offset)), hashes)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     signed = hashes.view(np.int64)
     return [sorted_distinct(signed[start : start + count]) for start, count in zip(ends - lengths, counts)]
@@ -97,7 +88,7 @@ class CirculantMinHash:
         bands = np.array([self.signature(shingles) for shingles in sets]).reshape(len(sets), self._settings.bands, -1)
         hashes = np.arange(self._settings.bands, dtype=np.uint64) << 32
         for row in range(self._settings.band_rows):
-            hashes = _chain(hashes, bands[:, :, row])
+            hashes = chain(hashes, bands[:, :, row])
         return hashes.view(np.int64)
 
 

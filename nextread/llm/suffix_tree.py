@@ -1,128 +1,92 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root is the smoothed distribution of all tokens. It grows with the corpus and stays a table. Each other
-node is a context of preceding words whose next token is distributed differently than after its suffix, the
-same context without the oldest word. A token is scored in the longest suffix of its history that is a node.
+The root is the smoothed distribution of all tokens. Each other node is a context of preceding words whose
+next token is distributed differently than after its suffix, the same context without the oldest word. A token
+is scored in the longest suffix of its history that is a node. The tree grows with the corpus, as tables.
+
+A lift is the log10 of a probability in a node over that in its suffix, so a token's score is its score at the
+root plus the lifts on the path to its node. Each lift is stored with the sequence whose occurrence earns it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextread.llm.batches import Words, small_batches, split_words
+from nextread.llm.batches import Words, small_batches
 from nextread.llm.columns import text_or_empty
+from nextread.llm.sequences import ABSENT, Frequent, frequent_sequences, ids_ending_at, is_common, look_up, tokens_of
 from nextread.llm.shipping import broadcast_model
-from nextread.llm.tables import stored
-from nextread.llm.terms import RARE_TERMS, add_rare_terms, rare_terms, term_totals
+from nextread.llm.tables import BROADCAST_ROWS, stored
+from nextread.llm.terms import add_rare_terms, frequency_list, rare_terms, term_frequencies, term_totals
 
-# The token that ends every text. No word is empty.
-END = ""
 # Added to every count at the root, also to that of the unknown token.
 PSEUDO_COUNT = 0.5
-ABSENT = -1
+PARTIAL_SCORES = (
+    "doc_id long, n_tokens long, n_known long, known double, lift double, "
+    f"rare_words {frequency_list('string')}, rare_sequences {frequency_list('long')}"
+)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown.
 
-    A context has up to ``max_depth`` words. A sequence of tokens is frequent if it occurs ``min_count`` times
-    and has an empirical probability of ``min_share``, the method's P_min. So each length has at most
-    ``1 / min_share`` of them, which makes them safe to broadcast. A frequent continuation of a context is
-    smoothed towards the suffix's distribution by ``smoothing`` pseudo-observations. The other continuations
-    share the rest in the proportions of that distribution, so every word of the corpus keeps its own odds.
+    A context has up to ``max_depth`` words. A continuation that follows it ``min_count`` times, in a corpus
+    of any size, is smoothed towards the suffix's distribution by ``smoothing`` pseudo-observations. The other
+    continuations share the rest in the proportions of that distribution, so every word keeps its own odds.
     A context passes the divergence test if its count times its Kullback-Leibler divergence from the suffix
     exceeds ``penalty`` times the log of the corpus size per frequent continuation; 0.5 is the Bayesian
-    information criterion.
+    information criterion. The ``broadcast_rows`` commonest sequences of each length are broadcast and the
+    others joined by a shuffle, which changes no score.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
-    min_count: int = 3
+    min_count: int = 16
     smoothing: float = 8.0
     penalty: float = 0.1
+    broadcast_rows: int = BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or self.min_share <= 0 or self.smoothing <= 0:
-            raise ValueError("max_depth must not be negative, and min_share and smoothing must be positive")
-
-
-class Sequences:
-    """The frequent token sequences, numbered per length. Each extends a shorter one by a frequent token."""
-
-    def __init__(self, tokens: pa.Array, counts: np.ndarray):
-        self.tokens = tokens
-        self.keys = [pd.Index(np.arange(len(tokens)))]
-        self.counts = [counts]
-
-    def add_length(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the frequent sequences that are one token longer than the longest so far."""
-        self.keys.append(pd.Index(keys))
-        self.counts.append(counts)
-
-    def key(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """One number for a sequence and the token after it, if both are frequent."""
-        return np.where((contexts != ABSENT) & (tokens != ABSENT), contexts * len(self.tokens) + tokens, ABSENT)
-
-    def ending_at(self, words: Words) -> list[np.ndarray]:
-        """For each length, the number of the frequent sequence that ends at each position."""
-        tokens = np.asarray(pc.index_in(words.distinct, self.tokens).fill_null(ABSENT), np.int64)[words.codes]
-        found = [tokens]
-        for keys in self.keys[1:]:
-            found.append(keys.get_indexer(self.key(_before(found[-1], words), tokens)))
-        return found
-
-
-class Level(NamedTuple):
-    """The contexts of one depth. A lift is the log10 of a probability over that in the suffix."""
-
-    is_node: np.ndarray
-    frequent_lift: np.ndarray
-    other_lift: np.ndarray
+        if min(self.max_depth, self.broadcast_rows) < 0 or self.min_count < 1 or self.smoothing <= 0:
+            raise ValueError("max_depth and broadcast_rows must be 0 or more, and min_count and smoothing positive")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: ``(term, count)`` of every training token, their total, and the nodes below the root."""
+    """A fitted model.
+
+    ``vocabulary`` is the ``(term, count)`` of every training token, ``nodes`` has the ``id`` of the retained
+    contexts of each depth from 1, and ``lifts`` is what each ``(length, id)`` of a sequence adds to a score.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     denominator: float
-    frequent_count: int
-    sequences: Sequences
-    levels: list[Level]
+    sequences: list[Frequent]
+    nodes: list[DataFrame]
+    lifts: DataFrame
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Count every token of every text, with one pass per sequence length. Repeated rows count repeatedly."""
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = stored(term_totals(texts, lambda batch: _tokens(batch).tally()))
+    vocabulary = stored(term_totals(texts, lambda batch: tokens_of(batch).tally()))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent_count = max(settings.min_count, math.ceil(total * settings.min_share))
-
-    def frequent(counts: DataFrame) -> list[pa.Array]:
-        table = counts.where(F.col("count") >= frequent_count).toArrow().sort_by("term")
-        return [column.combine_chunks() for column in table.columns]
-
-    tokens, counts = frequent(vocabulary)
-    sequences = Sequences(tokens, np.asarray(counts))
-    for _ in range(settings.max_depth):
-        keys, counts = map(np.asarray, frequent(_extension_counts(texts, sequences)))
-        if not len(keys):
-            break
-        sequences.add_length(keys, counts)
     denominator = total + PSEUDO_COUNT * (distinct + 1)
-    levels = _levels(sequences, denominator, settings)
-    return SuffixTree(vocabulary, total, denominator, frequent_count, sequences, levels)
+    max_length = settings.max_depth + 1
+    sequences = frequent_sequences(texts, vocabulary, max_length, settings.min_count, settings.broadcast_rows)
+
+    smoothed = [stored(sequences[0].table.withColumn("probability", (F.col("count") + PSEUDO_COUNT) / denominator))]
+    for longer in sequences[1:]:
+        smoothed.append(stored(_smoothed(longer.table, smoothed[-1], settings.smoothing)))
+    nodes = _nodes(smoothed, denominator, settings)
+    return SuffixTree(vocabulary, total, denominator, sequences, nodes, stored(_lifts(smoothed, nodes)))
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -134,89 +98,100 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     scored by itself, also if its id is null or repeated. A tree fitted on no rows scores every text 0, and
     an empty table gives no rows.
     """
-    shared = broadcast_model(docs.sparkSession, (tree.sequences, tree.levels))
+    directories, counts = [each.shared for each in tree.sequences], tree.sequences[0].directory.counts
+    common = broadcast_model(docs.sparkSession, (np.log10(counts / PSEUDO_COUNT + 1), _common_lifts(tree)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **_frequent_sums(_tokens(batch["text"]), *shared.value)})
+            tokens = tokens_of(batch["text"])
+            sums = _partial_scores(tokens, ids_ending_at(tokens, directories), *common.value)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **sums})
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    sums = texts.mapInArrow(score, f"doc_id long, n_tokens long, n_known long, known double, lift double, {RARE_TERMS}")
-    rare = tree.vocabulary.where(F.col("count") < tree.frequent_count)
-    rare = rare.select("term", F.lit(1).alias("n_known"), F.log10(F.col("count") / PSEUDO_COUNT + 1).alias("known"))
+    rare = tree.vocabulary.where(F.col("count") < int(counts.min())) if len(counts) else tree.vocabulary
+    known = F.log10(F.col("count") / PSEUDO_COUNT + 1)
+    lookups = {
+        "rare_words": rare.select("term", F.lit(1).alias("n_known"), known.alias("known")),
+        "rare_sequences": tree.lifts.where(~is_common("id")).select(F.col("id").alias("term"), "lift"),
+    }
     base = F.col("known") + F.col("n_tokens") * math.log10(PSEUDO_COUNT / tree.denominator)
     scores = base.alias("base_score"), (base + F.col("lift")).alias("score")
-    return add_rare_terms(sums, rare).select("doc_id", "n_tokens", "n_known", *scores)
-
-
-def _tokens(texts: pa.Array) -> Words:
-    codes, distinct, lengths = split_words(texts)
-    with_end = pa.concat_arrays([distinct.cast(pa.string()), pa.array([END])])
-    return Words(np.insert(codes, np.cumsum(lengths), len(distinct)), with_end, lengths + 1)
-
-
-def _before(values: np.ndarray, words: Words) -> np.ndarray:
-    """The value one position earlier in the same text."""
-    shifted = np.roll(values, 1)
-    shifted[np.cumsum(words.lengths) - words.lengths] = ABSENT
-    return shifted
-
-
-def _extension_counts(texts: DataFrame, sequences: Sequences) -> DataFrame:
-    """Counts of the sequences of the next length that can be frequent, because both their ends are."""
-    shared = broadcast_model(texts.sparkSession, sequences)
-
-    def tally(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = _tokens(batch)
-        found = shared.value.ending_at(words)
-        keys = shared.value.key(_before(found[-1], words), found[0])
-        return np.unique(keys[(keys != ABSENT) & (found[-1] != ABSENT)], return_counts=True)
-
-    return term_totals(texts, tally, "long")
-
+    completed = add_rare_terms(texts.mapInArrow(score, PARTIAL_SCORES), lookups)
+    return completed.select("doc_id", "n_tokens", "n_known", *scores)
 
-def _levels(sequences: Sequences, denominator: float, settings: TreeSettings) -> list[Level]:
-    """Smooth and test the contexts from the root down, then keep the suffixes of all that passed."""
-    probabilities = (sequences.counts[0] + PSEUDO_COUNT) / denominator
-    levels, suffixes = [], []
-    for depth in range(1, len(sequences.keys)):
-        contexts, tokens = np.divmod(sequences.keys[depth].to_numpy(), len(sequences.tokens))
-        suffix_keys = sequences.key(suffixes[-1][contexts], tokens) if suffixes else tokens
-        suffixes.append(sequences.keys[depth - 1].get_indexer(suffix_keys))
-        seen, inherited = sequences.counts[depth - 1], probabilities[suffixes[-1]]
-        smoothed = sequences.counts[depth] + settings.smoothing * inherited
-        probabilities = smoothed / (seen[contexts] + settings.smoothing)
 
-        per_context = partial(np.bincount, contexts, minlength=len(seen))
-        rest = 1 - per_context(probabilities)
-        frequent_lift, other_lift = np.log10(probabilities / inherited), np.log10(rest / (1 - per_context(inherited)))
-        divergence = per_context(probabilities * frequent_lift) + rest * other_lift
-        passed = seen * divergence > settings.penalty * math.log10(denominator) * per_context()
-        levels.append(Level(passed, frequent_lift, other_lift))
-    for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1].is_node[suffixes[depth - 1][levels[depth].is_node]] = True
-    return levels
+def _smoothed(sequences: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
+    """Add the last token's ``probability``, the one ``inherited`` from the suffix, and the context's count."""
+    seen = look_up(sequences, "context", shorter.select("id", F.col("count").alias("seen")))
+    inherited = look_up(seen, "suffix", shorter.select("id", F.col("probability").alias("inherited")))
+    probability = (F.col("count") + smoothing * F.col("inherited")) / (F.col("seen") + smoothing)
+    return inherited.withColumn("probability", probability)
 
 
-def _frequent_sums(words: Words, sequences: Sequences, levels: list[Level]) -> dict[str, np.ndarray | pa.Array]:
-    """Per text, all that the frequent sequences settle, and the rare words that are left to look up.
+def _tested_contexts(continuations: DataFrame, denominator: float, settings: TreeSettings) -> DataFrame:
+    """``(id, other_lift, passed)``, where ``other_lift`` is that of every token but the frequent continuations.
 
-    The lifts along the path from the root to a token's longest suffix add up to its lift in that node.
+    It is derived from counts, because after a nearly certain continuation the rest is lost in rounding.
     """
-    found, rows, n_texts = sequences.ending_at(words), words.rows, len(words.lengths)
-    lift = np.zeros(n_texts)
-    for level, shorter, longer in zip(levels, found, found[1:]):
-        contexts = _before(shorter, words)
-        in_tree = (contexts != ABSENT) & level.is_node[contexts]
-        lifts = np.where(longer != ABSENT, level.frequent_lift[longer], level.other_lift[contexts])
-        lift += np.bincount(rows, np.where(in_tree, lifts, 0))
-
-    is_frequent = found[0] != ABSENT
-    known = np.log10(sequences.counts[0][found[0][is_frequent]] / PSEUDO_COUNT + 1)
+    seen, inherited_rest = F.max("seen"), 1 - F.sum("inherited")
+    others = seen - F.sum("count")
+    scaled_others = F.when(others > 0, others / inherited_rest).otherwise(0)
+    ratio = (scaled_others + settings.smoothing) / (seen + settings.smoothing)
+    frequent = F.sum(F.col("probability") * F.log10(F.col("probability") / F.col("inherited")))
+    divergence = frequent + inherited_rest * ratio * F.log10(ratio)
+    passed = seen * divergence > settings.penalty * math.log10(denominator) * F.count("*")
+    contexts = continuations.groupBy(F.col("context").alias("id"))
+    return contexts.agg(F.log10(ratio).alias("other_lift"), passed.alias("passed"))
+
+
+def _nodes(smoothed: list[DataFrame], denominator: float, settings: TreeSettings) -> list[DataFrame]:
+    """Per depth, ``(id, other_lift)`` of the contexts that pass the test or are the suffix of a deeper node."""
+    nodes: list[DataFrame] = []
+    for continuations in reversed(smoothed[1:]):
+        contexts = _tested_contexts(continuations, denominator, settings)
+        if nodes:
+            deeper = continuations.join(nodes[0], "id", "left_semi")
+            needed = deeper.select(F.col("suffix").alias("id"), F.lit(True).alias("needed")).distinct()
+            contexts = contexts.join(needed, "id", "left").withColumn("passed", F.coalesce("needed", "passed"))
+        nodes.insert(0, stored(contexts.where("passed").select("id", "other_lift")))
+    return nodes
+
+
+def _lifts(smoothed: list[DataFrame], nodes: list[DataFrame]) -> DataFrame:
+    """A node's own words earn its ``other_lift``, and with a frequent continuation they earn the difference."""
+    parts = [smoothed[0].limit(0).select(F.lit(1).alias("length"), "id", F.lit(0.0).alias("lift"))]
+    difference = F.log10(F.col("probability") / F.col("inherited")) - F.col("other_lift")
+    for depth, contexts in enumerate(nodes, start=1):
+        parts.append(contexts.select(F.lit(depth), "id", "other_lift"))
+        parts.append(look_up(smoothed[depth], "context", contexts).select(F.lit(depth + 1), "id", difference))
+    return reduce(DataFrame.union, parts).groupBy("length", "id").agg(F.sum("lift").alias("lift"))
+
+
+def _common_lifts(tree: SuffixTree) -> np.ndarray:
+    """The lifts of the common sequences, with a row per length and a column per rank."""
+    lifts = np.zeros((len(tree.sequences), max(len(each.directory.keys) for each in tree.sequences)))
+    common = tree.lifts.where(is_common("id")).toArrow()
+    lifts[common["length"].to_numpy() - 1, common["id"].to_numpy()] = common["lift"].to_numpy()
+    return lifts
+
+
+def _partial_scores(
+    tokens: Words, found: list[np.ndarray], known: np.ndarray, lifts: np.ndarray
+) -> dict[str, np.ndarray | pa.Array]:
+    """Per text, all that the common sequences settle, and the words and sequences that are left to look up."""
+    rows, n_texts = tokens.rows, len(tokens.lengths)
+
+    def common_sum(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
+        ranked = np.flatnonzero(ids > ABSENT)
+        return np.bincount(rows[ranked], values[ids[ranked]], n_texts).astype(float)
+
+    is_common_word, hashed = found[0] > ABSENT, [np.flatnonzero(ids < ABSENT) for ids in found]
+    others, codes = np.unique(np.concatenate([ids[ends] for ids, ends in zip(found, hashed)]), return_inverse=True)
     return {
-        "n_tokens": words.lengths,
-        "n_known": np.bincount(rows[is_frequent], minlength=n_texts),
-        "known": np.bincount(rows[is_frequent], known, n_texts).astype(float),
-        "lift": lift,
-        "rare": rare_terms(words, ~is_frequent),
+        "n_tokens": tokens.lengths,
+        "n_known": np.bincount(rows[is_common_word], minlength=n_texts),
+        "known": common_sum(found[0], known),
+        "lift": sum(map(common_sum, found, lifts)),
+        "rare_words": rare_terms(tokens, ~is_common_word),
+        "rare_sequences": term_frequencies(rows[np.concatenate(hashed)], codes, pa.array(others), n_texts),
     }

@@ -4,53 +4,67 @@ A vocabulary grows with the corpus, and its most frequent terms are hot keys. So
 in a broadcast, and only the rare ones are joined by a shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextread.kernels.matrices import in_tables_of, to_lists
 from nextread.llm.batches import Words, small_batches
 from nextread.llm.tables import stored
 
-RARE_TERMS = "rare array<struct<term: string, occurrences: int>>"
 # A task sums and hands over its tallies when it has so many.
-TALLY_SIZE = 1_000_000
+TALLY_SIZE = 2_000_000
 
 
-def term_totals(texts: DataFrame, tally: Callable[[pa.Array], tuple], term_type: str = "string") -> DataFrame:
-    """``(term, count)`` over the column ``text``, from a function that gives the terms and counts of a few texts."""
+def frequency_list(term_type: str) -> str:
+    """The type of a column that lists a document's terms with their occurrences."""
+    return f"array<struct<term: {term_type}, occurrences: int>>"
+
+
+def term_totals(texts: DataFrame, tally: Callable[[pa.Array], tuple], term: str = "term string") -> DataFrame:
+    """The columns that ``term`` declares and their ``count``, from a function that gives both for a few texts."""
+    keys = StructType.fromDDL(term).names
 
     def tally_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = (pa.record_batch(list(tally(batch["text"])), ["term", "count"]) for batch in small_batches(batches))
+        tallies = (pa.record_batch(list(tally(batch["text"])), [*keys, "count"]) for batch in small_batches(batches))
         for table in in_tables_of(TALLY_SIZE, tallies):
-            sums = table.group_by("term", use_threads=False).aggregate([("count", "sum")])
+            sums = table.group_by(keys, use_threads=False).aggregate([("count", "sum")])
             yield from sums.rename_columns({"count_sum": "count"}).to_batches()
 
-    tallied = texts.select("text").mapInArrow(tally_all, f"term {term_type}, count long")
-    return tallied.groupBy("term").agg(F.sum("count").alias("count"))
+    tallied = texts.select("text").mapInArrow(tally_all, f"{term}, count long")
+    return tallied.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def term_frequencies(rows: np.ndarray, codes: np.ndarray, terms: pa.Array, n_texts: int) -> pa.ListArray:
+    """A ``frequency_list`` per text, given the text and the position in ``terms`` of each occurrence."""
+    pairs, occurrences = np.unique(rows * len(terms) + codes, return_counts=True)
+    texts, positions = np.divmod(pairs, len(terms))
+    entries = pa.StructArray.from_arrays([terms.take(positions), occurrences.astype(np.int32)], ["term", "occurrences"])
+    return to_lists(entries, np.bincount(texts, minlength=n_texts))
 
 
 def rare_terms(words: Words, is_rare: np.ndarray) -> pa.ListArray:
-    """The column ``RARE_TERMS``: each text's frequencies of the words at the marked positions."""
-    pairs, occurrences = np.unique((words.rows * len(words.distinct) + words.codes)[is_rare], return_counts=True)
-    rows, codes = np.divmod(pairs, len(words.distinct))
-    fields = [words.distinct.take(codes).cast(pa.string()), occurrences.astype(np.int32)]
-    entries = pa.StructArray.from_arrays(fields, ["term", "occurrences"])
-    return to_lists(entries, np.bincount(rows, minlength=len(words.lengths)))
+    """A ``frequency_list`` per text, of the words at the marked positions."""
+    spellings = words.distinct.cast(pa.string())
+    return term_frequencies(words.rows[is_rare], words.codes[is_rare], spellings, len(words.lengths))
 
 
-def add_rare_terms(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Complete per-document sums with the terms in their column ``RARE_TERMS``.
+def add_rare_terms(rows: DataFrame, vocabularies: Mapping[str, DataFrame]) -> DataFrame:
+    """Complete per-document sums with the terms of some ``frequency_list`` columns, each by its own vocabulary.
 
-    ``vocabulary`` has a unique ``term`` and number columns. Each is added, once per occurrence, to the
+    A vocabulary has a unique ``term`` and number columns. Each is added, once per occurrence, to the
     column of ``rows`` that has its name. Unknown terms add nothing.
     """
-    names = [name for name in vocabulary.columns if name != "term"]
     numbered = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    sums = [F.sum(F.col(name) * F.col("occurrences")).alias(f"rare_{name}") for name in names]
-    found = numbered.select("row", F.inline("rare")).join(vocabulary, "term").groupBy("row").agg(*sums)
-    totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in names}
-    return numbered.join(found, "row", "left").withColumns(totals).select(*rows.drop("rare").columns)
+    completed = numbered.drop(*vocabularies)
+    for column, vocabulary in vocabularies.items():
+        names = [name for name in vocabulary.columns if name != "term"]
+        sums = [F.sum(F.col(name) * F.col("occurrences")).alias(f"rare_{name}") for name in names]
+        found = numbered.select("row", F.inline(column)).join(vocabulary, "term").groupBy("row").agg(*sums)
+        totals = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in names}
+        completed = completed.join(found, "row", "left").withColumns(totals).select(*completed.columns)
+    return completed.drop("row")

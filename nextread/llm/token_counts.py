@@ -20,7 +20,7 @@ from nextread.llm.columns import text_or_empty
 from nextread.llm.pre_tokens import PreTokenizer
 from nextread.llm.shipping import broadcast_model
 from nextread.llm.tables import stored
-from nextread.llm.terms import RARE_TERMS, add_rare_terms, rare_terms, term_totals
+from nextread.llm.terms import add_rare_terms, frequency_list, rare_terms, term_totals
 
 # Each so many bytes of a pre-token count as one entry of the broadcast.
 ENTRY_BYTES = 32
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, broadcast_entries:
     total = vocabulary.agg(F.sum("count")).first()[0] or 0
     is_common = F.col("count") >= F.ceil(F.octet_length("term") / ENTRY_BYTES) * (total / broadcast_entries)
     common, rare = (vocabulary.where(side).select("term", "n_tokens") for side in (is_common, ~is_common))
-    return add_rare_terms(_common_tokens(texts, splitter, context.broadcast(common.toArrow())), rare)
+    return add_rare_terms(_common_tokens(texts, splitter, context.broadcast(common.toArrow())), {"rare": rare})
 
 
 def _with_pieces(vocabulary: DataFrame, definition: Broadcast) -> DataFrame:
@@ -75,4 +75,4 @@ def _common_tokens(texts: DataFrame, splitter: Broadcast, common: Broadcast) ->
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], **columns})
 
     sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return sized.mapInArrow(look_up, f"doc_id long, n_bytes long, n_tokens long, {RARE_TERMS}")
+    return sized.mapInArrow(look_up, f"doc_id long, n_bytes long, n_tokens long, rare {frequency_list('string')}")

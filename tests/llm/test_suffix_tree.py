@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from nextread.llm import queries
+from nextread.llm import queries, sequences
 from nextread.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.corpus import by_id, documents, odd_rows, plain_words
 
@@ -25,8 +25,8 @@ def direct_model(texts, settings=TreeSettings()):
         counts.update(tokens[at : at + length] for at in range(len(tokens) - length + 1))
     singles = [count for gram, count in counts.items() if len(gram) == 1]
     denominator = sum(singles) + 0.5 * (len(singles) + 1)
-    frequent_count, continuations = max(settings.min_count, sum(singles) * settings.min_share), defaultdict(set)
-    for gram in (gram for gram, count in counts.items() if len(gram) > 1 and count >= frequent_count):
+    continuations = defaultdict(set)
+    for gram in (gram for gram, count in counts.items() if len(gram) > 1 and count >= settings.min_count):
         continuations[gram[:-1]].add(gram[-1])
 
     @cache
@@ -79,17 +79,37 @@ def test_the_sample_corpus_is_scored_by_the_training_part_alone(spark, sample_sh
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(max_depth=2, min_share=5e-5), TreeSettings(min_share=1)])
+@pytest.mark.parametrize(
+    "settings",
+    [TreeSettings(min_count=3, broadcast_rows=40), TreeSettings(1, min_count=1, broadcast_rows=0), TreeSettings(0)],
+)
 def test_odd_rows(odd_docs, settings):
     score = direct_model([row[1] for row in odd_rows()], settings)
     scores = score_texts(odd_docs, fit_suffix_tree(odd_docs, settings))
     assert_close(scores.collect(), [(row[0], *score(row[1])) for row in odd_rows()])
 
 
+def test_a_full_bit_set_changes_no_score(spark, sample_shop, monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_CELLS", 1)
+    texts, settings = by_id(sample_shop, "documents"), TreeSettings(min_count=3, broadcast_rows=50)
+    docs, score = queries.read_table(spark, sample_shop, "documents"), direct_model(texts.values(), settings)
+    tree = fit_suffix_tree(docs, settings)
+    assert max(len(each.directory.keys) for each in tree.sequences) <= 50 < tree.nodes[0].count()
+    assert_close(score_texts(docs, tree).collect(), [(key, *score(text)) for key, text in texts.items()])
+
+
+def test_a_rare_phrase_is_learned_however_large_the_corpus_is(spark):
+    filler = spark.range(40).selectExpr("id AS doc_id", "repeat('la ', 500000) AS text")
+    phrases = spark.range(40, 56).selectExpr("id AS doc_id", "'quiet harbour' AS text")
+    tree = fit_suffix_tree(filler.union(phrases), TreeSettings(max_depth=1))
+    (row,) = score_texts(phrases.limit(1), tree).collect()
+    assert tree.train_tokens > 20_000_000 and row.score > row.base_score + 10
+
+
 def test_a_context_is_only_as_long_as_it_needs_to_be(spark):
     texts = ["a x b", "c x d", "e y f", "g y f"] * 200
     tree = fit_suffix_tree(documents(spark, enumerate(texts)), TreeSettings(penalty=1))
-    assert [level.is_node.sum() for level in tree.levels] == [9, 2, 0]
+    assert [nodes.count() for nodes in tree.nodes] == [9, 2, 0]
     scored = score_texts(documents(spark, enumerate(["a x b", "a x d"])), tree)
     scores = dict(scored.select("doc_id", "score").collect())
     assert scores[0] > scores[1] + 1
