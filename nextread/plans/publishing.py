@@ -105,7 +105,7 @@ def superseded_paths(workspace: Workspace) -> list[str]:
     )
     in_store = [path for folder in folders for path in superseded_entries(workspace.spark, folder)]
     places = [workspace.store, *([workspace.output] if workspace.settings.output else [])]
-    replaced = {path for place in places if isinstance(place, Folder) for path in place.replaced_entries()}
+    replaced = {path for place in places for path in place.replaced_entries()}
     return in_store + sorted(replaced)
 
 

@@ -19,7 +19,7 @@ from nextread.sources.files import HadoopFolder
 
 # Dense floats never fit a Parquet dictionary, and a small one gives up on them early.
 VECTOR_DICTIONARY_BYTES = 32 * 2**10
-# Subfolders for what is still being written and for what has been replaced. Readers pass over both.
+# Subfolders, or in a catalog parts of names, for what is still being written and for what has been replaced.
 DRAFTS, REPLACED = "_drafts", "_replaced"
 # Spark's own catalog, and its formats whose tables it deletes before it overwrites them.
 SESSION_CATALOG = "spark_catalog"
@@ -71,6 +71,10 @@ class Location(ABC):
     def create(self) -> None:
         """Create the location unless it exists."""
 
+    @abstractmethod
+    def replaced_entries(self) -> list[str]:
+        """The addresses of earlier versions, which a retention policy may remove."""
+
     @abstractmethod
     def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Sequence[date]) -> int:
         """Replace the given dates of a table that is partitioned by ``column``, and keep all others."""
@@ -116,7 +120,6 @@ class Folder(Location):
         folder.move(f"{DRAFTS}/{version}", entry)
 
     def replaced_entries(self) -> list[str]:
-        """The paths of earlier versions, which a retention policy may remove."""
         versions = HadoopFolder(self.spark, self.child(REPLACED)).entries()
         current = HadoopFolder(self.spark, self.address).entries()
         return [self.child(f"{REPLACED}/{name}") for name in versions if name.rpartition(".")[0] in current]
@@ -154,15 +157,16 @@ class Folder(Location):
 class Namespace(Location):
     """A namespace of a catalog, addressed as ``schema`` or ``catalog.schema``."""
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Replace a table. In a plain format the rows are computed first, so that a failing job deletes nothing."""
-        return super().replace(name, materialize(rows) if self.table_format in PLAIN_FORMATS else rows)
-
     def contains(self, other: Location) -> bool:
-        """Whether ``other`` lies in this namespace or, unless that is Spark's own, anywhere in its catalog."""
+        """Whether ``other`` lies in this namespace or its catalog. Spark's own catalog counts only if both name it."""
         catalog = self._full_address().partition(".")[0].lower()
-        shares_catalog = catalog != SESSION_CATALOG and other._full_address().lower().startswith(f"{catalog}.")
-        return shares_catalog or super().contains(other)
+        is_named = catalog != SESSION_CATALOG or ("." in self.address and "." in other.address)
+        return (is_named and other._full_address().lower().startswith(f"{catalog}.")) or super().contains(other)
+
+    def replaced_entries(self) -> list[str]:
+        current = self._names("*")
+        versions = [name for name in self._names(f"*_{REPLACED}_*") if name.rpartition(f"_{REPLACED}_")[0] in current]
+        return [f"{self.address}.{name}" for name in versions]
 
     def create(self) -> None:
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": self.address})
@@ -180,10 +184,31 @@ class Namespace(Location):
         return reader.table(f"{self.address}.{name}").to(StructType.fromDDL(schema))
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.address}.{name}")
+        try:
+            return self.spark.table(f"{self.address}.{name}")
+        except AnalysisException as error:
+            # Between the two steps of a switch, the last version stands in.
+            is_absent = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND"
+            if not is_absent or not (versions := self._names(f"{name}_{REPLACED}_*")):
+                raise
+            return self.spark.table(f"{self.address}.{max(versions)}")
 
     def _overwrite(self, name: str, writer: DataFrameWriter) -> None:
-        writer.saveAsTable(f"{self.address}.{name}", self.table_format, "overwrite")
+        table, version = f"{self.address}.{name}", time.time_ns()
+        if self.table_format not in PLAIN_FORMATS:
+            writer.saveAsTable(table, self.table_format, "overwrite")
+            return
+        writer.saveAsTable(f"{table}_{DRAFTS}_{version}", self.table_format)
+        if self.spark.catalog.tableExists(table):
+            self._rename(table, f"{table}_{REPLACED}_{version}")
+        self._rename(f"{table}_{DRAFTS}_{version}", table)
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": table, "new": new_name})
+
+    def _names(self, pattern: str) -> list[str]:
+        exists = self.spark.catalog.databaseExists(self.address)
+        return [table.name for table in self.spark.catalog.listTables(self.address, pattern)] if exists else []
 
     def _full_address(self) -> str:
         parts = [part.strip(" `") for part in self.address.split(".")]
