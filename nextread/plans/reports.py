@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nextread.functions.vectors import score
 from nextread.operators import audits, categories, clustering, conversion, evaluation, pairs, serving, sketches
 from nextread.operators.approximate import CellIndex
+from nextread.operators.attribution import CREDIT_HOURS, conversion_by_rank
 from nextread.operators.behaviors import identified
 from nextread.operators.profiles import user_profiles
 from nextread.operators.recommend import recommend, recommend_from_weights, recommend_popular
@@ -114,6 +115,12 @@ def request_outcomes(workspace: Workspace) -> DataFrame:
     return serving.request_outcomes(workspace.table("recommend_requests"), *workspace.searched(USERS))
 
 
+def recommendation_conversion(workspace: Workspace, credit_hours: float = CREDIT_HOURS) -> DataFrame:
+    """Per list position, the logged actions that followed its impressions, and the share that led to a purchase."""
+    shown = serving.impressions(workspace.table("recommend_requests"), *workspace.users_and_books())
+    return conversion_by_rank(shown, workspace.site_behaviors(), credit_hours)
+
+
 def profile_drift(workspace: Workspace, k: int | None = None) -> DataFrame:
     """How far each user's fresh profile lies from the published one, and how much of their list would stay."""
     vectors, (users, books) = workspace.book_vector_set(), workspace.users_and_books()

@@ -182,6 +182,31 @@ def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.request_outcomes(read_only(spark, folder))
 
 
+RECOMMENDATION_CONVERSION_SQL = f"""
+WITH shown AS MATERIALIZED (
+    SELECT request_id, user_id, book_id, rank, requested_at
+    FROM (SELECT DISTINCT request_id, user_id, coalesce(top_k, 20) AS k, requested_at FROM recommend_requests)
+    JOIN ({sql.top(sql.scored(sql.USERS, sql.BOOKS), 100)}) USING (user_id)
+    WHERE k BETWEEN 1 AND 100 AND rank <= k),
+credited AS (
+    SELECT request_id, rank, action
+    FROM (SELECT *, row_number() OVER () AS line FROM behavior_log WHERE coalesce(quantity, 1) > 0)
+    JOIN shown USING (user_id, book_id)
+    WHERE epoch_us("timestamp") - epoch_us(requested_at) BETWEEN 0 AND 86400000000
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY requested_at DESC, request_id DESC) = 1)
+SELECT rank, count(DISTINCT request_id) AS impressions,
+       count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'click') AS clicks,
+       count(*) FILTER (action = 'wishlist') AS wishlists, count(*) FILTER (action = 'cart') AS carts,
+       count(*) FILTER (action = 'purchase') AS purchases,
+       count(DISTINCT request_id) FILTER (action = 'purchase') / count(DISTINCT request_id) AS conversion_rate
+FROM shown LEFT JOIN credited USING (request_id, rank) GROUP BY rank"""
+
+
+def recommendation_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """What each list position yields in views, clicks, wishlists, carts and purchases within a day."""
+    return reports.recommendation_conversion(read_only(spark, folder))
+
+
 PROFILE_DRIFT_SQL = f"""
 WITH fresh AS MATERIALIZED ({sql.usable_points(sql.PROFILES, "user_id", "embedding")}),
 kept AS (
