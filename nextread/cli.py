@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextread.functions.actions import ACTION_WEIGHTS, PAID_STATUSES
 from nextread.functions.vectors import DEFAULT_WIDTH
-from nextread.operators.encoders import HashingEncoder
+from nextread.operators.encoders import HashingEncoder, TailHashingEncoder
 from nextread.operators.sentence_models import DEFAULT_MODEL, OnnxEncoder, SentenceModelEncoder
-from nextread.plans import books, models, publishing, rankings, refresh, reports, serving, users
+from nextread.plans import books, delta, models, publishing, rankings, refresh, reports, serving, users
 from nextread.plans.workspace import BOOKS, USERS, Workspace
 from nextread.runtime import SESSION_SETTINGS
 from nextread.settings import BookVectors, Points, Settings
@@ -25,7 +25,12 @@ from nextread.streaming.requests import RequestStream
 from nextread.streaming.rollups import ProfileStream, RecommendationStream, TrendingStream
 from nextread.streaming.weights import WeightStream
 
-ENCODERS = {"hashing": lambda model, width: HashingEncoder(width), "model": SentenceModelEncoder, "onnx": OnnxEncoder}
+ENCODERS = {
+    "hashing": lambda model, width: HashingEncoder(width),
+    "tail-hashing": lambda model, width: TailHashingEncoder(width),
+    "model": SentenceModelEncoder,
+    "onnx": OnnxEncoder,
+}
 # A job gets one of these options for each parameter of that name.
 JOB_OPTIONS = {
     "k": {"type": int, "help": "the length of each list, from 1 to 100"},
@@ -35,6 +40,8 @@ JOB_OPTIONS = {
     "since": {"type": datetime.fromisoformat, "help": "load only the facts from this UTC instant on"},
     "until": {"type": datetime.fromisoformat, "help": "load only the facts before this UTC instant"},
     "load_name": {"help": "a name for this load of facts; a known name is not counted again"},
+    "skip_edits": {"action": "store_true", "help": "take the catalog without the edits in book_changes"},
+    "credit_hours": {"type": float, "help": "how long after an impression an action is credited to it"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the days to rebuild; by default every quarter"},
     "as_of": {"type": datetime.fromisoformat, "help": "the UTC instant from which age is measured"},
     "half_life_days": {"type": float, "help": "the age at which an action counts half"},
@@ -97,6 +104,7 @@ JOBS = {
     "refresh-books": Job(refresh.refresh_books),
     "refresh-users": Job(refresh.refresh_users),
     "refresh": Job(refresh.refresh_all),
+    "refresh-delta": Job(delta.refresh_delta, _processed),
     "recommendations": Job(serving.refresh_and_recommend, _stored),
     "respond": Job(serving.respond),
     "serve-requests": Job(serving.serve_requests, _counted),
@@ -147,6 +155,7 @@ JOBS = {
     "holdout-metrics": Job(reports.holdout_metrics, _stored),
     "compared-methods": Job(reports.compare_methods, _stored),
     "request-outcomes": Job(reports.request_outcomes, _stored),
+    "recommendation-conversion": Job(reports.recommendation_conversion, _stored),
     "profile-drift": Job(reports.profile_drift, _stored),
     "catalog-exposure": Job(reports.catalog_exposure, _stored),
     "recall-curve": Job(reports.recall_curve, _stored),

@@ -39,6 +39,11 @@ def token_hash(token: Column) -> Column:
     return F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("long")
 
 
+def token_tail_hash(token: Column) -> Column:
+    """The last 32 bits of the token's MD5."""
+    return F.conv(F.substring(F.md5(token), -8, 8), 16, 10).cast("long")
+
+
 def folded(text: Column) -> Column:
     """Lower-cased text without outer spaces; null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

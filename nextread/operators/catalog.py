@@ -33,12 +33,14 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     return unedited.select(*LISTING).unionByName(listed)
 
 
-def compare_with_encoded(catalog: DataFrame, encoded: DataFrame, encoder: Encoder) -> DataFrame:
-    """Every listing with its ``fingerprint`` and its ``status``: ``added``, ``changed`` or ``kept``.
+def text_fingerprint(encoder: Encoder) -> Column:
+    """A hash of a listing's text and of the encoder, so that another encoder changes every book."""
+    return F.sha2(F.concat(F.lit(repr(encoder)), book_text()), 256)
+
 
-    The fingerprint covers the text and the encoder, so another encoder changes every book.
-    """
-    fingerprint = F.sha2(F.concat(F.lit(repr(encoder)), book_text()), 256)
+def compare_with_encoded(catalog: DataFrame, encoded: DataFrame, encoder: Encoder) -> DataFrame:
+    """Every listing with its ``fingerprint`` and its ``status``: ``added``, ``changed`` or ``kept``."""
+    fingerprint = text_fingerprint(encoder)
     earlier = encoded.select("book_id", F.col("fingerprint").alias("earlier"))
     status = (
         F.when(F.col("earlier").isNull(), "added")

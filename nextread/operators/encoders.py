@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nextread.functions.text import token_hash, tokens
+from nextread.functions.text import token_hash, token_tail_hash, tokens
 from nextread.functions.vectors import DEFAULT_WIDTH
 from nextread.kernels.matrices import to_vectors, unnest
 
@@ -32,6 +32,14 @@ class HashingEncoder:
         return hashed_vector(self.width, F.transform(tokens(text), token_hash))
 
 
+@dataclass(frozen=True)
+class TailHashingEncoder(HashingEncoder):
+    """Hashing by the other end of each token's digest: a space of its own, in which other tokens collide."""
+
+    def encode(self, text: Column) -> Column:
+        return hashed_vector(self.width, F.transform(tokens(text), token_tail_hash))
+
+
 def hashed_vector(width: int, hashes: Column, weights: Column | None = None) -> Column:
     """Add each token's weight, 1 by default, at ``hash mod width``, negated if ``hash div width`` is odd."""
 

@@ -87,13 +87,9 @@ def behavior_log_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights.user_book_weights(read_only(spark, folder).site_behaviors())
 
 
-_BEFORE_DECEMBER = f"""
-SELECT user_id, book_id, action, quantity FROM ({sql.CARTS}) WHERE coalesce("timestamp" < TIMESTAMP '2025-12-01', true)
-UNION ALL SELECT buyer_id, book_id, 'purchase', quantity FROM fact_sales
-WHERE {sql.PAID} AND coalesce({sql.ORDER_SECOND} < epoch(TIMESTAMP '2025-12-01'), true)"""
 INCREMENTAL_WEIGHTS_SQL = f"""
 SELECT user_id, book_id, earlier.weight AS old_weight, later.weight AS new_weight
-FROM ({sql.known_weights(_BEFORE_DECEMBER)}) earlier
+FROM ({sql.known_weights(sql.BEFORE_DECEMBER)}) earlier
 FULL JOIN ({sql.KNOWN_WEIGHTS}) later USING (user_id, book_id)
 WHERE old_weight IS DISTINCT FROM new_weight"""
 

@@ -17,6 +17,10 @@ SELECT buyer_id AS user_id, book_id, 'purchase' AS action, {ORDER_TIME} AS "time
        coalesce(quantity, 1) AS quantity
 FROM fact_sales WHERE {PAID}"""
 BEHAVIORS = f"{CARTS} UNION ALL {PURCHASES}"
+BEFORE_DECEMBER = f"""
+SELECT user_id, book_id, action, quantity FROM ({CARTS}) WHERE coalesce("timestamp" < TIMESTAMP '2025-12-01', true)
+UNION ALL SELECT buyer_id, book_id, 'purchase', quantity FROM fact_sales
+WHERE {PAID} AND coalesce({ORDER_SECOND} < epoch(TIMESTAMP '2025-12-01'), true)"""
 
 LISTING = "book_id, title, author, category_name, seller_username, price, rating_avg, purchase_count"
 LATEST_CHANGES = "FROM book_changes QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY change_id DESC) = 1"
@@ -112,14 +116,14 @@ def token_occurrences(catalog: str = "FROM dim_books") -> str:
         FROM ({texts(catalog)})"""
 
 
-def hashed(occurrences: str, width: int = 384) -> str:
-    """``(book_id, embedding)`` by signed feature hashing of ``(book_id, token, amount)``."""
+def hashed(occurrences: str, width: int = 384, digits: str = ":8") -> str:
+    """``(book_id, embedding)`` by signed feature hashing of ``(book_id, token, amount)``, with a slice of the MD5."""
     return f"""
     SELECT book_id, list_transform(range({width}), lambda place: coalesce(sums[place], 0)::FLOAT) AS embedding
     FROM (
         SELECT book_id, map(list(slot), list(total)) AS sums FROM (
             SELECT book_id, h % {width} AS slot, sum(amount * (1 - 2 * (h // {width} % 2))) AS total
-            FROM (SELECT *, ('0x' || md5(token)[:8])::BIGINT AS h FROM ({occurrences})) GROUP BY ALL
+            FROM (SELECT *, ('0x' || md5(token)[{digits}])::BIGINT AS h FROM ({occurrences})) GROUP BY ALL
         ) GROUP BY book_id
     )"""
 

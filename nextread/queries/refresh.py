@@ -1,13 +1,19 @@
 """Whole scheduled runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextread.operators.catalog import apply_changes
-from nextread.plans import publishing, refresh, serving
+from nextread.operators.encoders import HashingEncoder, TailHashingEncoder
+from nextread.operators.vector_set import as_points
+from nextread.plans import delta, publishing, refresh, serving
 from nextread.plans.workspace import BOOKS, USERS, Workspace
 from nextread.queries import definitions as sql
-from nextread.queries.inputs import all_points, trial_on_source_vectors, trial_workspace
+from nextread.queries.inputs import LAST_LOAD_START, all_points, trial_on_source_vectors, trial_workspace
+from nextread.runtime import stacked
+from nextread.spaces import MixedSpacesError
 
 
 def _vector_stages(kind: str, vectors: str) -> str:
@@ -99,3 +105,69 @@ def hourly_books_rerun(spark: SparkSession, folder: str) -> DataFrame:
     current = workspace.written("book_embeddings").select("book_id")
     marked = workspace.collection(BOOKS).points().join(current, F.col("id") == F.col("book_id"), "left")
     return marked.select("id", "vector", F.col("book_id").isNotNull().alias("in_table"))
+
+
+def _points_with_basis(catalog: str, vectors: str, weights: str) -> str:
+    """``(collection, id, basis, vector)`` of a full run, where ``basis`` lists all that a point stems from."""
+    return f"""
+    SELECT 'books' AS collection, book_id AS id, [text, title, category_name, author] AS basis, embedding AS vector
+    FROM ({catalog}) JOIN ({sql.texts(catalog)}) USING (book_id) JOIN ({vectors}) USING (book_id)
+    UNION ALL SELECT 'users', user_id, basis, embedding FROM ({sql.means(weights, vectors)}) JOIN (
+        SELECT user_id, list(concat_ws(':', book_id, weight, md5(text)) ORDER BY book_id) AS basis
+        FROM ({weights}) JOIN ({sql.texts(catalog)}) USING (book_id) GROUP BY user_id
+    ) USING (user_id)"""
+
+
+HOURLY_DELTA_REFRESH_SQL = f"""
+SELECT collection, id,
+       CASE WHEN earlier.basis IS NULL THEN 'added' WHEN later.basis IS NULL THEN 'stale'
+            WHEN earlier.basis IS DISTINCT FROM later.basis THEN 'changed' ELSE 'kept' END AS status,
+       coalesce(later.vector, earlier.vector) AS vector
+FROM ({_points_with_basis("FROM dim_books", sql.ENCODED_BOOKS, sql.weights(sql.BEFORE_DECEMBER))}) earlier
+FULL JOIN ({_points_with_basis(sql.CHANGED_CATALOG, sql.ENCODED_CHANGED_BOOKS, sql.WEIGHTS)}) later
+USING (collection, id)"""
+
+
+def hourly_delta_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point, and what became of it, when the catalog's edits and the last month's facts follow a full run."""
+    workspace = trial_workspace(spark, folder)
+    delta.refresh_delta(workspace, "history", until=LAST_LOAD_START, skip_edits=True)
+    decisions = delta.refresh_delta(workspace, "last month", since=LAST_LOAD_START).decisions
+    points = all_points(workspace).join(decisions, ["collection", "id"], "left")
+    return points.select("collection", "id", F.coalesce("status", F.lit("kept")).alias("status"), "vector")
+
+
+KEEP_ONE_VECTOR_SPACE_SQL = f"""
+WITH books AS MATERIALIZED ({sql.hashed(sql.token_occurrences(), digits="25:")}),
+held(kind, id, vector) AS (
+    SELECT 'book', * FROM books UNION ALL SELECT 'user', * FROM ({sql.means(sql.KNOWN_WEIGHTS, "FROM books")}))
+SELECT kind || unnest(['_embeddings', '_points']) AS store, id, 'B' AS encoder, vector FROM held"""
+
+
+def keep_one_vector_space(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored vector with its store's encoder, after a switch from A to B, a book run with A and a user run."""
+    before = trial_workspace(spark, folder, HashingEncoder())
+    after = Workspace(spark, replace(before.settings, encoder=TailHashingEncoder()))
+    refresh.refresh_all(before)
+    publishing.rebuild_collections(after)
+    try:
+        refresh.refresh_books(before)
+    except MixedSpacesError:
+        reader = Workspace(spark, replace(before.settings, encoder=None))
+        refresh.refresh_users(reader)
+        return _held_vectors(reader, {repr(before.settings.encoder): "A", repr(after.settings.encoder): "B"})
+    raise RuntimeError("the book job accepted an encoder that the deployment has left")
+
+
+def _held_vectors(workspace: Workspace, labels: dict[str, str]) -> DataFrame:
+    """``(store, id, encoder, vector)`` of both vector tables and collections, labelled by the encoder each records."""
+    stores = {}
+    for kind, subject in ((BOOKS, "book"), (USERS, "user")):
+        (rows, space), collection = workspace.written_vectors(f"{subject}_embeddings"), workspace.collection(kind)
+        stores[f"{subject}_embeddings"] = as_points(rows, f"{subject}_id"), space
+        stores[f"{subject}_points"] = collection.points(), collection.space
+    labelled = {
+        store: points.select("id", F.lit(labels[space.encoder]).alias("encoder"), "vector")
+        for store, (points, space) in stores.items()
+    }
+    return stacked("store", labelled)

@@ -27,3 +27,4 @@ VALIDATED_REQUESTS = "request_id bigint, user_id bigint, k int, reason string"
 # Hours are stored as epoch seconds, because Spark writes timestamps without the statistics that prune a scan.
 HOURLY_TOTALS = "hour_start bigint, book_id bigint, weight bigint"
 TRENDING_BOOKS = "hour_start bigint, rank int, book_id bigint, weight bigint"
+LISTING_HASHES = "book_id bigint, text_hash string, payload_hash string"
