@@ -1,4 +1,4 @@
-"""Exact top-k of one batch of queries within one block of items.
+"""Exact top-k of one batch of queries, within one block of items or over one block after another.
 
 A single-precision matrix product picks a shortlist, and only that is scored in double precision.
 A query is settled if its k-th score beats everything left out by more than the rounding error. The
@@ -41,9 +41,9 @@ def _positions_of(keys: np.ndarray) -> np.ndarray:
 NO_KEY = _to_keys(NO_SCORE, 0)
 
 
-def _with_challengers(held: np.ndarray, scores: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Per row, the keys held and those of the members that may beat the weakest, padded to one length."""
-    weakest = _cosines_of(held.min(axis=1, keepdims=True)) - 10.0**-ORDER_DECIMALS
+def _with_challengers(held: np.ndarray, scores: np.ndarray, members: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Per row, the keys held and those of the members that may beat the weakest and the floor, padded to one length."""
+    weakest = np.maximum(_cosines_of(held.min(axis=1)), floors)[:, None] - 10.0**-ORDER_DECIMALS
     better = np.flatnonzero(scores > weakest.astype(scores.dtype))
     rows, columns = np.divmod(better, len(members))
     counts = np.bincount(rows, minlength=len(scores))
@@ -58,6 +58,14 @@ def _members_by_label(labels: np.ndarray, members: np.ndarray) -> dict[int, np.n
     return dict(zip(names.tolist(), np.split(members[order], starts[1:])))
 
 
+def _by_depth(batch: pa.RecordBatch, k: int) -> list[tuple[pa.RecordBatch, int]]:
+    """The queries that want equally many hits, each time with that number."""
+    if "depth" not in batch.column_names:
+        return [(batch, k)]
+    depths = _members_by_label(np.asarray(batch["depth"]), np.arange(batch.num_rows))
+    return [(batch.take(rows), min(depth, k)) for depth, rows in depths.items()]
+
+
 def merge_lists(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Each query's best k hits, from ``(id, hits)`` rows in id order. One list is held between batches."""
     held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -92,44 +100,43 @@ class SearchBlock(VectorBlock):
 
     def search(self, batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """``(id, hits)`` for the usable queries of the batch, each with its best hits first."""
-        if "depth" in batch.column_names:
-            for depth, rows in _members_by_label(np.asarray(batch["depth"]), np.arange(batch.num_rows)).items():
-                yield from self.search(batch.drop_columns("depth").take(rows), min(depth, k))
-            return
-        usable, queries = to_matrix(batch["vector"], self.width)
-        if not len(usable) or not len(self.ids):
-            return
-        batch = batch.drop_columns("vector").take(usable)
-        keys, unsettled = self._search_shortlists(batch, queries, k)
-        if len(unsettled):
-            keys[unsettled] = self._search_in_full(batch.take(unsettled), queries[unsettled], k)
+        return search_blocks([batch], [self], self.width, k)
 
-        filled, positions = _cosines_of(keys) > NO_SCORE, _positions_of(keys)
-        hits = pa.StructArray.from_arrays(
-            [self.ids[positions[filled]], self.cosines_to(queries, positions)[filled]], ["item", "cosine"]
-        )
-        yield pa.record_batch({"id": batch["id"], "hits": to_lists(hits, filled.sum(axis=1))})
+    def best(self, batch: pa.RecordBatch, queries: np.ndarray, k: int, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The positions and cosines of each query's best k items. Those below its floor may be left out."""
+        keys, unsettled = self._search_shortlists(batch, queries, k, floors)
+        if len(unsettled):
+            keys[unsettled] = self._search_in_full(batch.take(unsettled), queries[unsettled], k, floors[unsettled])
+        return _positions_of(keys), self._exact_cosines(queries, keys)
 
-    def _search_shortlists(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search_shortlists(
+        self, batch: pa.RecordBatch, queries: np.ndarray, k: int, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The best keys of each query's shortlist, and the queries for which that proves nothing."""
         size = k * (1 if self.groups is None else 3) + SHORTLIST_MARGIN
+        rounding_error = (self.width + 2) * float(np.finfo(np.float32).eps)
         shortlist = np.full((len(queries), size), NO_KEY)
         for rows, members, scores in self._tiles(batch, unit_rows(queries, np.float32)):
-            shortlist[rows] = np.sort(_with_challengers(shortlist[rows], scores, members))[:, -size:]
+            keys = _with_challengers(shortlist[rows], scores, members, floors[rows] - rounding_error)
+            shortlist[rows] = np.sort(keys)[:, : -size - 1 : -1]
 
-        rough, positions = _cosines_of(shortlist), _positions_of(shortlist)
-        exact = np.where(rough > NO_SCORE, self.cosines_to(queries, positions), NO_SCORE)
-        best = self._best_first(_to_keys(exact, positions), k)
-        cut_off = rough.min(axis=1)
-        rounding_error = (self.width + 2) * float(np.finfo(np.float32).eps)
+        best = self._best_first(_to_keys(self._exact_cosines(queries, shortlist), _positions_of(shortlist)), k)
+        cut_off = _cosines_of(shortlist[:, -1])
         return best, np.flatnonzero((cut_off > NO_SCORE) & (_cosines_of(best[:, -1]) <= cut_off + rounding_error))
 
-    def _search_in_full(self, batch: pa.RecordBatch, queries: np.ndarray, k: int) -> np.ndarray:
+    def _search_in_full(self, batch: pa.RecordBatch, queries: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
         best = np.full((len(queries), k), NO_KEY)
         for rows, members, scores in self._tiles(batch, unit_rows(queries)):
-            best[rows] = self._best_first(_with_challengers(best[rows], scores, members), k)
+            best[rows] = self._best_first(_with_challengers(best[rows], scores, members, floors[rows]), k)
         return best
 
+    def _exact_cosines(self, queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The double-precision cosines behind each query's falling keys. Unfilled places are not scored."""
+        cosines, lengths = np.full(keys.shape, NO_SCORE), (_cosines_of(keys) > NO_SCORE).sum(axis=1)
+        for length, rows in _members_by_label(lengths[lengths > 0], np.flatnonzero(lengths)).items():
+            cosines[rows, :length] = self.cosines_to(queries[rows], _positions_of(keys[rows, :length]))
+        return cosines
+
     def _tiles(self, batch: pa.RecordBatch, directions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Query rows, the positions of items that they all visit, and their scores at the precision given."""
         visitors = {None: np.arange(batch.num_rows)}
@@ -159,3 +166,51 @@ class SearchBlock(VectorBlock):
             groups = self.groups[_positions_of(keys)]
             keys[:, :-1][groups[:, :-1] == groups[:, 1:]] = NO_KEY
         return np.sort(keys)[:, : -k - 1 : -1]
+
+
+class _RunningLists:
+    """The best k hits so far of the usable queries of one batch."""
+
+    def __init__(self, batch: pa.RecordBatch, width: int, k: int):
+        usable, self.queries = to_matrix(batch["vector"], width)
+        self.batch = batch.drop_columns("vector").take(usable)
+        self.k = k
+        self.cosines = np.full((len(usable), k), NO_SCORE)
+        self.items, self.groups = np.zeros((2, len(usable), k), np.int64)
+
+    def add(self, block: SearchBlock) -> None:
+        """Let the items of one more block compete. Only those that reach a list's last hit are scored exactly."""
+        if not len(self.queries) or not len(block.ids):
+            return
+        positions, found = block.best(self.batch, self.queries, self.k, self.cosines[:, -1])
+        rows = np.flatnonzero(found[:, 0] > NO_SCORE)
+        labels = block.ids if block.groups is None else block.groups
+        held = self.cosines, self.items, self.groups
+        arrived = found[rows], block.ids[positions[rows]], labels[positions[rows]]
+        cosines, items, groups = (np.hstack([old[rows], new]) for old, new in zip(held, arrived))
+        if block.groups is not None:
+            order = np.lexsort((items, -_to_keys(cosines, 0), groups))
+            cosines, items, groups = (np.take_along_axis(column, order, axis=1) for column in (cosines, items, groups))
+            cosines[:, 1:][groups[:, 1:] == groups[:, :-1]] = NO_SCORE
+        best = np.lexsort((items, -_to_keys(cosines, 0)))[:, : self.k]
+        for old, merged in zip(held, (cosines, items, groups)):
+            old[rows] = np.take_along_axis(merged, best, axis=1)
+
+    def to_batch(self) -> pa.RecordBatch:
+        """``(id, hits)``, with each query's best hits first."""
+        filled = self.cosines > NO_SCORE
+        hits = pa.StructArray.from_arrays([self.items[filled], self.cosines[filled]], ["item", "cosine"])
+        return pa.record_batch({"id": self.batch["id"], "hits": to_lists(hits, filled.sum(axis=1))})
+
+
+def search_blocks(
+    batches: Iterable[pa.RecordBatch], blocks: Iterable[SearchBlock], width: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """``(id, hits)`` for the usable queries over all blocks, holding one block at a time; nothing without items."""
+    lists = [_RunningLists(queries, width, depth) for batch in batches for queries, depth in _by_depth(batch, k)]
+    items = 0
+    for block in blocks:
+        items += len(block.ids)
+        for running in lists:
+            running.add(block)
+    return (running.to_batch() for running in lists if items and len(running.queries))

@@ -67,7 +67,8 @@ class CellIndex:
         if probes is not None and probes < 1:
             raise ValueError(f"at least one cell must be probed, not {probes}")
         default_effort = math.ceil(PROBES_PER_ROOT * math.sqrt(self.centres.count)), CANDIDATES_PER_HIT * k
-        return nearest(self._with_cells(queries, *((probes, k) if probes else default_effort)), self._in_blocks(), k)
+        items = self.items if self.items.is_streamed else self._in_blocks()
+        return nearest(self._with_cells(queries, *((probes, k) if probes else default_effort)), items, k)
 
     def recall_curve(self, queries: DataFrame, efforts: Sequence[int], k: int | None = None) -> DataFrame:
         """``(n_probe, recall, scanned_share)``: what each effort finds and costs, over all queries."""
@@ -86,7 +87,7 @@ class CellIndex:
         return curve.select(F.inline("curve")).toDF("n_probe", "recall", "scanned_share")
 
     def _in_blocks(self) -> VectorSet:
-        """Items that are too many to broadcast, packed into equal blocks of neighbouring cells.
+        """Items that are too many to stream, packed into equal blocks of neighbouring cells.
 
         The cells that a query probes then lie in few blocks. A hot cell spans several.
         """

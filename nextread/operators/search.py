@@ -4,9 +4,9 @@ Scores exist only inside matrix products; a task emits at most k hits per query,
 The plan follows the counted sizes of the two sides:
 
 * the items fit in one block: they are broadcast and the queries stream past them;
-* the queries fit in one block: they are broadcast and the items are searched where they lie;
-* neither fits: the items are cut into blocks and each block's queries into *lanes* of that size, and
-  one task searches one block with one lane.
+* the queries are few: they are broadcast and the items are searched where they lie;
+* otherwise the queries are dealt into *lanes*, and each keeps its best hits while the items stream past it;
+* items in cells that are too many even for that are cut into blocks, and a query travels to those it must see.
 """
 
 import math
@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
-from nextread.kernels.matrices import in_tables_of
-from nextread.kernels.ranking import SearchBlock, merge_lists
+from nextread.kernels.matrices import in_tables_of, slices
+from nextread.kernels.ranking import SearchBlock, merge_lists, search_blocks
 from nextread.operators.skew import bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
-from nextread.runtime import deal_out, materialize, spread, task_count
+from nextread.runtime import deal_out, materialize, spread
 
 HITS_SCHEMA = "id bigint, hits array<struct<item: bigint, cosine: double>>"
+# A query with its hits and its restrictions needs about the memory of so many vectors.
+QUERY_LOAD = 2
 
 
 def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None = None) -> DataFrame:
@@ -43,8 +45,11 @@ def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame
     if items.shared is not None:
         return _search_shared_items(queries, items, k, exclusions)
     queries = materialize(queries).where(F.size("vector") == items.width)
-    if exclusions is None and queries.count() <= items.block_rows:
+    count = queries.count()
+    if exclusions is None and count <= items.block_rows:
         return nearest_to_few(queries.toArrow(), items, k)
+    if items.is_streamed or "cell" not in items.frame.columns:
+        return _search_streamed_items(queries, count, items, k, exclusions)
     return _search_in_blocks(queries, items, k, exclusions)
 
 
@@ -115,6 +120,20 @@ def _search_shared_items(queries: DataFrame, items: VectorSet, k: int, exclusion
     return deal_out(queries, "id").mapInArrow(lambda batches: search(batches, shared.value), HITS_SCHEMA)
 
 
+def _search_streamed_items(
+    queries: DataFrame, count: int, items: VectorSet, k: int, exclusions: DataFrame | None
+) -> DataFrame:
+    if exclusions is not None:
+        queries = _with_exclusions(queries, exclusions, items.frame, [])
+    width, lane_rows = items.width, items.lane_rows
+
+    def search(lane: pa.RecordBatch, item_batches: Batches) -> Batches:
+        blocks = (SearchBlock(own_items, width) for own_items in in_tables_of(lane_rows, item_batches))
+        return search_blocks((lane[part] for part in slices(len(lane), BATCH_ROWS)), blocks, width, k)
+
+    return items.stream_past(queries, ["id"], QUERY_LOAD * count, search, HITS_SCHEMA)
+
+
 def _search_in_blocks(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None) -> DataFrame:
     """Send each query to the item blocks it must see; a block with many visitors gets several lanes."""
     visits, placed = _route_to_blocks(queries, items)
@@ -128,24 +147,17 @@ def _search_in_blocks(queries: DataFrame, items: VectorSet, k: int, exclusions:
 
 
 def _plan_lanes(visits: DataFrame, items: VectorSet) -> tuple[DataFrame, int]:
-    """``(block, lanes, first_slot)`` and the number of slots, so that no lane exceeds a block and no core idles."""
+    """``(block, lanes, first_slot)`` and the number of slots, with one copy of a block per block of visitors."""
     spark = visits.sparkSession
     # One row per block of items, and the blocks have been counted.
     counted = visits.groupBy("block").count().toArrow()
-    visitors = np.asarray(counted["count"])
-    share_of_cores = np.rint(visitors * task_count(spark) / visitors.sum())
-    lanes = np.maximum(np.ceil(visitors / items.block_rows), share_of_cores).astype(np.int32)
+    lanes = np.ceil(np.asarray(counted["count"]) / items.block_rows).astype(np.int32)
     plan = pa.table({"block": counted["block"], "lanes": lanes, "first_slot": lanes.cumsum(dtype=np.int32) - lanes})
     return F.broadcast(spark.createDataFrame(plan)), max(1, int(lanes.sum()))
 
 
 def _route_to_blocks(queries: DataFrame, items: VectorSet) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``block`` column. Items that bring none keep to their cell, unless it is hot."""
-    if "cell" not in items.frame.columns:
-        return (
-            queries.withColumn("block", each_bucket(items.blocks)),
-            items.frame.withColumn("block", bucket(items.blocks, "id")),
-        )
     placed = items.frame
     if "block" not in placed.columns:
         pieces = split_hot_groups(placed, ["cell"], "id", math.ceil(items.block_rows / 8))

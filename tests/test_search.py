@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nextread.kernels.ranking import SearchBlock
+from nextread.kernels.ranking import SearchBlock, search_blocks
+from nextread.operators import vector_set
 from nextread.operators.recommend import checked_k, recommend_for_user
 from nextread.operators.search import nearest
 from nextread.operators.standing_lists import revise_lists, shown_lists
@@ -100,6 +101,26 @@ def test_every_plan_gives_the_exact_hits(spark, restrictions, block_rows):
     assert (searched.shared is not None) == (block_rows >= len(items))
 
 
+@pytest.mark.parametrize("restrictions", RESTRICTIONS)
+@pytest.mark.parametrize("spread", [0, 1e-4, 10])
+def test_lists_stay_exact_from_block_to_block(restrictions, spread):
+    vectors = 1 + np.random.default_rng(0).normal(size=(400, WIDTH)) * spread
+    points = table({"id": ID, "vector": VECTOR}, zip(range(400, 0, -1), vectors.tolist()))
+    queries, items = restricted(points[:20], points, restrictions)
+    blocks = (SearchBlock(items[start : start + 70], WIDTH) for start in range(0, 400, 70))
+    lists = search_blocks(queries.to_batches(), blocks, WIDTH, 5)
+    assert_exact([row for hits in lists for row in hits.to_pylist()], queries, items, 5)
+
+
+def test_cells_that_are_too_many_to_stream_give_the_exact_hits(spark, monkeypatch):
+    monkeypatch.setattr(vector_set, "MAX_STREAMED_BLOCKS", 2)
+    queries, items = restricted(odd_points(range(40), WIDTH), odd_points(range(200, 80, -1), WIDTH), RESTRICTIONS[-1])
+    frame = spark.createDataFrame(queries)
+    exclusions = frame.selectExpr("id", "explode(excluded) AS item")
+    hits = nearest(frame, VectorSet(spark.createDataFrame(items), WIDTH, 20), 7, exclusions)
+    assert_exact(hits.toArrow().to_pylist(), queries, items, 7)
+
+
 def test_standing_lists_stay_exact_while_few_users_are_searched_anew(spark):
     rng = np.random.default_rng(0)
     users, books = (dict(enumerate(odd_vectors(count, WIDTH, count))) for count in (40, 150))
