@@ -7,6 +7,7 @@ from tests.small_blocks import assert_right_in_small_blocks
 
 QUERIES = [
     models.approximate_recall_curve,
+    models.approximate_similar_books,
 ]
 
 
