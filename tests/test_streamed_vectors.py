@@ -2,13 +2,14 @@
 
 import pytest
 
-from nextread.queries import models
+from nextread.queries import models, reports
 from tests.small_blocks import assert_right_in_small_blocks
 
 QUERIES = [
     models.approximate_recall_curve,
     models.approximate_similar_books,
     models.approximate_top_k,
+    reports.catalog_exposure,
 ]
 
 
