@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nextread.operators import idf, means, skew
+from nextread.operators import idf, means, skew, vector_set
 from nextread.operators.baskets import order_companions
 from nextread.operators.pairs import with_cosines
 from nextread.operators.profiles import user_profiles
@@ -71,6 +71,20 @@ def test_the_block_size_does_not_change_a_ranking(open_workspace, job):
     assert sorted(in_blocks.collect()) == sorted(at_once.collect())
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (users.profiles_of_changed_books, vectors.REFRESH_AFFECTED_PROFILES_SQL),
+        (reports.cart_fit, recommendations.COSINE_SCORE_SQL),
+    ],
+    ids=["means", "pairs"],
+)
+def test_vectors_that_are_too_many_to_stream_are_joined(open_workspace, odd_shop, monkeypatch, plans, job, statement):
+    monkeypatch.setattr(vector_set, "MAX_STREAMED_BLOCKS", 1)
+    assert_matches_sql(job(open_workspace(block_rows=24, **SOURCE_VECTORS)), statement, odd_shop)
+    assert "CartesianProduct" not in "".join(plans)
+
+
 def test_the_block_plans_accept_an_empty_side(spark):
     points = spark.createDataFrame(odd_points(range(50), 4))
     no_pairs = empty_frame(spark, "user_id bigint, book_id bigint, weight bigint")

@@ -10,6 +10,7 @@ QUERIES = [
     models.approximate_similar_books,
     models.approximate_top_k,
     reports.catalog_exposure,
+    reports.compare_ranking_methods,
 ]
 
 
