@@ -85,6 +85,18 @@ def in_tables_of(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Ta
         yield pa.Table.from_batches(waiting)
 
 
+def pick_vectors(wanted: np.ndarray, batches: Iterable[pa.RecordBatch], width: int) -> pa.Table:
+    """``(id, vector)`` for the sorted ids that occur in the batches, in one piece and without holding the others."""
+    ids, matrix, held = np.empty_like(wanted), np.empty((len(wanted), width), np.float32), 0
+    for batch in batches:
+        own_ids, vectors = np.asarray(batch["id"]), dense(batch["vector"], width)
+        rows = np.flatnonzero(locate(wanted, own_ids)[0])
+        matrix = matrix.astype(np.result_type(matrix, vectors), copy=False)
+        ids[held : held + len(rows)], matrix[held : held + len(rows)] = own_ids[rows], vectors[rows]
+        held += len(rows)
+    return pa.table({"id": ids[:held], "vector": to_vectors(matrix[:held])})
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row in double precision, where no float overflows or vanishes."""
     return np.einsum("...d,...d->...", matrix, matrix, dtype=np.float64)

@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nextread.functions.vectors import DEFAULT_WIDTH, is_usable, is_valid
-from nextread.kernels.matrices import dense, to_vectors
+from nextread.kernels.matrices import dense, pick_vectors, to_vectors
 from nextread.operators.lanes import Batches, LaneTask, map_lanes, packed
 from nextread.operators.skew import bucket
 from nextread.runtime import materialize
@@ -129,10 +130,11 @@ class VectorSet:
         """Run ``task`` over ``rows``, giving it the vectors of the ids in each row's ``wanted`` array.
 
         With broadcast vectors the rows stay where they are. Otherwise they are dealt into blocks by
-        ``keys`` and sorted by them, so the caller must split hot groups. A vector is then sent once
-        per block that wants it, not once per row, which keeps a bestseller from skewing the join.
+        ``keys`` and sorted by them, so the caller must split hot groups. Each block picks its vectors
+        out of the streamed ones. Beyond that, a vector is sent once per block that wants it, not once
+        per row, which keeps a bestseller from skewing the join.
         """
-        shared = self.shared
+        shared, width = self.shared, self.width
         if shared is not None:
             return rows.mapInArrow(lambda batches: task(batches, shared.value), schema)
 
@@ -140,8 +142,15 @@ class VectorSet:
             ordered = pa.Table.from_batches(batches).sort_by([(key, "ascending") for key in keys])
             return task(ordered.to_batches(BATCH_ROWS), vectors)
 
+        def picking_task(lane: pa.RecordBatch, batches: Batches) -> Batches:
+            vectors = pick_vectors(np.unique(lane["wanted"].flatten().drop_null()), batches, width)
+            return sorted_task([lane.drop_columns("wanted")], vectors)
+
         rows = materialize(rows)
         blocks = math.ceil((rows.agg(F.sum(F.size(wanted))).first()[0] or 1) / self.block_rows)
+        if self.is_streamed:
+            wanting = rows.withColumn("wanted", wanted)
+            return self.stream_past(wanting, keys, blocks * self.lane_rows, picking_task, schema)
         placed = rows.withColumn("slot", bucket(blocks, *keys))
         needed = placed.select("slot", F.explode(wanted).alias("id")).distinct().join(self.frame, "id")
         return map_blocks(placed, needed, blocks, sorted_task, schema)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from nextread.queries import models, reports
+from nextread.queries import models, recommendations, reports
 from tests.small_blocks import assert_right_in_small_blocks
 
 QUERIES = [
@@ -11,6 +11,7 @@ QUERIES = [
     models.approximate_top_k,
     reports.catalog_exposure,
     reports.compare_ranking_methods,
+    recommendations.explain_recommendations,
 ]
 
 
