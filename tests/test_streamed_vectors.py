@@ -12,6 +12,7 @@ QUERIES = [
     reports.catalog_exposure,
     reports.compare_ranking_methods,
     recommendations.explain_recommendations,
+    reports.holdout_evaluation,
 ]
 
 
