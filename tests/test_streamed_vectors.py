@@ -13,6 +13,7 @@ QUERIES = [
     reports.compare_ranking_methods,
     recommendations.explain_recommendations,
     reports.holdout_evaluation,
+    models.predict_book_categories,
 ]
 
 
