@@ -14,6 +14,7 @@ QUERIES = [
     recommendations.explain_recommendations,
     reports.holdout_evaluation,
     models.predict_book_categories,
+    reports.profile_drift,
 ]
 
 
