@@ -15,6 +15,7 @@ QUERIES = [
     reports.holdout_evaluation,
     models.predict_book_categories,
     reports.profile_drift,
+    recommendations.recommend_distinct_titles,
 ]
 
 
