@@ -16,6 +16,7 @@ QUERIES = [
     models.predict_book_categories,
     reports.profile_drift,
     recommendations.recommend_distinct_titles,
+    recommendations.recommend_diverse,
 ]
 
 
