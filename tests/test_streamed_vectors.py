@@ -17,6 +17,7 @@ QUERIES = [
     reports.profile_drift,
     recommendations.recommend_distinct_titles,
     recommendations.recommend_diverse,
+    recommendations.recommend_from_facts,
 ]
 
 
