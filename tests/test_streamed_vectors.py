@@ -18,6 +18,7 @@ QUERIES = [
     recommendations.recommend_distinct_titles,
     recommendations.recommend_diverse,
     recommendations.recommend_from_facts,
+    recommendations.recommend_from_last_session,
 ]
 
 
