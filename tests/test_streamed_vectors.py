@@ -19,6 +19,7 @@ QUERIES = [
     recommendations.recommend_diverse,
     recommendations.recommend_from_facts,
     recommendations.recommend_from_last_session,
+    models.recommend_from_reduced_vectors,
 ]
 
 
