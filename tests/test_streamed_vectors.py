@@ -20,6 +20,7 @@ QUERIES = [
     recommendations.recommend_from_facts,
     recommendations.recommend_from_last_session,
     models.recommend_from_reduced_vectors,
+    models.recommend_from_stored_index,
 ]
 
 
