@@ -21,6 +21,7 @@ QUERIES = [
     recommendations.recommend_from_last_session,
     models.recommend_from_reduced_vectors,
     models.recommend_from_stored_index,
+    recommendations.recommend_in_favorite_category,
 ]
 
 
