@@ -22,6 +22,7 @@ QUERIES = [
     models.recommend_from_reduced_vectors,
     models.recommend_from_stored_index,
     recommendations.recommend_in_favorite_category,
+    recommendations.recommend_unbought,
 ]
 
 
