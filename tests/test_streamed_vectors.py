@@ -23,6 +23,7 @@ QUERIES = [
     models.recommend_from_stored_index,
     recommendations.recommend_in_favorite_category,
     recommendations.recommend_unbought,
+    reports.recommendation_conversion,
 ]
 
 
