@@ -24,6 +24,7 @@ QUERIES = [
     recommendations.recommend_in_favorite_category,
     recommendations.recommend_unbought,
     reports.recommendation_conversion,
+    recommendations.recommendation_lists,
 ]
 
 
