@@ -2,7 +2,7 @@
 
 import pytest
 
-from nextread.queries import models, recommendations, reports
+from nextread.queries import models, publishing, recommendations, reports
 from tests.small_blocks import assert_right_in_small_blocks
 
 QUERIES = [
@@ -25,6 +25,7 @@ QUERIES = [
     recommendations.recommend_unbought,
     reports.recommendation_conversion,
     recommendations.recommendation_lists,
+    publishing.refresh_standing_lists,
 ]
 
 
