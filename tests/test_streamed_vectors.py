@@ -26,6 +26,7 @@ QUERIES = [
     reports.recommendation_conversion,
     recommendations.recommendation_lists,
     publishing.refresh_standing_lists,
+    recommendations.similar_books,
 ]
 
 
