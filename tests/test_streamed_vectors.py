@@ -28,6 +28,7 @@ QUERIES = [
     publishing.refresh_standing_lists,
     recommendations.similar_books,
     recommendations.similarity_join,
+    recommendations.recommend_with_fallback,
 ]
 
 
