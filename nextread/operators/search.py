@@ -25,6 +25,8 @@ from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, Vector
 from nextread.runtime import deal_out, materialize, spread
 
 HITS_SCHEMA = "id bigint, hits array<struct<item: bigint, cosine: double>>"
+# Every task emits a list for each broadcast query, so queries are few only while they want so many hits in all.
+FEW_HITS = 20_000
 # A query with its hits and its restrictions needs about the memory of so many vectors.
 QUERY_LOAD = 2
 
@@ -46,7 +48,7 @@ def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame
         return _search_shared_items(queries, items, k, exclusions)
     queries = materialize(queries).where(F.size("vector") == items.width)
     count = queries.count()
-    if exclusions is None and count <= items.block_rows:
+    if exclusions is None and count <= min(items.block_rows, FEW_HITS // k):
         return nearest_to_few(queries.toArrow(), items, k)
     if items.is_streamed or "cell" not in items.frame.columns:
         return _search_streamed_items(queries, count, items, k, exclusions)

@@ -1,5 +1,7 @@
 """Exact search: the task-level ranking, the three plans around it, and second looks at its lists."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -121,6 +123,13 @@ def test_cells_that_are_too_many_to_stream_give_the_exact_hits(spark, monkeypatc
     assert_exact(hits.toArrow().to_pylist(), queries, items, 7)
 
 
+def test_long_lists_of_many_queries_are_not_shuffled(spark, plans):
+    queries, items = odd_points(range(300), WIDTH), odd_points(range(500), WIDTH, seed=1)
+    hits = nearest(spark.createDataFrame(queries), VectorSet(spark.createDataFrame(items), WIDTH, 400), 100)
+    assert_exact(hits.toArrow().to_pylist(), queries, items, 100)
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: .*hits", "".join(plans))
+
+
 def test_standing_lists_stay_exact_while_few_users_are_searched_anew(spark):
     rng = np.random.default_rng(0)
     users, books = (dict(enumerate(odd_vectors(count, WIDTH, count))) for count in (40, 150))
