@@ -30,6 +30,7 @@ QUERIES = [
     recommendations.similarity_join,
     recommendations.recommend_with_fallback,
     recommendations.serve_recommendation_requests,
+    publishing.user_points,
 ]
 
 
