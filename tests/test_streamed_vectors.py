@@ -2,7 +2,7 @@
 
 import pytest
 
-from nextread.queries import models, publishing, recommendations, reports
+from nextread.queries import models, publishing, recommendations, reports, vectors
 from tests.small_blocks import assert_right_in_small_blocks
 
 QUERIES = [
@@ -31,6 +31,7 @@ QUERIES = [
     recommendations.recommend_with_fallback,
     recommendations.serve_recommendation_requests,
     publishing.user_points,
+    vectors.refresh_affected_profiles,
 ]
 
 
