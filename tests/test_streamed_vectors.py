@@ -2,7 +2,7 @@
 
 import pytest
 
-from nextread.queries import models, publishing, recommendations, reports, vectors
+from nextread.queries import models, publishing, recommendations, refresh, reports, vectors
 from tests.small_blocks import assert_right_in_small_blocks
 
 QUERIES = [
@@ -32,6 +32,7 @@ QUERIES = [
     recommendations.serve_recommendation_requests,
     publishing.user_points,
     vectors.refresh_affected_profiles,
+    refresh.recommend_end_to_end,
 ]
 
 
