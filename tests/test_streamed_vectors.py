@@ -34,6 +34,7 @@ QUERIES = [
     vectors.refresh_affected_profiles,
     refresh.recommend_end_to_end,
     vectors.user_embeddings,
+    refresh.users_refresh,
 ]
 
 
