@@ -35,6 +35,7 @@ QUERIES = [
     refresh.recommend_end_to_end,
     vectors.user_embeddings,
     refresh.users_refresh,
+    vectors.infer_missing_book_vectors,
 ]
 
 
