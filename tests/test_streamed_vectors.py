@@ -36,6 +36,7 @@ QUERIES = [
     vectors.user_embeddings,
     refresh.users_refresh,
     vectors.infer_missing_book_vectors,
+    publishing.publish_user_points,
 ]
 
 
