@@ -146,6 +146,22 @@ def test_no_vector_is_shuffled_with_the_pairs_of_a_bestseller(spark, plans, swap
     assert {re.sub(r"#\w+", "", columns) for columns in shuffled if "vector" in columns} == {"[id, vector]"}
 
 
+@pytest.mark.parametrize("book_width", [4, 3], ids=["books", "only malformed books"])
+def test_pairs_of_two_large_sets_are_scored_without_copies_of_the_books(spark, plans, book_width):
+    points = odd_points(range(60), 4), odd_points(range(90), 4, seed=1)
+    stored_users, stored_books = map(spark.createDataFrame, points)
+    if book_width != 4:
+        stored_books = stored_books.withColumn("vector", F.slice("vector", 1, book_width))
+    pairs = [(1, book) for book in range(95)] + [(user, 2) for user in range(65)]
+    sides = "user", VectorSet(stored_users, 4, 16), "book", VectorSet(stored_books, 4, 16)
+    scored = with_cosines(spark.createDataFrame(pairs, "user long, book long"), *sides).collect()
+    readers, titles = directions(points[0], 4), directions(stored_books.toArrow(), 4)
+    known = {(user, book): readers[user] @ titles[book] for user, book in pairs if user in readers and book in titles}
+    assert Counter(row[:2] for row in scored) == Counter(pairs)
+    assert {row[:2]: row.cosine for row in scored} == pytest.approx(dict.fromkeys(pairs) | known)
+    assert "FlatMapCoGroupsInArrow" not in "".join(plans)
+
+
 def test_common_tokens_may_be_broadcast_without_changing_a_vector(spark, odd_shop, monkeypatch):
     monkeypatch.setattr(idf, "ROWS_PER_PART", 20)
     assert_matches_sql(vectors.idf_book_embeddings(spark, odd_shop), vectors.IDF_BOOK_EMBEDDINGS_SQL, odd_shop)

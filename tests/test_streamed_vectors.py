@@ -37,6 +37,7 @@ QUERIES = [
     refresh.users_refresh,
     vectors.infer_missing_book_vectors,
     publishing.publish_user_points,
+    recommendations.bought_together,
 ]
 
 
