@@ -38,6 +38,7 @@ QUERIES = [
     vectors.infer_missing_book_vectors,
     publishing.publish_user_points,
     recommendations.bought_together,
+    refresh.full_refresh_restart,
 ]
 
 
