@@ -39,6 +39,7 @@ QUERIES = [
     publishing.publish_user_points,
     recommendations.bought_together,
     refresh.full_refresh_restart,
+    recommendations.cosine_score,
 ]
 
 
