@@ -91,7 +91,7 @@ class CellIndex:
 
         The cells that a query probes then lie in few blocks. A hot cell spans several.
         """
-        if self.items.blocks == 1:
+        if self.items.is_shared:
             return self.items
         order = self.centres.neighbourly_order(self.sizes, self.items.blocks)
         sizes = self.sizes[order]

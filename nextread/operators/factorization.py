@@ -31,11 +31,22 @@ class Factors(NamedTuple):
     books: DataFrame
 
 
+class _Parts(NamedTuple):
+    """Materialized rows ``(owner, part, members, confidences)``, and how many members they list in all."""
+
+    rows: DataFrame
+    terms: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> "_Parts":
+        return cls(rows, rows.agg(F.sum(F.size("members"))).first()[0] or 0)
+
+
 class _Histories(NamedTuple):
-    """``(owner, part, members, confidences)`` of the owners that have one part, and of any that have several."""
+    """The parts of the owners that have one, and of any that have several."""
 
-    whole: DataFrame
-    split: DataFrame | None
+    whole: _Parts
+    split: _Parts | None
     owners: int
 
 
@@ -115,9 +126,9 @@ def _histories(weights: DataFrame, owner: str, member: str, part_terms: int) ->
     counts = materialize(parts.groupBy("owner").count())
     hot = counts.where(F.col("count") > 1)
     if hot.isEmpty():
-        return _Histories(parts, None, counts.count())
+        return _Histories(_Parts.counted(parts), None, counts.count())
     whole, split = (materialize(parts.join(hot, "owner", how)) for how in ("left_anti", "left_semi"))
-    return _Histories(whole, split, counts.count())
+    return _Histories(_Parts.counted(whole), _Parts.counted(split), counts.count())
 
 
 def _equations(batches: Iterable[pa.RecordBatch], fixed: VectorBlock) -> Iterator[Sums]:
@@ -146,11 +157,11 @@ def _best_factors(histories: _Histories, fixed: VectorSet, regularization: float
         factors = np.linalg.solve(common + left + regularization * sums.terms[:, None, None] * np.eye(rank), right)
         return pa.record_batch({"id": sums.owners, "vector": to_vectors(factors[:, :, 0].astype(np.float32))})
 
-    def summed(rows: DataFrame, finish: Callable[[Sums], pa.RecordBatch], schema: str) -> DataFrame:
+    def summed(parts: _Parts, finish: Callable[[Sums], pa.RecordBatch], schema: str) -> DataFrame:
         def task(batches: Iterable[pa.RecordBatch], vectors: pa.Table) -> Batches:
             return map(finish, join_batches(_equations(batches, VectorBlock(vectors, rank, keep_zero=True))))
 
-        return fixed.map_rows(rows, F.col("members"), ["owner", "part"], task, schema)
+        return fixed.map_rows(parts.rows, F.col("members"), ["owner", "part"], task, schema, parts.terms)
 
     solved = summed(histories.whole, solve, POINTS_SCHEMA)
     if histories.split is not None:

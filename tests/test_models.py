@@ -261,6 +261,20 @@ def test_factors_solve_their_equations_when_hot_keys_are_summed_in_parts(spark):
         np.testing.assert_allclose(left @ user, books.T @ ((1 + confidence) * (confidence > 0)), atol=1e-4)
 
 
+def test_many_narrow_factors_are_fitted_without_being_broadcast(spark, monkeypatch):
+    matrix = np.random.default_rng(0).choice([0, 0, 0, 5, 30], (60, 50))
+    rows = [(int(user), int(book), int(matrix[user, book])) for user, book in np.argwhere(matrix)]
+    weights = spark.createDataFrame(rows, "user_id bigint, book_id bigint, weight bigint")
+
+    def fitted():
+        return [row.factors for side in factorize(weights, rank=3, iterations=2) for row in sorted(side.collect())]
+
+    expected = fitted()
+    monkeypatch.setattr("nextread.operators.vector_set.BROADCAST_ROWS", 20, raising=False)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("the factors were broadcast"))
+    np.testing.assert_allclose(fitted(), expected, rtol=1e-6)
+
+
 def assert_reach_is_close(estimates, exact):
     assert {row[:2] for row in estimates} == {row[:2] for row in exact}
     truth = {book: users for book, _, users in exact}
