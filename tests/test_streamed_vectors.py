@@ -40,6 +40,7 @@ QUERIES = [
     recommendations.bought_together,
     refresh.full_refresh_restart,
     recommendations.cosine_score,
+    refresh.keep_one_vector_space,
 ]
 
 
