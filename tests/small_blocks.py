@@ -6,14 +6,14 @@ from nextread.functions.vectors import DEFAULT_WIDTH
 from nextread.operators import vector_set
 from tests.comparison import assert_matches_sql, assert_same_rows
 
-SMALL_BLOCK_BYTES = 24 * (4 * DEFAULT_WIDTH + 32)
+ROW_BYTES = 4 * DEFAULT_WIDTH + 32
 
 
-def assert_right_in_small_blocks(spark, query, folder, monkeypatch, plans):
+def assert_right_in_small_blocks(spark, query, folder, monkeypatch, plans, block_rows=24):
     """The query gives the rows of its statement, or else of its broadcast plan, and cogroups no vectors."""
     statement = getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
     expected = None if statement else query(spark, folder).toArrow()
-    monkeypatch.setattr(vector_set, "BLOCK_BYTES", SMALL_BLOCK_BYTES)
+    monkeypatch.setattr(vector_set, "BLOCK_BYTES", block_rows * ROW_BYTES)
     if statement:
         assert_matches_sql(query(spark, folder), statement, folder)
     else:

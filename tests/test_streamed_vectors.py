@@ -47,3 +47,8 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_vectors_are_not_copied_for_each_task(spark, odd_shop, monkeypatch, plans, query):
     assert_right_in_small_blocks(spark, query, odd_shop, monkeypatch, plans)
+
+
+@pytest.mark.parametrize("query", [reports.recommendation_conversion, recommendations.serve_recommendation_requests])
+def test_requests_from_more_than_a_block_of_users_copy_no_vectors(spark, odd_shop, monkeypatch, plans, query):
+    assert_right_in_small_blocks(spark, query, odd_shop, monkeypatch, plans, block_rows=3)
