@@ -42,17 +42,19 @@ def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame
     * if the items have a ``group``, only the best item of each group is returned.
 
     A query with a ``depth`` below k is searched only so far, and only so many of its hits are exact.
+
+    With more than a block of items the queries are counted first, so materialize costly ones.
     """
     queries = _query_columns(queries, items)
     if items.shared is not None:
         return _search_shared_items(queries, items, k, exclusions)
-    queries = materialize(queries).where(F.size("vector") == items.width)
     count = queries.count()
+    queries = queries.where(F.size("vector") == items.width)
     if exclusions is None and count <= min(items.block_rows, FEW_HITS // k):
         return nearest_to_few(queries.toArrow(), items, k)
     if items.is_streamed or "cell" not in items.frame.columns:
         return _search_streamed_items(queries, count, items, k, exclusions)
-    return _search_in_blocks(queries, items, k, exclusions)
+    return _search_in_blocks(materialize(queries), items, k, exclusions)
 
 
 def nearest_to_few(queries: pa.Table, items: VectorSet, k: int) -> DataFrame:
