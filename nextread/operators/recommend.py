@@ -29,9 +29,9 @@ def checked_k(k: int | None) -> int:
     return k
 
 
-def recommend(users: DataFrame, books: VectorSet, k: int | None = None) -> DataFrame:
-    """Each user's k most similar books."""
-    return ranked_rows(nearest(users, books, checked_k(k)))
+def recommend(users: DataFrame, books: VectorSet, k: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The k most similar books of each user, or of those whose ``id`` is in ``only``."""
+    return ranked_rows(nearest(users, books, checked_k(k), only=only))
 
 
 def recommend_for_user(users: DataFrame, books: VectorSet, user_id: int | None, k: int | None = None) -> DataFrame:
@@ -45,9 +45,8 @@ def recommend_from_weights(
     weights: DataFrame, books: VectorSet, catalog: DataFrame, k: int | None = None
 ) -> DataFrame:
     """Rank the listed books for fresh profiles. Withdrawn books shape a profile but are not offered."""
-    users = as_points(user_profiles(identified(weights), books), "user_id")
     listed = books.frame.join(catalog.select(F.col("book_id").alias("id")), "id", "left_semi")
-    return recommend(users, books.subset(listed), k)
+    return _recommend_to_fresh_profiles(weights, books, books.subset(listed), k)
 
 
 def recommend_within_collection(weights: DataFrame, books: VectorSet, k: int | None = None) -> DataFrame:
@@ -56,6 +55,15 @@ def recommend_within_collection(weights: DataFrame, books: VectorSet, k: int | N
     return recommend(as_points(profiles, "user_id"), books, k)
 
 
+def _recommend_to_fresh_profiles(
+    weights: DataFrame, books: VectorSet, offered: VectorSet, k: int | None, keep_zero: bool = True
+) -> DataFrame:
+    """A large search counts its users in the weights, so that their profiles are neither stored nor built twice."""
+    weights = identified(weights) if offered.is_shared else materialize(identified(weights))
+    ids = None if offered.is_shared else weights.select(F.col("user_id").alias("id"))
+    return recommend(as_points(user_profiles(weights, books, keep_zero), "user_id"), offered, k, ids)
+
+
 def recommend_except(users: DataFrame, books: VectorSet, pairs: DataFrame, k: int | None = None) -> DataFrame:
     """Each user's k most similar books among those not in their ``(user_id, book_id)`` pairs."""
     exclusions = pairs.select(F.col("user_id").alias("id"), F.col("book_id").alias("item"))

@@ -14,13 +14,14 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
 from nextread.kernels.matrices import in_tables_of, slices
 from nextread.kernels.ranking import SearchBlock, merge_lists, search_blocks
-from nextread.operators.skew import bucket, each_bucket, split_hot_groups, top_per_group
+from nextread.operators.skew import BROADCAST_KEYS, bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
 from nextread.runtime import deal_out, materialize, spread
 
@@ -31,7 +32,9 @@ FEW_HITS = 20_000
 QUERY_LOAD = 2
 
 
-def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None = None) -> DataFrame:
+def nearest(
+    queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """``(id, hits)``: for each usable query ``(id, vector)``, its k most similar usable items.
 
     Hits are ordered by cosine at 10 decimals, then by lower item id. Three restrictions apply
@@ -43,18 +46,25 @@ def nearest(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame
 
     A query with a ``depth`` below k is searched only so far, and only so many of its hits are exact.
 
-    With more than a block of items the queries are counted first, so materialize costly ones.
+    ``only`` names by ``id`` the queries to search, and may bring their ``cells`` or ``depth``. With more
+    than a block of items it is counted first, and meets the queries without a further shuffle of their
+    vectors. Without it the queries themselves are counted, so materialize costly ones.
     """
-    queries = _query_columns(queries, items)
+    if "cell" in items.frame.columns and "cells" not in queries.columns + ([] if only is None else only.columns):
+        raise ValueError("the items lie in cells, so the queries must name the cells to search")
     if items.shared is not None:
-        return _search_shared_items(queries, items, k, exclusions)
-    count = queries.count()
+        return _search_shared_items(_chosen(queries, items, only), items, k, exclusions)
+    if only is not None:
+        only = materialize(only.distinct())
+    count = (queries if only is None else only).count()
     queries = queries.where(F.size("vector") == items.width)
+    if only is not None and count <= BROADCAST_KEYS:
+        queries, only = queries.join(F.broadcast(only), "id"), None
     if exclusions is None and count <= min(items.block_rows, FEW_HITS // k):
-        return nearest_to_few(queries.toArrow(), items, k)
+        return nearest_to_few(_chosen(queries, items, only).toArrow(), items, k)
     if items.is_streamed or "cell" not in items.frame.columns:
-        return _search_streamed_items(queries, count, items, k, exclusions)
-    return _search_in_blocks(materialize(queries), items, k, exclusions)
+        return _search_streamed_items(_chosen(queries, items), count, items, k, exclusions, only)
+    return _search_in_blocks(materialize(_chosen(queries, items, only)), items, k, exclusions)
 
 
 def nearest_to_few(queries: pa.Table, items: VectorSet, k: int) -> DataFrame:
@@ -102,10 +112,12 @@ def best_first() -> list[Column]:
     return [F.rint(F.col("cosine") * 10**ORDER_DECIMALS).desc(), F.col("item")]
 
 
-def _query_columns(queries: DataFrame, items: VectorSet) -> DataFrame:
-    cells = ["cells"] if "cell" in items.frame.columns else []
-    depth = ["depth"] if "depth" in queries.columns else []
-    return queries.select("id", "vector", *cells, *depth)
+def _chosen(queries: DataFrame, items: VectorSet, only: DataFrame | None = None) -> DataFrame:
+    """The rows and the columns of the queries that the search needs."""
+    if only is not None:
+        queries = queries.join(only.distinct(), "id")
+    settings = ("cells", "depth") if "cell" in items.frame.columns else ("depth",)
+    return queries.select("id", "vector", *(name for name in settings if name in queries.columns))
 
 
 def _search_task(width: int, k: int) -> VectorTask:
@@ -125,19 +137,35 @@ def _search_shared_items(queries: DataFrame, items: VectorSet, k: int, exclusion
 
 
 def _search_streamed_items(
-    queries: DataFrame, count: int, items: VectorSet, k: int, exclusions: DataFrame | None
+    queries: DataFrame, count: int, items: VectorSet, k: int, exclusions: DataFrame | None, only: DataFrame | None
 ) -> DataFrame:
+    """One shuffle brings the queries and their details into lanes, where the task matches them by id."""
+    details = only
     if exclusions is not None:
         queries = _with_exclusions(queries, exclusions, items.frame, [])
+    if details is not None:
+        queries = queries.unionByName(details.select("id", F.struct("*").alias("details")), allowMissingColumns=True)
     width, lane_rows = items.width, items.lane_rows
 
     def search(lane: pa.RecordBatch, item_batches: Batches) -> Batches:
+        if "details" in lane.column_names:
+            lane = _with_details(lane)
         blocks = (SearchBlock(own_items, width) for own_items in in_tables_of(lane_rows, item_batches))
         return search_blocks((lane[part] for part in slices(len(lane), BATCH_ROWS)), blocks, width, k)
 
     return items.stream_past(queries, ["id"], QUERY_LOAD * count, search, HITS_SCHEMA)
 
 
+def _with_details(lane: pa.RecordBatch) -> pa.RecordBatch:
+    """The queries for whose id the lane has a row of ``details``, with those as columns."""
+    details = lane.filter(lane["details"].is_valid())
+    places = pc.index_in(lane["id"], details["id"], skip_nulls=True)
+    kept = pc.and_(lane["details"].is_null(), places.is_valid())
+    queries = lane.drop_columns("details").filter(kept)
+    own = pa.RecordBatch.from_struct_array(details["details"].take(places.filter(kept))).drop_columns("id")
+    return pa.record_batch(queries.columns + own.columns, names=queries.column_names + own.column_names)
+
+
 def _search_in_blocks(queries: DataFrame, items: VectorSet, k: int, exclusions: DataFrame | None) -> DataFrame:
     """Send each query to the item blocks it must see; a block with many visitors gets several lanes."""
     visits, placed = _route_to_blocks(queries, items)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextread.kernels.ranking import SearchBlock, search_blocks
-from nextread.operators import vector_set
+from nextread.operators import search, vector_set
 from nextread.operators.recommend import checked_k, recommend_for_user
 from nextread.operators.search import nearest
 from nextread.operators.standing_lists import revise_lists, shown_lists
@@ -123,6 +123,21 @@ def test_cells_that_are_too_many_to_stream_give_the_exact_hits(spark, monkeypatc
     assert_exact(hits.toArrow().to_pylist(), queries, items, 7)
 
 
+@pytest.mark.parametrize("restrictions", [RESTRICTIONS[0], RESTRICTIONS[-1]])
+@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["many ids", "few ids"])
+def test_chosen_queries_are_searched_without_a_join_of_vectors(spark, monkeypatch, plans, restrictions, broadcast_keys):
+    monkeypatch.setattr(search, "BROADCAST_KEYS", broadcast_keys)
+    queries, items = restricted(odd_points(range(40), WIDTH), odd_points(range(200, 80, -1), WIDTH), restrictions)
+    frame, chosen = spark.createDataFrame(queries), queries.take([row for row in range(40) if row % 4 != 1])
+    exclusions = frame.selectExpr("id", "explode(excluded) AS item") if restrictions else None
+    named = spark.createDataFrame(chosen).drop("vector", "excluded")
+    repeated_and_unknown = named.union(named.withColumn("id", named.id + 500)).union(named.replace(0, None, "id"))
+    searched = VectorSet(spark.createDataFrame(items), WIDTH, 20)
+    hits = nearest(frame.select("id", "vector"), searched, 7, exclusions, repeated_and_unknown)
+    assert_exact(hits.toArrow().to_pylist(), chosen, items, 7)
+    assert restrictions or not re.search(r"\) Exchange\nInput \[\d+\]: .*vector#", plans[-1])
+
+
 def test_long_lists_of_many_queries_are_not_shuffled(spark, plans):
     queries, items = odd_points(range(300), WIDTH), odd_points(range(500), WIDTH, seed=1)
     hits = nearest(spark.createDataFrame(queries), VectorSet(spark.createDataFrame(items), WIDTH, 400), 100)

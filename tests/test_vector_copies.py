@@ -5,7 +5,7 @@ from functools import wraps
 
 import pytest
 
-from nextread.queries import models
+from nextread.queries import models, reports
 from tests.small_blocks import assert_right_in_small_blocks
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -13,6 +13,7 @@ SHUFFLED_VECTORS = r"\) Exchange\nInput \[\d+\]: .*\b(?:vector|embedding)#"
 # How often a run may checkpoint vectors and how often it may shuffle them, besides filling packs and lanes.
 COPIES = {
     models.approximate_similar_books: (1, 2),
+    reports.holdout_evaluation: (0, 1),
 }
 
 
