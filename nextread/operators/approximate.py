@@ -58,17 +58,20 @@ class CellIndex:
             sizes[cell] = size
         return cls(items, centres, sizes)
 
-    def nearest(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+    def nearest(
+        self, queries: DataFrame, k: int, probes: int | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
         """``(id, hits)`` from each query's ``probes`` nearest cells, or more if those hold under k items.
 
         Probing every cell gives the exact result. By default a query probes twice the square root of the
         number of cells, and goes on until it has eight candidates per hit. No query affects another's list.
+        ``only`` may name by ``id`` the queries to search.
         """
         if probes is not None and probes < 1:
             raise ValueError(f"at least one cell must be probed, not {probes}")
         default_effort = math.ceil(PROBES_PER_ROOT * math.sqrt(self.centres.count)), CANDIDATES_PER_HIT * k
         items = self.items if self.items.is_streamed else self._in_blocks()
-        return nearest(self._with_cells(queries, *((probes, k) if probes else default_effort)), items, k)
+        return nearest(self._with_cells(queries, *((probes, k) if probes else default_effort)), items, k, only=only)
 
     def recall_curve(self, queries: DataFrame, efforts: Sequence[int], k: int | None = None) -> DataFrame:
         """``(n_probe, recall, scanned_share)``: what each effort finds and costs, over all queries."""

@@ -8,7 +8,6 @@ from nextread.operators.approximate import CellIndex
 from nextread.operators.recommend import without_self
 from nextread.operators.skew import top_per_group
 from nextread.operators.vector_set import VectorSet
-from nextread.runtime import materialize
 
 VOTERS = 10
 
@@ -20,10 +19,10 @@ def predict_categories(catalog: DataFrame, books: VectorSet, voters: int = VOTER
     so the agreement of ``predicted`` with ``label`` is a held-out accuracy.
     """
     labels = catalog.select(F.col("book_id").alias("id"), folded(F.col("category_name")).alias("label"))
-    listed = materialize(books.usable().select("id", "vector").join(labels, "id"))
+    listed = books.usable().select("id", "vector").join(labels, "id")
     index = CellIndex.build(books.like(listed.where(F.col("label").isNotNull())))
     votes = (
-        without_self(index.nearest(listed, voters + 1), voters)
+        without_self(index.nearest(books.frame, voters + 1, only=labels.select("id")), voters)
         .select("id", F.posexplode("hits.item").alias("place", "item"))
         .join(labels.toDF("item", "predicted"), "item")
         .groupBy("id", "predicted")

@@ -14,6 +14,7 @@ SHUFFLED_VECTORS = r"\) Exchange\nInput \[\d+\]: .*\b(?:vector|embedding)#"
 COPIES = {
     models.approximate_similar_books: (1, 2),
     reports.holdout_evaluation: (0, 1),
+    models.predict_book_categories: (1, 3),
 }
 
 
