@@ -55,7 +55,8 @@ def recommend_diverse(
                 yield _diversify(batch[part], block, k, relevance)
 
     shortlists = nearest(users, books, candidates)
-    return ranked_rows(books.map_rows(shortlists, F.col("hits.item"), ["id"], diversify, HITS_SCHEMA))
+    lookups = users.count() * min(candidates, books.size) if books.is_streamed else None
+    return ranked_rows(books.map_rows(shortlists, F.col("hits.item"), ["id"], diversify, HITS_SCHEMA, lookups))
 
 
 def _diversify(batch: pa.RecordBatch, block: VectorBlock, k: int, relevance: float) -> pa.RecordBatch:

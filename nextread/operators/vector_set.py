@@ -151,7 +151,8 @@ class VectorSet:
         out of the streamed ones. Beyond that, a vector is sent once per block that wants it, not once
         per row, which keeps a bestseller from skewing the join.
 
-        For materialized rows, the known total length of the arrays, ``lookups``, saves a checkpoint and a count.
+        A known bound on the total length of the arrays, ``lookups``, saves a checkpoint and a count. Unless
+        the vectors are broadcast or streamed, the rows are then read twice and should be materialized.
         """
         shared, width = self.shared, self.width
         if shared is not None:

@@ -5,7 +5,7 @@ from functools import wraps
 
 import pytest
 
-from nextread.queries import models, reports
+from nextread.queries import models, recommendations, reports
 from tests.small_blocks import assert_right_in_small_blocks
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -47,3 +47,8 @@ def test_vectors_are_stored_and_shuffled_sparingly(spark, odd_shop, monkeypatch,
     stored = sum("array<float>" in schema for place, schema in checkpoints.items() if place >= starts[-1])
     shuffled = re.findall(SHUFFLED_VECTORS, "".join(plans[starts[-1] :]))
     assert (stored, len(shuffled)) == COPIES[query], shuffled
+
+
+def test_shortlists_are_made_diverse_without_being_stored(spark, odd_shop, monkeypatch, plans, checkpoints):
+    assert_right_in_small_blocks(spark, recommendations.recommend_diverse, odd_shop, monkeypatch, plans)
+    assert set(checkpoints.values()) == {"struct<pack:binary>"}
