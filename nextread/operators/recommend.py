@@ -51,8 +51,7 @@ def recommend_from_weights(
 
 def recommend_within_collection(weights: DataFrame, books: VectorSet, k: int | None = None) -> DataFrame:
     """Rank the usable books for profiles that are averaged from those same books."""
-    profiles = user_profiles(identified(weights), books, keep_zero=False)
-    return recommend(as_points(profiles, "user_id"), books, k)
+    return _recommend_to_fresh_profiles(weights, books, books, k, keep_zero=False)
 
 
 def _recommend_to_fresh_profiles(

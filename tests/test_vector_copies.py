@@ -15,6 +15,7 @@ COPIES = {
     models.approximate_similar_books: (1, 2),
     reports.holdout_evaluation: (0, 1),
     models.predict_book_categories: (1, 3),
+    recommendations.recommend_from_last_session: (0, 0),
 }
 
 
