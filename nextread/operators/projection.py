@@ -114,5 +114,6 @@ def recommend_compressed(
         return points.usable().select("id", vector.alias("vector"))
 
     narrow_books = VectorSet(materialize(compressed(books)), projection.compressed_width + 1, books.block_rows)
-    candidates = nearest(compressed(users), narrow_books, effort * k)
+    narrow_users = compressed(users) if narrow_books.is_shared else materialize(compressed(users))
+    candidates = nearest(narrow_users, narrow_books, effort * k)
     return ranked_rows(rescore(candidates, users.frame, books, k))

@@ -14,6 +14,7 @@ from nextread.operators.recommend import MAX_K, checked_k
 from nextread.operators.search import HITS_SCHEMA, best_first, nearest, ranked_rows
 from nextread.operators.skew import split_hot_groups, top_per_group
 from nextread.operators.vector_set import Batches, VectorSet
+from nextread.runtime import materialize
 
 LISTS_AT_ONCE = 48
 HISTORY_PART_BOOKS = 4_096
@@ -34,8 +35,13 @@ def rescore(candidates: DataFrame, queries: DataFrame, items: VectorSet, k: int)
             hits = pa.StructArray.from_arrays(columns, ["item", "cosine"])
             yield pa.record_batch({"id": batch["id"], "hits": to_lists(hits, np.full(len(best), best.shape[1]))})
 
-    lists = candidates.select("id", F.col("hits.item").alias("items")).join(queries.select("id", "vector"), "id")
-    return items.map_rows(lists, F.col("items"), ["id"], score_exactly, HITS_SCHEMA)
+    lists, lookups = candidates.select("id", F.col("hits.item").alias("items")), None
+    if not items.is_shared:
+        # The lists are stored and counted before their much larger vectors join them.
+        lists = materialize(lists)
+        lookups = lists.agg(F.sum(F.size("items"))).first()[0] or 0
+    lists = lists.join(queries.select("id", "vector"), "id")
+    return items.map_rows(lists, F.col("items"), ["id"], score_exactly, HITS_SCHEMA, lookups)
 
 
 def recommend_diverse(

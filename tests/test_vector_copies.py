@@ -16,6 +16,7 @@ COPIES = {
     reports.holdout_evaluation: (0, 1),
     models.predict_book_categories: (1, 3),
     recommendations.recommend_from_last_session: (0, 0),
+    models.recommend_from_reduced_vectors: (2, 2),
 }
 
 
