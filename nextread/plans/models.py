@@ -12,9 +12,10 @@ from nextread.operators.clustering import Centres, cluster
 from nextread.operators.factorization import Factors, factorize, recommend_from_factors
 from nextread.operators.idf import encode_with_token_weights, fit_token_weights
 from nextread.operators.projection import DIMENSIONS, Projection, reduce_vectors
+from nextread.operators.skew import BROADCAST_KEYS
 from nextread.operators.vector_set import VectorSet
 from nextread.plans.workspace import Workspace
-from nextread.runtime import materialize, run_together
+from nextread.runtime import broadcast_if_few, materialize, run_together
 
 
 def build_cell_index(workspace: Workspace, cells: int | None = None) -> int:
@@ -36,8 +37,9 @@ def load_cell_index(workspace: Workspace, books: VectorSet) -> CellIndex:
     centres = Centres.from_points(workspace.fitted("book_cell_centres", books), books.width)
     cells = workspace.fitted("book_cells", books).select(F.col("book_id").alias("id"), "cell")
     usable = books.usable().select("id", "vector")
-    newcomers = usable.join(cells, "id", "left_anti").withColumn("cell", centres.nearest(F.col("vector")))
-    return CellIndex.of_placed(centres, books.subset(materialize(usable.join(cells, "id").unionByName(newcomers))))
+    new_ids = broadcast_if_few(books.rows.select("id").join(cells, "id", "left_anti"), BROADCAST_KEYS)
+    newcomers = usable.join(new_ids, "id", "left_semi").select("id", centres.nearest(F.col("vector")).alias("cell"))
+    return CellIndex.of_placed(centres, books.subset(usable.join(materialize(cells.unionByName(newcomers)), "id")))
 
 
 def fit_and_encode_with_idf(workspace: Workspace) -> DataFrame:

@@ -17,6 +17,7 @@ COPIES = {
     models.predict_book_categories: (1, 3),
     recommendations.recommend_from_last_session: (0, 0),
     models.recommend_from_reduced_vectors: (2, 2),
+    models.recommend_from_stored_index: (1, 3),
 }
 
 
