@@ -102,8 +102,8 @@ def recommend_in_favorite_category(
     favorites = top_per_group(per_category, ["id"], [F.desc("weight"), "category"], 1)
     favorites = materialize(favorites.select("id", "category"))
     cell = F.xxhash64("category")
-    queries = users.join(favorites, "id").withColumn("cells", F.array(cell))
-    hits = nearest(queries, books.subset(shelved.withColumn("cell", cell)), checked_k(k))
+    shelves = favorites.select("id", F.array(cell).alias("cells"))
+    hits = nearest(users, books.subset(shelved.withColumn("cell", cell)), checked_k(k), only=shelves)
     return ranked_rows(hits.join(favorites, "id"))
 
 

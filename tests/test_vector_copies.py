@@ -18,6 +18,7 @@ COPIES = {
     recommendations.recommend_from_last_session: (0, 0),
     models.recommend_from_reduced_vectors: (2, 2),
     models.recommend_from_stored_index: (1, 3),
+    recommendations.recommend_in_favorite_category: (0, 1),
 }
 
 
