@@ -142,7 +142,7 @@ def _search_streamed_items(
     """One shuffle brings the queries and their details into lanes, where the task matches them by id."""
     details = only
     if exclusions is not None:
-        queries = _with_exclusions(queries, exclusions, items.frame, [])
+        details = _with_exclusions(queries.select("id") if only is None else only, exclusions, items.frame, [])
     if details is not None:
         queries = queries.unionByName(details.select("id", F.struct("*").alias("details")), allowMissingColumns=True)
     width, lane_rows = items.width, items.lane_rows

@@ -135,7 +135,7 @@ def test_chosen_queries_are_searched_without_a_join_of_vectors(spark, monkeypatc
     searched = VectorSet(spark.createDataFrame(items), WIDTH, 20)
     hits = nearest(frame.select("id", "vector"), searched, 7, exclusions, repeated_and_unknown)
     assert_exact(hits.toArrow().to_pylist(), chosen, items, 7)
-    assert restrictions or not re.search(r"\) Exchange\nInput \[\d+\]: .*vector#", plans[-1])
+    assert not re.search(r"\) Exchange\nInput \[\d+\]: .*vector#", plans[-1])
 
 
 def test_long_lists_of_many_queries_are_not_shuffled(spark, plans):
