@@ -20,6 +20,7 @@ COPIES = {
     models.recommend_from_stored_index: (1, 3),
     recommendations.recommend_in_favorite_category: (0, 1),
     recommendations.recommend_unbought: (0, 0),
+    reports.recommendation_conversion: (0, 0),
 }
 
 
