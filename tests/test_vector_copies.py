@@ -5,7 +5,7 @@ from functools import wraps
 
 import pytest
 
-from nextread.queries import models, recommendations, reports
+from nextread.queries import models, publishing, recommendations, reports
 from tests.small_blocks import assert_right_in_small_blocks
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -21,6 +21,7 @@ COPIES = {
     recommendations.recommend_in_favorite_category: (0, 1),
     recommendations.recommend_unbought: (0, 0),
     reports.recommendation_conversion: (0, 0),
+    publishing.refresh_standing_lists: (1, 3),
 }
 
 
