@@ -74,7 +74,7 @@ def recommend_with_fallback(
 ) -> DataFrame:
     """A list for every account, with its ``source``: ``personal`` given a profile, else ``popular``."""
     ids = accounts.select(F.col("user_id").alias("id"))
-    personal = recommend(users.join(ids, "id", "left_semi"), books, k).withColumn("source", F.lit("personal"))
+    personal = recommend(users, books, k, ids).withColumn("source", F.lit("personal"))
     newcomers = ids.join(users.where(is_usable("vector", books.width)), "id", "left_anti")
     popular = recommend_popular(newcomers, catalog, "purchase_count", k).withColumn("source", F.lit("popular"))
     return personal.unionByName(popular, allowMissingColumns=True)

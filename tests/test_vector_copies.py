@@ -22,6 +22,7 @@ COPIES = {
     recommendations.recommend_unbought: (0, 0),
     reports.recommendation_conversion: (0, 0),
     publishing.refresh_standing_lists: (1, 3),
+    recommendations.recommend_with_fallback: (0, 0),
 }
 
 
