@@ -39,19 +39,23 @@ def packed(vectors: DataFrame, pack_rows: int) -> DataFrame:
     return materialize(vectors.mapInArrow(pack, "pack binary").union(no_vectors))
 
 
-def map_lanes(rows: DataFrame, keys: list[str], lanes: int, packs: DataFrame, task: LaneTask, schema: str) -> DataFrame:
-    """Deal ``rows`` into so many ``lanes`` by their ``keys``, and run ``task`` on each lane that gets any."""
-
-    def run(batches: Batches) -> Batches:
-        if sides := _both_sides(batches):
-            yield from task(*sides)
-
-    dealt = (
+def deal_lanes(rows: DataFrame, keys: list[str], lanes: int) -> DataFrame:
+    """Deal ``rows`` into so many ``lanes`` by their ``keys``. Each lane is a partition, also in a checkpoint."""
+    return (
         rows.select(bucket(lanes, *keys).alias("lane"), F.struct(*rows.columns).alias("row"))
         .repartitionById(lanes, "lane")
         .groupBy("lane")
         .agg(F.collect_list("row").alias("rows"))
     )
+
+
+def map_lanes(dealt: DataFrame, packs: DataFrame, task: LaneTask, schema: str) -> DataFrame:
+    """Run ``task`` on each lane that was dealt any rows."""
+
+    def run(batches: Batches) -> Batches:
+        if sides := _both_sides(batches):
+            yield from task(*sides)
+
     # The join holds its right side and streams its left. Without the hint, the packs might be broadcast.
     met = packs.coalesce(1).hint("shuffle_replicate_nl").crossJoin(dealt)
     only_once = F.when(F.monotonically_increasing_id() % IDS_PER_PARTITION == 0, F.col("rows"))

@@ -6,6 +6,7 @@ ids, and each task looks their vectors up in its block, or adds them up as they
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from nextread.kernels.sums import (
     sum_over_blocks,
     sum_rows,
 )
+from nextread.operators.lanes import map_lanes
 from nextread.operators.skew import separate_hot_groups, split_hot_groups
 from nextread.operators.vector_set import Batches, VectorSet, VectorTask
 from nextread.runtime import deal_out, empty_frame, materialize
@@ -31,6 +33,11 @@ COLLECT_BYTES = 64 * 2**20
 # For each running sum that a lane may hold, it may hold so many terms. One owner fills at most an eighth of them.
 TERMS_PER_SUM, PARTS_PER_LANE = 32, 8
 SUMS_AT_ONCE = 2_048
+# A stored sum is in double precision, and so needs the memory of so many vectors.
+SUM_LOAD = 2
+
+# Takes the vectors as they are now, if there are any yet; gives a mean per owner.
+RevisedMeans = Callable[[VectorSet | None], DataFrame]
 
 
 def weighted_means(
@@ -73,6 +80,27 @@ def means_of(sums: DataFrame, owner: str) -> DataFrame:
     return finish_sums(sums, Sums.to_means, MEANS_SCHEMA).toDF(owner, "terms", "embedding")
 
 
+def revisable_means(sums: DataFrame, weights: DataFrame, summed: VectorSet, owner: str, member: str) -> RevisedMeans:
+    """``means_of`` fixed partial ``sums`` of the ``summed`` vectors, plus ``weights`` on others that keep changing.
+
+    Beyond one block, the sums and the weights are stored in lanes once, so that a revision shuffles neither.
+    Only owners with too many weights for a lane are added up in a shuffle. Materialize costly ``weights``.
+    """
+    terms = _terms(weights, owner, member)
+    hot = terms.groupBy("owner").count().where(F.col("count") > _part_terms(summed))
+    if summed.is_shared:
+        ways = [_revised_in_shuffle(materialize(sums), terms)]
+    elif hot.isEmpty():
+        ways = [_revised_in_lanes(sums, terms, summed)]
+    else:
+        sides, hot = (materialize(sums), terms), F.broadcast(materialize(hot))
+        ways = [
+            _revised_in_shuffle(*(side.join(hot, "owner", "left_semi") for side in sides)),
+            _revised_in_lanes(*(side.join(hot, "owner", "left_anti") for side in sides), summed),
+        ]
+    return lambda vectors: reduce(DataFrame.union, (way(vectors) for way in ways)).toDF(owner, "terms", "embedding")
+
+
 def finish_sums(sums: DataFrame, finish: Callable[[Sums], pa.RecordBatch], schema: str) -> DataFrame:
     """Add up each owner's partial sums, and turn the totals into rows of ``schema``."""
     return _by_owner(sums).mapInArrow(lambda batches: map(finish, _add(batches)), schema)
@@ -107,12 +135,39 @@ def _terms(weights: DataFrame, owner: str, member: str) -> DataFrame:
     return present.select(F.col(owner).cast("long"), member, F.col("weight").cast("double")).toDF(*TERM_COLUMNS)
 
 
+def _part_terms(vectors: VectorSet) -> int:
+    return vectors.lane_rows * TERMS_PER_SUM // PARTS_PER_LANE
+
+
+def _revised_in_shuffle(sums: DataFrame, terms: DataFrame) -> RevisedMeans:
+    def revise(vectors: VectorSet | None) -> DataFrame:
+        return means_of(sums.union(partial_sums(terms, vectors, "owner", "member")) if vectors else sums, "owner")
+
+    return revise
+
+
+def _revised_in_lanes(sums: DataFrame, terms: DataFrame, summed: VectorSet) -> RevisedMeans:
+    width = summed.width
+
+    def mean_lane(lane: pa.RecordBatch, batches: Batches) -> Batches:
+        own_terms = lane.select(TERM_COLUMNS).filter(lane["member"].is_valid())
+        added = sum_over_blocks(own_terms, (VectorBlock(batch, width, True) for batch in batches), width).to_batch()
+        fixed = lane.select(added.column_names).filter(lane["member"].is_null()).cast(added.schema)
+        both = pa.Table.from_batches([fixed, added.filter(np.asarray(added["terms"]) > 0)]).sort_by("owner")
+        return map(Sums.to_means, _add(filter(len, both.to_batches(SUMS_AT_ONCE))))
+
+    sum_count, term_count = terms.agg(F.count_distinct("owner"), F.count("*")).first()
+    load = SUM_LOAD * sum_count + term_count / TERMS_PER_SUM
+    lanes = materialize(summed.in_lanes(sums.unionByName(terms, allowMissingColumns=True), ["owner"], load))
+    no_vectors = summed.like(summed.rows.limit(0), 0)
+    return lambda vectors: map_lanes(lanes, (vectors or no_vectors).packs, mean_lane, MEANS_SCHEMA)
+
+
 def _streamed_sums(
     terms: DataFrame, vectors: VectorSet, keep_zero: bool, finish: Callable[[Sums], pa.RecordBatch], schema: str
 ) -> tuple[DataFrame, DataFrame]:
     """The finished rows of the owners that one lane sums, and the partial sums of the hot ones."""
-    part_terms = vectors.lane_rows * TERMS_PER_SUM // PARTS_PER_LANE
-    whole, split = separate_hot_groups(materialize(terms), ["owner"], "member", part_terms)
+    whole, split = separate_hot_groups(materialize(terms), ["owner"], "member", _part_terms(vectors))
     return (
         _sum_in_lanes(whole, ["owner"], vectors, keep_zero, finish, schema),
         _sum_in_lanes(split, ["owner", "part"], vectors, keep_zero, Sums.to_batch, SUMS_SCHEMA),

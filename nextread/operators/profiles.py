@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.operators.behaviors import identified
-from nextread.operators.means import means_of, partial_sums, weighted_means
+from nextread.operators.means import partial_sums, revisable_means, weighted_means
 from nextread.operators.vector_set import VectorSet, as_points
 from nextread.runtime import materialize
 
@@ -45,12 +45,12 @@ def infer_book_vectors(weights: DataFrame, books: VectorSet, passes: int = INFER
     known = books.valid().select(F.col("id").alias("book_id"))
     on_unknown = materialize(weights.join(known, "book_id", "left_anti"))
     histories = weights.join(on_unknown.select("user_id").distinct().hint("rebalance"), "user_id")
-    sums = known_sums = materialize(partial_sums(histories, books, "user_id", "book_id"))
+    known_sums = partial_sums(histories, books, "user_id", "book_id")
+    profiles_with = revisable_means(known_sums, on_unknown, books, "user_id", "book_id")
     user_count, book_count = on_unknown.agg(F.count_distinct("user_id"), F.count_distinct("book_id")).first()
-    for remaining in reversed(range(passes)):
-        users = books.like(as_points(means_of(sums, "user_id"), "user_id"), user_count)
+    guesses = None
+    for _ in range(passes):
+        users = books.like(as_points(profiles_with(guesses), "user_id"), user_count)
         inferred = materialize(weighted_means(on_unknown, users, "book_id", "user_id"))
-        if remaining:
-            guesses = books.like(as_points(inferred, "book_id"), book_count)
-            sums = known_sums.union(partial_sums(on_unknown, guesses, "user_id", "book_id"))
+        guesses = books.like(as_points(inferred, "book_id"), book_count)
     return inferred.withColumnRenamed("terms", "users")

@@ -5,7 +5,11 @@ from functools import wraps
 
 import pytest
 
+from nextread.operators.profiles import infer_book_vectors
+from nextread.operators.vector_set import VectorSet
 from nextread.queries import models, publishing, recommendations, reports
+from tests.comparison import assert_same_rows
+from tests.shop import odd_points
 from tests.small_blocks import assert_right_in_small_blocks
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -60,3 +64,14 @@ def test_vectors_are_stored_and_shuffled_sparingly(spark, odd_shop, monkeypatch,
 def test_shortlists_are_made_diverse_without_being_stored(spark, odd_shop, monkeypatch, plans, checkpoints):
     assert_right_in_small_blocks(spark, recommendations.recommend_diverse, odd_shop, monkeypatch, plans)
     assert set(checkpoints.values()) == {"struct<pack:binary>"}
+
+
+@pytest.mark.parametrize("bulk_books", [0, 60], ids=["even", "bulk buyer"])
+def test_passes_of_inference_shuffle_only_the_sums_of_bulk_buyers(spark, plans, bulk_books):
+    pairs = {(user, book) for user in range(60) for book in (user, 100 + user // 2, 101 + user // 2)}
+    rows = [(user, book, 1 + book % 7) for user, book in pairs | {(3, 100 + book) for book in range(bulk_books)}]
+    weights = spark.createDataFrame(rows, "user_id bigint, book_id bigint, weight bigint")
+    points = spark.createDataFrame(odd_points(range(50), 4))
+    in_lanes = infer_book_vectors(weights, VectorSet(points, 4, 40)).toArrow()
+    assert bool(re.search(r"\) Exchange\nInput \[\d+\]: .*total#", "".join(plans))) == bool(bulk_books)
+    assert_same_rows(in_lanes, infer_book_vectors(weights, VectorSet(points, 4)).toArrow())
