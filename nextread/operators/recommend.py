@@ -12,9 +12,9 @@ from nextread.functions.vectors import is_usable
 from nextread.operators.behaviors import identified
 from nextread.operators.profiles import user_profiles
 from nextread.operators.search import nearest, nearest_to_few, ranked_rows
-from nextread.operators.skew import salted_join, top_per_group
+from nextread.operators.skew import BROADCAST_KEYS, salted_join, top_per_group
 from nextread.operators.vector_set import VectorSet, as_points
-from nextread.runtime import materialize
+from nextread.runtime import broadcast_if_few, materialize
 
 # The length of a list when the caller names none, and the lengths a caller may ask for.
 DEFAULT_K, MIN_K, MAX_K = 20, 1, 100
@@ -117,7 +117,7 @@ def recommend_distinct_works(users: DataFrame, books: VectorSet, k: int | None =
     work = F.when(title.isNull(), F.col("id").cast("string")).otherwise(F.sha2(F.to_json(F.array(title, author)), 256))
     listings = materialize(books.usable().select("id", work.alias("work")))
     works = listings.groupBy("work").agg(F.min("id").alias("group"), F.count("*").alias("listings"))
-    grouped = materialize(salted_join(listings, works, ["work"], "id").drop("work"))
+    grouped = broadcast_if_few(salted_join(listings, works, ["work"], "id").drop("work"), BROADCAST_KEYS)
     ranked = recommend(users, books.subset(books.frame.join(grouped, "id")), k)
     counts = grouped.select(F.col("id").alias("book_id"), "listings")
     return ranked.join(counts, "book_id").select(*ranked.columns, "listings")

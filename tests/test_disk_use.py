@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from nextread.operators import vector_set
-from nextread.queries import reports
+from nextread.operators import search, vector_set
+from nextread.queries import recommendations, reports
 from tests.comparison import assert_matches_sql
 from tests.small_blocks import ROW_BYTES
 
@@ -15,6 +15,7 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 @pytest.fixture(autouse=True)
 def plans_for_large_tables(spark, monkeypatch):
     monkeypatch.setattr(vector_set, "BLOCK_BYTES", 64 * ROW_BYTES)
+    monkeypatch.setattr(search, "FEW_HITS", 0)
     spark.conf.set(BROADCAST_LIMIT, "-1")
     yield
     spark.conf.unset(BROADCAST_LIMIT)
@@ -41,3 +42,9 @@ def shuffles(plans, columns):
 def test_drift_stores_no_user_vectors(spark, odd_shop, checkpointed):
     assert_matches_sql(reports.profile_drift(spark, odd_shop), reports.PROFILE_DRIFT_SQL, odd_shop)
     assert not any("array<float>" in schema for schema in checkpointed)
+
+
+def test_labelling_works_shuffles_neither_vectors_nor_lists(spark, odd_shop, plans):
+    ranked = recommendations.recommend_distinct_titles(spark, odd_shop)
+    assert_matches_sql(ranked, recommendations.RECOMMEND_DISTINCT_TITLES_SQL, odd_shop)
+    assert (shuffles(plans, "vector"), shuffles(plans, "score")) == (0, 0)
