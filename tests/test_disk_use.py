@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from nextread.operators import search, vector_set
+from nextread.operators import points, search, vector_set
 from nextread.queries import recommendations, reports
 from tests.comparison import assert_matches_sql
 from tests.small_blocks import ROW_BYTES
@@ -48,3 +48,17 @@ def test_labelling_works_shuffles_neither_vectors_nor_lists(spark, odd_shop, pla
     ranked = recommendations.recommend_distinct_titles(spark, odd_shop)
     assert_matches_sql(ranked, recommendations.RECOMMEND_DISTINCT_TITLES_SQL, odd_shop)
     assert (shuffles(plans, "vector"), shuffles(plans, "score")) == (0, 0)
+
+
+def test_looking_up_every_account_shuffles_no_vectors(spark, odd_shop, plans):
+    lists = recommendations.recommendation_lists(spark, odd_shop)
+    assert_matches_sql(lists, recommendations.RECOMMENDATION_LISTS_SQL, odd_shop)
+    assert shuffles(plans, "vector") == 0
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 10], ids=["many left out", "few left out"])
+def test_a_lookup_passes_over_null_unknown_and_repeated_ids(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(points, "BROADCAST_KEYS", broadcast_keys)
+    stored = spark.createDataFrame([(1, [1.0]), (1, [2.0]), (2, [3.0]), (None, [4.0])], ["id", "vector"])
+    ids = spark.createDataFrame([1, 1, 9, None], "bigint")
+    assert sorted(points.lookup_vectors(stored, ids).collect()) == [(1, [1.0]), (1, [2.0])]
