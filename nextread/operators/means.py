@@ -24,7 +24,7 @@ from nextread.kernels.sums import (
     sum_rows,
 )
 from nextread.operators.lanes import map_lanes
-from nextread.operators.skew import separate_hot_groups, split_hot_groups
+from nextread.operators.skew import group_sizes, separate_hot_groups, split_hot_groups
 from nextread.operators.vector_set import Batches, VectorSet, VectorTask
 from nextread.runtime import deal_out, empty_frame, materialize
 
@@ -167,16 +167,19 @@ def _streamed_sums(
     terms: DataFrame, vectors: VectorSet, keep_zero: bool, finish: Callable[[Sums], pa.RecordBatch], schema: str
 ) -> tuple[DataFrame, DataFrame]:
     """The finished rows of the owners that one lane sums, and the partial sums of the hot ones."""
-    whole, split = separate_hot_groups(materialize(terms), ["owner"], "member", _part_terms(vectors))
+    terms = materialize(terms)
+    sizes, is_hot = materialize(group_sizes(terms, ["owner"], _part_terms(vectors))), F.col("parts") > 1
+    whole, split = separate_hot_groups(terms, ["owner"], "member", sizes)
     return (
-        _sum_in_lanes(whole, ["owner"], vectors, keep_zero, finish, schema),
-        _sum_in_lanes(split, ["owner", "part"], vectors, keep_zero, Sums.to_batch, SUMS_SCHEMA),
+        _sum_in_lanes(whole, ["owner"], sizes.where(~is_hot), vectors, keep_zero, finish, schema),
+        _sum_in_lanes(split, ["owner", "part"], sizes.where(is_hot), vectors, keep_zero, Sums.to_batch, SUMS_SCHEMA),
     )
 
 
 def _sum_in_lanes(
     terms: DataFrame,
     keys: list[str],
+    sizes: DataFrame,
     vectors: VectorSet,
     keep_zero: bool,
     finish: Callable[[Sums], pa.RecordBatch],
@@ -190,7 +193,7 @@ def _sum_in_lanes(
         for rows in (summed[part] for part in slices(len(summed), SUMS_AT_ONCE)):
             yield finish(Sums(sums.owners.take(rows), *(column[rows] for column in sums[1:])))
 
-    sum_count, term_count = terms.groupBy(*keys).count().agg(F.count("*"), F.sum("count")).first()
+    sum_count, term_count = sizes.agg(F.sum("parts"), F.sum("rows")).first()
     if not sum_count:
         return empty_frame(terms.sparkSession, schema)
     return vectors.stream_past(terms, keys, max(sum_count, term_count / TERMS_PER_SUM), sum_lane, schema)

@@ -23,9 +23,13 @@ def each_bucket(count: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    hot = sizes.where(F.col("parts") > 1).toDF(*(f"hot_{key}" for key in keys), "parts")
+def group_sizes(rows: DataFrame, keys: list[str], rows_per_part: int) -> DataFrame:
+    """``(*keys, rows, parts)``: the size of each group, and how many pieces it needs."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.ceil(F.count("*") / rows_per_part).alias("parts"))
+
+
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    hot = sizes.where(F.col("parts") > 1).select(*(F.col(key).alias(f"hot_{key}") for key in keys), "parts")
     return broadcast_if_few(hot, BROADCAST_KEYS)
 
 
@@ -36,13 +40,13 @@ def _with_parts(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFr
 
 def split_hot_groups(rows: DataFrame, keys: list[str], by: str, rows_per_part: int) -> DataFrame:
     """Add a ``part`` column that cuts each large group, by the hash of ``by``, into even pieces."""
-    counted = _with_parts(rows, _hot_keys(rows, keys, rows_per_part), keys)
+    counted = _with_parts(rows, _hot_keys(group_sizes(rows, keys, rows_per_part), keys), keys)
     return counted.withColumn("part", bucket(F.col("parts"), by)).drop("parts")
 
 
-def separate_hot_groups(rows: DataFrame, keys: list[str], by: str, rows_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of the small groups as they are, and those of the large ones as ``split_hot_groups`` gives them."""
-    counted = _with_parts(rows, _hot_keys(rows, keys, rows_per_part), keys)
+def separate_hot_groups(rows: DataFrame, keys: list[str], by: str, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Given their ``group_sizes``, the small groups as they are, and the large ones cut as by ``split_hot_groups``."""
+    counted = _with_parts(rows, _hot_keys(sizes, keys), keys)
     hot = counted.where(F.col("parts") > 1).withColumn("part", bucket(F.col("parts"), by))
     return counted.where(F.col("parts") == 1).drop("parts"), hot.drop("parts")
 
@@ -75,7 +79,7 @@ def salted_sides(
 ) -> tuple[DataFrame, DataFrame]:
     """Both frames with a ``part``: the rows of a hot key are cut into pieces, and its lookup rows copied to each."""
     parts = F.least("parts", F.lit(max_parts))
-    hot_keys = _hot_keys(rows, keys, rows_per_part)
+    hot_keys = _hot_keys(group_sizes(rows, keys, rows_per_part), keys)
     salted = _with_parts(rows, hot_keys, keys).withColumn("part", bucket(parts, by))
     copies = _with_parts(lookup, hot_keys, keys).withColumn("part", each_bucket(parts))
     return salted.drop("parts"), copies.drop("parts")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from nextread.operators import points, search, vector_set
-from nextread.queries import recommendations, reports
+from nextread.queries import recommendations, reports, vectors
 from tests.comparison import assert_matches_sql
 from tests.small_blocks import ROW_BYTES
 
@@ -62,3 +62,8 @@ def test_a_lookup_passes_over_null_unknown_and_repeated_ids(spark, monkeypatch,
     stored = spark.createDataFrame([(1, [1.0]), (1, [2.0]), (2, [3.0]), (None, [4.0])], ["id", "vector"])
     ids = spark.createDataFrame([1, 1, 9, None], "bigint")
     assert sorted(points.lookup_vectors(stored, ids).collect()) == [(1, [1.0]), (1, [2.0])]
+
+
+def test_profiles_count_the_weights_of_each_user_once(spark, odd_shop, plans):
+    assert_matches_sql(vectors.user_embeddings(spark, odd_shop), vectors.USER_EMBEDDINGS_SQL, odd_shop)
+    assert shuffles(plans, r"owner#.*\bcount") == 1
