@@ -41,7 +41,7 @@ RevisedMeans = Callable[[VectorSet | None], DataFrame]
 
 
 def weighted_means(
-    weights: DataFrame, vectors: VectorSet, owner: str, member: str, keep_zero: bool = True
+    weights: DataFrame, vectors: VectorSet, owner: str, member: str, keep_zero: bool = True, is_stored: bool = False
 ) -> DataFrame:
     """``(owner, terms, embedding)``: the mean of each owner's members' vectors by ``weight``.
 
@@ -50,29 +50,23 @@ def weighted_means(
     rest. Sums are taken in double precision, nothing is normalised, and a null owner is an owner.
 
     Broadcast vectors bound each owner's terms to one block, so one streaming pass gives the means.
-    With streamed vectors only hot owners need partial sums first; with shuffled ones, all do.
+    With streamed vectors only hot owners need partial sums first; with shuffled ones, all do. Both read
+    the weights more than once, from a checkpoint unless they lie on disk already, as ``is_stored`` says.
     """
+    terms = _terms_for(vectors, weights, owner, member, is_stored)
     if vectors.is_streamed:
-        whole, split = _streamed_sums(_terms(weights, owner, member), vectors, keep_zero, Sums.to_means, MEANS_SCHEMA)
+        whole, split = _streamed_sums(terms, vectors, keep_zero, Sums.to_means, MEANS_SCHEMA)
         return means_of(split, owner).union(whole)
     if not vectors.is_shared:
-        return means_of(partial_sums(weights, vectors, owner, member, keep_zero), owner)
+        return means_of(_partial_sums(terms, vectors, keep_zero), owner)
     task = _summing_task(vectors.width, keep_zero, Sums.to_means)
-    terms = _by_owner(_terms(weights, owner, member))
+    terms = _by_owner(terms)
     return vectors.map_rows(terms, F.array("member"), ["owner"], task, MEANS_SCHEMA).toDF(owner, "terms", "embedding")
 
 
 def partial_sums(weights: DataFrame, vectors: VectorSet, owner: str, member: str, keep_zero: bool = True) -> DataFrame:
     """Weighted sums for ``means_of``. An owner with very many members is summed in parts by different tasks."""
-    task = _summing_task(vectors.width, keep_zero, Sums.to_batch)
-    terms = _terms(weights, owner, member)
-    if vectors.is_streamed:
-        whole, split = _streamed_sums(terms, vectors, keep_zero, Sums.to_batch, SUMS_SCHEMA)
-        return split.union(whole)
-    if vectors.is_shared:
-        return vectors.map_rows(_by_owner(terms), F.array("member"), ["owner"], task, SUMS_SCHEMA)
-    parts = split_hot_groups(materialize(terms), ["owner"], "member", math.ceil(vectors.block_rows / 8))
-    return vectors.map_rows(parts, F.array("member"), ["owner", "part"], task, SUMS_SCHEMA)
+    return _partial_sums(_terms_for(vectors, weights, owner, member), vectors, keep_zero)
 
 
 def means_of(sums: DataFrame, owner: str) -> DataFrame:
@@ -135,6 +129,22 @@ def _terms(weights: DataFrame, owner: str, member: str) -> DataFrame:
     return present.select(F.col(owner).cast("long"), member, F.col("weight").cast("double")).toDF(*TERM_COLUMNS)
 
 
+def _terms_for(vectors: VectorSet, weights: DataFrame, owner: str, member: str, is_stored: bool = False) -> DataFrame:
+    terms = _terms(weights, owner, member)
+    return terms if is_stored or vectors.is_shared else materialize(terms)
+
+
+def _partial_sums(terms: DataFrame, vectors: VectorSet, keep_zero: bool) -> DataFrame:
+    task = _summing_task(vectors.width, keep_zero, Sums.to_batch)
+    if vectors.is_streamed:
+        whole, split = _streamed_sums(terms, vectors, keep_zero, Sums.to_batch, SUMS_SCHEMA)
+        return split.union(whole)
+    if vectors.is_shared:
+        return vectors.map_rows(_by_owner(terms), F.array("member"), ["owner"], task, SUMS_SCHEMA)
+    parts = split_hot_groups(terms, ["owner"], "member", math.ceil(vectors.block_rows / 8))
+    return vectors.map_rows(parts, F.array("member"), ["owner", "part"], task, SUMS_SCHEMA)
+
+
 def _part_terms(vectors: VectorSet) -> int:
     return vectors.lane_rows * TERMS_PER_SUM // PARTS_PER_LANE
 
@@ -167,7 +177,6 @@ def _streamed_sums(
     terms: DataFrame, vectors: VectorSet, keep_zero: bool, finish: Callable[[Sums], pa.RecordBatch], schema: str
 ) -> tuple[DataFrame, DataFrame]:
     """The finished rows of the owners that one lane sums, and the partial sums of the hot ones."""
-    terms = materialize(terms)
     sizes, is_hot = materialize(group_sizes(terms, ["owner"], _part_terms(vectors))), F.col("parts") > 1
     whole, split = separate_hot_groups(terms, ["owner"], "member", sizes)
     return (

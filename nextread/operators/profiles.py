@@ -11,12 +11,13 @@ from nextread.runtime import materialize
 INFERENCE_PASSES = 3
 
 
-def user_profiles(weights: DataFrame, books: VectorSet, keep_zero: bool = True) -> DataFrame:
+def user_profiles(weights: DataFrame, books: VectorSet, keep_zero: bool = True, is_stored: bool = False) -> DataFrame:
     """``(user_id, embedding)`` for each user with a weight on a book that has a valid vector.
 
     All-zero book vectors pull the mean toward zero; without ``keep_zero`` they are left out.
+    ``is_stored`` says that the weights come straight from a table or a checkpoint, and so need no copy.
     """
-    return weighted_means(weights, books, "user_id", "book_id", keep_zero).drop("terms")
+    return weighted_means(weights, books, "user_id", "book_id", keep_zero, is_stored).drop("terms")
 
 
 def attach_embeddings(weights: DataFrame, book_vectors: DataFrame) -> DataFrame:

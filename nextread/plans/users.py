@@ -31,7 +31,8 @@ def build_weights(workspace: Workspace) -> int:
 def build_profiles(workspace: Workspace, books: VectorSet | None = None) -> int:
     """Average the book vectors by the stored weights and replace table ``user_embeddings``."""
     books = books or workspace.book_vector_set()
-    return workspace.write("user_embeddings", user_profiles(workspace.written("user_book_weights"), books), books.space)
+    profiles = user_profiles(workspace.written("user_book_weights"), books, is_stored=True)
+    return workspace.write("user_embeddings", profiles, books.space)
 
 
 def publish_users(workspace: Workspace) -> int:

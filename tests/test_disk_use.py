@@ -5,7 +5,7 @@ import re
 import pytest
 
 from nextread.operators import points, search, vector_set
-from nextread.queries import recommendations, reports, vectors
+from nextread.queries import recommendations, refresh, reports, vectors
 from tests.comparison import assert_matches_sql
 from tests.small_blocks import ROW_BYTES
 
@@ -67,3 +67,8 @@ def test_a_lookup_passes_over_null_unknown_and_repeated_ids(spark, monkeypatch,
 def test_profiles_count_the_weights_of_each_user_once(spark, odd_shop, plans):
     assert_matches_sql(vectors.user_embeddings(spark, odd_shop), vectors.USER_EMBEDDINGS_SQL, odd_shop)
     assert shuffles(plans, r"owner#.*\bcount") == 1
+
+
+def test_profiles_make_no_copy_of_the_weight_table(spark, odd_shop, checkpointed):
+    assert_matches_sql(refresh.users_refresh(spark, odd_shop), refresh.USERS_REFRESH_SQL, odd_shop)
+    assert not any("weight" in schema for schema in checkpointed)
