@@ -60,7 +60,8 @@ def _recommend_to_fresh_profiles(
     """A large search counts its users in the weights, so that their profiles are neither stored nor built twice."""
     weights = identified(weights) if offered.is_shared else materialize(identified(weights))
     ids = None if offered.is_shared else weights.select(F.col("user_id").alias("id"))
-    return recommend(as_points(user_profiles(weights, books, keep_zero), "user_id"), offered, k, ids)
+    profiles = user_profiles(weights, books, keep_zero, is_stored=not offered.is_shared)
+    return recommend(as_points(profiles, "user_id"), offered, k, ids)
 
 
 def recommend_except(users: DataFrame, books: VectorSet, pairs: DataFrame, k: int | None = None) -> DataFrame:

@@ -72,3 +72,9 @@ def test_profiles_count_the_weights_of_each_user_once(spark, odd_shop, plans):
 def test_profiles_make_no_copy_of_the_weight_table(spark, odd_shop, checkpointed):
     assert_matches_sql(refresh.users_refresh(spark, odd_shop), refresh.USERS_REFRESH_SQL, odd_shop)
     assert not any("weight" in schema for schema in checkpointed)
+
+
+def test_ranking_from_facts_stores_the_weights_once(spark, odd_shop, checkpointed):
+    ranked = recommendations.recommend_from_facts(spark, odd_shop)
+    assert_matches_sql(ranked, recommendations.RECOMMEND_FROM_FACTS_SQL, odd_shop)
+    assert sum("weight" in schema for schema in checkpointed) == 1
