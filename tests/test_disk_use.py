@@ -6,6 +6,9 @@ import pytest
 
 from nextread.operators import points, search, vector_set
 from nextread.queries import recommendations, refresh, reports, vectors
+from nextread.queries.inputs import trial_on_source_vectors
+from nextread.sources.versioned import Load
+from nextread.streaming.rollups import RecommendationStream
 from tests.comparison import assert_matches_sql
 from tests.small_blocks import ROW_BYTES
 
@@ -78,3 +81,11 @@ def test_ranking_from_facts_stores_the_weights_once(spark, odd_shop, checkpointe
     ranked = recommendations.recommend_from_facts(spark, odd_shop)
     assert_matches_sql(ranked, recommendations.RECOMMEND_FROM_FACTS_SQL, odd_shop)
     assert sum("weight" in schema for schema in checkpointed) == 1
+
+
+def test_a_batch_of_live_lists_stores_its_weights_once(spark, odd_shop, checkpointed):
+    workspace = trial_on_source_vectors(spark, odd_shop)
+    stream = RecommendationStream(workspace)
+    stream.apply(workspace.site_behaviors(), Load("visits"))
+    assert not stream.result().isEmpty()
+    assert sum("weight" in schema for schema in checkpointed) == 1
