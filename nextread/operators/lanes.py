@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextread.kernels.matrices import in_tables_of
+from nextread.kernels.packs import from_packs, to_pack
 from nextread.operators.skew import bucket
 from nextread.runtime import materialize
 
@@ -28,12 +29,8 @@ def packed(vectors: DataFrame, pack_rows: int) -> DataFrame:
     """Compute the rows once into a binary column ``pack``. One null pack lets lanes run even without vectors."""
 
     def pack(batches: Batches) -> Batches:
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for table in in_tables_of(pack_rows, batches):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-                writer.write_table(table.combine_chunks())
-            yield pa.record_batch({"pack": [sink.getvalue().to_pybytes()]})
+            yield pa.record_batch({"pack": [to_pack(table)]})
 
     no_vectors = vectors.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("binary"))
     return materialize(vectors.mapInArrow(pack, "pack binary").union(no_vectors))
@@ -72,10 +69,7 @@ def _both_sides(batches: Batches) -> tuple[pa.RecordBatch, Batches] | None:
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], lane: int) -> Batches:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
         if batch["lane"].unique().to_pylist() != [lane]:
             raise RuntimeError("a task was given more than one lane")
-        for pack in batch["pack"]:
-            if pack.is_valid:
-                yield from pa.ipc.open_stream(pack.as_buffer(), options=options)
+        yield from from_packs(batch["pack"])
