@@ -1,5 +1,7 @@
 """Packs and lanes keep every row as it is, in about as many bytes as its source takes."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nextread.kernels.matrices import to_vectors
 from nextread.kernels.packs import from_packs, to_pack
+from nextread.operators import recommend
 from nextread.operators.vector_set import VectorSet
 
 COUNT, WIDTH = 2_000, 384
@@ -20,6 +23,18 @@ def quantized(spark):
     return VectorSet(spark.createDataFrame(pa.table({"id": range(COUNT), "vector": to_vectors(matrix)})), WIDTH, 1_000)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells the size of the shuffle files that have been written since the test began."""
+    folders = [Path(str(path)) for path in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier = files()
+    return lambda: sum(file.stat().st_size for file in files() - earlier)
+
+
 def test_stored_vectors_take_no_more_than_their_precision_needs(quantized):
     assert quantized.packs.agg(F.sum(F.length("pack"))).first()[0] < 1.1 * COUNT * WIDTH
 
@@ -38,3 +53,9 @@ def test_a_pack_keeps_every_bit(levels, zeros):
 def test_a_pack_may_have_no_elements(vector):
     rows = pa.table({"vector": pa.array([vector], pa.list_(pa.float32()))})
     assert pa.Table.from_batches(from_packs(pa.array([to_pack(rows)]))) == rows
+
+
+def test_shuffled_queries_take_no_more_than_their_precision_needs(quantized, shuffled_bytes):
+    ranked = recommend.recommend(quantized.frame, quantized, 1)
+    assert sorted(ranked.collect()) == [(user, 1, user, 1.0) for user in range(COUNT)]
+    assert 0 < shuffled_bytes() < 1.25 * COUNT * WIDTH
