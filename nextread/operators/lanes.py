@@ -58,12 +58,25 @@ def deal_lanes(rows: DataFrame, keys: list[str], lanes: int) -> DataFrame:
     )
 
 
+def keep_lanes(rows: DataFrame) -> DataFrame:
+    """Make each partition a lane, without a shuffle. The partitions must be bounded, as those of ``map_lanes`` are."""
+
+    def pack(batches: Batches) -> Batches:
+        if packs := [to_pack(pa.Table.from_batches([batch])) for batch in batches if len(batch)]:
+            yield pa.record_batch({"rows": [packs]})
+
+    return rows.mapInArrow(pack, "rows array<binary>").select(F.spark_partition_id().alias("lane"), "rows")
+
+
 def map_lanes(dealt: DataFrame, packs: DataFrame, task: LaneTask, schema: str) -> DataFrame:
     """Run ``task`` on each lane that was dealt any rows."""
 
     def run(batches: Batches) -> Batches:
         if sides := _both_sides(batches):
             yield from task(*sides)
+        # Where lanes feed lanes, a core has several workers, and the idle ones should hold nothing.
+        del sides
+        pa.default_memory_pool().release_unused()
 
     # The join holds its right side and streams its left. Without the hint, the packs might be broadcast.
     met = packs.coalesce(1).hint("shuffle_replicate_nl").crossJoin(dealt)

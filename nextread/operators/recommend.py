@@ -11,7 +11,7 @@ from nextread.functions.text import folded
 from nextread.functions.vectors import is_usable
 from nextread.operators.behaviors import identified
 from nextread.operators.profiles import user_profiles
-from nextread.operators.search import nearest, nearest_to_few, ranked_rows
+from nextread.operators.search import nearest, nearest_to_each, nearest_to_few, ranked_rows
 from nextread.operators.skew import BROADCAST_KEYS, salted_join, top_per_group
 from nextread.operators.vector_set import VectorSet, as_points
 from nextread.runtime import broadcast_if_few, materialize
@@ -127,7 +127,7 @@ def recommend_distinct_works(users: DataFrame, books: VectorSet, k: int | None =
 def similar_books(books: VectorSet, k: int | None = None) -> DataFrame:
     """``(book_id, rank, similar_book_id, score)``: each book's k nearest other books."""
     k = checked_k(k)
-    return ranked_rows(without_self(nearest(books.frame, books, k + 1), k), "book_id", "similar_book_id")
+    return ranked_rows(without_self(nearest_to_each(books, k + 1), k), "book_id", "similar_book_id")
 
 
 def without_self(hits: DataFrame, k: int) -> DataFrame:

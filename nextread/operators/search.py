@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from nextread.functions.vectors import ORDER_DECIMALS, score
 from nextread.kernels.matrices import in_tables_of, slices
 from nextread.kernels.ranking import SearchBlock, merge_lists, search_blocks
+from nextread.operators.lanes import LaneTask, keep_lanes, map_lanes
 from nextread.operators.skew import BROADCAST_KEYS, bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
 from nextread.runtime import deal_out, materialize, spread
@@ -50,8 +51,7 @@ def nearest(
     than a block of items it is counted first, and meets the queries without a further shuffle of their
     vectors. Without it the queries themselves are counted, so materialize costly ones.
     """
-    if "cell" in items.frame.columns and "cells" not in queries.columns + ([] if only is None else only.columns):
-        raise ValueError("the items lie in cells, so the queries must name the cells to search")
+    _check_cells(queries.columns + ([] if only is None else only.columns), items)
     if items.shared is not None:
         return _search_shared_items(_chosen(queries, items, only), items, k, exclusions)
     if only is not None:
@@ -84,6 +84,24 @@ def nearest_to_few(queries: pa.Table, items: VectorSet, k: int) -> DataFrame:
     return merge_hits(scanned.mapInArrow(search, HITS_SCHEMA), items, k)
 
 
+def nearest_in_lanes(queries: DataFrame, items: VectorSet, k: int) -> DataFrame:
+    """``nearest`` for queries that come out of lanes. They are searched where they lie, and never reach the disk."""
+    _check_cells(queries.columns, items)
+    return map_lanes(keep_lanes(_chosen(queries, items)), items.packs, _lane_search_task(items, k), HITS_SCHEMA)
+
+
+def nearest_to_each(items: VectorSet, k: int) -> DataFrame:
+    """``nearest`` with the items as their own queries. Lanes are dealt only ids, and pick their vectors in passing."""
+    if items.is_shared:
+        return nearest(items.frame, items, k)
+
+    def pick(lane: pa.RecordBatch, batches: Batches) -> Batches:
+        return (batch.filter(pc.is_in(batch["id"], lane["id"])) for batch in batches)
+
+    ids, schema = items.rows.select("id"), items.frame.schema.simpleString()
+    return nearest_in_lanes(items.stream_past(ids, ["id"], QUERY_LOAD * items.size, pick, schema), items, k)
+
+
 def merge_hits(partial: DataFrame, items: VectorSet, k: int) -> DataFrame:
     """The best k of the hits that several blocks found for each query. Without groups, lists travel whole."""
     if "group" not in items.frame.columns:
@@ -112,6 +130,11 @@ def best_first() -> list[Column]:
     return [F.rint(F.col("cosine") * 10**ORDER_DECIMALS).desc(), F.col("item")]
 
 
+def _check_cells(query_columns: list[str], items: VectorSet) -> None:
+    if "cell" in items.frame.columns and "cells" not in query_columns:
+        raise ValueError("the items lie in cells, so the queries must name the cells to search")
+
+
 def _chosen(queries: DataFrame, items: VectorSet, only: DataFrame | None = None) -> DataFrame:
     """The rows and the columns of the queries that the search needs."""
     if only is not None:
@@ -145,6 +168,10 @@ def _search_streamed_items(
         details = _with_exclusions(queries.select("id") if only is None else only, exclusions, items.frame, [])
     if details is not None:
         queries = queries.unionByName(details.select("id", F.struct("*").alias("details")), allowMissingColumns=True)
+    return items.stream_past(queries, ["id"], QUERY_LOAD * count, _lane_search_task(items, k), HITS_SCHEMA)
+
+
+def _lane_search_task(items: VectorSet, k: int) -> LaneTask:
     width, lane_rows = items.width, items.lane_rows
 
     def search(lane: pa.RecordBatch, item_batches: Batches) -> Batches:
@@ -153,7 +180,7 @@ def _search_streamed_items(
         blocks = (SearchBlock(own_items, width) for own_items in in_tables_of(lane_rows, item_batches))
         return search_blocks((lane[part] for part in slices(len(lane), BATCH_ROWS)), blocks, width, k)
 
-    return items.stream_past(queries, ["id"], QUERY_LOAD * count, search, HITS_SCHEMA)
+    return search
 
 
 def _with_details(lane: pa.RecordBatch) -> pa.RecordBatch:

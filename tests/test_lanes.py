@@ -59,3 +59,10 @@ def test_shuffled_queries_take_no_more_than_their_precision_needs(quantized, shu
     ranked = recommend.recommend(quantized.frame, quantized, 1)
     assert sorted(ranked.collect()) == [(user, 1, user, 1.0) for user in range(COUNT)]
     assert 0 < shuffled_bytes() < 1.25 * COUNT * WIDTH
+
+
+def test_similar_books_shuffle_no_vectors(quantized, shuffled_bytes):
+    ranked = recommend.similar_books(quantized, 2)
+    rows = sorted(ranked.collect())
+    assert shuffled_bytes() < 0.1 * COUNT * WIDTH
+    assert rows == sorted(recommend.similar_books(VectorSet(quantized.rows), 2).collect())
