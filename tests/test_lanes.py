@@ -66,3 +66,13 @@ def test_similar_books_shuffle_no_vectors(quantized, shuffled_bytes):
     rows = sorted(ranked.collect())
     assert shuffled_bytes() < 0.1 * COUNT * WIDTH
     assert rows == sorted(recommend.similar_books(VectorSet(quantized.rows), 2).collect())
+
+
+def test_fresh_profiles_are_searched_where_they_are_summed(spark, quantized, shuffled_bytes):
+    weights = spark.range(2 * COUNT).selectExpr("id div 2 AS user_id", f"id * 7 % {COUNT} AS book_id", "id + 1 weight")
+    bulk_buyer = spark.range(COUNT).selectExpr("-1", "id", "1")
+    ranked = recommend.recommend_within_collection(weights.union(bulk_buyer), quantized, 3)
+    rows = sorted(ranked.collect())
+    assert shuffled_bytes() < 0.25 * COUNT * WIDTH
+    expected = recommend.recommend_within_collection(weights.union(bulk_buyer), VectorSet(quantized.rows), 3)
+    assert rows == sorted(expected.collect())
