@@ -67,6 +67,14 @@ def occurrences(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return np.arange(len(which)) + (starts + counts - np.cumsum(counts))[which], which
 
 
+def true_places(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a mask that is nearly all false, skipping eight places at a time."""
+    octets = np.packbits(mask)
+    filled = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[filled]).view(bool))
+    return 8 * filled[bits >> 3] + (bits & 7)
+
+
 def slices(length: int, step: int) -> list[slice]:
     """Consecutive slices of at most ``step`` rows, to bound the size of intermediate arrays."""
     step = max(step, 1)

@@ -3,23 +3,29 @@
 A single-precision matrix product picks a shortlist, and only that is scored in double precision.
 A query is settled if its k-th score beats everything left out by more than the rounding error. The
 others, as among many equal vectors, are scored in full, so the result never depends on the shortcut.
+Once earlier blocks have filled its list, a query skips the items whose upper bound is below its last hit.
 
 Order is kept in one integer per candidate: the rounded cosine above, the item's position in id
 order below. A larger key is a better hit.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from nextread.functions.vectors import ORDER_DECIMALS
-from nextread.kernels.matrices import VectorBlock, locate, slices, to_lists, to_matrix, unit_rows, unnest
+from nextread.kernels.bounds import BoundedItems, leading_axes
+from nextread.kernels.matrices import VectorBlock, locate, slices, to_lists, to_matrix, true_places, unit_rows, unnest
 
 TILE_QUERIES, TILE_ITEMS = 500, 2_000
 # Small first tiles raise the bar cheaply, so that few items of the large ones pass it.
 FIRST_TILE_ENDS = (256, 768)
+FIRST_BLOCK_ENDS = (8_192, 16_384)
 SHORTLIST_MARGIN = 8
+# Fewer queries or items than these do not repay the fitting of bounds.
+MIN_BOUNDED = 1_024
 POSITION_BITS = 28
 # Lower than any cosine: marks excluded items and unfilled places.
 NO_SCORE = -2.0
@@ -44,7 +50,7 @@ NO_KEY = _to_keys(NO_SCORE, 0)
 def _with_challengers(held: np.ndarray, scores: np.ndarray, members: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """Per row, the keys held and those of the members that may beat the weakest and the floor, padded to one length."""
     weakest = np.maximum(_cosines_of(held.min(axis=1)), floors)[:, None] - 10.0**-ORDER_DECIMALS
-    better = np.flatnonzero(scores > weakest.astype(scores.dtype))
+    better = true_places(scores > weakest.astype(scores.dtype))
     rows, columns = np.divmod(better, len(members))
     counts = np.bincount(rows, minlength=len(scores))
     keys = np.full((len(scores), counts.max()), NO_KEY)
@@ -93,6 +99,7 @@ class SearchBlock(VectorBlock):
     def __init__(self, table: pa.Table | pa.RecordBatch, width: int):
         super().__init__(table, width)
         self.groups = np.asarray(table["group"])[self.table_rows] if "group" in table.column_names else None
+        self._axes = self._bounded = None
         everything = np.arange(len(self.ids))
         self.cells = {None: everything}
         if "cell" in table.column_names:
@@ -116,7 +123,10 @@ class SearchBlock(VectorBlock):
         size = k * (1 if self.groups is None else 3) + SHORTLIST_MARGIN
         rounding_error = (self.width + 2) * float(np.finfo(np.float32).eps)
         shortlist = np.full((len(queries), size), NO_KEY)
-        for rows, members, scores in self._tiles(batch, unit_rows(queries, np.float32)):
+        directions = unit_rows(queries, np.float32)
+        others = self._fill_by_bounds(shortlist, batch, directions, floors - rounding_error)
+        for places, members, scores in self._tiles(batch.take(others), directions[others]) if len(others) else ():
+            rows = others[places]
             keys = _with_challengers(shortlist[rows], scores, members, floors[rows] - rounding_error)
             shortlist[rows] = np.sort(keys)[:, : -size - 1 : -1]
 
@@ -124,6 +134,31 @@ class SearchBlock(VectorBlock):
         cut_off = _cosines_of(shortlist[:, -1])
         return best, np.flatnonzero((cut_off > NO_SCORE) & (_cosines_of(best[:, -1]) <= cut_off + rounding_error))
 
+    def _bounds(self) -> BoundedItems | None:
+        """Fitted once. None if the items spread over too many axes for bounds to be much cheaper than scores."""
+        if self._axes is None:
+            self._axes = leading_axes(self)
+            self._bounded = BoundedItems(self, self._axes) if 2 * self._axes.shape[1] < self.width else None
+        return self._bounded
+
+    def _fill_by_bounds(
+        self, shortlist: np.ndarray, batch: pa.RecordBatch, directions: np.ndarray, floors: np.ndarray
+    ) -> np.ndarray:
+        """Fill the shortlists of the queries for which bounds rule out nearly all items. Returns the other rows."""
+        is_open, bounded = np.ones(len(floors), bool), np.flatnonzero(floors > NO_SCORE)
+        is_restricted = "cells" in batch.column_names or "excluded" in batch.column_names
+        if is_restricted or min(len(bounded), len(self.ids)) < MIN_BOUNDED or (bounds := self._bounds()) is None:
+            return np.flatnonzero(is_open)
+        for own in (bounded[part] for part in slices(len(bounded), TILE_QUERIES)):
+            rows, positions, scores, is_open[own] = bounds.reaching(directions[own], floors[own])
+            keys = _to_keys(scores, positions)
+            order = np.lexsort((-keys, rows))
+            rows, keys = rows[order], keys[order]
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            kept = places < shortlist.shape[1]
+            shortlist[own[rows[kept]], places[kept]] = keys[kept]
+        return np.flatnonzero(is_open)
+
     def _search_in_full(self, batch: pa.RecordBatch, queries: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
         best = np.full((len(queries), k), NO_KEY)
         for rows, members, scores in self._tiles(batch, unit_rows(queries)):
@@ -203,6 +238,15 @@ class _RunningLists:
         return pa.record_batch({"id": self.batch["id"], "hits": to_lists(hits, filled.sum(axis=1))})
 
 
+def growing_blocks(tables: Iterable[pa.Table], width: int) -> Iterator[SearchBlock]:
+    """A block per table. The first is cut into doubling pieces, so that few items are searched without floors."""
+    ends = FIRST_BLOCK_ENDS
+    for table in tables:
+        for start, end in pairwise([0, *(end for end in ends if end < len(table)), len(table)]):
+            yield SearchBlock(table[start:end], width)
+        ends = ()
+
+
 def search_blocks(
     batches: Iterable[pa.RecordBatch], blocks: Iterable[SearchBlock], width: int, k: int
 ) -> Iterator[pa.RecordBatch]:
@@ -213,4 +257,5 @@ def search_blocks(
         items += len(block.ids)
         for running in lists:
             running.add(block)
+        del block
     return (running.to_batch() for running in lists if items and len(running.queries))

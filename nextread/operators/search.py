@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nextread.functions.vectors import ORDER_DECIMALS, score
 from nextread.kernels.matrices import in_tables_of, slices
-from nextread.kernels.ranking import SearchBlock, merge_lists, search_blocks
+from nextread.kernels.ranking import SearchBlock, growing_blocks, merge_lists, search_blocks
 from nextread.operators.lanes import LaneTask, keep_lanes, map_lanes
 from nextread.operators.skew import BROADCAST_KEYS, bucket, each_bucket, split_hot_groups, top_per_group
 from nextread.operators.vector_set import BATCH_ROWS, Batches, VectorSet, VectorTask, map_blocks
@@ -177,7 +177,7 @@ def _lane_search_task(items: VectorSet, k: int) -> LaneTask:
     def search(lane: pa.RecordBatch, item_batches: Batches) -> Batches:
         if "details" in lane.column_names:
             lane = _with_details(lane)
-        blocks = (SearchBlock(own_items, width) for own_items in in_tables_of(lane_rows, item_batches))
+        blocks = growing_blocks(in_tables_of(lane_rows, item_batches), width)
         return search_blocks((lane[part] for part in slices(len(lane), BATCH_ROWS)), blocks, width, k)
 
     return search
